@@ -1,0 +1,36 @@
+"""Archives and digest files that lie in a folder tree rather than in tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollwright.functions.sql import literal
+from rollwright.functions.urls import ARCHIVE_SUFFIX, DEFAULT_BASE_URL, DIGEST_SUFFIX
+
+
+def read_archive_folder(
+    spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL
+) -> tuple[DataFrame, DataFrame]:
+    """Read ``.../<project>/<version>/<name>.zip`` and the ``.dgst`` beside each as (artifacts, digest_texts).
+
+    The last three segments of a path make the url, so that several fetches can lie side by side in dated
+    parent folders. The id is a hash of the archive's path and the fetch time is the file's modification time.
+    """
+    artifacts = _files(spark, folder, ARCHIVE_SUFFIX).selectExpr(
+        "xxhash64(path) AS artifact_id",
+        f"concat({literal(base_url)}, '/', substring_index(path, '/', -3)) AS url",
+        "fetched_at",
+        "content",
+    )
+    digest_texts = _files(spark, folder, ARCHIVE_SUFFIX + DIGEST_SUFFIX).selectExpr(
+        f"xxhash64(left(path, length(path) - {len(DIGEST_SUFFIX)})) AS artifact_id",
+        "fetched_at",
+        "make_valid_utf8(CAST(content AS STRING)) AS digest_text",
+    )
+    return artifacts, digest_texts
+
+
+def _files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    in_utc = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros(modificationTime) * INTERVAL '1 microsecond'"
+    return files.selectExpr("path", f"{in_utc} AS fetched_at", "content")
