@@ -8,11 +8,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from rollwright.plans import activity, artifacts, feeds, files, hosts, installs, learning, live, removals, versions
+from rollwright.plans import (
+    activity,
+    artifacts,
+    feeds,
+    files,
+    hosts,
+    installs,
+    inventories,
+    learning,
+    live,
+    removals,
+    versions,
+)
 from rollwright.session import build_session
+from rollwright.sources.fleet import CHECK_SCHEMAS_SETTING
 from rollwright.sources.store import Store
 
-JOB_MODULES = (installs, removals, versions, hosts, feeds, artifacts, files, activity, live, learning)
+JOB_MODULES = (installs, removals, inventories, versions, hosts, feeds, artifacts, files, activity, live, learning)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
     for module in JOB_MODULES
@@ -26,6 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     name, data_dir, n_shown = options.pop("job"), options.pop("data_dir"), options.pop("show")
     spark = build_session(f"rollwright {name}")
+    spark.conf.set(CHECK_SCHEMAS_SETTING, spark.conf.get(CHECK_SCHEMAS_SETTING, "true"))
     if "out_dir" in inspect.signature(JOBS[name]).parameters:
         result = JOBS[name](spark, data_dir, **options)
     else:
@@ -51,4 +65,6 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--every", metavar="INTERVAL", help="keep following the input, e.g. '1 minute'")
         if "from_files" in accepts:
             command.add_argument("--from-files", action="store_true", help="the input is a tree of archives")
+        if "reuse_inventory" in accepts:
+            command.add_argument("--reuse-inventory", action="store_true", help="change the stored inventory")
     return parser

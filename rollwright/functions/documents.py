@@ -16,6 +16,7 @@ from rollwright.functions.text import after_prefix
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_MAYBE_NO_STRING = r'^(?:[\[{"]|(?:true|false|-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)\z)'
 _MARK = "s"
 
 
@@ -44,16 +45,19 @@ def integer_member(members: str, key: str) -> str:
     return rf"if({value} RLIKE r'^-?[0-9]+\z', try_cast({value} AS BIGINT), NULL)"
 
 
-def list_member(members: str, key: str) -> str:
-    """The member's text, for :func:`objects_in`; null unless it is a JSON list."""
+def objects_member(members: str, key: str) -> str:
+    """The objects in the member's list, each like a :func:`typed_object`; null unless it is a JSON list."""
     value = _member(members, key)
-    return f"if(startswith({value}, '['), {value}, NULL)"
+    elements = f"from_json(if(startswith({value}, '['), {value}, NULL), 'array<string>')"
+    objects = f"filter({elements}, element -> startswith(element, '{{'))"
+    return f"transform({objects}, element -> from_json(element, 'map<string,string>'))"
 
 
-def objects_in(list_text: str) -> str:
-    """The objects in a :func:`list_member`, each like a :func:`typed_object`. Other elements are left out."""
-    objects = f"filter(from_json({list_text}, 'array<string>'), element -> startswith(element, '{{'))"
-    return f"transform({objects}, element -> from_json(element, 'map<string,string>'))"
+def top_level_string(text: str, key: str) -> str:
+    """The :func:`string_member` of a document. Marking is costly, so it is done only if the type is in doubt."""
+    exact = string_member(typed_object(text), key)
+    untyped = f"{strict_object(text)}[{literal(key)}]"
+    return f"transform(array({untyped}), found -> if(found RLIKE r'{_MAYBE_NO_STRING}', {exact}, found))[0]"
 
 
 def _member(members: str, key: str) -> str:

@@ -2,7 +2,7 @@
 
 This is a proportional-hazards model. The daily rate at which the remaining hosts move to a release depends on
 the release's age, learned from all earlier releases of the fleet, times the speed of its project. A speed starts
-at 1 and follows the project's own record as that grows. A release teaches only until its successor appears.
+at 1 and follows the project's own record as that grows. A release teaches only on days when it is current.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from rollwright.functions.sql import exprs
 from rollwright.functions.times import day
 from rollwright.scale.joins import lookup
-from rollwright.scale.timeline import with_neighbours
 from rollwright.sources.scratch import materialize
 
 MOST = 0.5
@@ -27,15 +26,14 @@ PRIOR_RATE = 0.02
 Z_80 = 1.2816
 
 
-def forecast(releases: DataFrame, adoption: DataFrame, goal: float = MOST) -> DataFrame:
+def forecast(accepted: DataFrame, adoption: DataFrame, goal: float = MOST) -> DataFrame:
     """One row per project with a current release: where it stands, and when its share will pass ``goal``.
 
-    ``releases`` carry ``is_latest``, and ``adoption`` is the daily adoption. ``status`` is ``reached``, with the
+    It learns from the ``accepted`` feed responses and the daily ``adoption``. ``status`` is ``reached``, with the
     day on which it was; ``expected``, with the day and a range for the doubt about the project's speed;
     ``stalled`` if that lies over a year ahead; or ``no_hosts``.
     """
-    as_of = adoption.selectExpr("max(day)").scalar()
-    curves = materialize(_curves(releases.withColumn("as_of", as_of), adoption))
+    curves = materialize(_curves(_current_releases(accepted, adoption), adoption))
     rates = _rates_by_band(curves.where("NOT is_latest"))
     standing = curves.groupBy("project").agg(
         *exprs(
@@ -77,24 +75,48 @@ def forecast(releases: DataFrame, adoption: DataFrame, goal: float = MOST) -> Da
     )
 
 
-def _curves(releases: DataFrame, adoption: DataFrame) -> DataFrame:
-    """For each day that a release was current: its share, and how many hosts were ``waiting`` and ``moved``."""
-    reigns = with_neighbours(releases, ["project"], ["first_seen", "release_version"], ["first_seen"]).selectExpr(
-        "project",
-        "release_version",
-        "is_latest",
-        f"{day('first_seen')} AS released_on",
-        f"if(is_latest, as_of, least(as_of, {day('next.first_seen')}, {day('newest.fetched_at')})) AS ended_on",
+def _current_releases(accepted: DataFrame, adoption: DataFrame) -> DataFrame:
+    """The release that was current at the end of each day, with its ``age``. Windows see one row per day."""
+    daily = (
+        accepted.selectExpr("*", f"{day('fetched_at')} AS named_on")
+        .groupBy("project", "named_on")
+        .agg(*exprs("max_by(release_version, struct(fetched_at, response_id)) AS release_version"))
+        .withColumn("as_of", adoption.selectExpr("max(day)").scalar())
+    )
+    spans = daily.selectExpr(
+        "*",
+        "lead(named_on) OVER (PARTITION BY project ORDER BY named_on) AS named_next",
+        "min(named_on) OVER (PARTITION BY project) AS watched_since",
+        "max_by(release_version, named_on) OVER (PARTITION BY project) = release_version AS is_latest",
+        "min(named_on) OVER (PARTITION BY project, release_version) AS released_on",
     )
-    days = reigns.selectExpr("*", "explode(sequence(0, greatest(datediff(ended_on, released_on), 0))) AS age").selectExpr(
-        "*", "date_add(released_on, age) AS day"
+    more_days = "greatest(datediff(coalesce(date_sub(named_next, 1), as_of), named_on), 0)"
+    return spans.selectExpr("*", f"explode(sequence(0, {more_days})) AS later").selectExpr(
+        "*", "date_add(named_on, later) AS current_on", "datediff(current_on, released_on) AS age"
+    )
+
+
+def _curves(current: DataFrame, adoption: DataFrame) -> DataFrame:
+    """Add to each day of a release its share, and how many hosts were ``waiting`` for it and ``moved`` to it.
+
+    Days after the last report teach nothing, and neither does a release of unknown age that was there all along.
+    """
+    by_day = "OVER (PARTITION BY project, version ORDER BY day)"
+    shares = adoption.selectExpr(
+        "project",
+        "version AS release_version",
+        "day",
+        "share",
+        f"if(lag(day) {by_day} = date_sub(day, 1), lag(share) {by_day}, 0) AS share_before",
     )
-    shares = adoption.selectExpr("project", "version AS release_version", "day", "share")
     fleets = adoption.groupBy("project", "day").agg(*exprs("sum(n_hosts) AS n_project"))
+    days = current.selectExpr("*", "least(current_on, as_of) AS day")
     filled = lookup(days.join(shares, ["project", "release_version", "day"], "left"), fleets, "project", "day")
-    before = "lag(share, 1, 0) OVER (PARTITION BY project, release_version ORDER BY age)"
-    return filled.fillna(0, ["share", "n_project"]).selectExpr(
-        "*", f"n_project * (1 - (share + {before}) / 2) AS waiting", f"n_project * (share - {before}) AS moved"
+    return filled.fillna(0, ["share", "share_before", "n_project"]).selectExpr(
+        "*",
+        "if(released_on > watched_since AND current_on = day, n_project, 0) AS n_watched",
+        "n_watched * (1 - (share + share_before) / 2) AS waiting",
+        "n_watched * (share - share_before) AS moved",
     )
 
 

@@ -29,7 +29,8 @@ def cluster_hosts(hosts: DataFrame, host_commands: DataFrame, n_clusters: int =
             *exprs("min(host_id) AS profile", "count(*) AS n_hosts", "coalesce(any_value(slots), array()) AS slots")
         )
     )
-    distances = materialize(_with_distance(_assign(profiles, n_clusters, seed), commands))
+    assigned = _fill_empty(_k_means(profiles, n_clusters, seed), n_clusters)
+    distances = materialize(_with_distance(assigned, commands))
     typical = distances.groupBy("cluster").agg(*exprs("min_by(profile, struct(distance, profile)) AS typical_id"))
     return lookup(described, lookup(distances, typical, "cluster"), "hash_a", "hash_b").selectExpr(
         "host_id", "cluster", "distance", "host_id = typical_id AS is_typical"
@@ -47,23 +48,28 @@ def _describe(commands: DataFrame) -> DataFrame:
     )
 
 
-def _assign(profiles: DataFrame, n_clusters: int, seed: int) -> DataFrame:
-    """Give each profile a ``cluster``, leaving none empty while there are profiles to fill it."""
+def _k_means(profiles: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    """Each profile's ``prediction``. Where there are too few to search among, each is a cluster of its own."""
     n_profiles = profiles.count()
     if n_profiles <= n_clusters:
-        return profiles.selectExpr("* EXCEPT (slots)", "row_number() OVER (ORDER BY profile) - 1 AS cluster")
+        few = literals(sorted(row.profile for row in profiles.selectExpr("profile").take(n_clusters)))
+        place = f"array_position(CAST(array({few}) AS ARRAY<BIGINT>), profile)"
+        return profiles.selectExpr("* EXCEPT (slots)", f"int({place} - 1) AS prediction")
     # k-means draws its starting points by partition, so the layout must follow from the data alone.
     laid_out = profiles.repartition(1 + n_profiles // PROFILES_PER_TASK, "profile").sortWithinPartitions("profile")
     vectors = HashingTF(inputCol="slots", outputCol="features", numFeatures=N_SLOTS, binary=True).transform(laid_out)
     model = KMeans(k=n_clusters, weightCol="n_hosts", seed=seed, maxIter=15, tol=0.02).fit(vectors)
-    found = materialize(model.transform(vectors).drop("slots", "features"))
+    return materialize(model.transform(vectors).drop("slots", "features"))
+
+
+def _fill_empty(found: DataFrame, n_clusters: int) -> DataFrame:
+    """Turn predictions into a ``cluster``, giving each empty one the largest profile that another can spare."""
     anchors = dict(found.groupBy("prediction").agg(F.min("profile")).collect())
     unused = [cluster for cluster in range(n_clusters) if cluster not in anchors]
-    if not unused:
-        return found.withColumnRenamed("prediction", "cluster")
-    spare = found.where(f"profile NOT IN ({literals(anchors.values())})").orderBy(F.desc("n_hosts"), "profile")
+    spare = found.where(~F.col("profile").isin(*anchors.values())).orderBy(F.desc("n_hosts"), "profile")
     moves = {row.profile: cluster for row, cluster in zip(spare.take(len(unused)), unused)}
-    return found.selectExpr("* EXCEPT (prediction)", f"coalesce({translate('profile', moves)}, prediction) AS cluster")
+    cluster = f"coalesce({translate('profile', moves)}, prediction)" if moves else "prediction"
+    return found.selectExpr("* EXCEPT (prediction)", f"{cluster} AS cluster")
 
 
 def _with_distance(assigned: DataFrame, commands: DataFrame) -> DataFrame:

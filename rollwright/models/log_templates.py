@@ -26,7 +26,8 @@ _REPEATED_PHRASE = r"((?: [^ ]++){1,4}?)\1++(?![^ ])"
 
 def shape_lines(run_lines: DataFrame) -> DataFrame:
     """The lines that say something, as plain ``text`` with single spaces and as a ``shape`` of as many words."""
-    plain = rf"trim(regexp_replace(regexp_replace(line, r'{_COLOUR_CODE}', ''), r'\s\s++|[\s&&[^ ]]', ' '))"
+    scrubbed = rf"regexp_replace(regexp_replace(line, r'{_COLOUR_CODE}', ''), r'\s++', ' ')"
+    plain = rf"trim(if(contains(line, '  ') OR line RLIKE r'[\x00-\x1f]', {scrubbed}, line))"
     texts = compute_once(run_lines, text=plain).where("text != ''")
     shaped = compute_once(texts, shape=f"regexp_replace(text, r'{_VARIABLE_WORD}', '{SLOT}')")
     return shaped.selectExpr("run_id", "line_no", "logged_at", "text", "shape")
@@ -65,12 +66,13 @@ def learn(shaped: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
 
 def match_runs(shaped: DataFrame, learned: DataFrame) -> DataFrame:
     """One row per run and template that it printed, with the ``variables`` of the first such line."""
-    matched = lookup(shaped, learned, "shape", how="inner").selectExpr(
-        "run_id", "line_no", "logged_at", "template_id", "filter(split(text, ' '), (word, i) -> slots[i]) AS variables"
-    )
-    return matched.groupBy("run_id", "template_id").agg(
-        *exprs("min(line_no) AS line_no", "min_by(variables, line_no) AS variables", "min(logged_at) AS logged_at")
+    firsts = (
+        lookup(shaped, learned, "shape", how="inner")
+        .groupBy("run_id", "template_id")
+        .agg(*exprs("min_by(struct(line_no, text, slots), line_no) AS line", "min(logged_at) AS logged_at"))
     )
+    variables = "filter(split(line.text, ' '), (word, i) -> line.slots[i])"
+    return firsts.selectExpr("run_id", "template_id", "line.line_no", "logged_at", f"{variables} AS variables")
 
 
 def catalog(

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from rollwright.functions.sql import exprs
 from rollwright.models.holdout import with_holdout
 from rollwright.operators.runs import FAILED, with_action
 from rollwright.scale.joins import lookup
 
 N_FEATURES = 2**14
-RISK_BINS = 10_000
 
 # Categorical features as SQL over a run and its host. Those that combine columns say that a feed, an archive
 # or a network matters only to the calls that use it.
@@ -62,13 +61,11 @@ def score(model: PipelineModel, runs: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve, over ``RISK_BINS`` steps of risk, and the Brier score."""
-    bins = scored.selectExpr("*", f"floor(risk * {RISK_BINS}) AS bin").groupBy("bin")
-    counts = bins.agg(*exprs("sum(label) AS failed", "sum(1 - label) AS passed", "sum(pow(risk - label, 2)) AS loss"))
-    ranked = counts.selectExpr("*", "sum(passed) OVER (ORDER BY bin) - passed / 2 AS outranked")
-    return ranked.selectExpr(
-        "coalesce(sum(failed + passed), 0) AS n_runs",
-        "coalesce(sum(failed), 0) AS n_failed",
-        "try_divide(sum(failed * outranked), double(sum(failed)) * sum(passed)) AS auc",
-        "sum(loss) / sum(failed + passed) AS brier",
+    """One row with the area under the ROC curve, null unless both labels occur, and the Brier score."""
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
+    return scored.selectExpr(
+        "count(*) AS n_runs",
+        "count_if(label = 1) AS n_failed",
+        f"if(min(label) < max(label), double('{auc}'), NULL) AS auc",
+        "avg(pow(risk - label, 2)) AS brier",
     )

@@ -49,7 +49,7 @@ def train(past: DataFrame) -> PipelineModel:
             "double(count(*)) AS weight",
         )
     )
-    prior = past.sparkSession.range(1, numPartitions=1).selectExpr(f"ln({DEFAULT_MS_PER_BYTE}) AS label", "1e-6 AS weight")
+    prior = past.sparkSession.sql(f"SELECT ln({DEFAULT_MS_PER_BYTE}) AS label, 1e-6 AS weight")
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=N_FEATURES),
         LinearRegression(weightCol="weight", regParam=0.01, maxIter=15, solver="l-bfgs"),

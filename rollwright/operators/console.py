@@ -5,6 +5,8 @@ A run's lines are only ever aggregated, never gathered or sorted, so a run may b
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from rollwright.functions.sql import exprs, literals
@@ -16,6 +18,7 @@ from rollwright.scale.running import histogram_with_median
 # How the console lines that mark a run's progress start.
 ERROR = "error: "
 INSTALLED = "installed: "
+REMOVED = "removed: "
 TARGET = "info: target "
 FETCHING = "info: fetching "
 UNPACKED = "info: unpacked into "
@@ -24,6 +27,7 @@ NOW_AT = "info: now at "
 STOPPED = "info: service stopped"
 STARTED = "info: service started"
 UNINSTALLED = "info: uninstalled"
+DECLINED = "declined, leaving"
 
 
 def run_records(runs: DataFrame, run_lines: DataFrame) -> DataFrame:
@@ -136,13 +140,47 @@ def downtime(runs: DataFrame, run_lines: DataFrame) -> DataFrame:
     )
 
 
+def unprivileged_calls(runs: DataFrame, run_lines: DataFrame) -> DataFrame:
+    """Per project and user other than root: the calls, and how many were called off, failed or succeeded."""
+    calls = runs.where("uid != 0").selectExpr("run_id", "project", "uid", "exit_code <=> 0 AS succeeded").distinct()
+    declined = run_lines.where(f"line = '{DECLINED}'").selectExpr("run_id", "true AS declined").distinct()
+    return (
+        calls.join(declined, "run_id", "left")
+        .groupBy("project", "uid")
+        .agg(
+            *exprs(
+                "count(*) AS n_calls",
+                "count(declined) AS n_declined",
+                "count_if(declined IS NULL AND NOT succeeded) AS n_failed",
+                "count_if(declined IS NULL AND succeeded) AS n_succeeded",
+            )
+        )
+    )
+
+
+def abandoned_work_folders(run_lines: DataFrame) -> DataFrame:
+    """The folders that a run unpacked an archive into and did not report as removed afterwards."""
+    is_unpack = starts_with("line", UNPACKED)
+    mentions = run_lines.where(f"{is_unpack} OR {starts_with('line', REMOVED)}").selectExpr(
+        "*", f"coalesce({after_prefix('line', UNPACKED)}, {after_prefix('line', REMOVED)}) AS folder"
+    )
+    last_mentions = mentions.groupBy("run_id", "folder").agg(
+        *exprs(
+            "max_by(host_id, line_no) AS host_id",
+            "max_by(logged_at, line_no) AS unpacked_at",
+            f"max_by({is_unpack}, line_no) AS abandoned",
+        )
+    )
+    return last_mentions.where("abandoned").drop("abandoned")
+
+
 def frequent_errors(run_lines: DataFrame, share: float = 0.01) -> DataFrame:
     """The error messages, with numbers masked, that make up at least about ``share`` of all error lines.
 
     One mergeable sketch of fixed size counts them. Its error is far below a quarter of ``share``, so cutting at
     three quarters keeps every message at ``share`` or above and none below half of it.
     """
-    n_candidates = round(2 / share)
+    n_candidates = math.ceil(2 / share)
     messages = run_lines.where(starts_with("line", ERROR)).selectExpr(
         "run_id", "line_no", f"regexp_replace({after_prefix('line', ERROR)}, '[0-9]+', '#') AS message"
     )

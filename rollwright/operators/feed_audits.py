@@ -4,23 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollwright.functions.documents import integer_member, list_member, objects_in, string_member, typed_object
+from rollwright.functions.documents import (
+    integer_member,
+    objects_member,
+    strict_object,
+    string_member,
+    top_level_string,
+    typed_object,
+)
 from rollwright.functions.sql import compute_once, exprs
 from rollwright.functions.urls import DEFAULT_BASE_URL, asset_url
 from rollwright.operators.downloads import newest_per_url
 from rollwright.operators.feed import TAG_KEY
 
-_BODY = typed_object("if(contains(raw, '{'), substring(raw, instr(raw, '{')), NULL)")
+_BODY = "if(contains(raw, '{'), substring(raw, instr(raw, '{')), NULL)"
 
 
 def tag_disagreements(judged: DataFrame) -> DataFrame:
     """The successful responses in which the cut by punctuation and a JSON parser find different tags."""
-    parsed = compute_once(judged.where("status BETWEEN 200 AND 299"), body=_BODY)
-    tags = parsed.selectExpr(
+    successful = judged.where("status BETWEEN 200 AND 299").selectExpr("*", f"{_BODY} AS body")
+    tags = compute_once(successful, member=top_level_string("body", TAG_KEY)).selectExpr(
         "response_id",
         "project",
         "tag AS text_tag",
-        f"nullif({string_member('body', TAG_KEY)}, '') AS json_tag",
+        "nullif(member, '') AS json_tag",
         "CASE WHEN json_tag IS NULL THEN 'text_only' WHEN tag IS NULL THEN 'json_only' ELSE 'different' END AS kind",
     )
     return tags.where("text_tag IS DISTINCT FROM json_tag").distinct()
@@ -28,14 +35,16 @@ def tag_disagreements(judged: DataFrame) -> DataFrame:
 
 def announced_assets(judged: DataFrame) -> DataFrame:
     """The files, with ``declared_size``, that each release lists in its newest well-formed response."""
-    parsed = compute_once(judged.where("reject_reason IS NULL"), body=_BODY).where("body IS NOT NULL")
-    lists = parsed.selectExpr(
-        "project", "release_version", "fetched_at", "response_id", f"{list_member('body', 'assets')} AS assets"
+    bodies = judged.where("reject_reason IS NULL").selectExpr("*", f"{_BODY} AS body")
+    newest = (
+        compute_once(bodies, well_formed=f"{strict_object('body')} IS NOT NULL")
+        .where("well_formed")
+        .groupBy("project", "release_version")
+        .agg(*exprs("max_by(body, struct(fetched_at, response_id)) AS body"))
     )
-    newest = lists.groupBy("project", "release_version").agg(
-        *exprs("max_by(assets, struct(fetched_at, response_id)) AS assets")
+    assets = compute_once(newest, members=typed_object("body")).selectExpr(
+        "project", "release_version", f"explode_outer({objects_member('members', 'assets')}) AS asset"
     )
-    assets = newest.selectExpr("project", "release_version", f"explode_outer({objects_in('assets')}) AS asset")
     return (
         assets.selectExpr("*", f"{string_member('asset', 'name')} AS name")
         .where("name IS NOT NULL")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rollwright.functions.documents import strict_object
 from rollwright.functions.paths import is_within, link_destination, parent
-from rollwright.functions.sql import compute_once, exprs, literal, one_row_each, record
+from rollwright.functions.sql import compute_once, exprs, one_row_each, record
 from rollwright.functions.text import is_set, starts_with
 from rollwright.functions.urls import DEFAULT_BASE_URL, archive_url
 from rollwright.functions.versions import tagged
@@ -16,7 +16,7 @@ from rollwright.operators.downloads import with_verification
 from rollwright.operators.layout import managed_paths, path_of
 from rollwright.operators.removal import ACTIVE_CONFIG_FOLDER
 from rollwright.scale.chains import walk_to_end
-from rollwright.scale.joins import lookup
+from rollwright.scale.joins import lookup, prefilter
 from rollwright.sources.scratch import materialize
 
 # The number of links after which Linux gives up on a path.
@@ -28,20 +28,16 @@ _PLACEHOLDER = r"^[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+\z"
 def permission_drift(hosts: DataFrame, observed_files: DataFrame) -> DataFrame:
     """The modes, owners and groups that differ from what an install sets, for hosts with ``has_nogroup``."""
     with_modes = [path_id for path_id, rule in layout.RULES.items() if rule.wanted_mode]
-    wanted = managed_paths(hosts, with_modes).selectExpr(
-        "host_id",
-        "path",
-        "path_id",
-        "wanted_mode",
-        f"if(stem = 'logs', '{layout.LOG_OWNER}', NULL) AS wanted_owner",
-        f"if(stem = 'logs', {layout.LOG_GROUP}, NULL) AS wanted_group",
-    )
+    found = layout.managed_files(hosts, observed_files.where("kind != 'link'"), with_modes, "has_nogroup")
+    ruled = found.selectExpr("*", layout.one_row_per_rule(with_modes)).where(layout.is_present("path_id"))
     attributes = one_row_each(
-        record(attribute=literal(attribute), expected=f"wanted_{attribute}", actual=column)
-        for attribute, column in (("mode", "mode"), ("owner", "owner_name"), ("group", "group_name"))
+        [
+            record(attribute="'mode'", expected="wanted_mode", actual="mode"),
+            record(attribute="'owner'", expected=f"if(stem = 'logs', '{layout.LOG_OWNER}', NULL)", actual="owner_name"),
+            record(attribute="'group'", expected=f"if(stem = 'logs', {layout.LOG_GROUP}, NULL)", actual="group_name"),
+        ]
     )
-    found = lookup(observed_files.where("kind != 'link'"), wanted, "host_id", "path", how="inner")
-    drifted = found.selectExpr("*", attributes).where("expected != actual")
+    drifted = ruled.selectExpr("*", attributes).where("expected != actual")
     return drifted.selectExpr("host_id", "path_id", "attribute", "path", "expected", "actual").distinct()
 
 
@@ -81,15 +77,17 @@ def leftovers(hosts: DataFrame, observed_files: DataFrame) -> DataFrame:
         f"{path_of(layout.FRAGMENT_DIR)} AS fragments",
         f"{path_of(layout.LOG_DIR)} AS logs",
     )
-    left = lookup(observed_files, folders, "host_id", how="inner").where(is_within("path", "config", "fragments", "logs"))
-    files = left.selectExpr(
-        "host_id", "path", "kind = 'file' AS is_file", "startswith(path, logs || '/') AS is_log", "size_bytes", "modified_at"
-    ).distinct()
+    files = (
+        lookup(observed_files, folders, "host_id", how="inner")
+        .where(is_within("path", "config", "fragments", "logs"))
+        .selectExpr("host_id", "path", "kind", "startswith(path, logs || '/') AS is_log", "size_bytes", "modified_at")
+        .distinct()
+    )
     return files.groupBy("host_id").agg(
         *exprs(
-            "count_if(is_file) AS n_files",
-            "coalesce(sum(size_bytes) FILTER (WHERE is_file), 0) AS total_bytes",
-            "coalesce(sum(size_bytes) FILTER (WHERE is_file AND is_log), 0) AS log_bytes",
+            "count_if(kind = 'file') AS n_files",
+            "coalesce(sum(size_bytes) FILTER (WHERE kind = 'file'), 0) AS total_bytes",
+            "coalesce(sum(size_bytes) FILTER (WHERE kind = 'file' AND is_log), 0) AS log_bytes",
             "max(modified_at) AS last_modified",
         )
     )
@@ -147,8 +145,9 @@ def data_file_states(
         "substring(suffix, 2) AS file_name",
         f"if(result = 'ok', if(path_id = {layout.GEOIP}, shipped.geoip, shipped.geosite), NULL) AS wanted_sha256",
     )
-    found = observed_files.where(layout.may_be(data_files)).selectExpr("host_id", "path", "kind", "sha256", "modified_at")
-    return wanted.join(found.distinct(), ["host_id", "path"], "left").selectExpr(
+    candidates = observed_files.where(layout.may_be(data_files))
+    found = candidates.selectExpr("host_id", "path", "kind", "sha256", "modified_at").distinct()
+    return wanted.join(found, ["host_id", "path"], "left").selectExpr(
         "host_id",
         "file_name",
         "wanted_sha256",
@@ -166,17 +165,19 @@ def data_file_states(
 def resolve_links(observed_files: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
     """Where each link ends up on its host. Only whole paths are looked up; linked parent folders are not."""
     links = observed_files.where("kind = 'link'").selectExpr("host_id", "path AS node", "link_target").distinct()
-    pointing = links.selectExpr(
-        "host_id", "node", f"if({is_set('link_target')}, {link_destination('node', 'link_target')}, NULL) AS ahead"
-    )
-    entries = observed_files.selectExpr("host_id", "path AS ahead", "kind", "sha256").distinct()
+    destination = f"if({is_set('link_target')}, {link_destination('node', 'link_target')}, NULL)"
+    pointing = materialize(links.selectExpr("host_id", "node", f"{destination} AS ahead"))
+    files = observed_files.selectExpr("host_id", "path AS ahead", "kind", "sha256")
+    entries = prefilter(files, pointing, "host_id", "ahead").distinct()
     ending = record(
         status="if(kind IS NULL, 'dangling', 'resolved')",
         final_path="coalesce(ahead, node)",
         sha256="sha256",
         idle_steps="int(ahead IS NULL)",
     )
-    steps = lookup(pointing, entries, "host_id", "ahead").selectExpr("*", f"if(kind = 'link', NULL, {ending}) AS outcome")
+    steps = lookup(pointing, entries, "host_id", "ahead").selectExpr(
+        "*", f"if(kind = 'link', NULL, {ending}) AS outcome"
+    )
     walks = walk_to_end(steps, scope=["host_id"], max_steps=max_links)
     return walks.selectExpr("*", f"if(n_steps <= {max_links}, outcome, NULL) AS reached").selectExpr(
         "host_id",

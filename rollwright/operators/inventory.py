@@ -13,14 +13,17 @@ from rollwright.scale.joins import lookup
 KEY = ("host_id", "path")
 
 
-def install_changes(reconciled: DataFrame) -> DataFrame:
+def install_changes(installing: DataFrame) -> DataFrame:
     """One change per file that the installs write or remove, ready for an upsert into the inventory.
 
-    A file that the archive lacks is not written. Where two managed paths coincide, the lower id decides.
+    The hosts come as :func:`layout.install_actions` needs them. A file that the archive lacks is not written.
+    Where two managed paths coincide, the lower id decides.
     """
     hashes = " ".join(f"WHEN '{role}' THEN shipped.{role}" for role in SHIPPED)
+    # Partitioning the hosts moves one row each, and spares the grouping of their paths a shuffle.
     changes = (
-        reconciled.where("action IN ('write', 'remove')")
+        layout.install_actions(installing.repartition("host_id"))
+        .where("action IN ('write', 'remove')")
         .selectExpr(
             *KEY,
             "path_id",

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rollwright.functions.paths import folder_setting
-from rollwright.functions.sql import exprs, literal, one_row_each, record
+from rollwright.functions.sql import compute_once, exprs, literal, one_row_each, record, translate
 from rollwright.functions.text import is_set
 from rollwright.functions.versions import start_form
 from rollwright.scale.joins import lookup
@@ -110,23 +110,43 @@ def may_be(path_ids: Collection[int]) -> str:
     return "true" if "" in suffixes else " OR ".join(f"endswith(path, {literal(suffix)})" for suffix in suffixes)
 
 
+def one_row_per_rule(path_ids: Collection[int]) -> str:
+    """SQL that turns each row into one row per path id, with ``path_id`` and the fields of its rule."""
+    return one_row_each(
+        record(path_id=literal(path_id), **{name: literal(value) for name, value in RULES[path_id]._asdict().items()})
+        for path_id in path_ids
+    )
+
+
 def managed_paths(hosts: DataFrame, path_ids: Collection[int] = RULES) -> DataFrame:
     """One row per host and path id, with the host's columns, the fields of the rule and the ``path``."""
-    rules = {path_id: RULES[path_id] for path_id in path_ids}
-    records = (
-        record(path_id=literal(path_id), **{name: literal(value) for name, value in rule._asdict().items()})
-        for path_id, rule in rules.items()
-    )
-    stems = " ".join(dict.fromkeys(f"WHEN '{rule.stem}' THEN {STEMS[rule.stem]}" for rule in rules.values()))
-    return hosts.selectExpr("*", one_row_each(records)).selectExpr("*", f"CASE stem {stems} END || suffix AS path")
+    stems = _stems(path_ids)
+    own_stem = " ".join(f"WHEN '{stem}' THEN _{stem}" for stem in stems)
+    with_stems = hosts.selectExpr("*", *(f"{STEMS[stem]} AS _{stem}" for stem in stems))
+    ruled = with_stems.selectExpr("*", one_row_per_rule(path_ids))
+    return ruled.selectExpr("*", f"CASE stem {own_stem} END || suffix AS path").drop(*(f"_{stem}" for stem in stems))
+
+
+def managed_files(hosts: DataFrame, observed_files: DataFrame, path_ids: Collection[int], *keep: str) -> DataFrame:
+    """The observed files that are among the given paths of their host, with the host's ``keep`` columns.
+
+    ``present_paths`` has a bit set for each id that the file stands for. Copies of a row are kept.
+    """
+    stems = _stems(path_ids)
+    bits = []
+    for stem in stems:
+        bit_by_suffix = {RULES[path_id].suffix: 2**path_id for path_id in path_ids if RULES[path_id].stem == stem}
+        bit = translate(f"substring(path, length(_{stem}) + 1)", bit_by_suffix)
+        bits.append(f"if(startswith(path, _{stem}), coalesce({bit}, 0), 0)")
+    own = hosts.selectExpr("host_id", *keep, *(f"{STEMS[stem]} AS _{stem}" for stem in stems))
+    files = lookup(observed_files.where(may_be(path_ids)), own, "host_id", how="inner")
+    return compute_once(files, present_paths=" | ".join(bits)).where("present_paths != 0")
 
 
 def with_presence(hosts: DataFrame, observed_files: DataFrame, path_ids: Collection[int] = RULES) -> DataFrame:
     """Add which of the given managed paths the host has, as one number to be read with :func:`is_present`."""
-    wanted = managed_paths(hosts, path_ids).selectExpr("host_id", "path", "path_id")
-    candidates = observed_files.where(may_be(path_ids)).selectExpr("host_id", "path")
-    found = lookup(candidates, wanted, "host_id", "path", how="inner")
-    present = found.groupBy("host_id").agg(*exprs("bit_or(shiftleft(1L, path_id)) AS present_paths"))
+    found = managed_files(hosts, observed_files, path_ids)
+    present = found.groupBy("host_id").agg(*exprs("bit_or(present_paths) AS present_paths"))
     return hosts.join(present, "host_id", "left")
 
 
@@ -169,3 +189,7 @@ def reconcile(hosts: DataFrame) -> DataFrame:
         f"if(stem = 'logs', {LOG_GROUP}, NULL) AS owner_class",
         f"if(action = 'write' AND path_id >= {UNIT_SINGLE}, target_form, NULL) AS start_form",
     )
+
+
+def _stems(path_ids: Collection[int]) -> list[str]:
+    return list(dict.fromkeys(RULES[path_id].stem for path_id in path_ids))

@@ -80,11 +80,12 @@ def retention(
     copy of what a host runs. ``recent``: it is at most ``recent_days`` older than the newest archive.
     """
     archives = materialize(verified.selectExpr("artifact_id", "url", "fetched_at", "result", "sha256", "size_bytes"))
+    own_url = archive_url(base_url, "project", "installed_version", "build")
     claims = one_row_each(
         [
             record(claim="'local'", artifact_id="if(local_install, local_artifact_id, NULL)", url="NULL"),
             record(claim="'target'", artifact_id="artifact_id", url="NULL"),
-            record(claim="'installed'", artifact_id="NULL", url=archive_url(base_url, "project", "installed_version", "build")),
+            record(claim="'installed'", artifact_id="NULL", url=own_url),
         ]
     )
     published = manifest(archives).selectExpr("url", "artifact_id AS published_id")

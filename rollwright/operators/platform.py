@@ -64,18 +64,21 @@ REQUIREMENTS = {
 }
 TOOLS = REQUIREMENTS["install"]
 
-# What some line of a host's system files has to look like for each fact to hold.
+# For each fact, the source in which to look and what one of its lines has to be like.
 FACTS = {
-    "has_vfp": f"source = 'cpuinfo' AND contains(line, 'Features') AND {has_word('line', literal('vfp'))}",
-    "in_container": "source = 'cgroup' AND (contains(line, 'docker') OR contains(line, 'lxc'))",
-    "init_is_systemd": "source = 'init' AND contains(line, 'systemd')",
-    "has_nogroup": f"source = 'id' AND {has_word('line', literal('nogroup'))}",
+    "has_vfp": ("cpuinfo", f"contains(line, 'Features') AND {has_word('line', literal('vfp'))}"),
+    "in_container": ("cgroup", "contains(line, 'docker') OR contains(line, 'lxc')"),
+    "init_is_systemd": ("init", "contains(line, 'systemd')"),
+    "has_nogroup": ("id", has_word("line", literal("nogroup"))),
 }
 
 
-def with_facts(hosts: DataFrame, fact_lines: DataFrame, *facts: str) -> DataFrame:
+def with_facts(hosts: DataFrame, fact_lines: DataFrame, *names: str) -> DataFrame:
     """Add a flag for each of the named ``FACTS``."""
-    return _with_flags(hosts, fact_lines, {fact: FACTS[fact] for fact in facts})
+    facts = {name: FACTS[name] for name in names}
+    lines = fact_lines.where(f"source IN ({literals(source for source, _ in facts.values())})")
+    tests = {name: f"source = '{source}' AND ({test})" for name, (source, test) in facts.items()}
+    return _with_flags(hosts, lines, tests)
 
 
 def with_commands(hosts: DataFrame, host_commands: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from rollwright.functions.times import day, elapsed
 from rollwright.functions.versions import installed_parts, tagged
 from rollwright.scale.joins import lookup
 from rollwright.scale.running import histogram_with_median
-from rollwright.scale.timeline import series, with_neighbours
+from rollwright.scale.timeline import series
 from rollwright.sources.scratch import materialize
 
 INSTALLATION = ("host_id", "project")
@@ -56,11 +56,17 @@ def observations(reports: DataFrame) -> DataFrame:
 def periods(observed: DataFrame, weight: str = "1L") -> DataFrame:
     """The periods, without gaps or overlaps, in which a host ran one version of a project, or none.
 
-    ``weight`` is the number of reports for which each of the :func:`observations` stands.
+    ``weight`` is the number of reports for which each of the :func:`observations` stands. Each period also names
+    the versions of the periods next to it.
     """
-    spells = series(observed, INSTALLATION, "reported_at", "report_id", "version", {"n_reports": weight})
-    return spells.selectExpr(
-        *INSTALLATION, "first_at AS valid_from", "next_at AS valid_to", "state AS version", "n_reports"
+    return series(observed, INSTALLATION, "reported_at", "report_id", "version", {"n_reports": weight}).selectExpr(
+        *INSTALLATION,
+        "first_at AS valid_from",
+        "next_at AS valid_to",
+        "state AS version",
+        "n_reports",
+        "previous_state AS previous_version",
+        "next_state AS next_version",
     )
 
 
@@ -101,10 +107,9 @@ def uptake(history: DataFrame, releases: DataFrame) -> DataFrame:
     """Per release, how many hosts moved to it from another version, how soon, and how many then went back."""
     release = ["project", "release_version"]
     known = materialize(releases.selectExpr(*release, "first_seen"))
-    moves = with_neighbours(history, INSTALLATION, ["valid_from"], ["version"])
-    went_back = f"next.version IS NOT NULL AND {installed_parts('next.version')} < {installed_parts('version')}"
+    went_back = f"next_version IS NOT NULL AND {installed_parts('next_version')} < {installed_parts('version')}"
     adoptions = (
-        moves.where("version IS NOT NULL AND previous.version IS NOT NULL")
+        history.where("version IS NOT NULL AND previous_version IS NOT NULL")
         .selectExpr(*INSTALLATION, "version AS release_version", "valid_from", f"{went_back} AS went_back")
         .groupBy("host_id", *release)
         .agg(*exprs("min(valid_from) AS adopted_at", "min_by(went_back, valid_from) AS went_back"))

@@ -84,17 +84,15 @@ def trait_lift(runs: DataFrame, gated_hosts: DataFrame, min_runs: int = 30) -> D
         "host_id", "build AS machine", "manager", "if(proxy_host_id IS NULL, 'no', 'yes') AS proxied", f"{SITE} AS site"
     )
     results = runs.selectExpr("run_id", "host_id", "project", f"{FAILED} AS failed").distinct()
-    profiles = (
-        lookup(results, supported, "host_id", how="inner")
-        .groupBy(*traits)
-        .agg(*exprs("count(*) AS n_runs", "count_if(failed) AS n_failed"))
-    )
+    per_host = results.groupBy("host_id", "project").agg(*exprs("count(*) AS n_runs", "count_if(failed) AS n_failed"))
+    totals = exprs("sum(n_runs) AS n_runs", "sum(n_failed) AS n_failed")
+    profiles = lookup(per_host, supported, "host_id", how="inner").groupBy(*traits).agg(*totals)
     labels = [f"'{trait}=' || {trait}" for trait in traits]
     selections = [("''", "''"), *((label, "''") for label in labels), *combinations(labels, 2)]
     counts = materialize(
         profiles.selectExpr("n_runs", "n_failed", one_row_each(record(trait_a=a, trait_b=b) for a, b in selections))
         .groupBy("trait_a", "trait_b")
-        .agg(*exprs("sum(n_runs) AS n_runs", "sum(n_failed) AS n_failed"))
+        .agg(*totals)
         .where(f"n_runs >= {min_runs}")
     )
     overall_rate = counts.where("trait_a = ''").selectExpr("n_failed / n_runs").scalar()
@@ -108,12 +106,9 @@ def installs_against_feed(runs: DataFrame, versions_reached: DataFrame, judged:
     Updates and answers share one timeline per project, in which each update picks up the last answer before it.
     """
     updates = with_action(runs).where("action IN ('update', 'force')").selectExpr("run_id", "project", "started_at")
-    installs = updates.distinct().join(versions_reached, "run_id")
-    events = installs.selectExpr("project", "started_at AS moment", "run_id", "NULL AS response_id", "version").unionByName(
-        feed.accepted(judged)
-        .distinct()
-        .selectExpr("project", "fetched_at AS moment", "NULL AS run_id", "response_id", "release_version AS version")
-    )
+    installs = updates.distinct().join(versions_reached, "run_id").withColumnRenamed("started_at", "moment")
+    answers = feed.accepted(judged).withColumnsRenamed({"fetched_at": "moment", "release_version": "version"})
+    events = installs.unionByName(answers.distinct(), allowMissingColumns=True)
     timeline = in_order(events, ["project"], ["moment", "run_id", "response_id"])
     debuts = timeline.rows.where("run_id IS NULL").groupBy("project", "version").agg(*exprs("min(moment) AS debut"))
     informed = timeline.running(answer=("max", "if(run_id IS NULL, struct(moment, response_id, version), NULL)"))

@@ -72,7 +72,8 @@ def effective_start_commands(hosts: DataFrame, observed_files: DataFrame) -> Dat
     """One row per host and unit file that it has, with the ``commands`` left after layering its drop-ins.
 
     Keeps the host's columns and adds ``unit``, ``commands``, ``last_path``, ``n_dropins`` and ``both_dropins``.
-    An empty ``ExecStart=`` clears the list, so only what follows the last such line is ever gathered.
+    An empty ``ExecStart=`` clears the list, so only what follows the last such line is gathered, and nothing is
+    for a caller that makes do with ``n_commands`` and ``only_command``.
     """
     directives = _start_directives(observed_files)
     managed = f"(unit_path || '.d/{layout.SINGLE_DROPIN}', unit_path || '.d/{layout.MULTI_DROPIN}')"
@@ -89,7 +90,13 @@ def effective_start_commands(hosts: DataFrame, observed_files: DataFrame) -> Dat
     layered = (
         lookup(directives, layers.where("has_unit_file"), "host_id", "unit_path", how="inner")
         .groupBy("host_id", "unit_path", "last_path", "n_dropins", "both_dropins")
-        .agg(*exprs(f"sort_array(collect_list(if({survives}, struct(path, position, command), NULL))) AS kept"))
+        .agg(
+            *exprs(
+                f"sort_array(collect_list(if({survives}, struct(path, position, command), NULL))) AS kept",
+                f"count_if({survives}) AS n_commands",
+                f"if(count_if({survives}) = 1, max(if({survives}, command, NULL)), NULL) AS only_command",
+            )
+        )
     )
     units = one_row_each(
         record(unit=f"'{unit}'", unit_path=path_of(path_id))
@@ -105,10 +112,10 @@ def start_command_drift(effective: DataFrame) -> DataFrame:
     return effective.where(f"unit = 'main' AND {is_set('current_version')}").selectExpr(
         "host_id",
         f"{_exec_start(start_form('current_version'), 'config')} AS expected",
-        "if(size(commands) = 1, get(commands, 0), NULL) AS actual",
+        "only_command AS actual",
         f"""CASE
-            WHEN size(commands) = 0 THEN 'no_command'
-            WHEN size(commands) > 1 THEN 'several_commands'
+            WHEN n_commands = 0 THEN 'no_command'
+            WHEN n_commands > 1 THEN 'several_commands'
             WHEN actual = expected THEN 'ok'
             WHEN last_path NOT IN ({own_files}) THEN 'overridden'
             ELSE 'outdated'

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from rollwright.functions.sql import exprs, literal, one_row_each, record
@@ -13,13 +16,22 @@ VALUE_COLUMNS = {"fact_lines": "line", "host_commands": "command", "unit_lines":
 VERDICTS = ("repeat", "unknown_host", "no_value", "loaded")
 
 
-def judge_rows(rows: DataFrame, hosts: DataFrame, value_column: str) -> DataFrame:
+def unknown_hosts(hosts: DataFrame, tables: Iterable[DataFrame]) -> DataFrame:
+    """The ids that occur in the tables but not in the inventory.
+
+    These are few as a rule, so joining with them rather than with the inventory spares wide rows a shuffle.
+    """
+    mentioned = reduce(DataFrame.union, (table.selectExpr("host_id") for table in tables))
+    return mentioned.distinct().join(hosts, "host_id", "left").where("project IS NULL").selectExpr("host_id")
+
+
+def judge_rows(rows: DataFrame, unknown: DataFrame, value_column: str) -> DataFrame:
     """Each distinct row once, with its ``verdict`` and the number of further copies in ``n_repeats``."""
     distinct = rows.groupBy(*rows.columns).agg(*exprs("count(*) - 1 AS n_repeats"))
-    return lookup(distinct, hosts.selectExpr("host_id", "true AS known"), "host_id").selectExpr(
-        "* EXCEPT (known)",
+    return lookup(distinct, unknown.selectExpr("host_id", "true AS is_unknown"), "host_id").selectExpr(
+        "* EXCEPT (is_unknown)",
         f"""CASE
-            WHEN known IS NULL THEN 'unknown_host'
+            WHEN is_unknown THEN 'unknown_host'
             WHEN NOT {is_set(value_column)} THEN 'no_value'
             ELSE 'loaded'
         END AS verdict""",

@@ -16,10 +16,14 @@ MEMBER = pa.struct(
 )
 UNPACKED = pa.schema([("artifact_id", pa.int64()), *MEMBER, ("content", pa.binary()), ("problem", pa.string())])
 
-_CHUNK_BYTES = 2**20
+# Deflate expands about a thousandfold at most, so one chunk never unpacks to much more than 16 MiB.
+_PACKED_CHUNK_BYTES = 2**14
 _BATCH_BYTES = 32 * 2**20
 _BATCH_ROWS = 10_000
+# From the ZIP format: the flag for UTF-8 names, and the header in front of each entry's bytes.
 _UTF8_FLAG = 0x800
+_LOCAL_SIGNATURE = b"PK\x03\x04"
+_LOCAL_HEADER = "<4s22xHH"
 # Everything that the standard library raises on cut-off, damaged, encrypted or exotic archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
@@ -55,30 +59,47 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read(content: bytes | None, keep_bytes: bool) -> list[dict]:
-    """Read every entry to its end, which checks its CRC. Without ``keep_bytes`` one chunk is held at a time."""
+    """Unpack every entry and check its CRC. Without ``keep_bytes`` only one chunk is held at a time."""
     if not content:
         raise zipfile.BadZipFile("no content")
+    entries = zipfile.ZipFile(io.BytesIO(content)).infolist()
+    if sum(entry.compress_size for entry in entries) > len(content):
+        raise zipfile.BadZipFile("entries overlap")
     members = []
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member_no, entry in enumerate(archive.infolist(), start=1):
-            if entry.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
-                raise zipfile.BadZipFile(f"compression method {entry.compress_type}")
-            digest, size, chunks = hashlib.sha256(), 0, []
-            with archive.open(entry) as stream:
-                while chunk := stream.read(_CHUNK_BYTES):
-                    digest.update(chunk)
-                    size += len(chunk)
-                    if keep_bytes:
-                        chunks.append(chunk)
-            name = _name(entry)
-            if not name.endswith("/"):
-                member = {"member_no": member_no, "name": name, "size_bytes": size, "sha256": digest.hexdigest()}
-                members.append({**member, "content": b"".join(chunks)} if keep_bytes else member)
+    for member_no, entry in enumerate(entries, start=1):
+        raw_name = entry.orig_filename.encode("utf-8" if entry.flag_bits & _UTF8_FLAG else "cp437")
+        name = raw_name.decode(errors="replace")
+        digest, crc, size, chunks = hashlib.sha256(), 0, 0, []
+        for chunk in _unpacked(_packed(content, entry, raw_name), entry.compress_type):
+            digest.update(chunk)
+            crc = zlib.crc32(chunk, crc)
+            size += len(chunk)
+            if keep_bytes:
+                chunks.append(chunk)
+        if crc != entry.CRC:
+            raise zipfile.BadZipFile(f"wrong CRC-32 for {name}")
+        if not name.endswith("/"):
+            member = {"member_no": member_no, "name": name, "size_bytes": size, "sha256": digest.hexdigest()}
+            members.append({**member, "content": b"".join(chunks)} if keep_bytes else member)
     return members
 
 
-def _name(entry: zipfile.ZipInfo) -> str:
-    """The entry's name read as UTF-8, also if the archive does not say that it is."""
-    if entry.flag_bits & _UTF8_FLAG:
-        return entry.orig_filename
-    return entry.orig_filename.encode("cp437").decode(errors="replace")
+def _packed(content: bytes, entry: zipfile.ZipInfo, raw_name: bytes) -> memoryview:
+    """The entry's stored bytes. For small members, slicing is several times faster than ``ZipFile.open``."""
+    signature, name_length, extra_length = struct.unpack_from(_LOCAL_HEADER, content, entry.header_offset)
+    name_start = entry.header_offset + struct.calcsize(_LOCAL_HEADER)
+    if signature != _LOCAL_SIGNATURE or content[name_start : name_start + name_length] != raw_name:
+        raise zipfile.BadZipFile("an entry's header does not match the directory")
+    start = name_start + name_length + extra_length
+    return memoryview(content)[start : start + entry.compress_size]
+
+
+def _unpacked(packed: memoryview, method: int) -> Iterator[bytes | memoryview]:
+    if method == zipfile.ZIP_STORED:
+        yield packed
+    elif method == zipfile.ZIP_DEFLATED:
+        inflater = zlib.decompressobj(-zlib.MAX_WBITS)
+        for start in range(0, len(packed), _PACKED_CHUNK_BYTES):
+            yield inflater.decompress(packed[start : start + _PACKED_CHUNK_BYTES])
+    else:
+        raise zipfile.BadZipFile(f"compression method {method}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollwright.operators import console, runs, transfers
 from rollwright.plans import views
+from rollwright.scale.parallel import side_by_side
 from rollwright.sources.fleet import Fleet
 from rollwright.sources.scratch import materialize
 from rollwright.sources.store import Store
@@ -24,9 +25,16 @@ def run_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     fleet = Fleet(spark, data_dir)
     records = materialize(console.run_records(fleet.installer_runs, fleet.run_lines))
+    # Ranges give each day few files, and a very busy day several writers.
+    by_day = records.where("day IS NOT NULL").repartitionByRange(spark.sparkContext.defaultParallelism, "day", "run_id")
+    orphan_lines = console.lines_of(fleet.run_lines, records.where("day IS NULL"))
     with Store(spark, out_dir, "run_outcomes").rewrite() as draft:
-        draft.replace("orphan_lines", console.lines_of(fleet.run_lines, records.where("day IS NULL")))
-        return draft.replace("records", records.where("day IS NOT NULL"), split_by="day").drop("day")
+        stored, _ = side_by_side(
+            spark,
+            lambda: draft.replace("records", by_day, split_by="day"),
+            lambda: draft.replace("orphan_lines", orphan_lines),
+        )
+        return stored.drop("day")
 
 
 def install_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +49,17 @@ def service_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return console.downtime(fleet.installer_runs, fleet.run_lines)
 
 
+def unprivileged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show who calls the installer without root rights, and whether they back out, fail or get through."""
+    fleet = Fleet(spark, data_dir)
+    return console.unprivileged_calls(fleet.installer_runs, fleet.run_lines)
+
+
+def abandoned_work_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the work folders that runs unpacked into and never cleaned up, which fill the hosts' disks."""
+    return console.abandoned_work_folders(Fleet(spark, data_dir).run_lines)
+
+
 def approx_frequent_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the error messages that make up a percent or more of all errors, with estimated counts."""
     return console.frequent_errors(Fleet(spark, data_dir).run_lines)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollwright.operators import archives, downloads, feed, mirror, platform
 from rollwright.plans import views
+from rollwright.scale.parallel import side_by_side
 from rollwright.sources.archive_folder import read_archive_folder
 from rollwright.sources.fleet import Fleet
 from rollwright.sources.store import Store
@@ -38,7 +39,7 @@ def unpack_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
     unpacked = archives.unpack(Fleet(spark, data_dir).artifacts)
     with Store(spark, out_dir, "unpack_archives").rewrite() as draft:
         stored = draft.route(unpacked, "if(problem IS NULL, 'members', 'unreadable')", tables)
-        return stored["members"].selectExpr(*listing)
+        return stored.where("part = 'members'").selectExpr(*listing)
 
 
 def archive_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def verified_mirror_publish(
         judged = draft.route(
             verified, "if(result = 'ok', 'verified', 'quarantine')", {"verified": columns, "quarantine": columns}
         )
-        manifest = draft.replace("manifest", mirror.manifest(judged["verified"].union(judged["quarantine"])))
+        manifest = draft.replace("manifest", mirror.manifest(judged))
         published = manifest.where("status = 'published'").selectExpr("artifact_id", "sha256")
         draft.replace("mirror", mirror.rows_for(artifacts, published))
         return manifest
@@ -78,15 +79,18 @@ def mirror_retention(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Keeps the pruned ``artifacts`` and ``digest_texts`` and the lists ``kept`` and ``dropped``.
     """
     fleet = Fleet(spark, data_dir)
-    fleet.validate("hosts", "fact_lines", "responses", "artifacts", "digest_texts")
     hosts = views.matched(fleet, platform.with_build(fleet.hosts, fleet.fact_lines))
     decisions = mirror.retention(hosts, views.verified_artifacts(fleet), fleet.base_url)
     with Store(spark, out_dir, "mirror_retention").rewrite() as draft:
-        lists = draft.route(decisions, "if(keep, 'kept', 'dropped')", dict.fromkeys(["kept", "dropped"], decisions.columns))
-        kept = lists["kept"].selectExpr("artifact_id")
-        draft.replace("artifacts", mirror.rows_for(fleet.artifacts, kept))
-        draft.replace("digest_texts", mirror.rows_for(fleet.digest_texts, kept))
-        return lists["kept"].union(lists["dropped"])
+        lists = dict.fromkeys(["kept", "dropped"], decisions.columns)
+        stored = draft.route(decisions, "if(keep, 'kept', 'dropped')", lists)
+        kept = stored.where("part = 'kept'").selectExpr("artifact_id")
+        side_by_side(
+            spark,
+            lambda: draft.replace("artifacts", mirror.rows_for(fleet.artifacts, kept)),
+            lambda: draft.replace("digest_texts", mirror.rows_for(fleet.digest_texts, kept)),
+        )
+        return stored.drop("part")
 
 
 def artifact_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwright.operators import platform, proxies, services, snapshot
 from rollwright.plans import views
+from rollwright.scale.parallel import side_by_side
 from rollwright.sources.fleet import Fleet
-from rollwright.sources.schemas import column_types
-from rollwright.sources.store import Store
+from rollwright.sources.scratch import materialize
+from rollwright.sources.store import Draft, Store
 
 
 def host_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,14 +21,10 @@ def host_snapshot_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     fleet = Fleet(spark, data_dir)
     fleet.validate("hosts", *snapshot.VALUE_COLUMNS)
+    tables = {name: getattr(fleet, name) for name in snapshot.VALUE_COLUMNS}
+    unknown = materialize(snapshot.unknown_hosts(fleet.hosts, tables.values()))
     with Store(spark, out_dir, "host_snapshot_load").rewrite() as draft:
-        accounts = []
-        for table, value_column in snapshot.VALUE_COLUMNS.items():
-            judged = snapshot.judge_rows(getattr(fleet, table), fleet.hosts, value_column)
-            columns = [*column_types(table), "verdict", "n_repeats"]
-            destination = f"if(verdict = 'loaded', '{table}', '{table}_quarantine')"
-            stored = draft.route(judged, destination, {table: columns, f"{table}_quarantine": columns})
-            accounts.append(snapshot.account_for(reduce(DataFrame.union, stored.values()), table))
+        accounts = side_by_side(spark, *(partial(_load, draft, name, rows, unknown) for name, rows in tables.items()))
         return draft.replace("account", reduce(DataFrame.union, accounts))
 
 
@@ -72,3 +69,10 @@ def proxy_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def proxy_safe_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the fleet into waves in which no proxy restarts before the hosts that download through it."""
     return proxies.safe_waves(Fleet(spark, data_dir).hosts)
+
+
+def _load(draft: Draft, name: str, rows: DataFrame, unknown_hosts: DataFrame) -> DataFrame:
+    judged = snapshot.judge_rows(rows, unknown_hosts, snapshot.VALUE_COLUMNS[name])
+    tables = {name: rows.columns, f"{name}_quarantine": [*rows.columns, "verdict"]}
+    stored = draft.route(judged, f"if(verdict = 'loaded', '{name}', '{name}_quarantine')", tables)
+    return snapshot.account_for(stored, name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwright.functions.text import is_set
-from rollwright.operators import inventory, layout, platform, rollout, services
+from rollwright.operators import platform, rollout, services
 from rollwright.plans import views
 from rollwright.sources.fleet import Fleet
 from rollwright.sources.store import Store
@@ -14,7 +14,6 @@ from rollwright.sources.store import Store
 def rollout_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decide for every host whether it installs, is up to date or fails, and why. Keeps ``plan`` by outcome."""
     fleet = Fleet(spark, data_dir)
-    fleet.validate(*views.ROLLOUT_TABLES)
     plan = _plan(fleet).selectExpr("host_id", "outcome", "reason", "target_version", "artifact_id")
     with Store(spark, out_dir, "rollout_plan").rewrite() as draft:
         return draft.replace("plan", plan, split_by="outcome")
@@ -23,7 +22,6 @@ def rollout_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def local_archive_install(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Plan the installs from handed-in archives, and tell what host and archive lack. Keeps ``installs``."""
     fleet = Fleet(spark, data_dir)
-    fleet.validate(*views.GATE_TABLES, "artifacts")
     installs = rollout.local_installs(views.gated(fleet, fleet.hosts), fleet.artifacts)
     with Store(spark, out_dir, "local_archive_install").rewrite() as draft:
         return draft.replace("installs", installs)
@@ -32,27 +30,12 @@ def local_archive_install(spark: SparkSession, data_dir: str, out_dir: str | Non
 def pinned_version_install(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Plan the installs of pinned versions: can it be done, which way, does it lag the feed. Keeps ``installs``."""
     fleet = Fleet(spark, data_dir)
-    fleet.validate(*views.ROLLOUT_TABLES)
     pinned = fleet.hosts.where(f"{is_set('pinned_version')} AND local_install IS NOT TRUE")
     plan = views.planned(fleet, views.gated(fleet, pinned), "installed_version", "feed_version")
     with Store(spark, out_dir, "pinned_version_install").rewrite() as draft:
         return draft.replace("installs", rollout.pin_moves(plan))
 
 
-def install_inventory_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the planned installs into the scanned files, all at once or not at all. Keeps ``inventory``."""
-    fleet = Fleet(spark, data_dir)
-    fleet.validate(*views.ROLLOUT_TABLES, "observed_files")
-    hosts = layout.with_presence(views.gated(fleet, fleet.hosts), fleet.observed_files)
-    plan = views.planned(fleet, hosts, "dat_path", "json_path", "jsons_path", "present_paths")
-    changes = inventory.install_changes(layout.install_actions(rollout.installs(plan)))
-    scanned = fleet.observed_files.selectExpr(*inventory.KEY, "mode", "sha256", "'unchanged' AS change").distinct()
-    with Store(spark, out_dir, "install_inventory_merge").rewrite() as draft:
-        draft.upsert("inventory", scanned, inventory.KEY)
-        draft.upsert("inventory", changes, inventory.KEY)
-        return draft.read("inventory")
-
-
 def rollout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the rollout per site, per project and for the fleet, each with its most frequent obstacle."""
     return rollout.summary(_plan(Fleet(spark, data_dir), "site"))

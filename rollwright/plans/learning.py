@@ -53,7 +53,7 @@ def mine_log_templates(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Keeps the learned ``shapes``, the ``templates`` with their usage, and each run's ``matches``.
     """
-    shaped = log_templates.shape_lines(Fleet(spark, data_dir).run_lines)
+    shaped = materialize(log_templates.shape_lines(Fleet(spark, data_dir).run_lines))
     with Store(spark, out_dir, "mine_log_templates").rewrite() as draft:
         shapes = draft.replace("shapes", log_templates.learn(shaped))
         matches = draft.replace("matches", log_templates.match_runs(shaped, shapes))
@@ -65,7 +65,7 @@ def forecast_rollout_completion(spark: SparkSession, data_dir: str) -> DataFrame
     """Forecast from earlier adoption curves when each project's current release will run on most of its hosts."""
     fleet = Fleet(spark, data_dir)
     adoption = reports.daily_adoption(views.version_history(fleet), fleet.version_reports)
-    return adoption_forecast.forecast(feed.with_latest_mark(views.releases(fleet)), adoption)
+    return adoption_forecast.forecast(feed.accepted(views.judged_responses(fleet)), adoption)
 
 
 def _saved(model: PipelineModel, draft: Draft) -> PipelineModel:

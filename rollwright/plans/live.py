@@ -70,7 +70,7 @@ def stream_outdated_hosts(
     store = Store(spark, out_dir, "stream_outdated_hosts")
     hosts = views.targeted(fleet, fleet.hosts)
     reports.follow_outdated_hosts(fleet.stream("version_reports"), hosts, store, every).awaitTermination()
-    return store.read("outdated")
+    return store.read("outdated").drop("project")
 
 
 def stream_verify_downloads(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollwright.operators import inventory, layout, removal, services
+from rollwright.operators import layout, removal, services
 from rollwright.plans import views
 from rollwright.sources.fleet import Fleet
 from rollwright.sources.store import Store
@@ -13,7 +13,6 @@ from rollwright.sources.store import Store
 def fleet_removal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell for every host whether a removal succeeds, what it stops and what is left to do. Keeps ``plan``."""
     fleet = Fleet(spark, data_dir)
-    fleet.validate(*views.REMOVAL_TABLES)
     plan = views.removals(fleet).selectExpr(
         "host_id", "outcome", "stop_units", "helper_removed", "config_folder", "cleanup_command"
     )
@@ -26,14 +25,3 @@ def removal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     hosts = services.with_units(fleet.hosts, fleet.unit_lines)
     return removal.audit(layout.with_presence(hosts, fleet.observed_files))
-
-
-def removal_inventory_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete from the scanned files what the removals take along. Keeps ``inventory`` and ``deleted_paths``."""
-    fleet = Fleet(spark, data_dir)
-    fleet.validate(*views.REMOVAL_TABLES)
-    scanned = fleet.observed_files.selectExpr(*inventory.KEY, "kind", "size_bytes").distinct()
-    with Store(spark, out_dir, "removal_inventory_delete").rewrite() as draft:
-        files = inventory.with_deletion(scanned, views.removals(fleet))
-        tables = dict.fromkeys(["inventory", "deleted_paths"], scanned.columns)
-        return draft.route(files, "if(deleted, 'deleted_paths', 'inventory')", tables)["inventory"]

@@ -13,7 +13,6 @@ from rollwright.sources.store import Store
 def fleet_update_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the update check for every host: whether an update waits, and the exit code. Keeps ``report``."""
     fleet = Fleet(spark, data_dir)
-    fleet.validate(*views.GATE_TABLES, "observed_files", "responses")
     report = targets.update_report(_checked(fleet, views.gated(fleet, fleet.hosts)))
     with Store(spark, out_dir, "fleet_update_report").rewrite() as draft:
         return draft.replace("report", report)

@@ -7,10 +7,6 @@ from pyspark.sql import DataFrame
 from rollwright.operators import downloads, feed, layout, platform, removal, reports, rollout, services, targets
 from rollwright.sources.fleet import Fleet
 
-GATE_TABLES = ("hosts", "fact_lines", "host_commands")
-ROLLOUT_TABLES = (*GATE_TABLES, "responses", "artifacts", "digest_texts")
-REMOVAL_TABLES = (*GATE_TABLES, "unit_lines", "observed_files")
-
 
 def judged_responses(fleet: Fleet) -> DataFrame:
     """Every feed response with its release or its reject reason."""

@@ -1,7 +1,7 @@
 """Walks over graphs in which every node points to at most one other.
 
-Both operators use pointer doubling: each pass doubles how far every node sees, so a chain of a million nodes
-takes twenty passes. Every pass is stored, and nodes that are settled are not written again.
+Both operators use pointer jumping: each pass at least doubles how far every node sees, so a chain of a million
+nodes takes some twenty passes at most. Every pass is stored, and nodes that are settled are not written again.
 """
 
 from __future__ import annotations
@@ -10,12 +10,15 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from rollwright.functions.sql import exprs
 from rollwright.scale.joins import lookup
 from rollwright.sources.scratch import materialize
 
+# The jumps of one pass all join with the same table, which is shuffled or broadcast only once.
+JUMPS_PER_PASS = 3
+
 
 def walk_to_end(
     steps: DataFrame, scope: Sequence[str] = (), sums: Sequence[str] = (), max_steps: float = math.inf
@@ -27,22 +30,25 @@ def walk_to_end(
     totals of the ``sums`` columns. The outcome is null for a walk that never ends, and may be null for one
     that takes more than ``max_steps``.
     """
+    walks = steps.selectExpr(*scope, "node", "ahead", "outcome", "1L AS n_steps", *sums)
     sums = ["n_steps", *sums]
-    walks = materialize(steps.selectExpr(*scope, "node", "ahead", "outcome", "1L AS n_steps", *sums[1:]))
     ended: list[DataFrame] = []
     reach = 1
-    # If a pass ends no walk then no later one will: the open walks all lead into rings.
-    while reach < max_steps and _holds(walks, "bool_or(outcome IS NULL) AND bool_or(outcome IS NOT NULL)"):
-        onward = _union([*ended, walks]).selectExpr(
-            *scope, "node AS ahead", f"struct(ahead, outcome, {', '.join(sums)}) AS onward"
+    while True:
+        # A walk that ends beyond the present reach has a tail that ends exactly at it. Without such a tail,
+        # all open walks lead into rings.
+        walks, may_end = _store_and_test(
+            walks, f"bool_or(outcome IS NULL) AND bool_or(outcome IS NOT NULL AND n_steps = {reach})"
         )
+        known = _union([*ended, walks])
+        if not may_end or reach >= max_steps:
+            return known.drop("ahead")
         ended.append(walks.where("outcome IS NOT NULL"))
-        longer = lookup(walks.where("outcome IS NULL"), onward, *scope, "ahead").selectExpr(
-            *scope, "node", "onward.ahead", "onward.outcome", *(f"{name} + onward.{name} AS {name}" for name in sums)
-        )
-        walks = materialize(longer)
-        reach *= 2
-    return _union([*ended, walks]).drop("ahead")
+        onward = known.selectExpr(*scope, "node AS ahead", f"struct(ahead, outcome, {', '.join(sums)}) AS onward")
+        walks = walks.where("outcome IS NULL")
+        for _ in range(JUMPS_PER_PASS):
+            walks = _jump(walks, onward, scope, sums)
+        reach *= 1 + JUMPS_PER_PASS
 
 
 def measure_upstream(links: DataFrame) -> DataFrame:
@@ -55,8 +61,8 @@ def measure_upstream(links: DataFrame) -> DataFrame:
     settled: list[DataFrame] = []
     reach = 1
     while True:
-        nodes = materialize(_double_reach(nodes, reach))
-        if not _holds(nodes, "bool_or(changed)"):
+        nodes, changed = _store_and_test(_double_reach(nodes, reach), "bool_or(changed)")
+        if not changed:
             break
         settled.append(nodes.where("ahead IS NULL AND NOT fed"))
         nodes = nodes.where("ahead IS NOT NULL OR fed").drop("ring", "changed")
@@ -72,6 +78,17 @@ def measure_upstream(links: DataFrame) -> DataFrame:
     return others.unionByName(on_rings)
 
 
+def _jump(walks: DataFrame, onward: DataFrame, scope: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Extend each open walk by the known walk of the node that it has come to."""
+    return lookup(walks, onward, *scope, "ahead").selectExpr(
+        *scope,
+        "node",
+        "if(outcome IS NULL, onward.ahead, ahead) AS ahead",
+        "coalesce(outcome, onward.outcome) AS outcome",
+        *(f"{name} + if(outcome IS NULL, onward.{name}, 0) AS {name}" for name in sums),
+    )
+
+
 def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:
     """One pass of :func:`measure_upstream`.
 
@@ -82,23 +99,23 @@ def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:
     behind = nodes.where("ahead IS NOT NULL").selectExpr("ahead AS node", "n_reaching", "depth")
     far_back = behind.groupBy("node").agg(*exprs("sum(n_reaching) AS n_far", "max(depth) AS far_depth"))
     onward = nodes.selectExpr("node AS ahead", "ahead AS further", "lowest AS ring")
-    return (
-        lookup(nodes.join(far_back, "node", "left"), onward, "ahead")
-        .selectExpr(
-            "node",
-            "further AS ahead",
-            "least(lowest, ring) AS lowest",
-            "ring",
-            "n_reaching + coalesce(n_far, 0) AS n_reaching",
-            f"coalesce(far_depth + {reach}, depth) AS depth",
-            "n_far IS NOT NULL AS fed",
-            "if(n_far IS NULL, fed, coalesce(ring < lowest, false)) AS changed",
-        )
+    return lookup(nodes.join(far_back, "node", "left"), onward, "ahead").selectExpr(
+        "node",
+        "further AS ahead",
+        "least(lowest, ring) AS lowest",
+        "ring",
+        "n_reaching + coalesce(n_far, 0) AS n_reaching",
+        f"coalesce(far_depth + {reach}, depth) AS depth",
+        "n_far IS NOT NULL AS fed",
+        "if(n_far IS NULL, fed, coalesce(ring < lowest, false)) AS changed",
     )
 
 
-def _holds(rows: DataFrame, aggregate_test: str) -> bool:
-    return bool(rows.selectExpr(aggregate_test).first()[0])
+def _store_and_test(rows: DataFrame, aggregate_test: str) -> tuple[DataFrame, bool]:
+    """Store a pass and evaluate a test of all its rows on the way. A task that runs twice cannot sway it."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *exprs(f"{aggregate_test} AS holds")))
+    return stored, bool(observation.get["holds"])
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:

@@ -40,8 +40,8 @@ def series(
     """One row per series of consecutive rows with the same ``state``, in order of ``moment`` and ``row_id``.
 
     The columns are the keys, ``state``, ``first_at`` and ``first_id`` of the first row, ``last_at`` of the last,
-    ``next_at`` of the row that ends the series (null while it is open), and the total of each of ``sums``.
-    A null state is a state like any other.
+    the total of each of ``sums``, and of the adjacent series ``previous_state``, ``next_state`` and the start
+    ``next_at``, which are null at the ends of a history. A null state is a state like any other.
     """
     pieces = rows.selectExpr(
         *keys,
@@ -50,32 +50,40 @@ def series(
         f"{moment} AS first_at",
         f"{row_id} AS first_id",
         f"{moment} AS last_at",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS next_at",
+        "false AS _follows",
+        "NULL AS previous_state",
+        "NULL AS next_state",
+        "NULL AS next_at",
         *(f"{amount} AS {name}" for name, amount in sums.items()),
     )
-    in_block = _join_pieces(pieces, keys, list(sums))
-    edges = _gather_edges(in_block, "_number = 1 OR next_at IS NULL").drop("_number")
-    return _join_pieces(edges, keys, list(sums)).drop("_block", "_number")
+    edges = _gather_edges(_join_pieces(pieces, keys, list(sums)), "NOT _follows OR next_at IS NULL")
+    return _join_pieces(edges, keys, list(sums)).drop("_block", "_follows")
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Join adjacent pieces of equal state. A piece that knows its ``next_at`` has ended for good."""
+    """Join adjacent pieces of equal state. What a piece already knows of a neighbour stands."""
     over = _over(keys, ["first_at", "first_id"])
     marked = pieces.selectExpr(
         "*",
-        f"NOT (lag(next_at IS NULL, 1, false) {over} AND lag(state) {over} <=> state) AS _starts",
+        f"lag(true, 1, false) {over} AS _preceded",
+        f"_follows OR NOT (lag(true, 1, false) {over} AND lag(state) {over} <=> state) AS _starts",
         f"coalesce(next_at, if(lead(state) {over} <=> state, NULL, lead(first_at) {over})) AS _ended_at",
+        f"if(_follows, previous_state, lag(state) {over}) AS _before",
+        f"if(next_at IS NULL, lead(state) {over}, next_state) AS _after",
     )
-    numbered = marked.selectExpr("*", f"count_if(_starts) {over} AS _number")
-    return numbered.groupBy(*keys, "_block", "_number", "state").agg(
+    joined = marked.selectExpr("*", f"count_if(_starts) {over} AS _number").groupBy(*keys, "_block", "_number", "state")
+    return joined.agg(
         *exprs(
             "min(first_at) AS first_at",
             "min(if(_starts, first_id, NULL)) AS first_id",
             "max(last_at) AS last_at",
+            "bool_and(_preceded) AS _follows",
+            "max(if(_starts, _before, NULL)) AS previous_state",
+            "max(if(_ended_at IS NULL, NULL, _after)) AS next_state",
             "max(_ended_at) AS next_at",
             *(f"sum({name}) AS {name}" for name in sums),
         )
-    )
+    ).drop("_number")
 
 
 def _gather_edges(rows: DataFrame, at_edge: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 START_UP = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and graph walks run the same plans again and again, with more stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Tuning that applies only where the cluster has not chosen a value. No result depends on it.

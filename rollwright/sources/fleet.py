@@ -8,6 +8,7 @@ from rollwright.functions.urls import DEFAULT_BASE_URL
 from rollwright.sources.schemas import SCHEMAS, require_columns
 
 BASE_URL_SETTING = "spark.rollwright.baseUrl"
+CHECK_SCHEMAS_SETTING = "spark.rollwright.checkSchemas"
 BATCH_BYTES_SETTING = "spark.rollwright.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
@@ -16,17 +17,20 @@ class Fleet:
     """A folder in which each table is ``<name>.parquet``: one file, or a folder of files.
 
     ``fleet.hosts``, ``fleet.responses`` and so on give the tables named in ``SCHEMAS`` with their declared
-    columns. ``base_url`` is where the releases are served from.
+    columns, validated first if ``CHECK_SCHEMAS_SETTING`` is on. ``base_url`` is where releases are served from.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.base_url = spark.conf.get(BASE_URL_SETTING, DEFAULT_BASE_URL).rstrip("/")
+        self._checks_schemas = spark.conf.get(CHECK_SCHEMAS_SETTING, "false").lower() == "true"
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise AttributeError(f"no such table: {table}")
+        if self._checks_schemas:
+            self.validate(table)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
     def validate(self, *tables: str) -> None:

@@ -13,7 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder below the cluster's checkpoint folder that lasts as long as the application."""
-    return Folder(spark, _shared_dir(spark)).create_for_session(purpose)
+    return Folder(spark, shared_dir(spark)).create_for_session(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_dir(spark: SparkSession) -> str:
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a session on one machine may go without."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:

@@ -11,10 +11,9 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollwright.sources.folders import Folder
@@ -32,6 +31,7 @@ class Table:
     folders: list[str]
     keys: list[str] = field(default_factory=list)
     newest_by: list[str] = field(default_factory=list)
+    n_upserts: int = 0
 
 
 class Snapshot:
@@ -71,13 +71,21 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
 
     def _last_changes(self, table: Table) -> DataFrame:
+        """Each key's last change. Where later folders always win, the first and largest need not be shuffled."""
+        if table.newest_by or len(table.folders) == 1:
+            return self._greatest_per_key(table)
+        base, later = replace(table, folders=table.folders[:1]), replace(table, folders=table.folders[1:])
+        untouched = self._scan(base).join(self._scan(later), table.keys, "anti")
+        return self._greatest_per_key(later).unionByName(untouched)
+
+    def _greatest_per_key(self, table: Table) -> DataFrame:
         changes = self._scan(table)
         if len(table.folders) == 1:
             return changes
-        values = ", ".join(column for column in changes.columns if column not in table.keys)
+        # A key has one row per folder at most, so the window is small.
         order = ", ".join([*table.newest_by, "_version"])
-        newest = changes.groupBy(*table.keys).agg(F.expr(f"max_by(struct({values}), struct({order})) AS _last"))
-        return newest.selectExpr(*(name if name in table.keys else f"_last.{name}" for name in changes.columns))
+        is_last = f"lead(_version) OVER (PARTITION BY {', '.join(table.keys)} ORDER BY {order}) IS NULL"
+        return changes.selectExpr("*", f"{is_last} AS _last").where("_last").drop("_last")
 
 
 class Draft(Snapshot):
@@ -85,28 +93,29 @@ class Draft(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, optionally with a subfolder per value of a column, and return it."""
-        folder = self._write(name, rows.hint("rebalance", split_by) if split_by else rows, split_by)
+        folder = self._write(name, rows, split_by)
         self.tables[name] = Table(rows.schema.jsonValue(), [folder])
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
-        return self._extend(name, rows.schema, [self._write(name, rows)])
+        folders = [self._write(name, rows)]
+        self._extend(name, rows.schema, folders)
+        return self._scan(Table(rows.schema.jsonValue(), folders))
 
-    def route(
-        self, rows: DataFrame, destination: str, columns: Mapping[str, Sequence[str]]
-    ) -> dict[str, DataFrame]:
+    def route(self, rows: DataFrame, destination: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
         """In one pass, append each row to the table that the SQL expression ``destination`` names.
 
-        ``columns`` lists the tables with the columns of each. Returns the added rows by table.
+        ``columns`` lists the tables with the columns of each. Returns the rows as stored, with the name of their
+        table in ``part``.
         """
-        folder = self._write(next(iter(columns)), rows.selectExpr("*", f"{destination} AS part"), "part")
+        routed = rows.selectExpr("*", f"{destination} AS part")
+        folder = self._write("-".join(columns), routed, "part")
         written = Folder(self.spark, f"{self.root}/{folder}")
-        added = {}
         for name, kept in columns.items():
             folders = [f"{folder}/part={name}"] if written.has(f"part={name}") else []
-            added[name] = self._extend(name, StructType([rows.schema[column] for column in kept]), folders)
-        return added
+            self._extend(name, StructType([routed.schema[column] for column in kept]), folders)
+        return self._scan(Table(routed.schema.jsonValue(), [folder]))
 
     def upsert(
         self, name: str, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()
@@ -117,21 +126,29 @@ class Draft(Snapshot):
         whenever it arrives, so a late one neither overwrites a newer row nor brings back a deleted one.
         """
         flags = [] if "_deleted" in changes.columns else ["false AS _deleted"]
-        changes = changes.selectExpr("*", *flags, f"{self.version}L AS _version")
+        n_upserts = self.tables[name].n_upserts + 1 if name in self.tables else 1
+        changes = changes.selectExpr("*", *flags, f"{n_upserts}L AS _version")
         folders = [*self._folders(name), self._write(name, changes)]
-        table = Table(changes.schema.jsonValue(), folders, list(keys), list(newest_by))
+        table = Table(changes.schema.jsonValue(), folders, list(keys), list(newest_by), n_upserts)
         if len(folders) >= COMPACT_AT:
-            table = Table(table.schema, [self._write(name, self._last_changes(table))], table.keys, table.newest_by)
+            # A deletion has to be remembered only where an older change may still arrive.
+            remaining = self._last_changes(table).where("true" if newest_by else "NOT _deleted")
+            table = replace(table, folders=[self._write(name, remaining)])
         self.tables[name] = table
 
+    def take(self, name: str) -> DataFrame:
+        """Read a table and leave it out of the draft, so that it can be written anew from its own rows."""
+        rows = self.read(name)
+        del self.tables[name]
+        return rows
+
     def reserve(self, name: str) -> str:
         """A new folder for something other than a table, such as a model, that is published with the tables."""
         self.tables[name] = Table({}, [self._new_folder(name)])
         return self.location(name)
 
-    def _extend(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
+    def _extend(self, name: str, schema: StructType, folders: list[str]) -> None:
         self.tables[name] = Table(schema.jsonValue(), [*self._folders(name), *folders])
-        return self._scan(Table(schema.jsonValue(), folders))
 
     def _folders(self, name: str) -> list[str]:
         return self.tables[name].folders if name in self.tables else []

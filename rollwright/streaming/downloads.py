@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollwright.functions.sql import exprs
 from rollwright.operators.downloads import RESULT, expected_digests, with_fingerprint
 from rollwright.sources.store import Draft, Store
-from rollwright.streaming.runner import maintain
+from rollwright.streaming.runner import cached, maintain
 
 # A digest file belongs to its archive only if the two were fetched at most this far apart.
 PAIRING_TIME = "10 minutes"
@@ -29,22 +29,22 @@ def verify_downloads(
 
 
 def _pair_up(batch: DataFrame, draft: Draft) -> None:
-    halves = batch.selectExpr("*", "true AS is_new").unionByName(
-        draft.read("waiting", like=batch).selectExpr("*", "false AS is_new")
-    )
-    merged = exprs(*(f"max({name}) AS {name}" for name in _HALVES), "count_if(is_new) AS n_new", "count(*) AS n_halves")
-    pairs = halves.groupBy("artifact_id").agg(*merged).where("n_new > 0").persist()
-    try:
-        results = pairs.where("fetched_at IS NOT NULL").selectExpr(
-            "artifact_id",
-            "sha256",
-            "unpublished",
-            f"abs(digest_fetched_at - fetched_at) <= INTERVAL '{PAIRING_TIME}' AS belongs",
-            "if(belongs, expected, NULL) AS expected",
-            "if(belongs, digest_fetched_at, NULL) AS digest_fetched_at",
-        )
-        keys = ["artifact_id"]
-        draft.upsert("results", results.selectExpr(*keys, f"{RESULT} AS result", "digest_fetched_at"), keys)
+    keys = ["artifact_id"]
+    waiting = draft.read("waiting", like=batch)
+    halves = batch.selectExpr("*", "1 AS n_new").unionByName(waiting.selectExpr("*", "0 AS n_new"))
+    merged = exprs(*(f"max({name}) AS {name}" for name in _HALVES), "sum(n_new) AS n_new", "count(*) AS n_halves")
+    with cached(halves.groupBy(*keys).agg(*merged).where("n_new > 0")) as pairs:
+        draft.upsert("results", _results(pairs), keys)
         draft.upsert("waiting", pairs.where("n_new = 1").selectExpr(*keys, *_HALVES, "n_halves = 2 AS _deleted"), keys)
-    finally:
-        pairs.unpersist()
+
+
+def _results(pairs: DataFrame) -> DataFrame:
+    archives = pairs.where("fetched_at IS NOT NULL").selectExpr(
+        "artifact_id",
+        "sha256",
+        "unpublished",
+        f"abs(digest_fetched_at - fetched_at) <= INTERVAL '{PAIRING_TIME}' AS belongs",
+        "if(belongs, expected, NULL) AS expected",
+        "if(belongs, digest_fetched_at, NULL) AS digest_fetched_at",
+    )
+    return archives.selectExpr("artifact_id", f"{RESULT} AS result", "digest_fetched_at")

@@ -74,7 +74,7 @@ def _merge_releases(batch: DataFrame, draft: Draft) -> None:
     tables = {"accepted": [*_RESPONSE, "release_version"], "quarantine": [*_RESPONSE, "reject_reason", "raw"]}
     fresh = first_deliveries(batch, draft, "response_id", list(tables))
     added = draft.route(fresh, "if(reject_reason IS NULL, 'accepted', 'quarantine')", tables)
-    sightings = added["accepted"].selectExpr(
+    sightings = added.where("part = 'accepted'").selectExpr(
         "project",
         "release_version",
         "fetched_at AS first_seen",
@@ -95,10 +95,10 @@ def _merge_releases(batch: DataFrame, draft: Draft) -> None:
 def _count_answers(batch: DataFrame, draft: Draft) -> None:
     tables = {"counted": [*_RESPONSE, "reject_reason"], "late": [*_RESPONSE, "reject_reason", "raw"]}
     fresh = first_deliveries(batch, draft, "response_id", list(tables))
-    counted = draft.route(fresh, "if(is_late, 'late', 'counted')", tables)["counted"]
+    counted = draft.route(fresh, "if(is_late, 'late', 'counted')", tables).where("part = 'counted'")
     keys = ["project", "window_start"]
     increments = (
-        counted.selectExpr("project", "reject_reason", f"window(fetched_at, '{WINDOW}', '{SLIDE}').start AS window_start")
+        counted.selectExpr("*", f"window(fetched_at, '{WINDOW}', '{SLIDE}').start AS window_start")
         .groupBy(*keys)
         .agg(*exprs(*(f"count_if({test}) AS more_{name}" for name, test in _HEALTH.items())))
     )

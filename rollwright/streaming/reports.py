@@ -11,15 +11,10 @@ from rollwright.operators.reports import INSTALLATION, newest_reports, observati
 from rollwright.scale.joins import lookup
 from rollwright.sources.scratch import materialize
 from rollwright.sources.store import Draft, Store
-from rollwright.streaming.runner import (
-    first_deliveries,
-    maintain,
-    maintain_by_arrival,
-    replacing,
-    since_first,
-)
+from rollwright.streaming.runner import first_deliveries, maintain, maintain_by_arrival, replacing, since_first
 
 _REPORT = (*INSTALLATION, "reported_at", "report_id", "received_at")
+_PERIOD = (*INSTALLATION, "valid_from", "valid_to", "version", "n_reports")
 
 
 def track_installed_versions(version_reports: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -42,19 +37,22 @@ def track_version_history(version_reports: DataFrame, store: Store, every: str |
 def follow_outdated_hosts(
     version_reports: DataFrame, targeted_hosts: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``outdated``: the hosts that follow the feed and last reported a version that it supersedes."""
-    followers = targeted_hosts.where("target_source = 'feed'").selectExpr(*INSTALLATION, "target_version")
+    """Keep ``outdated``: the hosts that follow the feed and last reported a version that it supersedes.
+
+    The targets are those at the start of the query, and a host is judged again only when it reports.
+    """
+    followers = materialize(targeted_hosts.where("target_source = 'feed'").selectExpr(*INSTALLATION, "target_version"))
 
     def apply(changed: DataFrame, draft: Draft) -> None:
-        # Stored first, because a join may skip an input, and the state is saved only if the batch is read.
-        changes = followers.join(materialize(changed), list(INSTALLATION)).selectExpr(
-            "host_id",
+        # An inner join may skip the batch if nobody follows the feed, which would leave the state unsaved.
+        changes = changed.join(followers, list(INSTALLATION), "left").selectExpr(
+            *INSTALLATION,
             "version AS reported_version",
             "reported_at",
             "target_version",
-            f"version IS NULL OR NOT {supersedes('target_version', 'version')} AS _deleted",
+            f"version IS NULL OR target_version IS NULL OR NOT {supersedes('target_version', 'version')} AS _deleted",
         )
-        draft.upsert("outdated", changes, ["host_id"])
+        draft.upsert("outdated", changes, INSTALLATION)
 
     return maintain(newest_reports(readable(parse_reports(version_reports))), store, apply, every, "update")
 
@@ -70,7 +68,7 @@ def _repair_periods(batch: DataFrame, draft: Draft) -> None:
     """Rebuild each touched history from its earliest new report on; what lies before that stays as it is."""
     keys = [*INSTALLATION, "valid_from"]
     if "periods" not in draft.tables:
-        draft.upsert("periods", periods(draft.append("observations", observations(batch))), keys)
+        draft.upsert("periods", periods(draft.append("observations", observations(batch))).selectExpr(*_PERIOD), keys)
         return
     earlier = draft.read("observations")
     arrived = draft.append("observations", observations(batch))
@@ -79,7 +77,7 @@ def _repair_periods(batch: DataFrame, draft: Draft) -> None:
     overtaken = lookup(recent, cuts, *INSTALLATION, how="inner").where("reported_at >= cut").drop("cut")
     reopened = lookup(draft.read("periods"), cuts, *INSTALLATION, how="inner").where("(valid_to < cut) IS NOT TRUE")
     tail = observations(overtaken.unionByName(arrived)).selectExpr("*", "1L AS weight")
-    rebuilt = periods(tail.unionByName(_stumps(reopened, overtaken)), "weight")
+    rebuilt = periods(tail.unionByName(_stumps(reopened, overtaken)), "weight").selectExpr(*_PERIOD)
     draft.upsert("periods", replacing(reopened, rebuilt, keys), keys)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -48,18 +49,24 @@ def maintain_by_arrival(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         position = store.snapshot().position
         done = position[1] if position[:1] == [batch_id] else -1
-        batch.persist()
-        try:
+        with cached(batch):
             for last_day in _stretch_ends(batch.where(f"{_ARRIVAL_DAY} > {done}"), n_batches) or [done]:
                 with store.update([batch_id, last_day]) as draft:
                     apply(batch.where(f"{_ARRIVAL_DAY} BETWEEN {done + 1} AND {last_day}"), draft)
                 done = last_day
-        finally:
-            batch.unpersist()
 
     return _start(stream, store, on_batch, every, "append")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses several times. If an executor is lost, Spark computes its share again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def since_first(stored: DataFrame, stored_moment: str, batch: DataFrame, batch_moment: str) -> DataFrame:
     """The stored rows from the batch's earliest moment on. Parquet statistics let the scan skip older files."""
     return stored.where(F.col(stored_moment) >= batch.selectExpr(f"min({batch_moment})").scalar())

@@ -60,7 +60,9 @@ def _merge_sessions(batch: DataFrame, draft: Draft) -> None:
         .selectExpr("*", f"session_start > {busy_until} + INTERVAL '{SESSION_GAP}' AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({by_start}) AS number")
     )
-    sessions = _combine(numbered).selectExpr("*", "last_run.started_at AS last_start", "NOT last_run.failed AS ended_well")
+    sessions = _combine(numbered).selectExpr(
+        "*", "last_run.started_at AS last_start", "NOT last_run.failed AS ended_well"
+    )
     keys = ["host_id", "session_start"]
     draft.upsert("sessions", replacing(reopened, sessions, keys), keys)
 
@@ -78,13 +80,11 @@ def _combine(spans: DataFrame) -> DataFrame:
 def _merge_alerts(batch: DataFrame, draft: Draft) -> None:
     tables = {"stops": [*_STOP, "host_id", "logged_at"], "answers": [*_STOP, "logged_at"]}
     added = draft.route(batch.distinct(), "if(is_stop, 'stops', 'answers')", tables)
-    new_stops = added["stops"].withColumnRenamed("logged_at", "stopped_at")
-    standing = since_first(
-        draft.read("alerts", like=new_stops), "stopped_at", added["answers"], f"logged_at - INTERVAL {RESTART_SECONDS} SECONDS"
-    )
-    moments = added["stops"].selectExpr("logged_at").union(added["answers"].selectExpr("logged_at"))
+    new_stops = added.where("part = 'stops'").selectExpr(*_STOP, "host_id", "logged_at AS stopped_at")
+    alerts = draft.read("alerts", like=new_stops)
+    standing = since_first(alerts, "stopped_at", added, f"logged_at - INTERVAL {RESTART_SECONDS} SECONDS")
     stops = new_stops.selectExpr("*", "false AS alerted").unionByName(standing.selectExpr("*", "true AS alerted"))
-    judged = _with_answered(stops, since_first(draft.read("answers"), "logged_at", moments, "logged_at"))
+    judged = _with_answered(stops, since_first(draft.read("answers"), "logged_at", added, "logged_at"))
     changes = judged.where("answered = alerted").selectExpr(*new_stops.columns, "answered AS _deleted")
     draft.upsert("alerts", changes, _STOP)
 
