@@ -63,7 +63,8 @@ def run_outcomes(t):
             ("removed", any(row.line == UNINSTALLED for row in lines)),
             otherwise="no_change",
         )
-        yield run.run_id, run.host_id, run.project, outcome, error, version, len(lines), len(_after(lines, "installed: "))
+        n_installed = len(_after(lines, "installed: "))
+        yield run.run_id, run.host_id, run.project, outcome, error, version, len(lines), n_installed
 
 
 @job("project week n_targeted n_fetching n_unpacked n_installed n_succeeded")
@@ -97,6 +98,26 @@ def service_downtime(t):
         yield *key, len(values), values.count(None), total, lower_median(known), max(known, default=None)
 
 
+@job("project uid n_calls n_declined n_failed n_succeeded")
+def unprivileged_calls(t):
+    for key, runs in grouped([run for run in t.installer_runs if run.uid], lambda run: (run.project, run.uid)).items():
+        went_on = [run for run in runs if all(row.line != "declined, leaving" for row in lines_of(t, run.run_id))]
+        n_succeeded = sum(run.exit_code == 0 for run in went_on)
+        yield *key, len(runs), len(runs) - len(went_on), len(went_on) - n_succeeded, n_succeeded
+
+
+@job("run_id folder host_id unpacked_at")
+def abandoned_work_folders(t):
+    for run_id in indexed(t, "run_lines", "run_id"):
+        existing = {}
+        for row in lines_of(t, run_id):
+            for folder in _after([row], "info: unpacked into "):
+                existing[folder] = run_id, folder, row.host_id, row.logged_at
+            for folder in _after([row], "removed: "):
+                existing.pop(folder, None)
+        yield from existing.values()
+
+
 @job("run_id line_no host_id stopped_at")
 def stream_unfinished_restarts(t):
     for stop in (row for row in t.run_lines if row.line == STOPPED):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import struct
+import io
+import zipfile
 import zlib
 from collections import Counter
 from datetime import timedelta
@@ -17,18 +18,11 @@ from tests.support.tables import sha256
 
 
 def _entries(content):
-    """Walk the central directory by hand, so that the library's reader is not checked against itself."""
-    n_entries, _, at = struct.unpack_from("<HLLxx", content, content.rindex(b"PK\x05\x06") + 10)
-    for _ in range(n_entries):
-        mark, method, crc, size, *lengths, start = struct.unpack_from("<4s6xH4xLL4xHHH8xL", content, at)
-        name = content[at + 46 : at + 46 + lengths[0]].decode()
-        at += 46 + sum(lengths)
-        local_mark, *local_lengths = struct.unpack_from("<4s22xHH", content, start)
-        packed = content[start + 30 + sum(local_lengths) :][:size]
-        data = zlib.decompress(packed, -15) if method == 8 else packed
-        if (mark, local_mark) != (b"PK\x01\x02", b"PK\x03\x04") or method not in (0, 8) or zlib.crc32(data) != crc:
-            raise ValueError(name)
-        yield name, data
+    with zipfile.ZipFile(io.BytesIO(content), metadata_encoding="utf-8") as archive:
+        for entry in archive.infolist():
+            if entry.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+                raise ValueError(entry.filename)
+            yield entry.filename, archive.read(entry)
 
 
 @cache
@@ -37,7 +31,7 @@ def entries_of(t, artifact_id):
     found = indexed(t, "artifacts", "artifact_id").get(artifact_id)
     try:
         return list(_entries(found[0].content)) if found and found[0].content else None
-    except (ValueError, struct.error, zlib.error):
+    except (ValueError, EOFError, zipfile.BadZipFile, zlib.error):
         return None
 
 
@@ -51,7 +45,8 @@ def layout_of(t, artifact_id, project):
     if files is None:
         return None, None
     units = [f"systemd/system/{project}.service", f"systemd/system/{project}@.service"]
-    return [name for name in (project, "geoip.dat", "geosite.dat", *units) if name not in files], f"{project}ctl" in files
+    missing = [name for name in (project, "geoip.dat", "geosite.dat", *units) if name not in files]
+    return missing, f"{project}ctl" in files
 
 
 @job("artifact_id member_no name size_bytes sha256")

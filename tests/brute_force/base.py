@@ -110,7 +110,8 @@ def installed_parts(version):
 
 
 def is_newer(release, installed):
-    return release.removeprefix("v") != (installed or "").removeprefix("v") and parts(release) > installed_parts(installed)
+    differs = release.removeprefix("v") != (installed or "").removeprefix("v")
+    return differs and parts(release) > installed_parts(installed)
 
 
 def archive_url(project, version, machine):

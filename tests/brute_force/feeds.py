@@ -43,7 +43,8 @@ def extract_releases(t):
 @cache
 def answers(t):
     """Each project's responses, oldest first."""
-    return grouped(sorted(extract_releases(t), key=lambda row: (row.fetched_at, row.response_id)), lambda row: row.project)
+    in_order = sorted(extract_releases(t), key=lambda row: (row.fetched_at, row.response_id))
+    return grouped(in_order, lambda row: row.project)
 
 
 @cache
@@ -69,7 +70,8 @@ def _body(t, response_id):
 def release_feed_ingest(t):
     for project in answers(t):
         for version, rows in grouped(accepted(t, project), lambda row: row.release_version).items():
-            yield project, version, rows[0].fetched_at, rows[-1].fetched_at, len(rows), version == feed_version(t, project)
+            is_latest = version == feed_version(t, project)
+            yield project, version, rows[0].fetched_at, rows[-1].fetched_at, len(rows), is_latest
 
 
 @cache
@@ -106,7 +108,8 @@ def feed_version_changes(t):
             new = row.release_version
             if old and new != old:
                 moves = ("forward", parts(new) > parts(old)), ("backward", parts(new) < parts(old))
-                yield row.response_id, project, row.fetched_at, old, new, first(*moves, otherwise="sideways"), new in seen
+                direction = first(*moves, otherwise="sideways")
+                yield row.response_id, project, row.fetched_at, old, new, direction, new in seen
             seen.add(new)
             old = new
 

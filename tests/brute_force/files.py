@@ -45,6 +45,14 @@ def config_folder(host):
     return paths_of(host)[9 if host.jsons_path else 7]
 
 
+def within(path, roots):
+    return any(path == root or path.startswith(f"{root}/") for root in roots)
+
+
+def _directly_in(path, folder):
+    return path.rpartition("/")[:2] == (folder, "/")
+
+
 def _log_group(t, host):
     return "nogroup" if any(has_word(line, "nogroup") for line in facts(t, host, "id")) else "nobody"
 
@@ -105,7 +113,7 @@ def effective_start_commands(t):
         for unit, file in (("main", paths_of(host)[23]), ("template", paths_of(host)[24])):
             if file not in found:
                 continue
-            dropins = sorted(path for path in found if path.rpartition("/")[0] == f"{file}.d" and path.endswith(".conf"))
+            dropins = sorted(path for path in found if _directly_in(path, f"{file}.d") and path.endswith(".conf"))
             commands, last_path = [], None
             for path in (file, *dropins):
                 for line in (found[path].content or "").split("\n"):
@@ -151,7 +159,7 @@ def config_audit(t):
     configs, holders = [], defaultdict(set)
     for host in t.hosts:
         for path, file in found_on(t, host).items():
-            if file.kind == "file" and path.endswith(".json") and path.rpartition("/")[:2] == (config_folder(host), "/"):
+            if file.kind == "file" and path.endswith(".json") and _directly_in(path, config_folder(host)):
                 configs.append(file)
                 holders[file.content].add(host.host_id)
     for file in configs:
@@ -169,7 +177,7 @@ def orphaned_leftovers(t):
     for host in t.hosts:
         found, paths = found_on(t, host), paths_of(host)
         roots = [paths[path_id] for path_id in (7, 9, 20) if paths[path_id] is not None]
-        left = [row for path, row in found.items() if any(path == root or path.startswith(f"{root}/") for root in roots)]
+        left = [row for path, row in found.items() if within(path, roots)]
         if left and paths[1] not in found:
             sizes = {row.path: row.size_bytes or 0 for row in left if row.kind == "file"}
             logs = sum(size for path, size in sizes.items() if path.startswith(f"{paths[20]}/"))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from tests.brute_force.artifacts import download_of, files_of, layout_of, result_of
 from tests.brute_force.base import first, grouped, indexed, installed_parts, job, keyed, most_frequent, parts
 from tests.brute_force.feeds import feed_version
-from tests.brute_force.files import config_folder, paths_of, present_ids, reconcile_files
+from tests.brute_force.files import config_folder, paths_of, present_ids, reconcile_files, within
 from tests.brute_force.hosts import commands, manager_of, missing_requirements, refusal_of, select_units
 from tests.brute_force.versions import target_of, update_check
 from tests.support.tables import sha256
@@ -122,7 +122,8 @@ def install_inventory_merge(t):
             if step.action == "remove":
                 del inventory[key]
             elif name is None or name in members:
-                inventory[key] = step.mode, name and sha256(members[name]), "updated" if key in inventory else "inserted"
+                change = "updated" if key in inventory else "inserted"
+                inventory[key] = step.mode, name and sha256(members[name]), change
             touched.add(key)
     for key, values in inventory.items():
         yield *key, *values
@@ -154,9 +155,7 @@ def removal_inventory_delete(t):
     plans = {host.host_id: (paths_of(host), plan.outcome) for host, plan in zip(t.hosts, fleet_removal(t))}
     for row in t.observed_files:
         paths, outcome = plans.get(row.host_id, (None, None))
-        if outcome in ("removed", "error:incomplete"):
-            roots = [paths[path_id] for path_id in REQUIRED]
-            if any(row.path == root or row.path.startswith(f"{root}/") for root in roots):
-                continue
+        if outcome in ("removed", "error:incomplete") and within(row.path, [paths[path_id] for path_id in REQUIRED]):
+            continue
         if not (outcome == "removed" and row.path == paths[2]):
             yield row.host_id, row.path, row.kind, row.size_bytes

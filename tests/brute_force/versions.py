@@ -154,7 +154,8 @@ def release_uptake_and_rollbacks(t):
     for (host_id, project), periods in grouped(host_version_history(t), lambda row: row[:2]).items():
         for before, period, after in zip(periods, periods[1:], [*periods[2:], None]):
             if before.version and period.version:
-                back = bool(after and after.version and installed_parts(after.version) < installed_parts(period.version))
+                later = after and after.version
+                back = bool(later and installed_parts(later) < installed_parts(period.version))
                 adopters[project, period.version].setdefault(host_id, (period.valid_from, back))
     for release in release_feed_ingest(t):
         moves = adopters[release[:2]].values()

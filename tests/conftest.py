@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from rollwright.cli import JOBS
 from rollwright.session import build_session
 from tests.brute_force import Tables
 from tests.support.odd_fleet import odd_fleet
-from tests.support.tables import write_fleet
+from tests.support.tables import rows_of, write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,39 @@ def odd(tmp_path_factory) -> Tables:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> Tables:
     return Tables(write_fleet(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="session")
+def run_ahead(spark, request):
+    """Start, a few at a time, the jobs that a module's selected tests name, and give their future results."""
+
+    def run(name, data_dir):
+        result = JOBS[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    with ThreadPoolExecutor(4) as pool:
+
+        def start(module, data_dir):
+            names = [item.callspec.params["name"] for item in request.session.items if item.module is module]
+            return {name: pool.submit(run, name, data_dir) for name in names}
+
+        yield start
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

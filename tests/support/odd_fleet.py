@@ -41,7 +41,7 @@ CONSOLE = [
 ]
 NOISE = [
     "info: uninstalled", "error: feed answered 503", "error: feed answered 4", "error: ", "Error: no", "info: now at ",
-    "info: service stopped ", "\x1b[31minfo: service started", "", None,
+    "info: service stopped ", "\x1b[31minfo: service started", "removed: /tmp/w", "declined, leaving", "", None,
 ]
 WORDS = ["-p", "-p", "--proxy", "p:1", "-c", "--force", "-h", "--version", "-l", "--remove", "v5", "--Check", "", None]
 
@@ -78,7 +78,8 @@ def _moment(rng):
 
 
 def _arrival(rng, moment):
-    return moment + rng.choice([timedelta(0)] * 6 + [timedelta(hours=24), timedelta(1, 0, 1), timedelta(40), timedelta(-3)])
+    delays = [timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=40), timedelta(days=-3)]
+    return moment + rng.choice([timedelta(0)] * 6 + delays)
 
 
 def _flag(rng, chance):
@@ -128,7 +129,7 @@ def _fact_lines(rng, host):
 
 
 def _commands(rng, host):
-    for command in ["apt", "dnf", "yum", "zypper", "pacman", "systemctl", "curl", "unzip", "tput", "APT", "unzip ", "", None]:
+    for command in [*"apt dnf yum zypper pacman systemctl curl unzip tput".split(), "APT", "unzip ", "", None]:
         for folder in ("/bin", None):
             if rng.random() < 0.3:
                 yield {"host_id": host["host_id"], "command": command, "path": folder}
@@ -137,8 +138,9 @@ def _commands(rng, host):
 def _unit_lines(rng, host):
     name = host["project"]
     lines = [
-        f"{name}.service enabled", f"{name}-exporter.service", f"{name}_old.service", f"x{name}.service", "aXgent.service",
-        f" \t{name}@b.service\tloaded", f"{name}@É.service", f"● {name}@a.service failed", f"x.service wants {name}@", "", None,
+        f"{name}.service enabled", f"{name}-exporter.service", f"{name}_old.service", f"x{name}.service",
+        "aXgent.service", f" \t{name}@b.service\tloaded", f"{name}@É.service", f"● {name}@a.service failed",
+        f"x.service wants {name}@", "", None,
     ]
     for listing in ("files", "running"):
         for line in rng.sample(lines, rng.randrange(5)):
@@ -154,7 +156,8 @@ def _files(rng, host):
     occasional += [f"/var/log/{name}{end}" for end in ("", "/access.log", "/error.log", "/old/a.gz", "-other/a.log")]
     for folder in (f"/usr/local/etc/{name}", "/etc/conf", "/etc/conf.d", ""):
         occasional += [folder + end for end in ("", "/config.json", "/00_log.json", "/09_reverse.json", "/sub/x.json")]
-    dropins = ["10-donot_touch_single_conf.conf", "10-donot_touch_multi_conf.conf", "Z.conf", "é.conf", "a/b.conf", "x.txt"]
+    dropins = ["10-donot_touch_single_conf.conf", "10-donot_touch_multi_conf.conf"]
+    dropins += ["Z.conf", "é.conf", "a/b.conf", "x.txt"]
     occasional += [f"{units}/{name}{unit}.service.d/{dropin}" for unit in ("", "@") for dropin in dropins]
     paths = [path for path in usual if rng.random() < 0.88] + [path for path in occasional if rng.random() < 0.35]
     for path in dict.fromkeys(paths):
@@ -185,7 +188,8 @@ def _payload(rng):
 
 
 def _downloads(rng):
-    places = [(project, None) for project in PROJECTS] + [("agent", "http://example.test//x"), ("agent", "ftp://agent/x")]
+    places = [(project, None) for project in PROJECTS]
+    places += [("agent", "http://example.test//x"), ("agent", "ftp://agent/x")]
     for project, versions in FEED_VERSIONS.items():
         for version in versions:
             tag = version if version.startswith("v") else f"v{version}"
@@ -208,7 +212,7 @@ def _downloads(rng):
 
 
 def _archive(rng, project):
-    names = [project, "geoip.dat", "geosite.dat", f"systemd/system/{project}.service", f"systemd/system/{project}@.service"]
+    names = [project, "geoip.dat", "geosite.dat", *(f"systemd/system/{project}{unit}.service" for unit in ("", "@"))]
     names = [name for name in names if rng.random() < 0.9]
     names += [name for name in (f"{project}ctl", "systemd/", "geoip.dat", "läs mig") if rng.random() < 0.3]
     members = [(name, b"" if name.endswith("/") else _payload(rng)) for name in rng.sample(names, len(names))]
@@ -228,7 +232,7 @@ def _response(rng, response_id):
     plain = json.dumps({"id": 1, "tag_name": tag, "assets": rng.choice([assets] * 6 + [[], "[]", {"name": "x"}])})
     body = rng.choice(
         [plain] * 12
-        + [plain[:-2], plain + " x", plain.replace("tag_name", "tag\r_name"), plain.replace("tag_name", "tag\\u005fname")]
+        + [plain[:-2], plain + " x", plain.replace("tag_", "tag\r_"), plain.replace("tag_", "tag\\u005f")]
         + [f'{{"tag_name": "{tag}", "tag_name": "v1"}}', f'{{"a": {{"tag_name": "{tag}"}}}}', '{"tag_name": 5}']
         + ['{"tag_name": "v1,2"}', '{"tag_name": "v\\u0031"}', '{"tag_name": null}', '{"tag_name": ""}', "<html>"]
     )
@@ -299,13 +303,15 @@ def _transfers(rng, run):
                     "http_status": 503 if bad_day else rng.choice([200] * 9 + [299, 300, 404, 408, 429, 500, None]),
                     "n_bytes": rng.choice([0, 1000, 10**7, None]),
                 }
-            started_at += timedelta(milliseconds=duration_ms or 0, seconds=10, microseconds=rng.choice([0, 0, 0, 1, -1]))
+            pause = timedelta(seconds=10, microseconds=rng.choice([0, 0, 0, 1, -1]))
+            started_at += timedelta(milliseconds=duration_ms or 0) + pause
 
 
 def _report(rng, report_id, hosts):
     host, reported_at = _busy_host(rng, hosts), _moment(rng)
     version = rng.choice([VERSIONS[reported_at.day % 5]] * 20 + VERSIONS)
-    outputs = [f"Agent {version} (build)\nmore", f" \tAgent\t {version}\r\n"] * 3 + ["crash", "\nAgent 5", " ", "", None, None]
+    outputs = [f"Agent {version} (build)\nmore", f" \tAgent\t {version}\r\n"] * 3
+    outputs += ["crash", "\nAgent 5", " ", "", None, None]
     return {
         "report_id": report_id,
         "host_id": host["host_id"],

@@ -55,10 +55,12 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
 
 
 def add_file(folder: Path, table: str, rows: list[dict]) -> None:
-    """Let one more file of a table arrive."""
+    """Let one more file of a table arrive, all at once."""
     table_folder = folder / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), table_folder / f"part-{uuid.uuid4().hex}.parquet")
+    hidden = table_folder / ".arriving"
+    pq.write_table(arrow_table(table, rows), hidden)
+    hidden.rename(table_folder / f"part-{uuid.uuid4().hex}.parquet")
 
 
 def write_fleet(folder: Path, n_files: int = 1, **tables: list[dict]) -> str:

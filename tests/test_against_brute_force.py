@@ -1,18 +1,22 @@
-"""Every job with an exact result gives the rows that plain Python works out."""
+"""On a fleet of odd rows, every job with an exact result gives the rows that plain Python works out."""
 
 from __future__ import annotations
 
 import pytest
 
-from rollwright.cli import JOBS
 from tests import brute_force
 from tests.support.tables import assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def results(run_ahead, odd, request):
+    return run_ahead(request.module, odd.data_dir)
+
+
 @pytest.mark.parametrize("name", sorted(brute_force.JOBS))
-def test_job_on_odd_rows(spark, odd, name):
+def test_job_on_odd_rows(results, odd, name):
     expected = brute_force.JOBS[name]
     assert expected(odd), "the made-up fleet should give every job something to report"
-    result = JOBS[name](spark, odd.data_dir)
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected(odd))
+    columns, rows = results[name].result()
+    assert columns == expected.columns
+    assert_same_rows(rows, expected(odd))
