@@ -14,17 +14,20 @@ from pyspark.sql import DataFrame
 from rollwright.functions.sql import exprs
 from rollwright.functions.times import slot
 
-BLOCK = "10 minutes"
+# A quarter of a year has some two thousand hours: enough to occupy a large cluster with a single key.
+BLOCK = "1 hour"
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], block: str = BLOCK
+) -> DataFrame:
     """Add ``previous`` and ``next``: structs of the adjacent rows' ``values``, null at a history's ends.
 
     ``order`` starts with a timestamp and is unique within a key.
     """
     value = f"struct({', '.join(values)})"
     over = _over(keys, order)
-    in_block = rows.selectExpr("*", f"{slot(order[0], BLOCK)} AS _block").selectExpr(
+    in_block = rows.selectExpr("*", f"{slot(order[0], block)} AS _block").selectExpr(
         "*", f"lag({value}) {over} AS _previous", f"lead({value}) {over} AS _next"
     )
     return _gather_edges(in_block, "_previous IS NULL OR _next IS NULL").selectExpr(
@@ -35,7 +38,13 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def series(
-    rows: DataFrame, keys: Sequence[str], moment: str, row_id: str, state: str, sums: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    moment: str,
+    row_id: str,
+    state: str,
+    sums: Mapping[str, str],
+    block: str = BLOCK,
 ) -> DataFrame:
     """One row per series of consecutive rows with the same ``state``, in order of ``moment`` and ``row_id``.
 
@@ -45,7 +54,7 @@ def series(
     """
     pieces = rows.selectExpr(
         *keys,
-        f"{slot(moment, BLOCK)} AS _block",
+        f"{slot(moment, block)} AS _block",
         f"{state} AS state",
         f"{moment} AS first_at",
         f"{row_id} AS first_id",

@@ -33,7 +33,8 @@ def _pair_up(batch: DataFrame, draft: Draft) -> None:
     waiting = draft.read("waiting", like=batch)
     halves = batch.selectExpr("*", "1 AS n_new").unionByName(waiting.selectExpr("*", "0 AS n_new"))
     merged = exprs(*(f"max({name}) AS {name}" for name in _HALVES), "sum(n_new) AS n_new", "count(*) AS n_halves")
-    with cached(halves.groupBy(*keys).agg(*merged).where("n_new > 0")) as pairs:
+    pairs = halves.groupBy(*keys).agg(*merged).where("n_new > 0")
+    with cached(batch):
         draft.upsert("results", _results(pairs), keys)
         draft.upsert("waiting", pairs.where("n_new = 1").selectExpr(*keys, *_HALVES, "n_halves = 2 AS _deleted"), keys)
 

@@ -59,10 +59,11 @@ def maintain_by_arrival(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[None]:
     """Keep rows that a batch uses several times. If an executor is lost, Spark computes its share again."""
+    rows.persist()
     try:
-        yield rows.persist()
+        yield
     finally:
         rows.unpersist()
 

@@ -80,7 +80,7 @@ def test_stacked_operators_do_not_repeat_the_scans_below_them(operators_of, name
 def test_filters_and_columns_reach_the_scan(operators_of):
     operators = operators_of("host_gate")
     (facts,), (commands,) = scans_of(operators, "fact_lines"), scans_of(operators, "host_commands")
-    assert "EqualTo(source,cpuinfo)" in facts and "line_no" not in facts
+    assert "In(source, [cgroup,cpuinfo,init])" in facts and "line_no" not in facts
     assert "EqualTo(command,apt)" in commands and "path:string" not in commands
 
 

@@ -37,7 +37,7 @@ def frame(spark, events):
 def test_neighbours_across_blocks(spark, events):
     over = "OVER (PARTITION BY key ORDER BY moment, id)"
     naive = frame(spark, events).selectExpr("id", f"lag(id) {over} AS before", f"lead(id) {over} AS after")
-    found = with_neighbours(frame(spark, events), ["key"], ["moment", "id"], ["id"])
+    found = with_neighbours(frame(spark, events), ["key"], ["moment", "id"], ["id"], block="10 minutes")
     assert_same_rows(found.selectExpr("id", "previous.id AS before", "next.id AS after"), rows_of(naive))
 
 
@@ -47,7 +47,7 @@ def test_series_across_blocks(spark, events):
         spells = [list(rows) for _, rows in groupby(history, lambda row: row[3])]
         for before, rows, after in zip([nothing, *spells], spells, [*spells[1:], nothing]):
             expected.append((*rows[0], rows[-1][1], len(rows), before[0][3], after[0][3], after[0][1]))
-    found = series(frame(spark, events), ["key"], "moment", "id", "value", {"n": "1L"})
+    found = series(frame(spark, events), ["key"], "moment", "id", "value", {"n": "1L"}, block="10 minutes")
     columns = ["key", "first_at", "first_id", "state", "last_at", "n", "previous_state", "next_state", "next_at"]
     assert_same_rows(found.select(columns), expected)
 
