@@ -36,9 +36,12 @@ def installed_parts(version: str) -> str:
     return release_parts(f"substring_index({version}, '-', 1)")
 
 
-def supersedes(release: str, installed: str) -> str:
-    """Whether an update would replace ``installed`` by ``release``. Both must be :func:`tagged`."""
-    return f"(NOT ({release} <=> {installed}) AND {release_parts(release)} > {installed_parts(installed)})"
+def supersedes(release: str, installed: str, parts: str | None = None) -> str:
+    """Whether an update would replace ``installed`` by ``release``. Both must be :func:`tagged`.
+
+    ``parts`` may name the :func:`release_parts`, where these have been worked out once for many rows.
+    """
+    return f"(NOT ({release} <=> {installed}) AND {parts or release_parts(release)} > {installed_parts(installed)})"
 
 
 def start_form(version: str) -> str:

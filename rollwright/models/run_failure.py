@@ -50,7 +50,7 @@ def train(past: DataFrame) -> PipelineModel:
     prior = past.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "1L AS count")
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=N_FEATURES),
-        LogisticRegression(weightCol="count", regParam=0.01, maxIter=15),
+        LogisticRegression(weightCol="count", regParam=0.0003, standardization=False, maxIter=15),
     ]
     return Pipeline(stages=stages).fit(counted.unionByName(prior, allowMissingColumns=True))
 

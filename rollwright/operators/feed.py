@@ -75,15 +75,16 @@ def version_changes(judged: DataFrame) -> DataFrame:
     debuts = steps.groupBy("project", "release_version").agg(
         *exprs("min_by(response_id, struct(fetched_at, response_id)) AS debut_id")
     )
-    before, after = release_parts("previous.release_version"), release_parts("release_version")
-    return lookup(steps.where("previous IS NOT NULL"), debuts, "project", "release_version").selectExpr(
+    changes = lookup(steps.where("previous IS NOT NULL"), debuts, "project", "release_version").selectExpr(
+        "*", f"{release_parts('previous.release_version')} AS old", f"{release_parts('release_version')} AS new"
+    )
+    return changes.selectExpr(
         "response_id",
         "project",
         "fetched_at",
         "previous.release_version AS previous_version",
         "release_version",
-        f"CASE WHEN {after} > {before} THEN 'forward' WHEN {after} < {before} THEN 'backward' ELSE 'sideways' END"
-        " AS direction",
+        "CASE WHEN new > old THEN 'forward' WHEN new < old THEN 'backward' ELSE 'sideways' END AS direction",
         "response_id != debut_id AS seen_before",
     )
 

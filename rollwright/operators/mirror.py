@@ -34,6 +34,12 @@ def rows_for(table: DataFrame, chosen: DataFrame) -> DataFrame:
     return prefilter(table, chosen, "artifact_id").join(chosen, "artifact_id")
 
 
+def published_copies(artifacts: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The archives that the manifest publishes. This reads them again, so it fails if one has changed since."""
+    copies = rows_for(artifacts, manifest.where("status = 'published'").selectExpr("artifact_id", "sha256"))
+    return copies.where("assert_true(sha2(content, 256) = sha256, url || ' changed after its verification') IS NULL")
+
+
 def mutations(verified: DataFrame) -> DataFrame:
     """The good downloads whose bytes differ from those of the good download of the same address before them."""
     good = verified.where("url IS NOT NULL AND result = 'ok'").selectExpr("artifact_id", "url", "fetched_at", "sha256")

@@ -70,18 +70,20 @@ def local_installs(gated_hosts: DataFrame, artifacts: DataFrame) -> DataFrame:
 
 def pin_moves(planned: DataFrame) -> DataFrame:
     """Which way its pin moves each host of a plan that keeps ``installed_version`` and ``feed_version``."""
-    pin, installed = release_parts("target_version"), installed_parts("installed_version")
-    return planned.selectExpr(
+    compared = planned.selectExpr(
+        "*", f"{release_parts('target_version')} AS pin", f"{installed_parts('installed_version')} AS installed"
+    )
+    return compared.selectExpr(
         "host_id",
         "target_version",
         "outcome",
-        f"""CASE
+        """CASE
             WHEN installed_version IS NULL THEN 'fresh'
-            WHEN {pin} > {installed} THEN 'upgrade'
-            WHEN {pin} < {installed} THEN 'downgrade'
+            WHEN pin > installed THEN 'upgrade'
+            WHEN pin < installed THEN 'downgrade'
             ELSE 'reinstall'
         END AS direction""",
-        f"if(feed_version IS NULL, NULL, {release_parts('feed_version')} > {pin}) AS behind_feed",
+        f"if(feed_version IS NULL, NULL, {release_parts('feed_version')} > pin) AS behind_feed",
     )
 
 

@@ -24,7 +24,8 @@ def with_target(hosts: DataFrame, latest_releases: DataFrame) -> DataFrame:
     A pin comes first, then the version that a local install already has, then the feed. A pinned host gets its
     own verdict without any comparison, so it is reinstalled even when it already runs the pinned version.
     """
-    return lookup(hosts, latest_releases, "project").selectExpr(
+    offers = latest_releases.selectExpr("*", f"{release_parts('feed_version')} AS feed_parts")
+    return lookup(hosts, offers, "project").selectExpr(
         "*",
         f"{tagged('current_version')} AS installed_version",
         f"""CASE
@@ -38,7 +39,8 @@ def with_target(hosts: DataFrame, latest_releases: DataFrame) -> DataFrame:
         f"""CASE
             WHEN target_source = 'none' THEN NULL
             WHEN target_source = 'pinned' THEN {PINNED}
-            WHEN {supersedes("target_version", "installed_version")} THEN {NEWER_RELEASE}
+            WHEN target_source = 'local' THEN {NOTHING_NEWER}
+            WHEN {supersedes("feed_version", "installed_version", "feed_parts")} THEN {NEWER_RELEASE}
             ELSE {NOTHING_NEWER}
         END AS verdict""",
     )
@@ -78,14 +80,14 @@ def update_report(hosts: DataFrame) -> DataFrame:
 
 def stranded(hosts: DataFrame) -> DataFrame:
     """The hosts of :func:`with_target` that no update will touch although they do not run the feed's version."""
-    stuck = hosts.where(f"target_source = 'feed' AND verdict = {NOTHING_NEWER} AND installed_version != target_version")
+    stuck = hosts.where(f"target_source = 'feed' AND verdict = {NOTHING_NEWER} AND installed_version != feed_version")
     return stuck.selectExpr(
         "host_id",
         "project",
         "installed_version",
         "target_version",
         f"""CASE
-            WHEN {installed_parts("installed_version")} > {release_parts("target_version")} THEN 'ahead'
+            WHEN {installed_parts("installed_version")} > feed_parts THEN 'ahead'
             WHEN contains(installed_version, '-') THEN 'prerelease'
             ELSE 'same_parts'
         END AS cause""",

@@ -68,8 +68,7 @@ def verified_mirror_publish(
             verified, "if(result = 'ok', 'verified', 'quarantine')", {"verified": columns, "quarantine": columns}
         )
         manifest = draft.replace("manifest", mirror.manifest(judged))
-        published = manifest.where("status = 'published'").selectExpr("artifact_id", "sha256")
-        draft.replace("mirror", mirror.rows_for(artifacts, published))
+        draft.replace("mirror", mirror.published_copies(artifacts, manifest))
         return manifest
 
 

@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 from rollwright.sources.folders import Folder
 from rollwright.sources.scratch import scratch_dir
 
-# A keyed table is rewritten as one folder once it has this many, which bounds the cost of reading it.
-COMPACT_AT = 16
+# So many writes to a table are merged into one folder, so many of those into one again, and so on. The folders
+# to read and the times that a row is rewritten then both grow only with the logarithm of the number of writes.
+MERGE_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Table:
     folders: list[str]
     keys: list[str] = field(default_factory=list)
     newest_by: list[str] = field(default_factory=list)
-    n_upserts: int = 0
+    n_writes: int = 1
 
 
 class Snapshot:
@@ -99,9 +100,9 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as stored."""
-        folders = [self._write(name, rows)]
-        self._extend(name, rows.schema, folders)
-        return self._scan(Table(rows.schema.jsonValue(), folders))
+        folder = self._write(name, rows)
+        self._add(name, Table(rows.schema.jsonValue(), [folder]))
+        return self._scan(Table(rows.schema.jsonValue(), [folder]))
 
     def route(self, rows: DataFrame, destination: str, columns: Mapping[str, Sequence[str]]) -> DataFrame:
         """In one pass, append each row to the table that the SQL expression ``destination`` names.
@@ -114,7 +115,8 @@ class Draft(Snapshot):
         written = Folder(self.spark, f"{self.root}/{folder}")
         for name, kept in columns.items():
             folders = [f"{folder}/part={name}"] if written.has(f"part={name}") else []
-            self._extend(name, StructType([routed.schema[column] for column in kept]), folders)
+            schema = StructType([routed.schema[column] for column in kept])
+            self._add(name, Table(schema.jsonValue(), folders))
         return self._scan(Table(routed.schema.jsonValue(), [folder]))
 
     def upsert(
@@ -126,15 +128,8 @@ class Draft(Snapshot):
         whenever it arrives, so a late one neither overwrites a newer row nor brings back a deleted one.
         """
         flags = [] if "_deleted" in changes.columns else ["false AS _deleted"]
-        n_upserts = self.tables[name].n_upserts + 1 if name in self.tables else 1
-        changes = changes.selectExpr("*", *flags, f"{n_upserts}L AS _version")
-        folders = [*self._folders(name), self._write(name, changes)]
-        table = Table(changes.schema.jsonValue(), folders, list(keys), list(newest_by), n_upserts)
-        if len(folders) >= COMPACT_AT:
-            # A deletion has to be remembered only where an older change may still arrive.
-            remaining = self._last_changes(table).where("true" if newest_by else "NOT _deleted")
-            table = replace(table, folders=[self._write(name, remaining)])
-        self.tables[name] = table
+        changes = changes.selectExpr("*", *flags, f"{self._existing(name).n_writes}L AS _version")
+        self._add(name, Table(changes.schema.jsonValue(), [self._write(name, changes)], list(keys), list(newest_by)))
 
     def take(self, name: str) -> DataFrame:
         """Read a table and leave it out of the draft, so that it can be written anew from its own rows."""
@@ -147,11 +142,25 @@ class Draft(Snapshot):
         self.tables[name] = Table({}, [self._new_folder(name)])
         return self.location(name)
 
-    def _extend(self, name: str, schema: StructType, folders: list[str]) -> None:
-        self.tables[name] = Table(schema.jsonValue(), [*self._folders(name), *folders])
+    def _existing(self, name: str) -> Table:
+        return self.tables.get(name, Table({}, [], n_writes=0))
+
+    def _add(self, name: str, written: Table) -> None:
+        """Add at most one folder to a table, and merge its last folders if that is due."""
+        before = self._existing(name)
+        count = before.n_writes + len(written.folders)
+        table = replace(written, folders=[*before.folders, *written.folders], n_writes=count)
+        while written.folders and count % MERGE_EVERY == 0:
+            table, count = self._merge_last(name, table), count // MERGE_EVERY
+        self.tables[name] = table
 
-    def _folders(self, name: str) -> list[str]:
-        return self.tables[name].folders if name in self.tables else []
+    def _merge_last(self, name: str, table: Table) -> Table:
+        older, last = table.folders[:-MERGE_EVERY], replace(table, folders=table.folders[-MERGE_EVERY:])
+        rows = self._last_changes(last) if table.keys else self._scan(last)
+        if table.keys and not older and not table.newest_by:
+            # No older row is left, and none can arrive, that a deletion would have to hide.
+            rows = rows.where("NOT _deleted")
+        return replace(table, folders=[*older, self._write(name, rows)])
 
     def _write(self, name: str, rows: DataFrame, split_by: str | None = None) -> str:
         folder = self._new_folder(name)

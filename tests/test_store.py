@@ -60,7 +60,7 @@ def test_the_slower_of_two_writers_fails(spark, store):
 
 
 def test_upserts_insert_update_and_delete_across_a_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AT", 4)
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 4)
     change(spark, store, "(1, 10, false), (2, 20, false), (3, 30, false)")
     change(spark, store, "(1, 11, false), (2, 0, true)")
     change(spark, store, "(1, 5, false), (4, 40, false)")
@@ -72,12 +72,23 @@ def test_upserts_insert_update_and_delete_across_a_compaction(spark, store, monk
 
 
 def test_a_late_change_loses_even_after_a_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "COMPACT_AT", 2)
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 2)
     for rows in ("(1, 1, false), (2, 5, false)", "(1, 9, true)", "(1, 8, false), (2, 4, true)"):
         change(spark, store, rows, newest_by=["value"])
     assert_same_rows(store.read("t"), [(2, 5)])
 
 
+def test_folders_stay_few_and_deletions_outlast_partial_merges(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_EVERY", 2)
+    for n in range(1, 9):
+        with store.update() as draft:
+            draft.append("log", spark.range(n, n + 1))
+        change(spark, store, f"({n}, 0, false), ({n - 3}, 0, true)")
+        assert {len(table.folders) for table in store.snapshot().tables.values()} == {n.bit_count()}
+        assert_same_rows(store.read("t"), [(key, 0) for key in range(max(n - 2, 1), n + 1)])
+    assert_same_rows(store.read("log"), [(n,) for n in range(1, 9)])
+
+
 def test_routing_fills_each_table_with_its_own_rows_and_columns(spark, store):
     with store.rewrite() as draft:
         tables = {"even": ["id"], "odd": ["id", "twice"], "neither": ["twice"]}

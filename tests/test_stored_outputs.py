@@ -8,8 +8,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from rollwright import cli
+from rollwright.operators import mirror
 from rollwright.plans import activity, artifacts, hosts, installs, inventories
 from rollwright.sources.schemas import SchemaMismatch
 from rollwright.sources.store import Store
@@ -93,6 +95,13 @@ def test_the_mirror_can_be_filled_from_files(spark, tmp_path):
     assert_same_rows(store.read("mirror").select("content", "fetched_at"), [(b"new", at(days=1))])
 
 
+def test_bytes_that_change_after_verification_are_not_published(spark):
+    stored = spark.sql("SELECT 1L AS artifact_id, 'a.zip' AS url, binary('swapped') AS content")
+    manifest = spark.sql(f"SELECT 1L AS artifact_id, 'published' AS status, '{sha256(b'verified')}' AS sha256")
+    with pytest.raises(PySparkException, match="a.zip changed after its verification"):
+        mirror.published_copies(stored, manifest).collect()
+
+
 def test_retention_writes_a_pruned_copy(spark, odd, tmp_path):
     artifacts.mirror_retention(spark, odd.data_dir, tmp_path)
     store, decisions = Store(spark, tmp_path, "mirror_retention"), EXPECTED["mirror_retention"](odd)
