@@ -40,13 +40,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     name, data_dir, n_shown = options.pop("job"), options.pop("data_dir"), options.pop("show")
     spark = build_session(f"rollwright {name}")
     spark.conf.set(CHECK_SCHEMAS_SETTING, spark.conf.get(CHECK_SCHEMAS_SETTING, "true"))
-    if "out_dir" in inspect.signature(JOBS[name]).parameters:
-        result = JOBS[name](spark, data_dir, **options)
-    else:
-        result = JOBS[name](spark, data_dir)
-        if options["out_dir"]:
-            with Store(spark, options["out_dir"], name).rewrite() as draft:
-                result = draft.replace("result", result)
+    keeps_own_tables = "out_dir" in inspect.signature(JOBS[name]).parameters
+    result_dir = None if keeps_own_tables else options.pop("out_dir")
+    result = JOBS[name](spark, data_dir, **options)
+    if result_dir:
+        with Store(spark, result_dir, name).rewrite() as draft:
+            result = draft.replace("result", result)
     if n_shown:
         result.show(n_shown, truncate=60)
 
@@ -64,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         if "every" in accepts:
             command.add_argument("--every", metavar="INTERVAL", help="keep following the input, e.g. '1 minute'")
         if "from_files" in accepts:
-            command.add_argument("--from-files", action="store_true", help="the input is a tree of archives")
+            command.add_argument("--from-files", action="store_true", help="the input is a tree of raw files")
         if "reuse_inventory" in accepts:
             command.add_argument("--reuse-inventory", action="store_true", help="change the stored inventory")
     return parser

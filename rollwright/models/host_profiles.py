@@ -17,6 +17,8 @@ from rollwright.scale.joins import lookup
 from rollwright.sources.scratch import materialize
 
 N_SLOTS = 2**12
+# Commands are first hashed to this many codes, which bounds what is gathered for any one host.
+N_CODES = 2**16
 PROFILES_PER_TASK = 200_000
 
 
@@ -26,7 +28,7 @@ def cluster_hosts(hosts: DataFrame, host_commands: DataFrame, n_clusters: int =
     described = materialize(hosts.selectExpr("host_id").join(_describe(commands), "host_id", "left").fillna(0))
     profiles = materialize(
         described.groupBy("hash_a", "hash_b").agg(
-            *exprs("min(host_id) AS profile", "count(*) AS n_hosts", "coalesce(any_value(slots), array()) AS slots")
+            *exprs("min(host_id) AS profile", "count(*) AS n_hosts", "coalesce(any_value(codes), array()) AS codes")
         )
     )
     assigned = _fill_empty(_k_means(profiles, n_clusters, seed), n_clusters)
@@ -38,12 +40,12 @@ def cluster_hosts(hosts: DataFrame, host_commands: DataFrame, n_clusters: int =
 
 
 def _describe(commands: DataFrame) -> DataFrame:
-    """Per host, a 128-bit hash of its set of commands, and the slots that they fall into."""
+    """Per host, a 128-bit hash of its set of commands, and their codes."""
     return commands.groupBy("host_id").agg(
         *exprs(
             "bit_xor(xxhash64(1, command)) AS hash_a",
             "bit_xor(xxhash64(2, command)) AS hash_b",
-            f"collect_set(pmod(xxhash64(command), {16 * N_SLOTS})) AS slots",
+            f"collect_set(pmod(xxhash64(command), {N_CODES})) AS codes",
         )
     )
 
@@ -54,12 +56,12 @@ def _k_means(profiles: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     if n_profiles <= n_clusters:
         few = literals(sorted(row.profile for row in profiles.selectExpr("profile").take(n_clusters)))
         place = f"array_position(CAST(array({few}) AS ARRAY<BIGINT>), profile)"
-        return profiles.selectExpr("* EXCEPT (slots)", f"int({place} - 1) AS prediction")
+        return profiles.selectExpr("* EXCEPT (codes)", f"int({place} - 1) AS prediction")
     # k-means draws its starting points by partition, so the layout must follow from the data alone.
     laid_out = profiles.repartition(1 + n_profiles // PROFILES_PER_TASK, "profile").sortWithinPartitions("profile")
-    vectors = HashingTF(inputCol="slots", outputCol="features", numFeatures=N_SLOTS, binary=True).transform(laid_out)
+    vectors = HashingTF(inputCol="codes", outputCol="features", numFeatures=N_SLOTS, binary=True).transform(laid_out)
     model = KMeans(k=n_clusters, weightCol="n_hosts", seed=seed, maxIter=15, tol=0.02).fit(vectors)
-    return materialize(model.transform(vectors).drop("slots", "features"))
+    return materialize(model.transform(vectors).drop("codes", "features"))
 
 
 def _fill_empty(found: DataFrame, n_clusters: int) -> DataFrame:

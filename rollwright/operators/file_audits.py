@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rollwright.functions.documents import strict_object
 from rollwright.functions.paths import is_within, link_destination, parent
 from rollwright.functions.sql import compute_once, exprs, one_row_each, record
-from rollwright.functions.text import is_set, starts_with
+from rollwright.functions.text import is_set
 from rollwright.functions.urls import DEFAULT_BASE_URL, archive_url
 from rollwright.functions.versions import tagged
 from rollwright.operators import layout
@@ -69,9 +69,8 @@ def config_states(hosts: DataFrame, observed_files: DataFrame) -> DataFrame:
 
 def leftovers(hosts: DataFrame, observed_files: DataFrame) -> DataFrame:
     """The configs and logs, summed per host, that remain on hosts without the program."""
-    programs = observed_files.where(starts_with("path", layout.PROGRAM_FOLDER))
-    orphans = layout.with_presence(hosts, programs, [layout.PROGRAM]).where(f"NOT {layout.is_present(layout.PROGRAM)}")
-    folders = orphans.selectExpr(
+    described = layout.with_presence(hosts, observed_files, [layout.PROGRAM])
+    folders = described.where(f"NOT {layout.is_present(layout.PROGRAM)}").selectExpr(
         "host_id",
         f"{path_of(layout.CONFIG_DIR)} AS config",
         f"{path_of(layout.FRAGMENT_DIR)} AS fragments",
@@ -104,14 +103,15 @@ def provenance(
     hosts: DataFrame, observed_files: DataFrame, trusted: DataFrame, base_url: str = DEFAULT_BASE_URL
 ) -> DataFrame:
     """Trace the program of each host with a build to the :func:`trusted_files`, by name and hash."""
-    sources = materialize(trusted.selectExpr("name AS project", "sha256", "url").distinct())
+    candidates = trusted.selectExpr("name AS project", "sha256", "url")
+    sources = materialize(prefilter(candidates, hosts, "project").distinct())
     own = hosts.selectExpr(
         "host_id",
         "project",
         f"{path_of(layout.PROGRAM)} AS path",
         f"{archive_url(base_url, 'project', tagged('current_version'), 'build')} AS url",
     )
-    binaries = observed_files.where(starts_with("path", layout.PROGRAM_FOLDER)).selectExpr("host_id", "path", "sha256")
+    binaries = observed_files.where(layout.may_be([layout.PROGRAM])).selectExpr("host_id", "path", "sha256")
     programs = own.join(binaries.distinct(), ["host_id", "path"])
     first_sources = sources.groupBy("project", "sha256").agg(*exprs("min(url) AS first_url"))
     traced = lookup(programs, sources.selectExpr("*", "true AS from_own_url"), "project", "sha256", "url")
@@ -169,6 +169,7 @@ def resolve_links(observed_files: DataFrame, max_links: int = MAX_LINKS) -> Data
     pointing = materialize(links.selectExpr("host_id", "node", f"{destination} AS ahead"))
     files = observed_files.selectExpr("host_id", "path AS ahead", "kind", "sha256")
     entries = prefilter(files, pointing, "host_id", "ahead").distinct()
+    # A link without a target counts against the limit, but its step leads nowhere and so is no hop.
     ending = record(
         status="if(kind IS NULL, 'dangling', 'resolved')",
         final_path="coalesce(ahead, node)",

@@ -13,8 +13,8 @@ from rollwright.functions.text import is_set
 from rollwright.functions.versions import start_form
 from rollwright.scale.joins import lookup
 
-PROGRAM_FOLDER = "/usr/local/bin"
-UNIT_FOLDER = "/etc/systemd/system"
+# The folders that no setting of a host can move.
+FIXED_FOLDERS = {"program": "/usr/local/bin/", "logs": "/var/log/", "unit": "/etc/systemd/system/"}
 LOG_OWNER = "nobody"
 
 # SQL over a host's row: whether its config is a folder of fragments, the group that owns its logs, and how
@@ -25,12 +25,10 @@ TARGET_START_FORM = f"if(target_source IN ('pinned', 'feed'), {start_form('targe
 
 # What managed paths start with, as SQL over a host's row.
 STEMS = {
-    "program": f"'{PROGRAM_FOLDER}/' || project",
+    **{stem: f"'{folder}' || project" for stem, folder in FIXED_FOLDERS.items()},
     "data": f"coalesce({folder_setting('dat_path')}, '/usr/local/share/' || project)",
     "config": f"coalesce({folder_setting('json_path')}, '/usr/local/etc/' || project)",
     "fragments": folder_setting("jsons_path"),
-    "logs": "'/var/log/' || project",
-    "unit": f"'{UNIT_FOLDER}/' || project",
 }
 
 
@@ -106,8 +104,10 @@ def path_of(path_id: int) -> str:
 
 def may_be(path_ids: Collection[int]) -> str:
     """SQL for a cheap test that ``path`` passes if it is one of these on any host, to thin out a scan."""
-    suffixes = dict.fromkeys(RULES[path_id].suffix for path_id in path_ids)
-    return "true" if "" in suffixes else " OR ".join(f"endswith(path, {literal(suffix)})" for suffix in suffixes)
+    ends = dict.fromkeys((FIXED_FOLDERS.get(RULES[path_id].stem, ""), RULES[path_id].suffix) for path_id in path_ids)
+    if ("", "") in ends:
+        return "true"
+    return " OR ".join(f"startswith(path, {literal(start)}) AND endswith(path, {literal(end)})" for start, end in ends)
 
 
 def one_row_per_rule(path_ids: Collection[int]) -> str:

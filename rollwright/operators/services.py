@@ -134,7 +134,7 @@ def _exec_start(form: str, config_name: str) -> str:
 def _start_directives(observed_files: DataFrame) -> DataFrame:
     """Each ``ExecStart=`` line of each unit file and drop-in once; a file without any gives one null command."""
     unit_path = r"if(endswith(path, '.service'), path, regexp_extract(path, r'(?s)^(.*)\.d/[^/]*\.conf\z', 1))"
-    files = observed_files.where(starts_with("path", layout.UNIT_FOLDER + "/")).where(
+    files = observed_files.where(starts_with("path", layout.FIXED_FOLDERS["unit"])).where(
         "endswith(path, '.service') OR endswith(path, '.conf')"
     )
     lines = files.selectExpr("*", f"{unit_path} AS unit_path").selectExpr(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollwright.operators import archives, downloads, feed, mirror, platform
 from rollwright.plans import views
 from rollwright.scale.parallel import side_by_side
-from rollwright.sources.archive_folder import read_archive_folder
 from rollwright.sources.fleet import Fleet
+from rollwright.sources.raw_files import read_archive_folder
 from rollwright.sources.store import Store
 
 

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from rollwright.operators import feed, feed_audits
 from rollwright.plans import views
 from rollwright.sources.fleet import Fleet
+from rollwright.sources.raw_files import read_response_folder
 
 
-def extract_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each stored feed response into the release that it names or the reason to reject it."""
-    judged = views.judged_responses(Fleet(spark, data_dir))
+def extract_releases(spark: SparkSession, data_dir: str, from_files: bool = False) -> DataFrame:
+    """Turn each stored feed response into the release that it names or the reason to reject it.
+
+    With ``from_files``, ``data_dir`` is a tree of saved responses instead of a folder of tables.
+    """
+    responses = read_response_folder(spark, data_dir) if from_files else Fleet(spark, data_dir).responses
+    judged = feed.judge_responses(responses)
     return judged.selectExpr(
         "response_id", "project", "fetched_at", "status", "n_tags", "tag", "release_version", "reject_reason"
     ).distinct()

@@ -1,4 +1,4 @@
-"""Archives and digest files that lie in a folder tree rather than in tables."""
+"""Downloads that lie in a folder tree, as an HTTP client saved them, rather than in tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from rollwright.functions.sql import literal
 from rollwright.functions.urls import ARCHIVE_SUFFIX, DEFAULT_BASE_URL, DIGEST_SUFFIX
 
+RESPONSE_SUFFIX = ".http"
+
+_TEXT = "make_valid_utf8(CAST(content AS STRING))"
+
+
+def read_response_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``.../<project>/<name>.http``, each with the headers and body of one answer, as ``responses``."""
+    return _files(spark, folder, RESPONSE_SUFFIX).selectExpr(
+        "xxhash64(path) AS response_id",
+        "split_part(path, '/', -2) AS project",
+        "fetched_at",
+        f"{_TEXT} AS raw",
+        "fetched_at AS received_at",
+    )
+
 
 def read_archive_folder(
     spark: SparkSession, folder: str, base_url: str = DEFAULT_BASE_URL
@@ -25,7 +40,7 @@ def read_archive_folder(
     digest_texts = _files(spark, folder, ARCHIVE_SUFFIX + DIGEST_SUFFIX).selectExpr(
         f"xxhash64(left(path, length(path) - {len(DIGEST_SUFFIX)})) AS artifact_id",
         "fetched_at",
-        "make_valid_utf8(CAST(content AS STRING)) AS digest_text",
+        f"{_TEXT} AS digest_text",
     )
     return artifacts, digest_texts
 

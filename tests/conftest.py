@@ -6,11 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from rollwright.cli import JOBS
 from rollwright.session import build_session
 from tests.brute_force import Tables
 from tests.support.odd_fleet import odd_fleet
-from tests.support.tables import rows_of, write_fleet
+from tests.support.tables import write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -43,21 +42,13 @@ def empty(tmp_path_factory) -> Tables:
     return Tables(write_fleet(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.fixture(scope="session")
-def run_ahead(spark, request):
-    """Start, a few at a time, the jobs that a module's selected tests name, and give their future results."""
-
-    def run(name, data_dir):
-        result = JOBS[name](spark, data_dir)
-        return result.columns, rows_of(result)
-
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start ``work(name)``, a few at a time, for the job names of a module's selected tests; gives the futures."""
+    tests = [item for item in request.session.items if item.module is request.module and "name" in item.fixturenames]
+    names = {test.callspec.params["name"]: None for test in tests}
     with ThreadPoolExecutor(4) as pool:
-
-        def start(module, data_dir):
-            names = [item.callspec.params["name"] for item in request.session.items if item.module is module]
-            return {name: pool.submit(run, name, data_dir) for name in names}
-
-        yield start
+        yield lambda work: {name: pool.submit(work, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

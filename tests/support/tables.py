@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import io
 import uuid
-import warnings
 import zipfile
 from collections import Counter
 from datetime import datetime, timedelta
@@ -41,7 +40,7 @@ def sha256(content: bytes) -> str:
 def zipped(members, method=zipfile.ZIP_DEFLATED) -> bytes:
     """An archive of ``(name, content)`` pairs, in which names may repeat."""
     buffer = io.BytesIO()
-    with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w") as archive:
+    with zipfile.ZipFile(buffer, "w") as archive:
         for name, content in members:
             archive.writestr(zipfile.ZipInfo(name), content, method)
     return buffer.getvalue()
@@ -79,6 +78,10 @@ def rows_of(frame) -> list[tuple]:
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
 
 
+def columns_and_rows(frame) -> tuple[list[str], list[tuple]]:
+    return frame.columns, rows_of(frame)
+
+
 def assert_same_rows(actual, expected) -> None:
     """Compare a DataFrame or a list of rows with a list of rows, in any order but counting copies."""
     found = Counter(map(_comparable, actual if isinstance(actual, list) else rows_of(actual)))

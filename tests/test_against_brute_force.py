@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from rollwright.cli import JOBS
 from tests import brute_force
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, columns_and_rows
 
 
 @pytest.fixture(scope="module")
-def results(run_ahead, odd, request):
-    return run_ahead(request.module, odd.data_dir)
+def results(spark, run_ahead, odd):
+    return run_ahead(lambda name: columns_and_rows(JOBS[name](spark, odd.data_dir)))
 
 
 @pytest.mark.parametrize("name", sorted(brute_force.JOBS))

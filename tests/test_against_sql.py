@@ -9,7 +9,7 @@ from rollwright.cli import JOBS
 from rollwright.plans import sql
 from rollwright.sources.schemas import SCHEMAS
 from tests import brute_force
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, columns_and_rows
 
 STATED = sorted(JOBS.keys() & set(sql.names()))
 
@@ -23,8 +23,8 @@ def database(sample):
 
 
 @pytest.fixture(scope="module")
-def results(run_ahead, sample, request):
-    return run_ahead(request.module, sample.data_dir)
+def results(spark, run_ahead, sample):
+    return run_ahead(lambda name: columns_and_rows(JOBS[name](spark, sample.data_dir)))
 
 
 @pytest.mark.parametrize("name", STATED)

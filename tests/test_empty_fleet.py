@@ -6,12 +6,12 @@ import pytest
 
 from rollwright.cli import JOBS
 from tests import brute_force
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, columns_and_rows
 
 
 @pytest.fixture(scope="module")
-def results(run_ahead, empty, request):
-    return run_ahead(request.module, empty.data_dir)
+def results(spark, run_ahead, empty):
+    return run_ahead(lambda name: columns_and_rows(JOBS[name](spark, empty.data_dir)))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -142,6 +142,19 @@ def test_the_command_line_stores_and_prints_a_result(spark, odd, tmp_path, capsy
     assert_same_rows(Store(spark, tmp_path, name).read(table), EXPECTED[name](odd))
 
 
+def test_releases_can_be_extracted_from_saved_responses(spark, tmp_path, configure):
+    # Made-up answers, the first with a byte that is not UTF-8.
+    folder = tmp_path / "in" / "agent"
+    folder.mkdir(parents=True)
+    (folder / "1.http").write_bytes(b'HTTP/2 200\r\nserver: \xff\r\n\r\n{"tag_name":"5.1.0"}')
+    (folder / "2.http").write_bytes(b"HTTP/2 403\r\n")
+    (folder / "notes.txt").write_text("not a response")
+    configure({"spark.rollwright.checkSchemas": "true"})
+    cli.main(["extract_releases", "--input", str(tmp_path / "in"), "--output", str(tmp_path), "--from-files"])
+    found = Store(spark, tmp_path, "extract_releases").read("result").select("project", "status", "release_version")
+    assert_same_rows(found, [("agent", 200, "v5.1.0"), ("agent", 403, None)])
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -51,18 +51,30 @@ def second_commit(folder, _):
     return ["1", ".1.crc"] if folder.endswith("commits") else []
 
 
-@pytest.mark.parametrize("name", STREAMED)
-def test_rows_in_any_order_over_restarts_and_a_replay(spark, tmp_path, name):
+def deliver_in_thirds(spark, folder, name):
+    """Run a job three times, each time with another third of its shuffled rows, and once replay a batch."""
     tables, rng = odd_fleet(seed=2), random.Random(name)
     arriving = {table: rng.sample(tables[table], len(tables[table])) for table in STREAMED[name]}
-    data_dir = write_fleet(tmp_path / "in", **{**tables, **dict.fromkeys(arriving, [])})
-    out_dir = tmp_path / "out"
+    data_dir = write_fleet(folder / "in", **{**tables, **dict.fromkeys(arriving, [])})
+    out_dir = folder / "out"
     for delivery in range(3):
         for table, rows in arriving.items():
-            add_file(tmp_path / "in", table, rows[delivery::3])
+            add_file(folder / "in", table, rows[delivery::3])
         if delivery == 2:
-            out_dir = shutil.copytree(out_dir, tmp_path / "interrupted", ignore=second_commit)
+            out_dir = shutil.copytree(out_dir, folder / "interrupted", ignore=second_commit)
         result = JOBS[name](spark, data_dir, out_dir)
+    return data_dir, out_dir, result
+
+
+@pytest.fixture(scope="module")
+def deliveries(spark, run_ahead, tmp_path_factory):
+    root = tmp_path_factory.mktemp("deliveries")
+    return run_ahead(lambda name: deliver_in_thirds(spark, root / name, name))
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_rows_in_any_order_over_restarts_and_a_replay(spark, deliveries, name):
+    data_dir, out_dir, result = deliveries[name].result()
     everything = brute_force.Tables(data_dir)
     assert_same_rows(result, brute_force.JOBS[name](everything))
     if side := set_aside(name, everything):
