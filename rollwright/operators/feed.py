@@ -8,7 +8,8 @@ from rollwright.functions.sql import compute_once, exprs, literal, record
 from rollwright.functions.text import field, first_line, without_carriage_returns
 from rollwright.functions.versions import release_parts, tagged
 from rollwright.scale.joins import lookup
-from rollwright.scale.timeline import series, with_neighbours
+from rollwright.scale.timeline import series
+from rollwright.sources.scratch import materialize
 
 TAG_KEY = "tag_name"
 REJECT_REASONS = ("fetch_failed", "http_status", "ambiguous_tag", "no_tag")
@@ -69,21 +70,24 @@ def with_latest_mark(known: DataFrame) -> DataFrame:
 
 def version_changes(judged: DataFrame) -> DataFrame:
     """The accepted responses that name another version than the accepted one before them."""
-    steps = with_neighbours(
-        accepted(judged).distinct(), ["project"], ["fetched_at", "response_id"], ["release_version"]
-    ).where("previous.release_version IS DISTINCT FROM release_version")
-    debuts = steps.groupBy("project", "release_version").agg(
+    spells = series(accepted(judged).distinct(), ["project"], "fetched_at", "response_id", "release_version", {})
+    starts = materialize(
+        spells.selectExpr(
+            "first_id AS response_id",
+            "project",
+            "first_at AS fetched_at",
+            "previous_state AS previous_version",
+            "state AS release_version",
+        )
+    )
+    debuts = starts.groupBy("project", "release_version").agg(
         *exprs("min_by(response_id, struct(fetched_at, response_id)) AS debut_id")
     )
-    changes = lookup(steps.where("previous IS NOT NULL"), debuts, "project", "release_version").selectExpr(
-        "*", f"{release_parts('previous.release_version')} AS old", f"{release_parts('release_version')} AS new"
+    changes = lookup(starts.where("previous_version IS NOT NULL"), debuts, "project", "release_version").selectExpr(
+        "*", f"{release_parts('previous_version')} AS old", f"{release_parts('release_version')} AS new"
     )
     return changes.selectExpr(
-        "response_id",
-        "project",
-        "fetched_at",
-        "previous.release_version AS previous_version",
-        "release_version",
+        *starts.columns,
         "CASE WHEN new > old THEN 'forward' WHEN new < old THEN 'backward' ELSE 'sideways' END AS direction",
         "response_id != debut_id AS seen_before",
     )

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollwright.functions.sql import exprs
+from rollwright.scale.blocks import with_blocks
 from rollwright.sources.scratch import materialize
 
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
@@ -50,13 +50,8 @@ class Ordered:
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
-    """Cut the rows into ordered blocks. Keys are never null; an ``order`` entry is ``name`` or ``name DESC``.
-
-    Range bounds come from a sample, so the blocks are stored at once: every later use sees the same ones.
-    """
-    columns = [F.desc(name.removesuffix(" DESC")) if name.endswith(" DESC") else name for name in order]
-    blocks = rows.repartitionByRange(*keys, *columns).selectExpr("*", "spark_partition_id() AS _block")
-    return Ordered(materialize(blocks), keys, order)
+    """Cut the rows into blocks and store them, so that every later use sees the same ones. Keys are never null."""
+    return Ordered(materialize(with_blocks(rows, keys, order)), keys, order)
 
 
 def histogram_with_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:

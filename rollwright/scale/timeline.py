@@ -1,8 +1,8 @@
 """Neighbours and series in a key's history, without ever gathering that history in one task.
 
-Both operators work in two steps. The first looks at one key's rows within one short block of time. The second
-brings together only what lies at the edges of the blocks, at most two rows of each, while the rest stays with
-its block. So a task's share of a key is bounded by a block's worth of rows or by the calendar.
+Both operators work in two steps. The first looks at a key's rows within one block of the ordered table. The second
+brings together only what lies at the edges of the blocks, at most two rows of each, while the rest stays with its
+block. So no task sees more of a key than a block holds, or than twice the number of blocks.
 """
 
 from __future__ import annotations
@@ -12,22 +12,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from rollwright.functions.sql import exprs
-from rollwright.functions.times import slot
+from rollwright.scale.blocks import with_blocks
 
-# A quarter of a year has some two thousand hours: enough to occupy a large cluster with a single key.
-BLOCK = "1 hour"
 
-
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], block: str = BLOCK
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``previous`` and ``next``: structs of the adjacent rows' ``values``, null at a history's ends.
 
-    ``order`` starts with a timestamp and is unique within a key.
+    ``order`` is unique within a key.
     """
     value = f"struct({', '.join(values)})"
     over = _over(keys, order)
-    in_block = rows.selectExpr("*", f"{slot(order[0], block)} AS _block").selectExpr(
+    in_block = with_blocks(rows, keys, order).selectExpr(
         "*", f"lag({value}) {over} AS _previous", f"lead({value}) {over} AS _next"
     )
     return _gather_edges(in_block, "_previous IS NULL OR _next IS NULL").selectExpr(
@@ -38,13 +33,7 @@ def with_neighbours(
 
 
 def series(
-    rows: DataFrame,
-    keys: Sequence[str],
-    moment: str,
-    row_id: str,
-    state: str,
-    sums: Mapping[str, str],
-    block: str = BLOCK,
+    rows: DataFrame, keys: Sequence[str], moment: str, row_id: str, state: str, sums: Mapping[str, str]
 ) -> DataFrame:
     """One row per series of consecutive rows with the same ``state``, in order of ``moment`` and ``row_id``.
 
@@ -52,9 +41,9 @@ def series(
     the total of each of ``sums``, and of the adjacent series ``previous_state``, ``next_state`` and the start
     ``next_at``, which are null at the ends of a history. A null state is a state like any other.
     """
-    pieces = rows.selectExpr(
+    pieces = with_blocks(rows, keys, [moment, row_id]).selectExpr(
         *keys,
-        f"{slot(moment, block)} AS _block",
+        "_block",
         f"{state} AS state",
         f"{moment} AS first_at",
         f"{row_id} AS first_id",

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwright.functions.urls import DEFAULT_BASE_URL
-from rollwright.sources.schemas import SCHEMAS, require_columns
+from rollwright.sources.folders import Folder
+from rollwright.sources.schemas import SCHEMAS, column_types, require_columns
 
 BASE_URL_SETTING = "spark.rollwright.baseUrl"
 CHECK_SCHEMAS_SETTING = "spark.rollwright.checkSchemas"
 BATCH_BYTES_SETTING = "spark.rollwright.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+# By default the file source skips a new file that is dated a week before the newest, such as a restored one.
+_ANY_AGE = "36500d"
+
 
 class Fleet:
-    """A folder in which each table is ``<name>.parquet``: one file, or a folder of files.
+    """A folder in which each table is ``<name>.parquet``: one file, or a folder, which may be partitioned.
 
     ``fleet.hosts``, ``fleet.responses`` and so on give the tables named in ``SCHEMAS`` with their declared
     columns, validated first if ``CHECK_SCHEMAS_SETTING`` is on. ``base_url`` is where releases are served from.
@@ -29,21 +35,32 @@ class Fleet:
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise AttributeError(f"no such table: {table}")
-        if self._checks_schemas:
-            self.validate(table)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
+        return self._as_declared(table, self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table)))
 
     def validate(self, *tables: str) -> None:
         """Stop on a missing or mistyped column. Unchecked, Parquet reads a missing column as all null."""
         for table in tables:
-            require_columns(table, dict(self.spark.read.parquet(self._path(table)).dtypes))
+            try:
+                require_columns(table, dict(self.spark.read.parquet(self._path(table)).dtypes))
+            except AnalysisException as error:
+                if error.getCondition() != _NO_FILES_YET:
+                    raise
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream: its present files first, then those added to its folder later."""
         batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
         # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-        return reader.parquet(self._path("{" + table + "}"))
+        is_single_file = Folder(self.spark, self.data_dir).has_file(f"{table}.parquet")
+        return self._as_declared(table, reader.parquet(self._path("{" + table + "}" if is_single_file else table)))
+
+    def _as_declared(self, table: str, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns, in order: Spark appends those by which a folder is partitioned."""
+        if self._checks_schemas:
+            self.validate(table)
+        declared = list(column_types(table))
+        return rows if rows.columns == declared else rows.selectExpr(*declared)
 
     def _path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"

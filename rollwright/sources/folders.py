@@ -19,6 +19,10 @@ class Folder:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._entry(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether the folder holds a file, not a folder, of this name."""
+        return self._files.isFile(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
         stream = self._files.open(self._entry(name))

@@ -53,13 +53,13 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()]))
 
 
-def add_file(folder: Path, table: str, rows: list[dict]) -> None:
+def add_file(folder: Path, table: str, rows: list[dict]) -> Path:
     """Let one more file of a table arrive, all at once."""
     table_folder = folder / f"{table}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     hidden = table_folder / ".arriving"
     pq.write_table(arrow_table(table, rows), hidden)
-    hidden.rename(table_folder / f"part-{uuid.uuid4().hex}.parquet")
+    return hidden.rename(table_folder / f"part-{uuid.uuid4().hex}.parquet")
 
 
 def write_fleet(folder: Path, n_files: int = 1, **tables: list[dict]) -> str:

@@ -8,14 +8,19 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 
+from rollwright.cli import JOBS
 from rollwright.operators import proxies
+from rollwright.scale.blocks import with_blocks
 from rollwright.scale.joins import lookup, prefilter
 from rollwright.scale.running import histogram_with_median, in_order
 from rollwright.scale.timeline import series, with_neighbours
+from tests import brute_force
 from tests.brute_force.base import grouped
 from tests.support.tables import assert_same_rows, at, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Without this, Spark merges the blocks of a small table into one.
+KEEP_BLOCKS_APART = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="module")
@@ -29,31 +34,42 @@ def events():
     return rows
 
 
+@pytest.fixture(params=[3, 40])
+def many_blocks(request, configure):
+    configure({**KEEP_BLOCKS_APART, "spark.sql.shuffle.partitions": request.param})
+
+
 def frame(spark, events):
     table = pa.table(dict(zip(["key", "moment", "id", "value"], zip(*events))))
     return spark.createDataFrame(table, "key long, moment timestamp_ntz, id long, value string")
 
 
-def test_neighbours_across_blocks(spark, events):
+def test_blocks_are_even_when_all_rows_share_key_and_moment(spark, many_blocks):
+    burst = spark.range(20_000).selectExpr("id DIV 20000 AS key", "id DIV 20000 AS moment", "id")
+    sizes = [size for _, size in rows_of(with_blocks(burst, ["key"], ["moment", "id"]).groupBy("_block").count())]
+    assert max(sizes) < 2 * 20_000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_neighbours_across_blocks(spark, events, many_blocks):
     over = "OVER (PARTITION BY key ORDER BY moment, id)"
     naive = frame(spark, events).selectExpr("id", f"lag(id) {over} AS before", f"lead(id) {over} AS after")
-    found = with_neighbours(frame(spark, events), ["key"], ["moment", "id"], ["id"], block="10 minutes")
+    found = with_neighbours(frame(spark, events), ["key"], ["moment", "id"], ["id"])
     assert_same_rows(found.selectExpr("id", "previous.id AS before", "next.id AS after"), rows_of(naive))
 
 
-def test_series_across_blocks(spark, events):
+def test_series_across_blocks(spark, events, many_blocks):
     expected, nothing = [], [(None,) * 4]
     for key, history in grouped(sorted(events), lambda row: row[0]).items():
         spells = [list(rows) for _, rows in groupby(history, lambda row: row[3])]
         for before, rows, after in zip([nothing, *spells], spells, [*spells[1:], nothing]):
             expected.append((*rows[0], rows[-1][1], len(rows), before[0][3], after[0][3], after[0][1]))
-    found = series(frame(spark, events), ["key"], "moment", "id", "value", {"n": "1L"}, block="10 minutes")
+    found = series(frame(spark, events), ["key"], "moment", "id", "value", {"n": "1L"})
     columns = ["key", "first_at", "first_id", "state", "last_at", "n", "previous_state", "next_state", "next_at"]
     assert_same_rows(found.select(columns), expected)
 
 
 def test_running_values_spread_a_hot_key_over_even_blocks(spark, events, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(KEEP_BLOCKS_APART)
     ordered = in_order(frame(spark, events), ["key"], ["moment DESC", "id"])
     assert max(size for _, size in rows_of(ordered.rows.groupBy("_block").count())) < len(events) / 4
     earlier = "OVER (PARTITION BY key ORDER BY moment DESC, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -65,13 +81,19 @@ def test_running_values_spread_a_hot_key_over_even_blocks(spark, events, configu
 
 
 def test_the_median_is_the_lower_middle_value(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(KEEP_BLOCKS_APART)
     rows = "(1, 10, 2), (1, 20, 2), (1, NULL, 9), (2, 10, 2), (2, 20, 3), (3, NULL, 1), (4, -5, 1)"
     counts = spark.sql(f"SELECT * FROM VALUES {rows} AS counts(key, value, n)")
     medians = histogram_with_median(counts, ["key"], "value", "n").where("is_median")
     assert_same_rows(medians.select("key", "value"), [(1, 10), (2, 20), (4, -5)])
 
 
+@pytest.mark.parametrize("name", ["releases_behind", "installs_against_feed", "release_uptake_and_rollbacks"])
+def test_jobs_that_carry_values_across_blocks(spark, odd, configure, name):
+    configure(KEEP_BLOCKS_APART)
+    assert_same_rows(JOBS[name](spark, odd.data_dir), brute_force.JOBS[name](odd))
+
+
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure):
     configure(
         {

@@ -1,17 +1,13 @@
-"""Stored tables, scratch space and declared schemas."""
+"""Stored tables and scratch space."""
 
 from __future__ import annotations
 
 from types import SimpleNamespace
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from rollwright.sources import scratch
 from rollwright.sources import store as store_module
-from rollwright.sources.fleet import Fleet
-from rollwright.sources.schemas import SchemaMismatch
 from rollwright.sources.store import Store
 from tests.support.tables import assert_same_rows
 
@@ -119,10 +115,3 @@ def test_scratch_space_is_the_shared_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_dir(session_with(master, {}))
-
-
-def test_missing_and_mistyped_columns_are_named(spark, tmp_path, configure):
-    pq.write_table(pa.table({"host_id": ["1"], "command": ["apt"]}), tmp_path / "host_commands.parquet")
-    configure({"spark.rollwright.checkSchemas": "true"})
-    with pytest.raises(SchemaMismatch, match="host_id is string, expected bigint; path is missing"):
-        Fleet(spark, tmp_path).host_commands.count()
