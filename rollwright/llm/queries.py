@@ -7,9 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollwright.llm import decontamination, line_dedup, packing, tokens
+from rollwright.llm import (
+    decontamination,
+    jaccard_join,
+    line_dedup,
+    main_text,
+    neighbours,
+    packing,
+    pii,
+    pii_candidates,
+    quality,
+    secret_scan,
+    spans,
+    tokens,
+    toxicity,
+)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# The labels of these documents are kept out of training, so that the toxicity model can be judged on them.
+HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 4 = 2, false)"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,11 +40,59 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model learnt from the folder's labels on ``docs``, except for those that are held out."""
+    return toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into few training sequences, and tell where each piece lies."""
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+    found = pii.find_pii(read_table(spark, data_dir, "documents"))
+    return spans.summarise(found, pii_candidates.CERTAIN_KINDS, by_kind=True)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 nearest for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_vector_index(embeddings), embeddings.where("vec_id % 20 = 0"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the documents alone what good text looks like, and score each of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.score_quality(docs, quality.train_quality(docs))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, directly or through others."""
+    return jaccard_join.similarity_components(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {toxicity.THRESHOLD}D) AS predicted"
+    )
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the passwords, keys and tokens in every document."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    return spans.summarise(found, secret_scan.CERTAIN_KINDS, by_kind=False)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the runs of three lines that occur earlier in the corpus."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
