@@ -1,25 +1,43 @@
 """Strict, typed reading of JSON with Spark's own parser.
 
-``from_json`` alone is too forgiving for an audit in two ways, which this module closes:
+``from_json`` alone is unfit for an audit in three ways, which this module mends:
 
 * It stops after the first value, so ``{} trailing words`` passes. A document is therefore parsed as the
   first element of a list whose second element is the document's own hash, which it cannot contain. The hash
   is found in second place only if the document is exactly one value.
 * It hands back ``5`` and ``"5"`` alike. :func:`typed_object` therefore first puts a mark at the start of
   every string, and :func:`string_member` and :func:`integer_member` tell the two apart by it.
+* It rejects very long numbers and keys and very deep nesting. :func:`with_parseable` checks the rare documents
+  that may have those in Python, and hands the parser a reduced form.
 """
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollwright.functions import large_json
 from rollwright.functions.sql import literal
 from rollwright.functions.text import after_prefix
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+cloudpickle.register_pickle_by_value(large_json)
+
+_ANY_LENGTH = f"'maxStringLen', '{2**31 - 1}'"
+_STRICT = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', {_ANY_LENGTH})"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _MAYBE_NO_STRING = r'^(?:[\[{"]|(?:true|false|-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)\z)'
 _MARK = "s"
 
 
+def with_parseable(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add a column that the other functions here read as they would read the column ``text`` without any size limit."""
+    at_risk = rf"""octet_length({text}) > 900
+        AND (octet_length({text}) > 40000 OR {text} RLIKE '[0-9]{{300}}' OR regexp_count({text}, r'[\[{{]') > 900)"""
+    reduce_objects = F.arrow_udf(large_json.reduce_objects, "string").asNondeterministic()
+    return rows.withColumn(name, F.coalesce(reduce_objects(F.expr(f"if({at_risk}, {text}, NULL)")), text))
+
+
 def strict_object(text: str) -> str:
     """The top-level members as a map if the text is exactly one JSON object by RFC 8259, else null."""
     seal = f"CAST(xxhash64({text}) AS STRING)"
@@ -48,9 +66,9 @@ def integer_member(members: str, key: str) -> str:
 def objects_member(members: str, key: str) -> str:
     """The objects in the member's list, each like a :func:`typed_object`; null unless it is a JSON list."""
     value = _member(members, key)
-    elements = f"from_json(if(startswith({value}, '['), {value}, NULL), 'array<string>')"
+    elements = f"from_json(if(startswith({value}, '['), {value}, NULL), 'array<string>', map({_ANY_LENGTH}))"
     objects = f"filter({elements}, element -> startswith(element, '{{'))"
-    return f"transform({objects}, element -> from_json(element, 'map<string,string>'))"
+    return f"transform({objects}, element -> from_json(element, 'map<string,string>', map({_ANY_LENGTH})))"
 
 
 def top_level_string(text: str, key: str) -> str:

@@ -11,6 +11,7 @@ from rollwright.functions.documents import (
     string_member,
     top_level_string,
     typed_object,
+    with_parseable,
 )
 from rollwright.functions.sql import compute_once, exprs
 from rollwright.functions.urls import DEFAULT_BASE_URL, asset_url
@@ -22,7 +23,7 @@ _BODY = "if(contains(raw, '{'), substring(raw, instr(raw, '{')), NULL)"
 
 def tag_disagreements(judged: DataFrame) -> DataFrame:
     """The successful responses in which the cut by punctuation and a JSON parser find different tags."""
-    successful = judged.where("status BETWEEN 200 AND 299").selectExpr("*", f"{_BODY} AS body")
+    successful = _with_body(judged.where("status BETWEEN 200 AND 299"))
     tags = compute_once(successful, member=top_level_string("body", TAG_KEY)).selectExpr(
         "response_id",
         "project",
@@ -35,7 +36,7 @@ def tag_disagreements(judged: DataFrame) -> DataFrame:
 
 def announced_assets(judged: DataFrame) -> DataFrame:
     """The files, with ``declared_size``, that each release lists in its newest well-formed response."""
-    bodies = judged.where("reject_reason IS NULL").selectExpr("*", f"{_BODY} AS body")
+    bodies = _with_body(judged.where("reject_reason IS NULL"))
     newest = (
         compute_once(bodies, well_formed=f"{strict_object('body')} IS NOT NULL")
         .where("well_formed")
@@ -65,3 +66,7 @@ def audit_assets(announced: DataFrame, artifacts: DataFrame, base_url: str = DEF
             ELSE 'size_differs'
         END AS finding""",
     )
+
+
+def _with_body(responses: DataFrame) -> DataFrame:
+    return with_parseable(responses.selectExpr("*", f"{_BODY} AS body"), "body", "body")

@@ -20,20 +20,22 @@ UNPACKED = pa.schema([("artifact_id", pa.int64()), *MEMBER, ("content", pa.binar
 _PACKED_CHUNK_BYTES = 2**14
 _BATCH_BYTES = 32 * 2**20
 _BATCH_ROWS = 10_000
-# From the ZIP format: the flag for UTF-8 names, and the header in front of each entry's bytes.
+# From the ZIP format: the flag for UTF-8 names, the header in front of each entry's bytes, and the record at the end.
 _UTF8_FLAG = 0x800
 _LOCAL_SIGNATURE = b"PK\x03\x04"
 _LOCAL_HEADER = "<4s22xHH"
+_END_SIGNATURE = b"PK\x05\x06"
+_END_RECORD, _END_FIELDS_BYTES = "<20xH", 18
 # Everything that the standard library raises on cut-off, damaged, encrypted or exotic archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
 
-def list_members(contents: pa.Array) -> pa.Array:
-    """For each archive its file members with size and hash, or null if it is unreadable."""
+def list_members(contents: pa.Array, hashed: bool = True) -> pa.Array:
+    """For each archive its file members, or null if it is unreadable. Their hashes are empty unless ``hashed``."""
     listings = []
     for content in contents:
         try:
-            listings.append(_read(content.as_py(), keep_bytes=False))
+            listings.append(_read(content.as_py(), keep_bytes=False, hashed=hashed))
         except _DAMAGE:
             listings.append(None)
     return pa.array(listings, pa.list_(MEMBER))
@@ -58,11 +60,15 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, UNPACKED)
 
 
-def _read(content: bytes | None, keep_bytes: bool) -> list[dict]:
+def _read(content: bytes | None, keep_bytes: bool, hashed: bool = True) -> list[dict]:
     """Unpack every entry and check its CRC. Without ``keep_bytes`` only one chunk is held at a time."""
     if not content:
         raise zipfile.BadZipFile("no content")
-    entries = zipfile.ZipFile(io.BytesIO(content)).infolist()
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    (comment_length,) = struct.unpack_from(_END_RECORD, content, content.rfind(_END_SIGNATURE, 0, -_END_FIELDS_BYTES))
+    if len(archive.comment) < comment_length:
+        raise zipfile.BadZipFile("cut off within its comment")
+    entries = archive.infolist()
     if sum(entry.compress_size for entry in entries) > len(content):
         raise zipfile.BadZipFile("entries overlap")
     members = []
@@ -71,7 +77,8 @@ def _read(content: bytes | None, keep_bytes: bool) -> list[dict]:
         name = raw_name.decode(errors="replace")
         digest, crc, size, chunks = hashlib.sha256(), 0, 0, []
         for chunk in _unpacked(_packed(content, entry, raw_name), entry.compress_type):
-            digest.update(chunk)
+            if hashed:
+                digest.update(chunk)
             crc = zlib.crc32(chunk, crc)
             size += len(chunk)
             if keep_bytes:
@@ -79,7 +86,8 @@ def _read(content: bytes | None, keep_bytes: bool) -> list[dict]:
         if crc != entry.CRC:
             raise zipfile.BadZipFile(f"wrong CRC-32 for {name}")
         if not name.endswith("/"):
-            member = {"member_no": member_no, "name": name, "size_bytes": size, "sha256": digest.hexdigest()}
+            sha256 = digest.hexdigest() if hashed else ""
+            member = {"member_no": member_no, "name": name, "size_bytes": size, "sha256": sha256}
             members.append({**member, "content": b"".join(chunks)} if keep_bytes else member)
     return members
 
@@ -101,5 +109,7 @@ def _unpacked(packed: memoryview, method: int) -> Iterator[bytes | memoryview]:
         inflater = zlib.decompressobj(-zlib.MAX_WBITS)
         for start in range(0, len(packed), _PACKED_CHUNK_BYTES):
             yield inflater.decompress(packed[start : start + _PACKED_CHUNK_BYTES])
+        if not inflater.eof:
+            raise zipfile.BadZipFile("a deflate stream has no final block")
     else:
         raise zipfile.BadZipFile(f"compression method {method}")
