@@ -1,76 +1,96 @@
-"""When each project's current release will have reached most of its hosts.
+"""Whether and when each project's current release will have reached most of its hosts.
 
-This is a proportional-hazards model. The daily rate at which the remaining hosts move to a release depends on
-the release's age, learned from all earlier releases of the fleet, times the speed of its project. A speed starts
-at 1 and follows the project's own record as that grows. A release teaches only on days when it is current.
+A feed offers only its latest release, so a release gains hosts only until the next one replaces it. Both events follow
+a proportional-hazards model: the daily rate at which the remaining hosts move, and that at which the release is
+replaced, each depend on the release's age, as learned from the whole fleet, times a factor for the project. A factor
+starts at 1 and follows the project's own record as that grows. A release teaches only on days when it is current.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 
-from rollwright.functions.sql import exprs
+from rollwright.functions.sql import compute_once, exprs
 from rollwright.functions.times import day
 from rollwright.scale.joins import lookup
 from rollwright.sources.scratch import materialize
 
 MOST = 0.5
-HORIZON_DAYS = 365
-# Ages share a rate in bands that double in length: day 0, days 1 to 2, days 3 to 6 and so on.
+# A date is given from this chance on that the release gets there before it is replaced.
+LIKELY = 0.5
+# Ages share a rate in bands that double in length: day 0, days 1 to 2, days 3 to 6 and so on. The last has no end.
 N_AGE_BANDS = 8
-# How many adoptions the belief weighs that a project is of average speed, or a band like the one before it.
-PRIOR_ADOPTIONS = 5.0
+# How many events the belief weighs that a project is like the average, or a band like the one before it.
+PRIOR_EVENTS = 5.0
 # The daily rate that is assumed before anything has been seen.
 PRIOR_RATE = 0.02
-# The standard score that bounds the middle 80 percent.
-Z_80 = 1.2816
+
+# Five equally likely standard scores for a project's speed. The outer two bound the middle 80 percent.
+_SCORES = [NormalDist().inv_cdf(share) for share in (0.9, 0.7, 0.5, 0.3, 0.1)]
 
 
 def forecast(accepted: DataFrame, adoption: DataFrame, goal: float = MOST) -> DataFrame:
-    """One row per project with a current release: where it stands, and when its share will pass ``goal``.
+    """One row per project with a current release: where it stands, and its ``chance`` to pass ``goal`` in its time.
 
-    It learns from the ``accepted`` feed responses and the daily ``adoption``. ``status`` is ``reached``, with the
-    day on which it was; ``expected``, with the day and a range for the doubt about the project's speed;
-    ``stalled`` if that lies over a year ahead; or ``no_hosts``.
+    It learns from the ``accepted`` feed responses and the daily ``adoption``. ``status`` is ``reached``, with the day
+    on which it was; ``expected``, with the day and a range for the doubt about the project's speed; ``replaced_first``
+    without a day if the next release is likely to come sooner; or ``no_hosts``. ``next_release_on`` is the day by which
+    the release has been replaced with even odds, and ``share_in_a_week`` allows for that happening within the week.
     """
     curves = materialize(_curves(_current_releases(accepted, adoption), adoption))
-    rates = _rates_by_band(curves.where("NOT is_latest"))
+    moves = _rates_by_band(curves.where("NOT is_latest"), "moved", "waiting")
+    endings = _rates_by_band(curves, "replaced", "at_risk")
     standing = curves.groupBy("project").agg(
         *exprs(
             "max(if(is_latest, struct(age, day, release_version, released_on, n_project, share), NULL)) AS now",
             f"min(if(is_latest AND share > {goal}, day, NULL)) AS reached_on",
             "count_if(age = 0 AND NOT is_latest) AS n_earlier_releases",
-            f"{PRIOR_ADOPTIONS}D + greatest(sum(moved), 0) AS evidence",
-            f"{PRIOR_ADOPTIONS}D + sum(waiting * {_rate(rates, 'age')}) AS par",
+            f"{PRIOR_EVENTS}D + greatest(sum(moved), 0) AS evidence",
+            f"{PRIOR_EVENTS}D + sum(waiting * {_rate(moves, 'age')}) AS par",
+            f"({PRIOR_EVENTS}D + sum(replaced)) / ({PRIOR_EVENTS}D + sum(at_risk * {_rate(endings, 'age')})) AS pace",
         )
     )
-    ahead = standing.selectExpr("*", "evidence / par AS speed", f"exp({Z_80} / sqrt(evidence)) AS doubt")
 
-    def share_after(days: str, speed: str) -> str:
-        return f"1 - (1 - now.share) * exp(-({speed}) * {_exposure(rates, 'now.age', f'now.age + {days}')})"
+    def lasts(days: str) -> str:
+        return f"exp(-pace * {_exposure(endings, 'now.age - 1', f'now.age + {days} - 1')})"
+
+    needed = f"coalesce(ln((1 - now.share) / (1 - {goal})), 0) / evidence * par / exp(score / sqrt(evidence))"
+    scores = f"array({', '.join(f'{score:e}' for score in _SCORES)})"
+    weekly = f"(total, days) -> total + {lasts('days')} * {_rate(moves, 'now.age + days')}"
+    ahead = compute_once(
+        standing,
+        waits=f"transform(transform({scores}, score -> {needed}), needed -> {_days_to(moves, 'now.age', 'needed')})",
+        in_a_week=f"aggregate(sequence(1, 7), 0D, {weekly}) * evidence / par",
+        half_life=_days_to(endings, "now.age - 1", "ln(2) / pace"),
+    )
+    in_time = f"aggregate(waits, 0D, (total, days) -> total + {lasts('days')}) / size(waits)"
+    chance = f"CASE WHEN now.share > {goal} THEN 1D WHEN now.n_project > 0 THEN {in_time} END"
 
-    def day_of_goal(speed: str) -> str:
-        wait = f"array_min(filter(sequence(1, {HORIZON_DAYS}), days -> {share_after('days', speed)} > {goal}))"
-        return f"CASE WHEN now.share > {goal} THEN reached_on WHEN now.n_project > 0 THEN date_add(now.day, {wait}) END"
+    def day_of_goal(wait: str) -> str:
+        return f"CASE WHEN now.share > {goal} THEN reached_on WHEN chance >= {LIKELY} THEN {_day_after(wait)} END"
 
-    return ahead.selectExpr(
+    return compute_once(ahead, chance=chance).selectExpr(
         "project",
         "now.release_version",
         "now.released_on",
         "now.day AS as_of",
         "now.n_project AS n_hosts",
         "now.share",
-        f"if(now.n_project > 0, {share_after('7', 'speed')}, NULL) AS share_in_a_week",
-        f"{day_of_goal('speed')} AS expected_on",
-        f"{day_of_goal('speed * doubt')} AS earliest_on",
-        f"{day_of_goal('speed / doubt')} AS latest_on",
+        "if(now.n_project > 0, 1 - (1 - now.share) * exp(-in_a_week), NULL) AS share_in_a_week",
+        "chance",
+        f"{day_of_goal('waits[2]')} AS expected_on",
+        f"{day_of_goal('waits[0]')} AS earliest_on",
+        f"{day_of_goal('waits[4]')} AS latest_on",
+        f"{_day_after('half_life')} AS next_release_on",
         f"""CASE
             WHEN now.n_project = 0 THEN 'no_hosts'
             WHEN now.share > {goal} THEN 'reached'
-            WHEN expected_on IS NULL THEN 'stalled'
-            ELSE 'expected'
+            WHEN chance >= {LIKELY} THEN 'expected'
+            ELSE 'replaced_first'
         END AS status""",
-        "speed",
+        "evidence / par AS speed",
         "n_earlier_releases",
     )
 
@@ -89,6 +109,7 @@ def _current_releases(accepted: DataFrame, adoption: DataFrame) -> DataFrame:
         "min(named_on) OVER (PARTITION BY project) AS watched_since",
         "max_by(release_version, named_on) OVER (PARTITION BY project) = release_version AS is_latest",
         "min(named_on) OVER (PARTITION BY project, release_version) AS released_on",
+        "max(named_on) OVER (PARTITION BY project, release_version) = named_on AS is_last_mention",
     )
     more_days = "greatest(datediff(coalesce(date_sub(named_next, 1), as_of), named_on), 0)"
     return spans.selectExpr("*", f"explode(sequence(0, {more_days})) AS later").selectExpr(
@@ -99,6 +120,7 @@ def _current_releases(accepted: DataFrame, adoption: DataFrame) -> DataFrame:
 def _curves(current: DataFrame, adoption: DataFrame) -> DataFrame:
     """Add to each day of a release its share, and how many hosts were ``waiting`` for it and ``moved`` to it.
 
+    A release is ``replaced`` on the last day that it is ever current, so a stale answer in between does not count.
     Days after the last report teach nothing, and neither does a release of unknown age that was there all along.
     """
     by_day = "OVER (PARTITION BY project, version ORDER BY day)"
@@ -117,20 +139,26 @@ def _curves(current: DataFrame, adoption: DataFrame) -> DataFrame:
         "if(released_on > watched_since AND current_on = day, n_project, 0) AS n_watched",
         "n_watched * (1 - (share + share_before) / 2) AS waiting",
         "n_watched * (share - share_before) AS moved",
+        "double(released_on > watched_since) AS at_risk",
+        "if(is_last_mention AND date_add(current_on, 1) = named_next, at_risk, 0) AS replaced",
     )
 
 
-def _rates_by_band(curves: DataFrame) -> list[float]:
-    """The daily rate of adoption in each band of age. A band with little evidence leans on the one before."""
-    banded = curves.selectExpr(f"{_band('age')} AS band", "moved", "waiting").groupBy("band")
-    seen = {band: (moved, waiting) for band, moved, waiting in banded.sum("moved", "waiting").collect()}
+def _rates_by_band(curves: DataFrame, events: str, exposure: str) -> list[float]:
+    """The daily rate of events in each band of age. A band with little evidence leans on the one before."""
+    banded = curves.selectExpr(f"{_band('age')} AS band", events, exposure).groupBy("band")
+    seen = {band: totals for band, *totals in banded.sum(events, exposure).collect()}
     rates = [PRIOR_RATE]
     for band in range(N_AGE_BANDS):
-        moved, waiting = seen.get(band, (0.0, 0.0))
-        rates.append((max(moved, 0.0) + PRIOR_ADOPTIONS) / (waiting + PRIOR_ADOPTIONS / rates[-1]))
+        n_events, n_exposed = seen.get(band, (0.0, 0.0))
+        rates.append((max(n_events, 0.0) + PRIOR_EVENTS) / (n_exposed + PRIOR_EVENTS / rates[-1]))
     return rates[1:]
 
 
+def _day_after(days: str) -> str:
+    return f"try_add(now.day, try_cast({days} AS INT))"
+
+
 def _band(age: str) -> str:
     return f"least(length(bin({age} + 1)) - 1, {N_AGE_BANDS - 1})"
 
@@ -146,3 +174,14 @@ def _exposure(rates: list[float], from_age: str, to_age: str) -> str:
         last_age = to_age if band == len(rates) - 1 else f"least({to_age}, {2 ** (band + 1) - 2})"
         terms.append(f"{rate:e} * greatest({last_age} - greatest({from_age}, {2**band - 2}), 0)")
     return f"({' + '.join(terms)})"
+
+
+def _days_to(rates: list[float], age: str, exposure: str) -> str:
+    """The first day after ``age`` on which the sum of the rates exceeds ``exposure``, solved band by band."""
+    terms = []
+    for band, rate in enumerate(rates):
+        before = f"greatest({age}, {2**band - 2})"
+        days = f"greatest(({exposure} - {_exposure(rates[: band + 1], age, before)}) / {rate:e}, 0)"
+        is_last = band == len(rates) - 1
+        terms.append(days if is_last else f"least({days}, greatest({2 ** (band + 1) - 2} - {before}, 0))")
+    return f"(floor({' + '.join(terms)}) + 1)"

@@ -1,38 +1,33 @@
 """Types of hosts by the commands they have, each with one typical host to test a release on.
 
-Hosts with the same commands are one profile, and only profiles are clustered. The search runs on commands
-hashed into a fixed number of slots, so the centres stay small however many commands there are. The distances
-that are reported come from the commands themselves.
+Hosts with the same commands are one profile, and only profiles are clustered, with one position per command.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollwright.functions.sql import exprs, literals, translate
+from rollwright.models.k_means import cluster_sets
 from rollwright.scale.joins import lookup
 from rollwright.sources.scratch import materialize
 
-N_SLOTS = 2**12
-# Commands are first hashed to this many codes, which bounds what is gathered for any one host.
-N_CODES = 2**16
-PROFILES_PER_TASK = 200_000
+# The search starts from the clusters of so many hosts, drawn by a hash of their id.
+SEED_HOSTS = 256
 
 
 def cluster_hosts(hosts: DataFrame, host_commands: DataFrame, n_clusters: int = 8, seed: int = 0) -> DataFrame:
     """Each host's ``cluster``, its squared ``distance`` to the cluster's mean, and whether it ``is_typical``."""
     commands = host_commands.where("command IS NOT NULL").selectExpr("host_id", "command").distinct()
     described = materialize(hosts.selectExpr("host_id").join(_describe(commands), "host_id", "left").fillna(0))
-    profiles = materialize(
-        described.groupBy("hash_a", "hash_b").agg(
-            *exprs("min(host_id) AS profile", "count(*) AS n_hosts", "coalesce(any_value(codes), array()) AS codes")
-        )
-    )
-    assigned = _fill_empty(_k_means(profiles, n_clusters, seed), n_clusters)
-    distances = materialize(_with_distance(assigned, commands))
+    profiles = described.groupBy("hash_a", "hash_b").agg(*exprs("min(host_id) AS profile", "count(*) AS n_hosts"))
+    profiles = materialize(profiles)
+    entries = materialize(lookup(commands.withColumnRenamed("host_id", "profile"), profiles, "profile", how="semi"))
+    assigned = _fill_empty(_predict(described, profiles, entries, n_clusters, seed), n_clusters)
+    distances = materialize(_with_distance(assigned, entries))
     typical = distances.groupBy("cluster").agg(*exprs("min_by(profile, struct(distance, profile)) AS typical_id"))
     return lookup(described, lookup(distances, typical, "cluster"), "hash_a", "hash_b").selectExpr(
         "host_id", "cluster", "distance", "host_id = typical_id AS is_typical"
@@ -40,28 +35,21 @@ def cluster_hosts(hosts: DataFrame, host_commands: DataFrame, n_clusters: int =
 
 
 def _describe(commands: DataFrame) -> DataFrame:
-    """Per host, a 128-bit hash of its set of commands, and their codes."""
+    """Per host, a 128-bit hash of its set of commands."""
     return commands.groupBy("host_id").agg(
-        *exprs(
-            "bit_xor(xxhash64(1, command)) AS hash_a",
-            "bit_xor(xxhash64(2, command)) AS hash_b",
-            f"collect_set(pmod(xxhash64(command), {N_CODES})) AS codes",
-        )
+        *exprs("bit_xor(xxhash64(1, command)) AS hash_a", "bit_xor(xxhash64(2, command)) AS hash_b")
     )
 
 
-def _k_means(profiles: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+def _predict(described: DataFrame, profiles: DataFrame, entries: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     """Each profile's ``prediction``. Where there are too few to search among, each is a cluster of its own."""
-    n_profiles = profiles.count()
-    if n_profiles <= n_clusters:
-        few = literals(sorted(row.profile for row in profiles.selectExpr("profile").take(n_clusters)))
-        place = f"array_position(CAST(array({few}) AS ARRAY<BIGINT>), profile)"
-        return profiles.selectExpr("* EXCEPT (codes)", f"int({place} - 1) AS prediction")
-    # k-means draws its starting points by partition, so the layout must follow from the data alone.
-    laid_out = profiles.repartition(1 + n_profiles // PROFILES_PER_TASK, "profile").sortWithinPartitions("profile")
-    vectors = HashingTF(inputCol="codes", outputCol="features", numFeatures=N_SLOTS, binary=True).transform(laid_out)
-    model = KMeans(k=n_clusters, weightCol="n_hosts", seed=seed, maxIter=15, tol=0.02).fit(vectors)
-    return materialize(model.transform(vectors).drop("codes", "features"))
+    few = sorted(row.profile for row in profiles.take(n_clusters + 1))
+    if len(few) <= n_clusters:
+        place = f"array_position(CAST(array({literals(few)}) AS ARRAY<BIGINT>), profile)"
+        return profiles.selectExpr("*", f"int({place} - 1) AS prediction")
+    drawn = described.orderBy(F.xxhash64("host_id", F.lit(seed)), "host_id").limit(SEED_HOSTS)
+    weights = Counter(row.profile for row in profiles.join(drawn, ["hash_a", "hash_b"]).collect())
+    return cluster_sets(profiles, entries, weights, n_clusters, seed)
 
 
 def _fill_empty(found: DataFrame, n_clusters: int) -> DataFrame:
@@ -76,7 +64,7 @@ def _fill_empty(found: DataFrame, n_clusters: int) -> DataFrame:
 
 def _with_distance(assigned: DataFrame, commands: DataFrame) -> DataFrame:
     """Add |x - m|^2 = |x|^2 - 2 x.m + |m|^2, from whole counts, so that the order of adding cannot matter."""
-    entries = lookup(commands.withColumnRenamed("host_id", "profile"), assigned, "profile", how="inner")
+    entries = lookup(commands, assigned, "profile", how="inner")
     usage = entries.groupBy("cluster", "command").agg(*exprs("CAST(sum(n_hosts) AS DECIMAL(18)) AS n_users"))
     overlaps = (
         lookup(entries, usage, "cluster", "command")

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from rollwright.models.holdout import with_holdout
 from rollwright.operators.runs import FAILED, with_action
 from rollwright.scale.joins import lookup
-
-N_FEATURES = 2**14
+from rollwright.sources.scratch import materialize
 
 # Categorical features as SQL over a run and its host. Those that combine columns say that a feed, an archive
 # or a network matters only to the calls that use it.
@@ -31,28 +30,32 @@ FEATURES = {
 
 
 def examples(runs: DataFrame, gated_hosts: DataFrame) -> DataFrame:
-    """Each run once, with its ``FEATURES``, its ``label`` and whether it is ``held_out``."""
+    """Each run once, with its ``FEATURES`` as ``traits``, its ``label`` and whether it is ``held_out``."""
     calls = with_action(with_holdout(runs, "started_at")).selectExpr(
         "run_id", "host_id", "project", "uid", "action", "problem", "proxy", "held_out", f"int({FAILED}) AS label"
     )
     hosts = gated_hosts.selectExpr(
         "host_id", "true AS host_known", "gate_reason", "site", "build", "manager", "has_curl", "has_unzip", "has_tput"
     )
+    traits = ", ".join(f"'{name}=' || ({feature})" for name, feature in FEATURES.items())
     return lookup(calls.distinct(), hosts, "host_id").selectExpr(
-        "run_id", "label", "held_out", *(f"{feature} AS {name}" for name, feature in FEATURES.items())
+        "run_id", "label", "held_out", f"array_compact(array({traits})) AS traits"
     )
 
 
 def train(past: DataFrame) -> PipelineModel:
-    """Fit a logistic regression. Equal examples are counted first, so its iterations never see the full table."""
-    counted = past.groupBy("label", *FEATURES).count()
+    """Fit a logistic regression with a weight of its own for every trait, however many projects there are.
+
+    Equal examples are counted first, so its iterations never see the full table.
+    """
+    counted = past.groupBy("label", "traits").count()
     # One featureless example of each label keeps the fit defined where the past is empty or one-sided.
-    prior = past.sparkSession.range(2, numPartitions=1).selectExpr("int(id) AS label", "1L AS count")
+    prior = past.sparkSession.range(2, numPartitions=1).selectExpr("int(id)", "array('none')", "1L")
     stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=N_FEATURES),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1, binary=True),
         LogisticRegression(weightCol="count", regParam=0.0003, standardization=False, maxIter=15),
     ]
-    return Pipeline(stages=stages).fit(counted.unionByName(prior, allowMissingColumns=True))
+    return Pipeline(stages=stages).fit(materialize(counted.union(prior)))
 
 
 def score(model: PipelineModel, runs: DataFrame) -> DataFrame:

@@ -28,8 +28,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample() -> Tables:
-    return Tables(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+def samples_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples_dir) -> Tables:
+    return Tables(str(samples_dir / "sf0.01"))
 
 
 @pytest.fixture(scope="session")

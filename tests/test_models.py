@@ -10,7 +10,11 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from rollwright.plans import learning
+from rollwright.models import adoption_forecast, host_profiles, run_failure
+from rollwright.operators import feed, reports
+from rollwright.plans import learning, views
+from rollwright.sources.fleet import Fleet
+from rollwright.sources.scratch import materialize
 from rollwright.sources.store import Store
 from tests import brute_force
 from tests.support.odd_fleet import odd_fleet
@@ -47,6 +51,13 @@ def test_run_failure_ignores_how_the_scored_runs_ended(spark, odd, tmp_path):
     assert after == pytest.approx(before)
 
 
+def test_run_failure_gives_every_project_a_weight_of_its_own(spark):
+    past = spark.range(20_000).selectExpr("id AS run_id", "int(id % 2) AS label", "array('feed=' || id) AS traits")
+    model = run_failure.train(past)
+    assert model.stages[-1].numFeatures > 20_000
+    assert run_failure.score(model, past).where("round(risk) != label").isEmpty()
+
+
 def test_transfer_time_beats_the_median(spark, sample, tmp_path):
     scored = rows_of(learning.predict_transfer_time(spark, sample.data_dir, tmp_path))
     recent, past = held_out([row for row in sample.transfers if is_archive_download(vars(row))])
@@ -91,16 +102,27 @@ def test_clusters_explain_much_of_the_variety(spark, sample):
     assert check_clusters(sample, rows_of(learning.cluster_host_profiles(spark, sample.data_dir))) <= 0.6
 
 
-def test_clusters_do_not_depend_on_how_the_input_is_cut(spark, odd, tmp_path):
+def test_clusters_do_not_depend_on_the_order_of_rows_or_the_number_of_tasks(spark, odd, tmp_path, configure):
     rows = rows_of(learning.cluster_host_profiles(spark, odd.data_dir))
     check_clusters(odd, rows)
+    configure({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     reversed_tables = {table: table_rows[::-1] for table, table_rows in odd_fleet(seed=1).items()}
     assert_same_rows(learning.cluster_host_profiles(spark, write_fleet(tmp_path, n_files=5, **reversed_tables)), rows)
 
 
+def test_thousands_of_commands_keep_their_own_positions(spark):
+    """Eight kinds of hosts have 625 commands of their own, of which each host lacks one."""
+    hosts = spark.range(32).selectExpr("id AS host_id")
+    commands = hosts.selectExpr("*", "explode(sequence(0, 624)) AS n").where("n != host_id")
+    commands = commands.selectExpr("host_id", "host_id % 8 || '-' || n AS command")
+    found = host_profiles.cluster_hosts(hosts, commands).collect()
+    assert len({(row.host_id % 8, row.cluster) for row in found}) == len({row.cluster for row in found}) == 8
+    assert {row.distance for row in found} == {0.75}
+
+
 @pytest.mark.parametrize("n_profiles", [3, 9])
-def test_no_cluster_stays_empty_even_if_all_commands_share_a_slot(spark, tmp_path, monkeypatch, n_profiles):
-    monkeypatch.setattr("rollwright.models.host_profiles.N_SLOTS", 1)
+def test_no_cluster_stays_empty_even_from_a_single_seed(spark, tmp_path, monkeypatch, n_profiles):
+    monkeypatch.setattr(host_profiles, "SEED_HOSTS", 1)
     data_dir = write_fleet(
         tmp_path,
         hosts=[{"host_id": n, "project": "agent"} for n in range(20)],
@@ -139,7 +161,7 @@ def test_templates_are_recovered_and_unusual_runs_flagged(spark, tmp_path):
 
 def test_the_forecast_finds_the_day_on_a_known_curve(spark, tmp_path):
     """Made-up releases come every 30 days. Each day, a host moves to the newest one with its project's chance."""
-    rng, chances, reports, responses = random.Random(1), {"quick": 0.1, "slow": 0.03}, [], []
+    rng, chances, sent, responses = random.Random(1), {"quick": 0.1, "slow": 0.03}, [], []
     for project, chance in chances.items():
         for release in range(4):
             raw = f'HTTP/2 200\n\n{{"tag_name":"v{release + 1}"}}'
@@ -148,8 +170,8 @@ def test_the_forecast_finds_the_day_on_a_known_curve(spark, tmp_path):
         for host_id in range(1500):
             for day in (-1, *(day for day in range(93) if rng.random() < chance)):
                 report = {"host_id": host_id, "project": project, "old_output": f"Agent {day // 30 + 1}"}
-                reports.append({**report, "report_id": len(reports), "reported_at": at(days=day, hours=1)})
-    data_dir = write_fleet(tmp_path, responses=responses, version_reports=reports)
+                sent.append({**report, "report_id": len(sent), "reported_at": at(days=day, hours=1)})
+    data_dir = write_fleet(tmp_path, responses=responses, version_reports=sent)
     forecasts = learning.forecast_rollout_completion(spark, data_dir).collect()
     assert {(row.project, row.release_version, row.status) for row in forecasts} == {
         (project, "v4", "expected") for project in chances
@@ -160,6 +182,37 @@ def test_the_forecast_finds_the_day_on_a_known_curve(spark, tmp_path):
         assert row.earliest_on <= row.expected_on <= row.latest_on
 
 
+def test_a_project_that_rarely_releases_gets_a_date_years_ahead(spark):
+    """Made-up projects have had one release for 500 days, to which a host moves with a chance of 1 in 1,500 a day."""
+    projects = spark.range(200).selectExpr("string(id) AS project")
+    accepted = projects.selectExpr("*", "explode(array(0, 1)) AS response_id").selectExpr(
+        "*",
+        "'v' || response_id AS release_version",
+        "to_timestamp_ntz(date'2025-01-01' + response_id) AS fetched_at",
+    )
+    days = projects.selectExpr("*", "explode(sequence(1, 500)) AS n").selectExpr("*", "date'2025-01-01' + n AS day")
+    adoption = days.selectExpr("*", "stack(2, 'v0', exp(-n / 1500), 'v1', 1 - exp(-n / 1500)) AS (version, share)")
+    row = adoption_forecast.forecast(accepted, adoption.selectExpr("*", "100000 * share AS n_hosts")).first()
+    assert row.status == "expected" and (row.expected_on - row.as_of).days > 365
+    assert (row.expected_on - row.released_on).days == pytest.approx(1500 * math.log(2), abs=5)
+
+
+@pytest.mark.parametrize("today", [date(2025, 4, 15), date(2025, 5, 1)])
+def test_the_forecast_comes_true_in_a_backtest(spark, samples_dir, today):
+    fleet = Fleet(spark, samples_dir / "sf0.1")
+    accepted = feed.accepted(views.judged_responses(fleet))
+    adoption = materialize(reports.daily_adoption(views.version_history(fleet), fleet.version_reports))
+    passed = adoption.where("share > 0.5").groupBy("project", "version").agg({"day": "min"})
+    passed_on = {(project, version): day for project, version, day in passed.collect()}
+    known = accepted.where(f"date(fetched_at) <= '{today}'"), adoption.where(f"day <= '{today}'")
+    open_cases = adoption_forecast.forecast(*known).where("status IN ('expected', 'replaced_first')").collect()
+    assert len(open_cases) > 50
+    assert mean((row.status == "expected") == (row[:2] in passed_on) for row in open_cases) >= 0.95
+    assert mean((row.chance - (row[:2] in passed_on)) ** 2 for row in open_cases) < 0.05
+    for row in open_cases:
+        assert row.expected_on is None or row.earliest_on <= passed_on[row[:2]] <= row.latest_on
+
+
 def test_the_forecast_beats_standing_still_on_a_held_out_week(spark, sample, tmp_path):
     today = date(2025, 5, 20)
     data_dir = write_fleet(
