@@ -59,7 +59,7 @@ def host_version_history(
     """Keep the periods in which each host ran each version; late reports split or join stored periods."""
     store = Store(spark, out_dir, "host_version_history")
     reports.track_version_history(Fleet(spark, data_dir).stream("version_reports"), store, every).awaitTermination()
-    return store.read("periods")
+    return store.read("periods").select("host_id", "project", "valid_from", "valid_to", "version", "n_reports")
 
 
 def stream_outdated_hosts(
@@ -80,7 +80,7 @@ def stream_verify_downloads(
     fleet = Fleet(spark, data_dir)
     store = Store(spark, out_dir, "stream_verify_downloads")
     downloads.verify_downloads(fleet.stream("artifacts"), fleet.stream("digest_texts"), store, every).awaitTermination()
-    return store.read("results")
+    return store.read("results").drop("waits_until")
 
 
 def stream_unfinished_restarts(

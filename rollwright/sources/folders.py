@@ -15,6 +15,10 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._entry(name))

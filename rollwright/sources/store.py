@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -26,13 +26,17 @@ MERGE_EVERY = 8
 
 @dataclass(frozen=True)
 class Table:
-    """A manifest's entry for one table. A table with ``keys`` is a log of changes to keyed rows."""
+    """A manifest's entry for one table. A table with ``keys`` is a log of changes to keyed rows.
+
+    Rows that differ in the column ``filed_by`` lie in different files, so that a scan can skip most files.
+    """
 
     schema: dict
     folders: list[str]
     keys: list[str] = field(default_factory=list)
     newest_by: list[str] = field(default_factory=list)
     n_writes: int = 1
+    filed_by: str | None = None
 
 
 class Snapshot:
@@ -69,7 +73,8 @@ class Snapshot:
             nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         paths = [f"{self.root}/{folder}" for folder in table.folders]
-        return self.spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", bool(table.filed_by))
+        return reader.parquet(*paths).selectExpr(*schema.names)
 
     def _last_changes(self, table: Table) -> DataFrame:
         """Each key's last change. Where later folders always win, the first and largest need not be shuffled."""
@@ -120,7 +125,12 @@ class Draft(Snapshot):
         return self._scan(Table(routed.schema.jsonValue(), [folder]))
 
     def upsert(
-        self, name: str, changes: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        name: str,
+        changes: DataFrame,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        filed_by: str | None = None,
     ) -> None:
         """Insert or update one row per key, or delete it where the optional column ``_deleted`` is true.
 
@@ -129,7 +139,13 @@ class Draft(Snapshot):
         """
         flags = [] if "_deleted" in changes.columns else ["false AS _deleted"]
         changes = changes.selectExpr("*", *flags, f"{self._existing(name).n_writes}L AS _version")
-        self._add(name, Table(changes.schema.jsonValue(), [self._write(name, changes)], list(keys), list(newest_by)))
+        table = Table(changes.schema.jsonValue(), [], list(keys), list(newest_by), filed_by=filed_by)
+        self._add(name, replace(table, folders=[self._write_filed(name, changes, table)]))
+
+    def compose(self, name: str, like: DataFrame, files: Iterable[str], more: Iterable[DataFrame]) -> None:
+        """Make the table consist of these of its present ``files``, which stay where they are, and of ``more`` rows."""
+        staying = ["/".join(file.split("/")[-3:]) for file in files]
+        self.tables[name] = Table(like.schema.jsonValue(), [*staying, *(self._write(name, rows) for rows in more)])
 
     def take(self, name: str) -> DataFrame:
         """Read a table and leave it out of the draft, so that it can be written anew from its own rows."""
@@ -160,7 +176,13 @@ class Draft(Snapshot):
         if table.keys and not older and not table.newest_by:
             # No older row is left, and none can arrive, that a deletion would have to hide.
             rows = rows.where("NOT _deleted")
-        return replace(table, folders=[*older, self._write(name, rows)])
+        return replace(table, folders=[*older, self._write_filed(name, rows, table)])
+
+    def _write_filed(self, name: str, rows: DataFrame, table: Table) -> str:
+        if not table.filed_by:
+            return self._write(name, rows)
+        filed = rows.selectExpr("*", f"{table.filed_by} AS filed").hint("rebalance", "filed")
+        return self._write(name, filed.sortWithinPartitions("filed", *table.keys), "filed")
 
     def _write(self, name: str, rows: DataFrame, split_by: str | None = None) -> str:
         folder = self._new_folder(name)
@@ -192,10 +214,19 @@ class Store:
         tables = {name: Table(**entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, self.root, version, manifest["position"], tables)
 
+    def unreferenced(self) -> list[str]:
+        """The data folders that no current table uses: earlier versions, and leftovers of stopped runs."""
+        used = {"/".join(path.split("/")[:2]) for table in self.snapshot().tables.values() for path in table.folders}
+        groups = [name for name in Folder(self.spark, self.root).names() if not name.startswith("_")]
+        found = (f"{group}/{name}" for group in groups for name in Folder(self.spark, f"{self.root}/{group}").names())
+        return [f"{self.root}/{folder}" for folder in found if folder not in used]
+
     @contextmanager
-    def rewrite(self) -> Iterator[Draft]:
-        """Replace all tables by those written in the block, unless it raises."""
-        draft = Draft(self.spark, self.root, self._newest_version() + 1, [], {})
+    def rewrite(self, keep: str | None = None) -> Iterator[Draft]:
+        """Replace all tables by those written in the block, unless it raises. The block starts with only ``keep``."""
+        current = self.snapshot()
+        kept = {name: table for name, table in current.tables.items() if name == keep}
+        draft = Draft(self.spark, self.root, current.version + 1, [], kept)
         yield draft
         self._publish(draft)
 

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollwright.functions.sql import exprs
 from rollwright.operators.downloads import RESULT, expected_digests, with_fingerprint
+from rollwright.sources.scratch import materialize
 from rollwright.sources.store import Draft, Store
-from rollwright.streaming.runner import cached, maintain
+from rollwright.streaming.runner import advance_clock, maintain, touched, with_pending, with_week
 
 # A digest file belongs to its archive only if the two were fetched at most this far apart.
 PAIRING_TIME = "10 minutes"
 
-_HALVES = ("fetched_at", "sha256", "digest_fetched_at", "expected", "unpublished")
+_HALVES = ("fetched_at", "sha256", "is_upload", "digest_fetched_at", "expected", "unpublished")
 
 
 def verify_downloads(
@@ -21,31 +23,45 @@ def verify_downloads(
 ) -> StreamingQuery:
     """Keep one row of ``results`` per download, and in ``waiting`` the halves whose other half is still out.
 
-    An archive reads ``no_digest`` until its digest arrives. It is hashed as it is read, so only its hash waits.
+    An archive reads ``no_digest`` until its digest arrives; :func:`current_results` tells whether there is still time.
+    It is hashed as it is read, so only its hash waits. An upload has no result and only takes its digest off the list.
     """
-    archives = with_fingerprint(artifacts.where("url IS NOT NULL")).selectExpr("artifact_id", "fetched_at", "sha256")
+    hashed = with_fingerprint(artifacts.withColumn("content", F.expr("if(url IS NULL, NULL, content)")))
+    archives = hashed.selectExpr("artifact_id", "fetched_at", "sha256", "url IS NULL AS is_upload")
     halves = archives.unionByName(expected_digests(digest_texts), allowMissingColumns=True)
-    return maintain(halves, store, _pair_up, every)
+    return maintain(halves.selectExpr("*", "coalesce(fetched_at, digest_fetched_at) AS since"), store, _pair_up, every)
+
+
+def current_results(store: Store) -> DataFrame:
+    """The stored results, ``pending`` where a digest is missing and nothing later than its pairing time has come."""
+    return with_pending(store.snapshot(), "results", "waits_until")
 
 
 def _pair_up(batch: DataFrame, draft: Draft) -> None:
-    keys = ["artifact_id"]
-    waiting = draft.read("waiting", like=batch)
-    halves = batch.selectExpr("*", "1 AS n_new").unionByName(waiting.selectExpr("*", "0 AS n_new"))
-    merged = exprs(*(f"max({name}) AS {name}" for name in _HALVES), "sum(n_new) AS n_new", "count(*) AS n_halves")
-    pairs = halves.groupBy(*keys).agg(*merged).where("n_new > 0")
-    with cached(batch):
-        draft.upsert("results", _results(pairs), keys)
-        draft.upsert("waiting", pairs.where("n_new = 1").selectExpr(*keys, *_HALVES, "n_halves = 2 AS _deleted"), keys)
+    """Waiting halves are filed by time. Those that are too old to belong to any of the batch are never read again."""
+    arrived = materialize(batch)
+    halves = arrived.selectExpr("*", "false AS was_waiting")
+    if "waiting" in draft.tables:
+        cuts = arrived.groupBy("artifact_id").agg(*exprs(f"min(since) - INTERVAL '{PAIRING_TIME}' AS cut"))
+        waiting = touched(draft.read("waiting"), "since", cuts, "artifact_id")
+        halves = halves.unionByName(waiting.selectExpr(*arrived.columns, "true AS was_waiting"))
+    merged = [*(f"max({name}) AS {name}" for name in _HALVES), "max_by(since, was_waiting) AS since"]
+    flags = ["bool_or(was_waiting) AS was_waiting", "count(*) > 1 OR bool_or(is_upload) IS TRUE AS _deleted"]
+    pairs = materialize(halves.groupBy("artifact_id").agg(*exprs(*merged, *flags)))
+    draft.upsert("results", _results(pairs), ["artifact_id"])
+    changes = with_week(pairs.where("was_waiting OR NOT _deleted").drop("was_waiting"), "since")
+    draft.upsert("waiting", changes, ["artifact_id", "week"], filed_by="week")
+    advance_clock(draft, arrived, "since")
 
 
 def _results(pairs: DataFrame) -> DataFrame:
-    archives = pairs.where("fetched_at IS NOT NULL").selectExpr(
+    archives = pairs.where("NOT is_upload").selectExpr(
         "artifact_id",
         "sha256",
         "unpublished",
         f"abs(digest_fetched_at - fetched_at) <= INTERVAL '{PAIRING_TIME}' AS belongs",
         "if(belongs, expected, NULL) AS expected",
         "if(belongs, digest_fetched_at, NULL) AS digest_fetched_at",
+        f"if(belongs OR sha256 IS NULL, NULL, fetched_at + INTERVAL '{PAIRING_TIME}') AS waits_until",
     )
-    return archives.selectExpr("artifact_id", f"{RESULT} AS result", "digest_fetched_at")
+    return archives.selectExpr("artifact_id", f"{RESULT} AS result", "digest_fetched_at", "waits_until")

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from rollwright.functions.sql import exprs
 from rollwright.functions.versions import supersedes
 from rollwright.operators.reports import INSTALLATION, newest_reports, observations, parse_reports, periods, readable
-from rollwright.scale.joins import lookup
+from rollwright.scale.parallel import side_by_side
 from rollwright.sources.scratch import materialize
 from rollwright.sources.store import Draft, Store
-from rollwright.streaming.runner import first_deliveries, maintain, maintain_by_arrival, replacing, since_first
+from rollwright.streaming.runner import first_deliveries, maintain, maintain_by_arrival, replacing, touched, with_week
 
 _REPORT = (*INSTALLATION, "reported_at", "report_id", "received_at")
-_PERIOD = (*INSTALLATION, "valid_from", "valid_to", "version", "n_reports")
+_UNTIL = "coalesce(valid_to, TIMESTAMP_NTZ '9999-12-31 23:59:59.999999') AS until"
+_PERIOD = (*INSTALLATION, "valid_from", "valid_to", "version", "n_reports", _UNTIL)
 
 
 def track_installed_versions(version_reports: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -65,20 +66,26 @@ def _merge_installed(batch: DataFrame, draft: Draft) -> None:
 
 
 def _repair_periods(batch: DataFrame, draft: Draft) -> None:
-    """Rebuild each touched history from its earliest new report on; what lies before that stays as it is."""
-    keys = [*INSTALLATION, "valid_from"]
+    """Rebuild each touched history from its earliest new report on; what lies before that stays as it is.
+
+    Periods are keyed and filed by their end, so the open ones lie apart and those that ended earlier are not read.
+    """
+    keys, observed = [*INSTALLATION, "week", "until"], with_week(observations(batch), "reported_at")
+    earlier = draft.read("observations", like=observed)
+    arrived = draft.append("observations", observed)
     if "periods" not in draft.tables:
-        draft.upsert("periods", periods(draft.append("observations", observations(batch))).selectExpr(*_PERIOD), keys)
-        return
-    earlier = draft.read("observations")
-    arrived = draft.append("observations", observations(batch))
-    cuts = arrived.groupBy(*INSTALLATION).agg(*exprs("min(reported_at) AS cut"))
-    recent = since_first(earlier, "reported_at", arrived, "reported_at")
-    overtaken = lookup(recent, cuts, *INSTALLATION, how="inner").where("reported_at >= cut").drop("cut")
-    reopened = lookup(draft.read("periods"), cuts, *INSTALLATION, how="inner").where("(valid_to < cut) IS NOT TRUE")
-    tail = observations(overtaken.unionByName(arrived)).selectExpr("*", "1L AS weight")
-    rebuilt = periods(tail.unionByName(_stumps(reopened, overtaken)), "weight").selectExpr(*_PERIOD)
-    draft.upsert("periods", replacing(reopened, rebuilt, keys), keys)
+        changes = with_week(periods(arrived).selectExpr(*_PERIOD), "until")
+    else:
+        cuts = arrived.groupBy(*INSTALLATION).agg(*exprs("min(reported_at) AS cut"))
+        overtaken, reopened = side_by_side(
+            batch.sparkSession,
+            lambda: materialize(touched(earlier, "reported_at", cuts, *INSTALLATION).drop("cut")),
+            lambda: materialize(touched(draft.read("periods"), "until", cuts, *INSTALLATION)),
+        )
+        tail = observations(overtaken.unionByName(arrived)).selectExpr("*", "1L AS weight")
+        rebuilt = periods(tail.unionByName(_stumps(reopened, overtaken)), "weight").selectExpr(*_PERIOD)
+        changes = replacing(reopened, with_week(rebuilt, "until"), keys)
+    draft.upsert("periods", changes, keys, filed_by="week")
 
 
 def _stumps(reopened: DataFrame, overtaken: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollwright.functions.times import slot
-from rollwright.sources.store import Draft, Store
+from rollwright.functions.times import slot, week
+from rollwright.scale.joins import lookup
+from rollwright.sources.store import Draft, Snapshot, Store
 
 Apply = Callable[[DataFrame, Draft], None]
 
 _ARRIVAL_DAY = slot("received_at", "1 day")
+_NAMED_KEYS = 100
 
 
 def maintain(
@@ -68,9 +70,42 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
-def since_first(stored: DataFrame, stored_moment: str, batch: DataFrame, batch_moment: str) -> DataFrame:
-    """The stored rows from the batch's earliest moment on. Parquet statistics let the scan skip older files."""
-    return stored.where(F.col(stored_moment) >= batch.selectExpr(f"min({batch_moment})").scalar())
+def since_first(stored: DataFrame, column: str, batch: DataFrame, batch_value: str) -> DataFrame:
+    """The stored rows from the batch's lowest value on. The scan skips files by a number, but not by a moment."""
+    return stored.where(F.col(column) >= batch.selectExpr(f"min({batch_value})").scalar())
+
+
+def touched(stored: DataFrame, moment: str, cuts: DataFrame, *keys: str) -> DataFrame:
+    """The stored rows whose ``moment`` is not before the ``cut`` that ``cuts`` gives for their key, with that column.
+
+    Spark hands Parquet no filter on a timestamp without zone, so the rows carry their moment's ``week`` as a date. By
+    that and by the key, the scan skips the files and pages that hold nothing of interest. The keys with the earliest
+    cuts are named in the filter, so a few late rows do not widen the scan for all the others.
+    """
+    earliest = cuts.orderBy("cut").selectExpr(keys[0], week("cut")).take(_NAMED_KEYS)
+    if not earliest:
+        return stored.selectExpr("*", f"{moment} AS cut").limit(0)
+    since_named, since_others = (F.col("week") >= earliest[end][1] for end in (0, -1))
+    is_named = F.col(keys[0]).isin([key for key, _ in earliest])
+    near = stored.where(since_named & (is_named | since_others if len(earliest) == _NAMED_KEYS else is_named))
+    return lookup(near, cuts, *keys, how="inner").where(f"{moment} >= cut")
+
+
+def with_week(rows: DataFrame, moment: str) -> DataFrame:
+    """Add the ``week`` by which :func:`touched` finds stored rows."""
+    return rows.selectExpr("*", f"{week(moment)} AS week")
+
+
+def advance_clock(draft: Draft, rows: DataFrame, moment: str) -> None:
+    """Keep in the table ``clock`` the latest moment that the stream has shown, by which waits run out."""
+    moments = rows.selectExpr(f"{moment} AS now")
+    draft.replace("clock", moments.union(draft.read("clock", like=moments)).selectExpr("max(now) AS now"))
+
+
+def with_pending(snapshot: Snapshot, table: str, deadline: str) -> DataFrame:
+    """The table with ``pending``: whether the row's wait is still running, so that its verdict is not yet a failure."""
+    is_running = F.expr(deadline) >= snapshot.read("clock").scalar()
+    return snapshot.read(table).withColumn("pending", is_running.eqNullSafe(True))
 
 
 def first_deliveries(batch: DataFrame, draft: Draft, key: str, tables: Sequence[str]) -> DataFrame:
@@ -80,7 +115,7 @@ def first_deliveries(batch: DataFrame, draft: Draft, key: str, tables: Sequence[
     if not stored:
         return rows
     seen = since_first(reduce(DataFrame.union, stored), "received_at", batch, "received_at")
-    return rows.join(seen, key, "anti")
+    return rows.join(since_first(seen, key, batch, key), key, "anti")
 
 
 def replacing(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

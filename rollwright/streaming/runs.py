@@ -9,9 +9,18 @@ from rollwright.functions.sql import exprs, literals, one_row_each, record
 from rollwright.functions.times import slot
 from rollwright.operators.console import STARTED, STOPPED, UNINSTALLED
 from rollwright.operators.runs import FAILED
-from rollwright.scale.joins import lookup
+from rollwright.sources.scratch import materialize
 from rollwright.sources.store import Draft, Store
-from rollwright.streaming.runner import first_deliveries, maintain, replacing, since_first
+from rollwright.streaming.runner import (
+    advance_clock,
+    first_deliveries,
+    maintain,
+    replacing,
+    since_first,
+    touched,
+    with_pending,
+    with_week,
+)
 
 SESSION_GAP = "30 minutes"
 RESTART_SECONDS = 60
@@ -28,7 +37,8 @@ def follow_sessions(installer_runs: DataFrame, store: Store, every: str | None =
 def watch_restarts(run_lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``alerts`` for the stops of a service that none of the ``answers`` follows in time.
 
-    An alert stands from the arrival of its stop until that of an answer, however late that is.
+    An alert stands from the arrival of its stop until that of an answer, however late that is. Read the alerts
+    with :func:`current_alerts` to tell those whose minute is still running.
     """
     marks = run_lines.where(f"line IN ({literals([STOPPED, STARTED, UNINSTALLED])})").selectExpr(
         *_STOP, "host_id", "logged_at", f"line = '{STOPPED}' AS is_stop"
@@ -36,6 +46,11 @@ def watch_restarts(run_lines: DataFrame, store: Store, every: str | None = None)
     return maintain(marks, store, _merge_alerts, every)
 
 
+def current_alerts(store: Store) -> DataFrame:
+    """The stored alerts, ``pending`` as long as no stop, start or removal later than their minute has been seen."""
+    return with_pending(store.snapshot(), "alerts", f"stopped_at + INTERVAL {RESTART_SECONDS} SECONDS")
+
+
 def _merge_sessions(batch: DataFrame, draft: Draft) -> None:
     fresh = draft.append("runs", first_deliveries(batch, draft, "run_id", ["runs"]))
     # Runs in one slot as long as the gap always share a session, so however busy a host is, it is down to
@@ -50,9 +65,11 @@ def _merge_sessions(batch: DataFrame, draft: Draft) -> None:
             "bigint(failed) AS n_failed",
         )
     )
-    reach = fresh.groupBy("host_id").agg(*exprs(f"min(started_at) - INTERVAL '{SESSION_GAP}' AS reach"))
-    stored = lookup(draft.read("sessions", like=spans), reach, "host_id", how="inner")
-    reopened = stored.where("last_run.started_at >= reach").selectExpr(*spans.columns)
+    # Sessions are keyed and filed by their last start, so those that ended before the batch's reach are not read.
+    cuts = fresh.groupBy("host_id").agg(*exprs(f"min(started_at) - INTERVAL '{SESSION_GAP}' AS cut"))
+    reopened = spans.limit(0)
+    if "sessions" in draft.tables:
+        reopened = materialize(touched(draft.read("sessions"), "last_start", cuts, "host_id").select(spans.columns))
     by_start = "PARTITION BY host_id ORDER BY session_start, last_run"
     busy_until = f"max(last_run.started_at) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     numbered = (
@@ -60,11 +77,9 @@ def _merge_sessions(batch: DataFrame, draft: Draft) -> None:
         .selectExpr("*", f"session_start > {busy_until} + INTERVAL '{SESSION_GAP}' AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({by_start}) AS number")
     )
-    sessions = _combine(numbered).selectExpr(
-        "*", "last_run.started_at AS last_start", "NOT last_run.failed AS ended_well"
-    )
-    keys = ["host_id", "session_start"]
-    draft.upsert("sessions", replacing(reopened, sessions, keys), keys)
+    sessions = _combine(numbered).selectExpr("*", "NOT last_run.failed AS ended_well")
+    keys = ["host_id", "week", "last_start"]
+    draft.upsert("sessions", replacing(reopened, sessions, keys), keys, filed_by="week")
 
 
 def _combine(spans: DataFrame) -> DataFrame:
@@ -74,7 +89,8 @@ def _combine(spans: DataFrame) -> DataFrame:
         "sum(n_runs) AS n_runs",
         "sum(n_failed) AS n_failed",
     )
-    return spans.groupBy("host_id", "number").agg(*totals).drop("number")
+    combined = spans.groupBy("host_id", "number").agg(*totals)
+    return with_week(combined.selectExpr("* EXCEPT (number)", "last_run.started_at AS last_start"), "last_start")
 
 
 def _merge_alerts(batch: DataFrame, draft: Draft) -> None:
@@ -84,9 +100,11 @@ def _merge_alerts(batch: DataFrame, draft: Draft) -> None:
     alerts = draft.read("alerts", like=new_stops)
     standing = since_first(alerts, "stopped_at", added, f"logged_at - INTERVAL {RESTART_SECONDS} SECONDS")
     stops = new_stops.selectExpr("*", "false AS alerted").unionByName(standing.selectExpr("*", "true AS alerted"))
-    judged = _with_answered(stops, since_first(draft.read("answers"), "logged_at", added, "logged_at"))
+    answers = since_first(draft.read("answers"), "run_id", added, "run_id")
+    judged = _with_answered(stops, since_first(answers, "logged_at", added, "logged_at"))
     changes = judged.where("answered = alerted").selectExpr(*new_stops.columns, "answered AS _deleted")
     draft.upsert("alerts", changes, _STOP)
+    advance_clock(draft, added, "logged_at")
 
 
 def _with_answered(stops: DataFrame, answers: DataFrame) -> DataFrame:

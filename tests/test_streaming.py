@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 import shutil
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,7 @@ from rollwright.cli import JOBS
 from rollwright.plans import live
 from rollwright.sources.fleet import Fleet
 from rollwright.sources.store import Store
-from rollwright.streaming import runs
+from rollwright.streaming import downloads, runs
 from tests import brute_force
 from tests.support.odd_fleet import odd_fleet
 from tests.support.tables import add_file, assert_same_rows, at, write_fleet
@@ -133,3 +135,64 @@ def test_a_late_run_joins_two_sessions_of_a_running_query(spark, tmp_path):
         assert_same_rows(store.read("sessions").select("session_start", "n_runs"), [(at(), 3)])
     finally:
         query.stop()
+
+
+def history(job, n_weeks):
+    """Made-up rows for 20 hosts, of which each row closes what the one a week before it opened."""
+    for week, host_id in product(range(-n_weeks, 1), range(20)):
+        key, moment = week * 20 + host_id, at(weeks=week)
+        if job == "stream_verify_downloads":
+            yield {"artifact_id": key, "url": "a.zip", "fetched_at": moment, "content": b"x"}
+        elif job == "stream_run_sessions":
+            yield {"run_id": key, "host_id": host_id, "started_at": moment, "received_at": at()}
+        else:
+            report = {"report_id": key, "host_id": host_id, "project": "agent", "old_output": f"Agent {week % 2}"}
+            yield {**report, "reported_at": moment, "received_at": at()}
+
+
+def rows_scanned(spark, action):
+    """How many rows the Parquet scans give while the action runs, by the metrics that Spark keeps of its queries."""
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    executions, settle = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus().waitUntilEmpty
+    settle()
+    first = executions.executionsList().last().executionId() + 1
+    action()
+    settle()
+    n_rows = 0
+    for number in range(first, executions.executionsList().last().executionId() + 1):
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", executions.executionMetrics(number).mkString(" ")))
+        scans = [node for node in as_list(executions.planGraph(number).allNodes()) if "Scan parquet" in node.name()]
+        counters = [it for scan in scans for it in as_list(scan.metrics()) if it.name() == "number of output rows"]
+        n_rows += sum(int(values.get(str(it.accumulatorId()), "0").replace(",", "")) for it in counters)
+    return n_rows
+
+
+@pytest.mark.parametrize("job", ["host_version_history", "stream_run_sessions", "stream_verify_downloads"])
+def test_one_more_row_costs_the_same_after_ten_times_the_history(spark, tmp_path, job):
+    def cost(n_weeks):
+        folder, table, rows = tmp_path / str(n_weeks), STREAMED[job][0], list(history(job, n_weeks))
+        JOBS[job](spark, write_fleet(folder, **{table: rows}), folder)
+        later = {name: at(weeks=4) if name.endswith("_at") else value for name, value in rows[-1].items()}
+        add_file(folder, table, [later | {next(iter(later)): 1000}])
+        return rows_scanned(spark, lambda: JOBS[job](spark, folder, folder))
+
+    assert 0 < cost(30) <= cost(3)
+
+
+def test_a_wait_is_pending_until_the_stream_has_moved_past_it(spark, tmp_path):
+    def deliver(key, **offset):
+        add_file(tmp_path, "artifacts", [{"artifact_id": key, "url": "a", "fetched_at": at(**offset), "content": b"x"}])
+        stop = {"run_id": key, "line_no": 1, "logged_at": at(**offset), "line": "info: service stopped"}
+        add_file(tmp_path, "run_lines", [stop])
+        live.stream_verify_downloads(spark, tmp_path, tmp_path)
+        live.stream_unfinished_restarts(spark, tmp_path, tmp_path)
+
+    upload = {"artifact_id": 9, "fetched_at": at()}
+    write_fleet(tmp_path, artifacts=[upload], digest_texts=[{**upload, "digest_text": ""}])
+    deliver(1)
+    deliver(2, hours=1)
+    verified = Store(spark, tmp_path, "stream_verify_downloads")
+    alerted = Store(spark, tmp_path, "stream_unfinished_restarts")
+    assert_same_rows(downloads.current_results(verified).select("artifact_id", "pending"), [(1, False), (2, True)])
+    assert_same_rows(runs.current_alerts(alerted).select("run_id", "pending"), [(1, False), (2, True)])
+    assert_same_rows(verified.read("waiting").select("artifact_id"), [(1,), (2,)])
