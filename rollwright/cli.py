@@ -22,7 +22,6 @@ from rollwright.plans import (
     versions,
 )
 from rollwright.session import build_session
-from rollwright.sources.fleet import CHECK_SCHEMAS_SETTING
 from rollwright.sources.store import Store
 
 JOB_MODULES = (installs, removals, inventories, versions, hosts, feeds, artifacts, files, activity, live, learning)
@@ -37,9 +36,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, keep its tables if an output folder is given, and print the first rows of its result."""
     options = vars(_parser().parse_args(argv))
-    name, data_dir, n_shown = options.pop("job"), options.pop("data_dir"), options.pop("show")
+    name = options.pop("job")
     spark = build_session(f"rollwright {name}")
-    spark.conf.set(CHECK_SCHEMAS_SETTING, spark.conf.get(CHECK_SCHEMAS_SETTING, "true"))
+    if name == "tables":
+        _print_tables(Store(spark, options["out_dir"], options["of_job"]))
+        return
+    data_dir, n_shown = options.pop("data_dir"), options.pop("show")
     keeps_own_tables = "out_dir" in inspect.signature(JOBS[name]).parameters
     result_dir = None if keeps_own_tables else options.pop("out_dir")
     result = JOBS[name](spark, data_dir, **options)
@@ -50,9 +52,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(n_shown, truncate=60)
 
 
+def _print_tables(store: Store) -> None:
+    for name, table in store.snapshot().tables.items():
+        for path in table.folders:
+            print("changes" if table.keys else "rows", name, f"{store.root}/{path}", sep="\t")
+    for path in store.unreferenced():
+        print("unreferenced", "-", path, sep="\t")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollwright", description="Release management for a fleet of hosts.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
+    tables = commands.add_parser("tables", help="Print where a job's current tables lie, and which folders are unused.")
+    tables.add_argument("of_job", choices=JOBS, metavar="job")
+    tables.add_argument("--output", dest="out_dir", required=True, help="folder in which the job keeps its tables")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)

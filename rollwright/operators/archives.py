@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from rollwright.functions.sql import literal, record
 from rollwright.functions.urls import DEFAULT_BASE_URL, project_of
 from rollwright.operators import zipfiles
 from rollwright.operators.downloads import with_verification
+from rollwright.operators.zipfiles import list_members
 from rollwright.scale.joins import lookup, prefilter
 from rollwright.sources.scratch import materialize
 
@@ -36,31 +38,38 @@ def unpack(artifacts: DataFrame) -> DataFrame:
     return artifacts.selectExpr("artifact_id", "content").mapInArrow(zipfiles.unpack, columns)
 
 
-def with_members(artifacts: DataFrame) -> DataFrame:
-    """Add ``members``, the archive's files with size and hash; null unless all of the archive is sound."""
+def with_members(artifacts: DataFrame, hashed: bool = False) -> DataFrame:
+    """Add ``members``, the archive's files with size and, if ``hashed``, hash; null unless all of it is sound."""
+
+    def members_of(contents: pa.Array) -> pa.Array:
+        return list_members(contents, hashed)
+
     # Declared nondeterministic only to keep Catalyst from copying the call into filters.
-    list_members = F.arrow_udf(zipfiles.list_members, f"array<struct<{_MEMBER}>>").asNondeterministic()
-    return artifacts.withColumn("members", list_members("content"))
+    listing = F.arrow_udf(members_of, f"array<struct<{_MEMBER}>>").asNondeterministic()
+    return artifacts.withColumn("members", listing("content"))
 
 
-def with_shipped(hosts: DataFrame, artifacts: DataFrame, digest_texts: DataFrame | None = None) -> DataFrame:
+def with_shipped(
+    hosts: DataFrame, artifacts: DataFrame, digest_texts: DataFrame | None = None, hashed: bool = False
+) -> DataFrame:
     """Open the archive that each row's ``artifact_id`` names and look in it for the files of the row's project.
 
-    Adds ``shipped``, a struct with the hash of each ``SHIPPED`` member or null for a missing one, which is null
-    as a whole without a readable archive. Given digests, also adds the archive's verification ``result``.
-    Only archives that some row names are opened, each once. The rows are stored first, so keep them narrow.
+    Adds ``shipped``, a struct with null for each missing ``SHIPPED`` member and for the others their hash, which is
+    empty unless ``hashed``. It is null as a whole without a readable archive. Given digests, also adds the archive's
+    verification ``result`` and, as ``download``, its url and size. Only archives that some row names are opened, each
+    once. The rows are stored first, so keep them narrow.
     """
     hosts = materialize(hosts)
     wanted = hosts.where("artifact_id IS NOT NULL").selectExpr("artifact_id", "project")
-    opened = with_members(prefilter(artifacts, wanted, "artifact_id"))
+    opened = with_members(prefilter(artifacts, wanted, "artifact_id"), hashed)
     checks = []
     if digest_texts is not None:
         opened = with_verification(opened, prefilter(digest_texts, wanted, "artifact_id"))
-        checks = ["result"]
+        checks = ["result", "struct(url, size_bytes) AS download"]
     contents = lookup(wanted.distinct(), opened, "artifact_id", how="inner").selectExpr(
         "artifact_id", "project", f"{_shipped()} AS shipped", *checks
     )
-    return lookup(hosts, contents, "artifact_id", "project")
+    return lookup(hosts, contents, "artifact_id", "project", spread_by="host_id")
 
 
 def with_layout(rows: DataFrame) -> DataFrame:

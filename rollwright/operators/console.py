@@ -159,19 +159,25 @@ def unprivileged_calls(runs: DataFrame, run_lines: DataFrame) -> DataFrame:
 
 
 def abandoned_work_folders(run_lines: DataFrame) -> DataFrame:
-    """The folders that a run unpacked an archive into and did not report as removed afterwards."""
+    """The folders that a run unpacked an archive into and did not remove afterwards.
+
+    A run announces its new version only after it has cleaned up, so that counts even if the removal's line is lost.
+    """
     is_unpack = starts_with("line", UNPACKED)
     mentions = run_lines.where(f"{is_unpack} OR {starts_with('line', REMOVED)}").selectExpr(
         "*", f"coalesce({after_prefix('line', UNPACKED)}, {after_prefix('line', REMOVED)}) AS folder"
     )
+    endings = run_lines.where(starts_with("line", NOW_AT)).groupBy("run_id").agg(*exprs("max(line_no) AS ended_no"))
     last_mentions = mentions.groupBy("run_id", "folder").agg(
         *exprs(
             "max_by(host_id, line_no) AS host_id",
             "max_by(logged_at, line_no) AS unpacked_at",
             f"max_by({is_unpack}, line_no) AS abandoned",
+            "max(line_no) AS unpacked_no",
         )
     )
-    return last_mentions.where("abandoned").drop("abandoned")
+    left = lookup(last_mentions.where("abandoned"), endings, "run_id").where("(ended_no > unpacked_no) IS NOT TRUE")
+    return left.selectExpr("run_id", "folder", "host_id", "unpacked_at")
 
 
 def frequent_errors(run_lines: DataFrame, share: float = 0.01) -> DataFrame:

@@ -80,5 +80,5 @@ def with_download(hosts: DataFrame, artifacts: DataFrame, base_url: str = DEFAUL
         f"{archive_name('project', 'build')} AS artifact_name",
         f"{archive_url(base_url, 'project', 'target_version', 'build')} AS url",
     )
-    matched = lookup(addressed, newest_per_url(artifacts, "artifact_id"), "url")
+    matched = lookup(addressed, newest_per_url(artifacts, "artifact_id"), "url", spread_by="host_id")
     return matched.selectExpr("*", f"url || '{DIGEST_SUFFIX}' AS digest_url")

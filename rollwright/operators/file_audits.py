@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollwright.functions.documents import strict_object
+from rollwright.functions.documents import strict_object, with_parseable
 from rollwright.functions.paths import is_within, link_destination, parent
 from rollwright.functions.sql import compute_once, exprs, one_row_each, record
 from rollwright.functions.text import is_set
@@ -46,12 +46,13 @@ def config_states(hosts: DataFrame, observed_files: DataFrame) -> DataFrame:
 
     Configs are judged where they are read, and compared by hash, so their text is never shuffled.
     """
+    candidates = observed_files.where("kind = 'file' AND endswith(path, '.json') AND contains(path, '/')")
     judged = compute_once(
-        observed_files.where("kind = 'file' AND endswith(path, '.json') AND contains(path, '/')"),
+        with_parseable(candidates, "content", "parseable"),
         state=f"""CASE
             WHEN content IS NULL THEN 'unread'
             WHEN content RLIKE r'{_PLACEHOLDER}' THEN 'placeholder'
-            WHEN {strict_object("content")} IS NULL THEN 'invalid'
+            WHEN {strict_object("parseable")} IS NULL THEN 'invalid'
             ELSE 'custom'
         END""",
     ).selectExpr(
@@ -64,7 +65,7 @@ def config_states(hosts: DataFrame, observed_files: DataFrame) -> DataFrame:
     active = hosts.selectExpr("host_id", f"{ACTIVE_CONFIG_FOLDER} AS folder")
     configs = materialize(lookup(judged, active, "host_id", "folder", how="semi").drop("folder").distinct())
     sharing = configs.groupBy("content_hash").agg(*exprs("count(DISTINCT host_id) AS n_hosts_same"))
-    return lookup(configs, sharing, "content_hash").drop("content_hash")
+    return lookup(configs, sharing, "content_hash", spread_by="host_id, path").drop("content_hash")
 
 
 def leftovers(hosts: DataFrame, observed_files: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def leftovers(hosts: DataFrame, observed_files: DataFrame) -> DataFrame:
 
 def trusted_files(artifacts: DataFrame, digest_texts: DataFrame) -> DataFrame:
     """The ``url``, ``name`` and ``sha256`` of every file in a download that passes verification."""
-    verified = with_verification(with_members(artifacts.where("url IS NOT NULL")), digest_texts)
+    verified = with_verification(with_members(artifacts.where("url IS NOT NULL"), hashed=True), digest_texts)
     files = verified.where("result = 'ok'").selectExpr("url", "inline(members)")
     return files.selectExpr("url", "name", "sha256")
 
@@ -138,7 +139,7 @@ def data_file_states(
         "host_id", "project", "dat_path", "artifact_id", f"{layout.is_present(layout.DATA_MARKER)} AS is_frozen"
     )
     data_files = [layout.GEOIP, layout.GEOSITE]
-    wanted = managed_paths(with_shipped(installed, artifacts, digest_texts), data_files).selectExpr(
+    wanted = managed_paths(with_shipped(installed, artifacts, digest_texts, hashed=True), data_files).selectExpr(
         "host_id",
         "path",
         "is_frozen",

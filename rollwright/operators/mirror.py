@@ -29,17 +29,6 @@ def manifest(verified: DataFrame) -> DataFrame:
     return picked.selectExpr("url", "if(good IS NULL, 'withheld', 'published') AS status", "good.*", "n_rejected")
 
 
-def rows_for(table: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``artifacts`` or ``digest_texts`` whose id is among the ``chosen``, with the columns of both."""
-    return prefilter(table, chosen, "artifact_id").join(chosen, "artifact_id")
-
-
-def published_copies(artifacts: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The archives that the manifest publishes. This reads them again, so it fails if one has changed since."""
-    copies = rows_for(artifacts, manifest.where("status = 'published'").selectExpr("artifact_id", "sha256"))
-    return copies.where("assert_true(sha2(content, 256) = sha256, url || ' changed after its verification') IS NULL")
-
-
 def mutations(verified: DataFrame) -> DataFrame:
     """The good downloads whose bytes differ from those of the good download of the same address before them."""
     good = verified.where("url IS NOT NULL AND result = 'ok'").selectExpr("artifact_id", "url", "fetched_at", "sha256")
@@ -78,14 +67,13 @@ def coverage_gaps(
 
 
 def retention(
-    matched_hosts: DataFrame, verified: DataFrame, base_url: str = DEFAULT_BASE_URL, recent_days: int = RECENT_DAYS
+    matched_hosts: DataFrame, archives: DataFrame, base_url: str = DEFAULT_BASE_URL, recent_days: int = RECENT_DAYS
 ) -> DataFrame:
-    """For each archive, the first reason to keep it, if any.
+    """For each of the verified ``archives``, which are read several times, the first reason to keep it, if any.
 
     ``local``: a host installs from it. ``target``: a host would download it. ``installed``: it is the published
     copy of what a host runs. ``recent``: it is at most ``recent_days`` older than the newest archive.
     """
-    archives = materialize(verified.selectExpr("artifact_id", "url", "fetched_at", "result", "sha256", "size_bytes"))
     own_url = archive_url(base_url, "project", "installed_version", "build")
     claims = one_row_each(
         [
@@ -127,7 +115,7 @@ def member_changes(
     both_sides = f"count(*) OVER (PARTITION BY {', '.join(pair)}) = 2 AS complete"
     sides = _release_pairs(releases, base_url).join(published.where("status = 'published'"), "url")
     sides = materialize(sides.selectExpr(*pair, "is_later", "artifact_id", both_sides).where("complete"))
-    opened = with_members(prefilter(artifacts, sides, "artifact_id")).selectExpr("artifact_id", "members")
+    opened = with_members(prefilter(artifacts, sides, "artifact_id"), hashed=True).selectExpr("artifact_id", "members")
     readable = sides.join(opened.where("members IS NOT NULL"), "artifact_id")
     files = (
         readable.selectExpr(*pair, "is_later", "members", both_sides)

@@ -15,7 +15,8 @@ def chains(hosts: DataFrame) -> DataFrame:
     proxies = hosts.selectExpr(
         "host_id AS ahead", "proxy_host_id IS NULL AS is_exit", f"if({is_set('pids')}, 0L, 1L) AS n_stopped"
     )
-    steps = lookup(hosts.selectExpr("host_id AS node", "proxy_host_id AS ahead"), proxies, "ahead").selectExpr(
+    links = hosts.selectExpr("host_id AS node", "proxy_host_id AS ahead")
+    steps = lookup(links, proxies, "ahead", spread_by="node").selectExpr(
         "*",
         f"""CASE
             WHEN ahead IS NULL THEN {record(status="'direct'", exit_host_id="node")}

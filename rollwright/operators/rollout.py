@@ -9,18 +9,21 @@ from rollwright.functions.text import or_default
 from rollwright.functions.versions import NOTHING_NEWER, installed_parts, release_parts
 from rollwright.operators.archives import with_layout, with_shipped
 from rollwright.operators.platform import manager_detail, missing_requirements
-from rollwright.scale.joins import lookup
 from rollwright.scale.running import in_order
 
 SITE = or_default("site", "unknown")
+# What the service manager prints in front of a unit that has failed.
+FAILED_UNIT_MARK = "●"
 
 
-def plan(hosts: DataFrame, artifacts: DataFrame, digest_texts: DataFrame, *keep: str) -> DataFrame:
+def plan(
+    hosts: DataFrame, artifacts: DataFrame, digest_texts: DataFrame, *keep: str, hashed: bool = False
+) -> DataFrame:
     """Each host's ``outcome`` with its ``reason``, ``target_version`` and the ``artifact_id`` to install.
 
     The hosts come with their gate, target and download; ``keep`` names further columns to carry along. Only
     the archives of hosts that get as far as needing one are verified and opened. A local archive is taken on
-    trust: it has to unpack, but no checksum is tested.
+    trust: it has to unpack, but no checksum is tested. ``hashed`` asks for the hashes of the shipped files.
     """
     decided = hosts.selectExpr(
         "host_id",
@@ -32,7 +35,7 @@ def plan(hosts: DataFrame, artifacts: DataFrame, digest_texts: DataFrame, *keep:
         "CASE WHEN NOT is_due THEN NULL WHEN is_local THEN local_artifact_id ELSE artifact_id END AS artifact_id",
         *keep,
     )
-    return with_shipped(decided, artifacts, digest_texts).selectExpr(
+    return with_shipped(decided, artifacts, digest_texts, hashed).selectExpr(
         "host_id",
         "project",
         "is_local",
@@ -45,6 +48,7 @@ def plan(hosts: DataFrame, artifacts: DataFrame, digest_texts: DataFrame, *keep:
         "planned_version AS target_version",
         "if(reason IS NULL, artifact_id, NULL) AS artifact_id",
         "shipped",
+        "download",
         *keep,
     )
 
@@ -99,8 +103,10 @@ def summary(planned: DataFrame) -> DataFrame:
         "outcome",
         "reason",
     )
+    no_hosts = planned.sparkSession.sql("SELECT 0L AS n")
     totals = (
         levels.agg(*exprs("sum(count) AS n"))
+        .unionByName(no_hosts, allowMissingColumns=True)
         .groupBy("project", "site")
         .agg(
             *exprs(
@@ -116,12 +122,11 @@ def summary(planned: DataFrame) -> DataFrame:
     return totals.selectExpr(f"{level} AS level", "*")
 
 
-def download_demand(planned: DataFrame, artifacts: DataFrame) -> DataFrame:
+def download_demand(planned: DataFrame) -> DataFrame:
     """What each site of a plan that keeps ``site`` downloads, ranked by the bytes that one cached copy saves."""
-    downloads = installs(planned).where("NOT is_local").selectExpr(f"{SITE} AS site", "artifact_id")
-    demand = downloads.groupBy("site", "artifact_id").agg(*exprs("count(*) AS n_hosts"))
-    sizes = artifacts.selectExpr("artifact_id", "url", "bigint(length(content)) AS size_bytes")
-    savings = lookup(demand, sizes, "artifact_id").selectExpr(
+    downloads = installs(planned).where("NOT is_local").selectExpr(f"{SITE} AS site", "artifact_id", "download.*")
+    demand = downloads.groupBy(*downloads.columns).agg(*exprs("count(*) AS n_hosts"))
+    savings = demand.selectExpr(
         "site",
         "artifact_id",
         "url",
@@ -145,9 +150,36 @@ def canaries(planned: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
 
 
 def prerequisites(planned: DataFrame) -> DataFrame:
-    """The package installs that a plan sets off. It has to keep ``manager`` and the flags of the tools."""
-    routed = planned.where("reason IS NULL").selectExpr("*", "if(is_local, 'local', outcome) AS route")
+    """The package installs that a plan sets off. It has to keep ``gate_reason``, ``manager`` and the tools' flags.
+
+    Each tool is installed just before it is needed, so also on hosts that fail later: tput once the host is accepted,
+    curl before the feed is asked, and unzip once there is an archive to unpack.
+    """
+    routed = planned.where("gate_reason IS NULL").selectExpr(
+        "*",
+        """CASE
+            WHEN is_local THEN 'local'
+            WHEN outcome IN ('install', 'error:bad_archive') THEN 'install'
+            ELSE 'up_to_date'
+        END AS route""",
+    )
     lacking = missing_requirements(routed, "route", "manager").where("action = route")
     return lacking.selectExpr(
         "host_id", "command", "package", f"{manager_detail('install_command')} || ' ' || package AS command_line"
     )
+
+
+def hazards(installing: DataFrame, restarts: DataFrame) -> DataFrame:
+    """What will go wrong on hosts that the plan lets install, given the ``restarts`` of their services.
+
+    The installer names all instances to the service manager in one word, cut from the start of their lines. The stop
+    fails, and the install with it, if a line starts with the mark of a failed unit or if there are several. It also
+    copies the archive's files without checking that they are there, which leaves the host half updated.
+    """
+    stops = restarts.where("action = 'restart'").groupBy("host_id")
+    stops = stops.agg(*exprs(f"bool_or(stop_unit = '{FAILED_UNIT_MARK}') AS has_failed", "count(*) > 1 AS has_several"))
+    failing = stops.where("has_failed OR has_several").selectExpr(
+        "host_id", "'stop_fails' AS hazard", "if(has_failed, 'failed_instance', 'several_instances') AS detail"
+    )
+    lacking = "explode(array_distinct(missing_members))"
+    return failing.union(with_layout(installing).selectExpr("host_id", "'missing_member'", lacking))

@@ -10,10 +10,12 @@ from rollwright.functions.versions import start_form
 from rollwright.operators import layout
 from rollwright.operators.layout import USES_FRAGMENTS, path_of
 from rollwright.scale.joins import lookup
+from rollwright.sources.scratch import materialize
 
 # SQL over a host of with_units: whether the installer finds its service running and so stops it first.
 IS_RUNNING = f"(known AND {is_set('pids')})"
 
+_INSTANCE_LINE = r"^[ \t●]*+([^ \t]+@[^ \t]+\.service)(?![^ \t])"
 _EXEC_START = r"(?dm)^[ \t\r]*+ExecStart=(.*+)"
 
 
@@ -23,15 +25,8 @@ def with_units(hosts: DataFrame, unit_lines: DataFrame) -> DataFrame:
     Also adds ``known``: whether the service manager has any unit file of the project. Several instances are
     kept apart here, where a host would hand them to the service manager as one name.
     """
-    candidates = unit_lines.where("listing = 'files' OR (listing = 'running' AND contains(line, '@'))")
-    lines = lookup(candidates, hosts.selectExpr("host_id", "project"), "host_id", how="inner")
-    mentions = lines.where(f"if(listing = 'files', {has_word('line', 'project')}, contains(line, project || '@'))")
-    found = mentions.groupBy("host_id").agg(
-        *exprs(
-            f"collect_set(if(listing = 'running', {field('line', 1)}, NULL)) AS _instances",
-            "bool_or(listing = 'files') AS _known",
-        )
-    )
+    found = _mentions(hosts, unit_lines).groupBy("host_id")
+    found = found.agg(*exprs("collect_set(instance) AS _instances", "bool_or(instance IS NULL) AS _known"))
     return hosts.join(found, "host_id", "left").selectExpr(
         "* EXCEPT (_instances, _known)",
         "_known IS TRUE AS known",
@@ -40,14 +35,33 @@ def with_units(hosts: DataFrame, unit_lines: DataFrame) -> DataFrame:
     )
 
 
-def restarts(hosts: DataFrame) -> DataFrame:
-    """The units that an install stops and starts on hosts of :func:`with_units`, or that need a manual start."""
-    stops = hosts.selectExpr("*", f"explode_outer(if({IS_RUNNING}, units, NULL)) AS stop_unit")
-    return stops.selectExpr(
-        "host_id",
-        "if(used_default, project, coalesce(stop_unit, project)) AS start_unit",
-        "stop_unit",
-        "if(stop_unit IS NULL, 'start_by_hand', 'restart') AS action",
+def restarts(hosts: DataFrame, unit_lines: DataFrame) -> DataFrame:
+    """The units that an install stops and starts on each host, or that need a manual start. Instances stay rows."""
+    mentions = materialize(_mentions(hosts, unit_lines).distinct())
+    known = mentions.where("instance IS NULL").selectExpr("host_id", "true AS known")
+    judged = hosts.join(known, "host_id", "left").selectExpr("host_id", "project", f"{IS_RUNNING} IS TRUE AS stops")
+    instances = mentions.where("instance IS NOT NULL")
+    named = lookup(instances, judged.where("stops"), "host_id", how="semi")
+    default = judged.join(instances.selectExpr("host_id", "true AS stops").distinct(), ["host_id", "stops"], "anti")
+    units = named.selectExpr("host_id", "instance AS start_unit", "instance AS stop_unit")
+    units = units.union(default.selectExpr("host_id", "project", "if(stops, project || '.service', NULL)"))
+    return units.selectExpr("*", "if(stop_unit IS NULL, 'start_by_hand', 'restart') AS action")
+
+
+def unconfigured_instances(hosts: DataFrame, unit_lines: DataFrame, observed_files: DataFrame) -> DataFrame:
+    """The loaded instances whose own config, ``<name>.json`` in the config folder, is not there to restart them with.
+
+    Hosts with a folder of fragments are left out, as all of their instances read that folder.
+    """
+    single = hosts.where(f"NOT {USES_FRAGMENTS}")
+    folders = single.selectExpr("host_id", "project", f"{path_of(layout.CONFIG_DIR)} AS dir")
+    loaded = unit_lines.where("listing = 'running' AND contains(line, '@')")
+    units = loaded.selectExpr("host_id", f"regexp_extract(line, r'{_INSTANCE_LINE}') AS unit").distinct()
+    own = lookup(units, folders, "host_id", how="inner").where("startswith(unit, project || '@')")
+    name = "substring(unit, length(project) + 2, length(unit) - length(project || '@.service'))"
+    configs = observed_files.where("kind != 'dir' AND endswith(path, '.json')")
+    return own.selectExpr("host_id", f"dir || '/' || {name} || '.json' AS path", "unit").join(
+        configs, ["host_id", "path"], "anti"
     )
 
 
@@ -147,3 +161,11 @@ def _start_directives(observed_files: DataFrame) -> DataFrame:
         "coalesce(position, 0) AS position",
         r"trim(TRAILING ' \t\r' FROM command) AS command",
     ).distinct()
+
+
+def _mentions(hosts: DataFrame, unit_lines: DataFrame) -> DataFrame:
+    """One row per line on the host's project: with the first field as ``instance``, or null for a unit file."""
+    candidates = unit_lines.where("listing = 'files' OR (listing = 'running' AND contains(line, '@'))")
+    lines = lookup(candidates, hosts.selectExpr("host_id", "project"), "host_id", how="inner")
+    mentions = lines.where(f"if(listing = 'files', {has_word('line', 'project')}, contains(line, project || '@'))")
+    return mentions.selectExpr("host_id", f"if(listing = 'running', {field('line', 1)}, NULL) AS instance")

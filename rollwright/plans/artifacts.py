@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rollwright.operators import archives, downloads, feed, mirror, platform
 from rollwright.plans import views
 from rollwright.scale.parallel import side_by_side
+from rollwright.sources.copies import sync_copy
 from rollwright.sources.fleet import Fleet
 from rollwright.sources.raw_files import read_archive_folder
+from rollwright.sources.scratch import materialize
 from rollwright.sources.store import Store
 
+_VERIFIED = ("artifact_id", "url", "fetched_at", "sha256", "size_bytes", "result")
+
 
 def match_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the name and address of each host's archive, and find the stored download for it."""
@@ -61,14 +65,13 @@ def verified_mirror_publish(
         artifacts, digest_texts = read_archive_folder(spark, data_dir, fleet.base_url)
     else:
         artifacts, digest_texts = fleet.artifacts, fleet.digest_texts
-    columns = ["artifact_id", "url", "fetched_at", "sha256", "size_bytes", "result"]
-    verified = downloads.with_verification(artifacts.where("url IS NOT NULL"), digest_texts).selectExpr(*columns)
-    with Store(spark, out_dir, "verified_mirror_publish").rewrite() as draft:
+    verified = downloads.with_verification(artifacts.where("url IS NOT NULL"), digest_texts).selectExpr(*_VERIFIED)
+    with Store(spark, out_dir, "verified_mirror_publish").rewrite(keep="mirror") as draft:
         judged = draft.route(
-            verified, "if(result = 'ok', 'verified', 'quarantine')", {"verified": columns, "quarantine": columns}
+            verified, "if(result = 'ok', 'verified', 'quarantine')", {"verified": _VERIFIED, "quarantine": _VERIFIED}
         )
         manifest = draft.replace("manifest", mirror.manifest(judged))
-        draft.replace("mirror", mirror.published_copies(artifacts, manifest))
+        sync_copy(draft, "mirror", artifacts, judged.join(manifest, "artifact_id", "semi"))
         return manifest
 
 
@@ -79,15 +82,16 @@ def mirror_retention(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     fleet = Fleet(spark, data_dir)
     hosts = views.matched(fleet, platform.with_build(fleet.hosts, fleet.fact_lines))
-    decisions = mirror.retention(hosts, views.verified_artifacts(fleet), fleet.base_url)
-    with Store(spark, out_dir, "mirror_retention").rewrite() as draft:
+    verified = materialize(views.verified_artifacts(fleet).selectExpr(*_VERIFIED))
+    decisions = mirror.retention(hosts, verified, fleet.base_url)
+    with Store(spark, out_dir, "mirror_retention").rewrite(keep="artifacts") as draft:
         lists = dict.fromkeys(["kept", "dropped"], decisions.columns)
         stored = draft.route(decisions, "if(keep, 'kept', 'dropped')", lists)
         kept = stored.where("part = 'kept'").selectExpr("artifact_id")
         side_by_side(
             spark,
-            lambda: draft.replace("artifacts", mirror.rows_for(fleet.artifacts, kept)),
-            lambda: draft.replace("digest_texts", mirror.rows_for(fleet.digest_texts, kept)),
+            lambda: sync_copy(draft, "artifacts", fleet.artifacts, verified.join(kept, "artifact_id", "semi")),
+            lambda: draft.replace("digest_texts", fleet.digest_texts.join(kept, "artifact_id", "semi")),
         )
         return stored.drop("part")
 

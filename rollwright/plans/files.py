@@ -52,6 +52,12 @@ def start_command_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.start_command_drift(services.effective_start_commands(fleet.hosts, fleet.observed_files))
 
 
+def unconfigured_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find service instances that would not come up again after a restart, because their own config is missing."""
+    fleet = Fleet(spark, data_dir)
+    return services.unconfigured_instances(fleet.hosts, fleet.unit_lines, fleet.observed_files)
+
+
 def permission_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find managed files whose mode, owner or group is no longer what the installer set."""
     fleet = Fleet(spark, data_dir)

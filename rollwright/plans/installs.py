@@ -8,6 +8,7 @@ from rollwright.functions.text import is_set
 from rollwright.operators import platform, rollout, services
 from rollwright.plans import views
 from rollwright.sources.fleet import Fleet
+from rollwright.sources.scratch import materialize
 from rollwright.sources.store import Store
 
 
@@ -43,15 +44,20 @@ def rollout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_download_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which archives each site will download, in the order in which caching them pays."""
-    fleet = Fleet(spark, data_dir)
-    return rollout.download_demand(_plan(fleet, "site"), fleet.artifacts)
+    return rollout.download_demand(_plan(Fleet(spark, data_dir), "site"))
 
 
 def service_restart_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the units that each planned install restarts, or that have to be started by hand afterwards."""
     fleet = Fleet(spark, data_dir)
-    hosts = services.with_units(views.gated(fleet, fleet.hosts), fleet.unit_lines)
-    return services.restarts(rollout.installs(views.planned(fleet, hosts, "pids", "known", "units", "used_default")))
+    return services.restarts(_installing(fleet), fleet.unit_lines)
+
+
+def rollout_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn of planned installs that cannot stop their service, or whose archive lacks a file that they copy."""
+    fleet = Fleet(spark, data_dir)
+    installing = _installing(fleet)
+    return rollout.hazards(installing, services.restarts(installing, fleet.unit_lines))
 
 
 def canary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +68,12 @@ def canary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollout_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the package installs that the rollout sets off on hosts that lack a tool, as ready command lines."""
     tools = [f"has_{tool}" for tool in platform.TOOLS]
-    return rollout.prerequisites(_plan(Fleet(spark, data_dir), "manager", *tools))
+    return rollout.prerequisites(_plan(Fleet(spark, data_dir), "gate_reason", "manager", *tools))
 
 
 def _plan(fleet: Fleet, *keep: str) -> DataFrame:
     return views.planned(fleet, views.gated(fleet, fleet.hosts), *keep)
+
+
+def _installing(fleet: Fleet) -> DataFrame:
+    return materialize(rollout.installs(_plan(fleet, "pids")).selectExpr("host_id", "project", "pids", "shipped"))

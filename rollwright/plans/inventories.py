@@ -24,7 +24,7 @@ def install_inventory_merge(
     """Merge the planned installs into the file inventory as inserts, updates and deletes."""
     fleet = Fleet(spark, data_dir)
     hosts = layout.with_presence(views.gated(fleet, fleet.hosts), fleet.observed_files)
-    plan = views.planned(fleet, hosts, "dat_path", "json_path", "jsons_path", "present_paths")
+    plan = views.planned(fleet, hosts, "dat_path", "json_path", "jsons_path", "present_paths", hashed=True)
     scan = fleet.observed_files.selectExpr(*inventory.KEY, "mode", "sha256", "'unchanged' AS change")
     with _inventory(Store(spark, out_dir, "install_inventory_merge"), scan, reuse_inventory) as draft:
         draft.upsert("inventory", inventory.install_changes(rollout.installs(plan)), inventory.KEY)

@@ -43,9 +43,9 @@ def matched(fleet: Fleet, hosts_with_build: DataFrame) -> DataFrame:
     return downloads.with_download(targeted(fleet, hosts_with_build), fleet.artifacts, fleet.base_url)
 
 
-def planned(fleet: Fleet, gated_hosts: DataFrame, *keep: str) -> DataFrame:
-    """The rollout plan for gated hosts, with the columns named in ``keep``."""
-    return rollout.plan(matched(fleet, gated_hosts), fleet.artifacts, fleet.digest_texts, *keep)
+def planned(fleet: Fleet, gated_hosts: DataFrame, *keep: str, hashed: bool = False) -> DataFrame:
+    """The rollout plan for gated hosts, with the columns named in ``keep`` and, if ``hashed``, the files' hashes."""
+    return rollout.plan(matched(fleet, gated_hosts), fleet.artifacts, fleet.digest_texts, *keep, hashed=hashed)
 
 
 def removals(fleet: Fleet) -> DataFrame:

@@ -80,7 +80,7 @@ def measure_upstream(links: DataFrame) -> DataFrame:
 
 def _jump(walks: DataFrame, onward: DataFrame, scope: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """Extend each open walk by the known walk of the node that it has come to."""
-    return lookup(walks, onward, *scope, "ahead").selectExpr(
+    return lookup(walks, onward, *scope, "ahead", spread_by=", ".join([*scope, "node"])).selectExpr(
         *scope,
         "node",
         "if(outcome IS NULL, onward.ahead, ahead) AS ahead",
@@ -99,7 +99,7 @@ def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:
     behind = nodes.where("ahead IS NOT NULL").selectExpr("ahead AS node", "n_reaching", "depth")
     far_back = behind.groupBy("node").agg(*exprs("sum(n_reaching) AS n_far", "max(depth) AS far_depth"))
     onward = nodes.selectExpr("node AS ahead", "ahead AS further", "lowest AS ring")
-    return lookup(nodes.join(far_back, "node", "left"), onward, "ahead").selectExpr(
+    return lookup(nodes.join(far_back, "node", "left"), onward, "ahead", spread_by="node").selectExpr(
         "node",
         "further AS ahead",
         "least(lowest, ring) AS lowest",

@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 2**20
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", spread_by: str | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, with a ``table`` that has few rows per key.
 
     Spark broadcasts the table if it is small enough, and otherwise splits the oversized partitions of
     ``rows`` over several tasks. It can split only a join that has shuffles of its own, not one that shares
     its partitioning with an aggregation before or after it. Joining on the keys' hash as well as on the keys
     rules that sharing out.
+
+    Rows with a null key match nothing. Where they are common, ``spread_by`` names columns by which to deal them
+    out evenly, so that they never gather in one task.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    key_hash = row_hash = f"xxhash64({', '.join(keys)})"
+    if spread_by:
+        row_hash = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, xxhash64({spread_by}), {key_hash})"
+    rows, table = rows.selectExpr("*", f"{row_hash} AS _key_hash"), table.selectExpr("*", f"{key_hash} AS _key_hash")
+    return rows.join(table, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:

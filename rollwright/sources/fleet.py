@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,19 +21,22 @@ _NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 # By default the file source skips a new file that is dated a week before the newest, such as a restored one.
 _ANY_AGE = "36500d"
 
+_validated: WeakKeyDictionary[SparkContext, set[str]] = WeakKeyDictionary()
+
 
 class Fleet:
     """A folder in which each table is ``<name>.parquet``: one file, or a folder, which may be partitioned.
 
     ``fleet.hosts``, ``fleet.responses`` and so on give the tables named in ``SCHEMAS`` with their declared
-    columns, validated first if ``CHECK_SCHEMAS_SETTING`` is on. ``base_url`` is where releases are served from.
+    columns. An application validates each table when it first reads it, unless ``CHECK_SCHEMAS_SETTING`` is off.
+    ``base_url`` is where releases are served from.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.base_url = spark.conf.get(BASE_URL_SETTING, DEFAULT_BASE_URL).rstrip("/")
-        self._checks_schemas = spark.conf.get(CHECK_SCHEMAS_SETTING, "false").lower() == "true"
+        self._checks_schemas = spark.conf.get(CHECK_SCHEMAS_SETTING, "true").lower() == "true"
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
@@ -57,8 +63,9 @@ class Fleet:
 
     def _as_declared(self, table: str, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns, in order: Spark appends those by which a folder is partitioned."""
-        if self._checks_schemas:
+        if self._checks_schemas and self._path(table) not in _validated.setdefault(self.spark.sparkContext, set()):
             self.validate(table)
+            _validated[self.spark.sparkContext].add(self._path(table))
         declared = list(column_types(table))
         return rows if rows.columns == declared else rows.selectExpr(*declared)
 

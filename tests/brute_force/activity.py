@@ -115,6 +115,8 @@ def abandoned_work_folders(t):
                 existing[folder] = run_id, folder, row.host_id, row.logged_at
             for folder in _after([row], "removed: "):
                 existing.pop(folder, None)
+            if (row.line or "").startswith("info: now at "):
+                existing.clear()
         yield from existing.values()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from tests.brute_force.artifacts import download_of, entries_of, files_of, own_url, result_of
-from tests.brute_force.base import first, has_word, job, json_object, of_host, parts
+from tests.brute_force.base import fields, first, has_word, job, json_object, of_host, parts
 from tests.brute_force.hosts import facts
 from tests.brute_force.versions import target_of
 from tests.support.tables import sha256
@@ -246,3 +246,15 @@ def resolve_symlinks(t):
             yield link.host_id, link.path, "loop", None, None, None
         else:
             yield link.host_id, link.path, "dangling", path, hops, None
+
+
+@job("host_id path unit")
+def unconfigured_instances(t):
+    for host in (host for host in t.hosts if not host.jsons_path):
+        present = {row.path for row in of_host(t, "observed_files", host) if row.kind != "dir"}
+        lines = [row.line for row in of_host(t, "unit_lines", host) if row.listing == "running" and row.line]
+        for unit in {word for line in lines for word in fields(line.lstrip(" \t●"))[:1]}:
+            name = unit.removeprefix(f"{host.project}@").removesuffix(".service")
+            path = f"{paths_of(host)[7]}/{name}.json"
+            if name and unit == f"{host.project}@{name}.service" and path not in present:
+                yield host.host_id, path, unit

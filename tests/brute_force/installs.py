@@ -65,7 +65,7 @@ def pinned_version_install(t):
 
 @job("level project site n_hosts n_install n_up_to_date n_error top_reason")
 def rollout_summary(t):
-    groups = defaultdict(list)
+    groups = defaultdict(list, {("fleet", None, None): []})
     for host, plan in zip(t.hosts, rollout_plan(t)):
         groups["site", host.project, host.site or "unknown"].append(plan)
         groups["project", host.project, None].append(plan)
@@ -100,11 +100,23 @@ def service_restart_plan(t):
 
 @job("host_id command package command_line")
 def rollout_prerequisites(t):
-    lacking = grouped(missing_requirements(t), lambda row: row[:2])
+    packages = {(row.host_id, row.command): row.package for row in missing_requirements(t)}
     for host, plan in zip(t.hosts, rollout_plan(t)):
-        if not plan.reason:
-            for row in lacking[host.host_id, "local" if host.local_install else plan.outcome]:
-                yield host.host_id, row.command, row.package, f"{manager_of(t, host).install_command} {row.package}"
+        unpacks = plan.outcome in ("install", "error:bad_archive")
+        for command, needed in {"tput": True, "curl": not host.local_install, "unzip": unpacks}.items():
+            if needed and not refusal_of(t, host) and (package := packages.get((host.host_id, command))):
+                yield host.host_id, command, package, f"{manager_of(t, host).install_command} {package}"
+
+
+@job("host_id hazard detail")
+def rollout_preflight(t):
+    for host, archive in installs(t):
+        found = keyed(select_units, t)[host.host_id]
+        detail = first(("failed_instance", "●" in found.units), ("several_instances", len(found.units) > 1))
+        if found.known and host.pids and detail:
+            yield host.host_id, "stop_fails", detail
+        for member in set(layout_of(t, archive, host.project)[0]):
+            yield host.host_id, "missing_member", member
 
 
 @job("host_id path mode sha256 change")

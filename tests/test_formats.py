@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import io
 import random
+import struct
 import zipfile
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollwright.functions.documents import strict_object, top_level_string
+from rollwright.functions.large_json import reduce_objects
 from rollwright.operators import zipfiles
+from rollwright.plans import feeds, files
 from tests.brute_force.base import json_object
-from tests.support.tables import assert_same_rows, sha256, zipped
+from tests.support.tables import assert_same_rows, at, sha256, write_fleet, zipped
 
 SOUND = zipped([("agent", b"program" * 20), ("systemd/", b""), ("systemd/läs", b"unit")])
 SOUND_MEMBERS = [(1, "agent", 140, sha256(b"program" * 20)), (3, "systemd/läs", 4, sha256(b"unit"))]
@@ -45,6 +49,34 @@ def test_mangled_json_is_judged_like_a_strict_parser_does(spark):
         "text", f"{strict_object('text')} IS NOT NULL AS valid", f"{top_level_string('text', 'k')} AS k"
     )
     assert_same_rows(found, expected)
+    reduced = reduce_objects(pa.array(list(texts))).to_pylist()
+    assert [text and json_object(text) for text in reduced] == [json_object(text) for text in texts]
+
+
+def test_json_of_any_size_is_valid_in_all_audits(spark, tmp_path):
+    extremes = ['"n": ' + "7" * 1001, f'"{"k" * 50_001}": 1', '"deep": ' + "[" * 999 + "]" * 999]
+    extremes += ['"deeper": ' + '{"a":' * 20_000 + "1" + "}" * 20_000, '"broken": ' + "[" * 999 + "]" * 998]
+    bodies = [
+        f'{{{extreme}, "tag_name": "\\u0076{n}", "assets": [{{"name": "a", "size": {n}}}]}}'
+        for n, extreme in enumerate(extremes)
+    ]
+    data_dir = write_fleet(
+        tmp_path,
+        hosts=[{"host_id": n, "project": "agent"} for n in range(5)],
+        observed_files=[
+            {"host_id": n, "path": "/usr/local/etc/agent/a.json", "kind": "file", "content": body}
+            for n, body in enumerate(bodies)
+        ],
+        responses=[
+            {"response_id": n, "project": "agent", "fetched_at": at(), "raw": f"HTTP/2 200\r\n\r\n{body}"}
+            for n, body in enumerate(bodies)
+        ],
+    )
+    states = files.config_audit(spark, data_dir).select("host_id", "state")
+    assert_same_rows(states, enumerate(["custom"] * 4 + ["invalid"]))
+    tags = feeds.tag_rule_disagreements(spark, data_dir).select("response_id", "json_tag")
+    assert_same_rows(tags, enumerate(["v0", "v1", "v2", "v3", None]))
+    assert_same_rows(feeds.release_asset_audit(spark, data_dir).select("declared_size"), [(n,) for n in range(4)])
 
 
 def test_folder_entries_count_in_the_numbering_but_give_no_member():
@@ -55,8 +87,17 @@ def test_an_archive_without_entries_is_readable():
     assert members_of(zipped([])) == []
 
 
-def test_every_cut_off_archive_is_unreadable():
-    assert {members_of(SOUND[:length]) for length in range(len(SOUND))} == {None}
+@pytest.mark.parametrize("comment", [b"", b"built on a Tuesday"])
+def test_every_cut_off_archive_is_unreadable(comment):
+    whole = SOUND[:-2] + struct.pack("<H", len(comment)) + comment
+    assert members_of(whole) == SOUND_MEMBERS
+    assert {members_of(whole[:length]) for length in range(len(whole))} == {None}
+
+
+def test_a_deflate_stream_without_a_final_block_is_unreadable():
+    content = bytearray(zipped([("agent", b"program")]))
+    content[content.index(b"agent") + len(b"agent")] &= ~1
+    assert members_of(bytes(content)) is None
 
 
 def test_other_compression_methods_are_unreadable():

@@ -16,18 +16,16 @@ from tests.brute_force import JOBS as EXPECTED
 from tests.support.tables import add_file, assert_same_rows
 
 
-def test_missing_and_mistyped_columns_are_named(spark, tmp_path, configure):
+def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"host_id": ["1"], "command": ["apt"]}), tmp_path / "host_commands.parquet")
-    configure({"spark.rollwright.checkSchemas": "true"})
     with pytest.raises(SchemaMismatch, match="host_id is string, expected bigint; path is missing"):
         Fleet(spark, tmp_path).host_commands.count()
     with pytest.raises(SchemaMismatch):
         Fleet(spark, tmp_path).stream("host_commands")
 
 
-def test_a_stream_may_start_before_its_first_file(spark, tmp_path, configure):
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "responses.parquet").mkdir()
-    configure({"spark.rollwright.checkSchemas": "true"})
     assert Fleet(spark, tmp_path).stream("responses").isStreaming
 
 

@@ -9,14 +9,8 @@ from pyspark.sql import DataFrameWriter
 
 from rollwright.cli import JOBS
 
-# The jobs whose purpose is to store archives, file contents or raw responses, and which may therefore move them.
-MOVE_PAYLOADS = {
-    "host_snapshot_load",
-    "mirror_retention",
-    "release_feed_ingest",
-    "stream_feed_health",
-    "verified_mirror_publish",
-}
+# The jobs whose purpose is to store file contents or raw responses, and which may therefore move them.
+MOVE_PAYLOADS = {"host_snapshot_load", "release_feed_ingest", "stream_feed_health"}
 
 
 @pytest.fixture
@@ -32,8 +26,8 @@ def operators_of(spark, empty, configure, monkeypatch):
         explain(writer._df)
         write(writer, *args, **options)
 
-    def run(name):
-        explain(JOBS[name](spark, empty.data_dir))
+    def run(name, tables=empty):
+        explain(JOBS[name](spark, tables.data_dir))
         return [operator for plan in plans for operator in re.findall(r"^\(\d+\) (.+?)\n\n", plan, re.M | re.S)]
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
@@ -77,6 +71,17 @@ def test_stacked_operators_do_not_repeat_the_scans_below_them(operators_of, name
         assert len(scans_of(operators, table)) <= 1
 
 
+@pytest.mark.parametrize("job", ["verified_mirror_publish", "mirror_retention"])
+def test_archives_are_copied_without_shuffling_their_bytes(operators_of, odd, job):
+    operators = operators_of(job, odd)
+    assert any("content#" in join for join in of_kind(operators, "BroadcastHashJoin"))
+    assert not any("content#" in moved for moved in of_kind(operators, "Exchange", "BroadcastExchange"))
+
+
+def test_the_download_demand_reads_the_archives_bytes_once(operators_of):
+    assert sum("content:binary" in scan for scan in scans_of(operators_of("site_download_demand"), "artifacts")) == 1
+
+
 def test_filters_and_columns_reach_the_scan(operators_of):
     operators = operators_of("host_gate")
     (facts,), (commands,) = scans_of(operators, "fact_lines"), scans_of(operators, "host_commands")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from rollwright.functions import paths, text, versions
 from rollwright.functions.sql import literal
 from rollwright.operators import downloads, feed, runs
-from rollwright.plans import files, hosts, installs
+from rollwright.plans import activity, files, hosts, installs
 from rollwright.plans import versions as version_jobs
-from tests.support.tables import START, arrow_table, at, rows_of, sha256, write_fleet, zipped
+from tests.support.tables import START, arrow_table, assert_same_rows, at, rows_of, sha256, write_fleet, zipped
 
 SUPPORTED = dict(project="agent", kernel="Linux", machine="x86_64", has_os_release=True, run_systemd_dir=True)
 
@@ -213,3 +213,68 @@ def test_what_an_install_does_to_each_path(spark, tmp_path):
         "keep": [6, 20],
         "none": [7, 8, 21, 22, 28],
     }
+
+
+def released(*members):
+    """The tables in which version 2 of the agent is out, in an archive with these members, and 3 is no archive."""
+    contents = {2: zipped([(name, b"made up") for name in members]), 3: b"not an archive"}
+    return {
+        "responses": [{"response_id": 1, "project": "agent", "fetched_at": START, "raw": 'HTTP/2 200\n"tag_name":"2"'}],
+        "artifacts": [
+            {"artifact_id": n, "url": f"http://example.test/agent/v{n}/agent-linux-64.zip", "content": content}
+            for n, content in contents.items()
+        ],
+        "digest_texts": [{"artifact_id": n, "digest_text": f"SHA256= {sha256(it)}"} for n, it in contents.items()],
+    }
+
+
+def test_tools_are_installed_as_far_as_each_outcome_gets(spark, tmp_path):
+    cases = [
+        ({}, "tput curl unzip"),
+        ({"current_version": "2"}, "tput curl"),
+        ({"project": "unheard"}, "tput curl"),
+        ({"pinned_version": "9"}, "tput curl"),
+        ({"pinned_version": "3"}, "tput curl unzip"),
+        ({"local_install": True, "local_artifact_id": 2}, "tput unzip"),
+        ({"local_install": True}, "tput unzip"),
+        ({"kernel": "Darwin"}, ""),
+    ]
+    data_dir = write_fleet(
+        tmp_path,
+        hosts=numbered([host for host, _ in cases], **SUPPORTED),
+        host_commands=numbered([{}] * len(cases), command="apt"),
+        **released("agent"),
+    )
+    expected = [(host_id, tool) for host_id, (_, tools) in enumerate(cases) for tool in tools.split()]
+    assert_same_rows(installs.rollout_prerequisites(spark, data_dir).select("host_id", "command"), expected)
+
+
+def test_the_preflight_and_the_instances_without_a_config(spark, tmp_path):
+    loaded = [[], ["agent@a.service"], ["agent@a.service", " agent@b.service"]]
+    loaded += [["● agent@c.service"], ["● agent@a.service"]]
+    lines = [{"host_id": n, "listing": "running", "line": line} for n, some in enumerate(loaded) for line in some * 2]
+    data_dir = write_fleet(
+        tmp_path,
+        hosts=numbered([{"pids": "7"}] * 4 + [{}, {"current_version": "2"}], **SUPPORTED),
+        host_commands=numbered([{}] * 6, command="apt"),
+        unit_lines=lines + numbered([{}] * 6, listing="files", line="agent.service enabled"),
+        observed_files=numbered([{}] * 6, path="/usr/local/etc/agent/a.json", kind="file"),
+        **released("agent", "geoip.dat", "systemd/system/agent.service", "systemd/system/agent@.service"),
+    )
+    stops = [(2, "stop_fails", "several_instances"), (3, "stop_fails", "failed_instance")]
+    lacking = [(host_id, "missing_member", "geosite.dat") for host_id in range(5)]
+    assert_same_rows(installs.rollout_preflight(spark, data_dir), stops + lacking)
+    unconfigured = files.unconfigured_instances(spark, data_dir).select("host_id", "unit")
+    assert_same_rows(unconfigured, [(2, "agent@b.service"), (3, "agent@c.service")])
+
+
+def test_a_run_that_announces_its_new_version_has_cleaned_up(spark, tmp_path):
+    unpacked, ended = "info: unpacked into /tmp/a", "info: now at v2"
+    printed = [[unpacked], [unpacked, "removed: /tmp/a"], [unpacked, ended], [ended, unpacked]]
+    lines = [
+        {"run_id": run_id, "line_no": line_no, "line": line}
+        for run_id, texts in enumerate(printed)
+        for line_no, line in enumerate(texts)
+    ]
+    found = activity.abandoned_work_folders(spark, write_fleet(tmp_path, run_lines=lines))
+    assert_same_rows(found.select("run_id", "folder"), [(0, "/tmp/a"), (3, "/tmp/a")])

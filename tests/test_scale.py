@@ -7,6 +7,7 @@ from itertools import groupby
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rollwright.cli import JOBS
 from rollwright.operators import proxies
@@ -116,6 +117,15 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure):
     assert not is_split(rows.join(table, "key", "left"))
 
 
+def test_rows_with_a_null_key_are_dealt_out_evenly(spark, configure):
+    configure({**NO_BROADCAST, **KEEP_BLOCKS_APART, "spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows = spark.range(40_000).selectExpr("id", "if(id % 10 = 0, id, NULL) AS key")
+    joined = lookup(rows, spark.range(40_000).selectExpr("id AS key", "1 AS found"), "key", spread_by="id")
+    tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")))
+    assert sum(n_rows for _, n_rows, _ in tasks) == 40_000 and sum(n_found for *_, n_found in tasks) == 4_000
+    assert max(n_rows for _, n_rows, _ in tasks) < 1.1 * 40_000 / 8
+
+
 def test_prefilter_loses_nothing_and_passes_little_else(spark):
     kept = {key for (key,) in rows_of(prefilter(spark.range(500_000), spark.range(0, 500_000, 10), "id"))}
     assert kept >= set(range(0, 500_000, 10))

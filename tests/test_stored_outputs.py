@@ -11,13 +11,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rollwright import cli
-from rollwright.operators import mirror
 from rollwright.plans import activity, artifacts, hosts, installs, inventories
+from rollwright.sources.copies import copies
+from rollwright.sources.fleet import Fleet
 from rollwright.sources.schemas import SchemaMismatch
 from rollwright.sources.store import Store
 from tests.brute_force import JOBS as EXPECTED
 from tests.brute_force.artifacts import entries_of
-from tests.support.tables import assert_same_rows, at, sha256
+from tests.support.tables import add_file, assert_same_rows, at, rows_of, sha256
 
 
 def values(rows):
@@ -95,11 +96,38 @@ def test_the_mirror_can_be_filled_from_files(spark, tmp_path):
     assert_same_rows(store.read("mirror").select("content", "fetched_at"), [(b"new", at(days=1))])
 
 
-def test_bytes_that_change_after_verification_are_not_published(spark):
-    stored = spark.sql("SELECT 1L AS artifact_id, 'a.zip' AS url, binary('swapped') AS content")
-    manifest = spark.sql(f"SELECT 1L AS artifact_id, 'published' AS status, '{sha256(b'verified')}' AS sha256")
-    with pytest.raises(PySparkException, match="a.zip changed after its verification"):
-        mirror.published_copies(stored, manifest).collect()
+def test_bytes_that_change_after_verification_are_not_published(spark, tmp_path):
+    stored = spark.read.parquet(str(add_file(tmp_path, "artifacts", [{"artifact_id": 1, "content": b"swapped"}])))
+    (copy,) = copies(stored, spark.sql(f"SELECT 1L AS artifact_id, '{sha256(b'verified')}' AS sha256"))
+    with pytest.raises(PySparkException, match="archive 1 changed after its verification"):
+        copy.collect()
+
+
+def test_copies_go_by_source_file_in_passes_of_bounded_size(spark, tmp_path):
+    for ids in (range(3), range(3, 6), range(6, 26), range(26, 30)):
+        add_file(tmp_path, "artifacts", [{"artifact_id": n, "content": b"%d" % n} for n in ids])
+    wanted = spark.range(26).selectExpr("id AS artifact_id", "sha2(string(id), 256) AS sha256")
+    passes = [rows_of(copy.select("artifact_id")) for copy in copies(Fleet(spark, tmp_path).artifacts, wanted, 10)]
+    assert len(passes) >= 3 and max(map(len, passes)) < 20
+    assert_same_rows([row for rows in passes for row in rows], [(n,) for n in range(26)])
+
+
+def test_a_rerun_of_the_mirror_writes_only_what_changed(spark, tmp_path):
+    def publish(*downloads):
+        rows = [{"artifact_id": n, "url": url, "fetched_at": at(days=n), "content": b"%d" % n} for n, url in downloads]
+        add_file(tmp_path, "artifacts", rows)
+        digests = [{"artifact_id": n, "digest_text": f"SHA256= {sha256(b'%d' % n)}"} for n, _ in downloads]
+        add_file(tmp_path, "digest_texts", digests)
+        before = set(tmp_path.glob("*/mirror/*/*.parquet"))
+        artifacts.verified_mirror_publish(spark, tmp_path, tmp_path)
+        written = set(tmp_path.glob("*/mirror/*/*.parquet")) - before
+        mirrored = Store(spark, tmp_path, "verified_mirror_publish").read("mirror").select("url", "content")
+        return sum(pq.read_metadata(file).num_rows for file in written), sorted(rows_of(mirrored))
+
+    assert publish((1, "a")) == (1, [("a", b"1")])
+    assert publish() == (0, [("a", b"1")])
+    assert publish((2, "b")) == (1, [("a", b"1"), ("b", b"2")])
+    assert publish((3, "a")) == (1, [("a", b"3"), ("b", b"2")])
 
 
 def test_retention_writes_a_pruned_copy(spark, odd, tmp_path):
@@ -107,7 +135,8 @@ def test_retention_writes_a_pruned_copy(spark, odd, tmp_path):
     store, decisions = Store(spark, tmp_path, "mirror_retention"), EXPECTED["mirror_retention"](odd)
     kept = {row.artifact_id for row in decisions if row.keep}
     for table in ("artifacts", "digest_texts"):
-        assert_same_rows(store.read(table), values(row for row in getattr(odd, table) if row.artifact_id in kept))
+        expected = values(row for row in getattr(odd, table) if row.artifact_id in kept)
+        assert_same_rows(store.read(table).drop("sha256"), expected)
     assert_same_rows(store.read("dropped"), [row for row in decisions if not row.keep])
 
 
@@ -155,6 +184,16 @@ def test_releases_can_be_extracted_from_saved_responses(spark, tmp_path, configu
     assert_same_rows(found, [("agent", 200, "v5.1.0"), ("agent", 403, None)])
 
 
+def test_the_command_line_tells_current_folders_from_unreferenced_ones(spark, tmp_path, capsys):
+    store, locations = Store(spark, tmp_path, "rollout_plan"), []
+    for _ in range(2):
+        with store.rewrite() as draft:
+            draft.replace("plan", spark.range(1))
+        locations.append(store.snapshot().location("plan"))
+    cli.main(["tables", "rollout_plan", "--output", str(tmp_path)])
+    assert capsys.readouterr().out == f"rows\tplan\t{locations[1]}\nunreferenced\t-\t{locations[0]}\n"
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
