@@ -29,7 +29,7 @@ _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
 
 @dataclass(eq=False)
 class Value:
-    """What an expression is made of: its own ``literals`` as (start, end, quoted), and the constants that it ``uses``."""
+    """An expression: its own ``literals`` as (start, end, quoted), and the constants that it ``uses``."""
 
     literals: list[tuple[int, int, bool]] = field(default_factory=list)
     uses: list[Value] = field(default_factory=list)

@@ -25,7 +25,8 @@ class InvertedLists:
     """
 
     def __init__(self, shingles: np.ndarray, sizes: np.ndarray, listed: np.ndarray, percent: int):
-        self._sizes, self._bounds, self._listed, self._percent = sizes.astype(np.int64), bounds_of(sizes), listed, percent
+        self._sizes, self._bounds = sizes.astype(np.int64), bounds_of(sizes)
+        self._listed, self._percent = listed, percent
         order = np.argsort(shingles, kind="stable")
         holders = owners_of(sizes)[order]
         edges = np.append(np.flatnonzero(starts_run(shingles[order])), len(order))

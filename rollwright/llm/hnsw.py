@@ -58,7 +58,8 @@ class Graph:
     def _flat_layout(self) -> tuple[np.ndarray, list[np.ndarray]]:
         sizes = sum((np.arange(len(self.vectors)) < len(layer)) * layer.shape[1] for layer in self.layers)
         starts, columns = bounds_of(sizes), bounds_of([layer.shape[1] for layer in self.layers])
-        return sizes, [starts[: len(layer), None] + np.arange(*columns[i : i + 2]) for i, layer in enumerate(self.layers)]
+        spans = zip(self.layers, columns, columns[1:])
+        return sizes, [starts[: len(layer), None] + np.arange(first, end) for layer, first, end in spans]
 
     def _insert(self, nodes: np.ndarray, breadth: int) -> None:
         found = np.zeros((len(nodes), 1), np.int32)

@@ -114,7 +114,8 @@ def _join(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
 
 def _screen(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Ids that are null or used twice stay open, because the counts of their rows cannot be told apart."""
-    sizes = store(shingle_sets(rows.select("doc_id", "text"), similarity.width).selectExpr("doc_id", "size(shingles) n"))
+    sets = shingle_sets(rows.select("doc_id", "text"), similarity.width)
+    sizes = store(sets.selectExpr("doc_id", "size(shingles) AS n"))
     n_buckets = parts_for(sizes.agg(F.sum("n")).first()[0], 2 * similarity.shard_shingles, _FEWEST_PARTS)
     ids = sizes.groupBy("doc_id").agg(*exprs("bigint(max(n)) AS n", "count(doc_id) != 1 AS is_ambiguous"))
     shares_enough = f"n > 0 AND coalesce(n_unshared, 0) < {similarity.prefix_length('n')}"
@@ -126,8 +127,8 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The prefix shingles of each node that another has too, and its ``oddness``: how rare its shingles are."""
     postings = nodes.selectExpr("node", "n", "explode(shingles) AS shingle")
     shared = lookup(postings, postings.groupBy("shingle").count().where("count > 1"), "shingle", how="inner")
-    held = shared.repartition("node").groupBy("node", "n")
-    held = held.agg(*exprs("sort_array(collect_list(struct(count, shingle))) AS held", "-sum(ln(count)) / n AS oddness"))
+    by_rarity = exprs("sort_array(collect_list(struct(count, shingle))) AS held", "-sum(ln(count)) / n AS oddness")
+    held = shared.repartition("node").groupBy("node", "n").agg(*by_rarity)
     n_left = f"int(greatest({similarity.prefix_length('n')} - (n - size(held)), 0))"
     return held.selectExpr("node", "n", "oddness", f"explode(slice(held.shingle, 1, {n_left})) AS shingle")
 

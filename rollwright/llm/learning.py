@@ -16,7 +16,7 @@ _PRIOR_ACCURACY, _PRIOR_VOTES = 0.9, 5.0
 
 def votes_of(labellers: Mapping[str, tuple[str, str]]) -> str:
     """SQL for the list of votes of labellers that are each a condition to vote for and one to vote against."""
-    votes = (f"CASE WHEN {against} THEN -1 WHEN {in_favour} THEN 1 ELSE 0 END" for in_favour, against in labellers.values())
+    votes = (f"CASE WHEN {con} THEN -1 WHEN {pro} THEN 1 ELSE 0 END" for pro, con in labellers.values())
     return f"array({', '.join(votes)})"
 
 

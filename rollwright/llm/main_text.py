@@ -8,7 +8,7 @@ score well or read like prose. Extraction is one pass over the pages, without a
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,14 +20,17 @@ from rollwright.llm.page_tree import HEADINGS, Element, PageTree
 CLUTTER_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
-CLUTTER_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+CLUTTER_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 CLUTTER_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments
     consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
     pagination popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split()
 )
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main", "text"}
 
 _PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote", "figcaption", "caption", "address"}
 # These only arrange an article's paragraphs, so points pass through them.
@@ -38,6 +41,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _HINT_POINTS = 25
 _SIBLING_SHARE = 0.2
+_BYLINE_CHARS = 60
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.8
 
 
@@ -69,25 +73,25 @@ class _Page:
         self._tree = tree
         self._names = {element: _name_words(element) for element in tree.elements}
         self._measure(set())
-        self._measure(self._clutter())
+        self._measure(self._clutter(self._posts()))
 
     def score_containers(self) -> dict[Element, float]:
         """The score of every element that holds a paragraph."""
-        lengths, commas, points = Counter(), Counter(), Counter()
+        lengths, commas, points, containers = Counter(), Counter(), Counter(), {None: None}
+        for element in self._tree.elements:
+            is_container = element.block is element and element.tag not in _ARRANGING_TAGS
+            containers[element] = element if is_container else containers[element.parent]
         for element, text in self._texts:
             if not element.in_link:
                 lengths[element.block] += len(text.strip())
                 commas[element.block] += sum(map(text.count, ",，、،"))
         for block, length in (+lengths).items():
             earned = min(length / 25, 1) + min(length / 100, 3) + commas[block]
-            container = block
+            container = containers[block]
             for share in _SHARE_BY_LEVEL:
-                while container.tag in _ARRANGING_TAGS:
-                    container = container.parent.block
                 points[container] += share * earned
-                if container.parent is None:
+                if (container := containers[container.parent]) is None:
                     break
-                container = container.parent.block
         return {
             element: (earned + _HINT_POINTS * self._hints(element)) * (1 - self._link_density(element))
             for element, earned in points.items()
@@ -121,7 +125,8 @@ class _Page:
             is_list = element.tag in ("ul", "ol", "div", "section", "table") and self._links[element] > 1
             if element.parent in kept and not (is_list and self._link_density(element) > _MENU_LINK_DENSITY):
                 kept.add(element)
-        texts = (text for element, text in self._tree.texts if text == " " or element in kept and element in self._shown)
+        kept &= self._shown
+        texts = (text for element, text in self._tree.texts if text == " " or element in kept)
         return " ".join("".join(texts).split())
 
     def _measure(self, clutter: set[Element]) -> None:
@@ -138,8 +143,32 @@ class _Page:
                 self._link_chars[element.parent] += self._link_chars[element]
                 self._links[element.parent] += self._links[element]
 
-    def _clutter(self) -> set[Element]:
-        """The elements that are marked as clutter, with all that is in them.
+    def _posts(self) -> set[Element]:
+        """Reader comments that nothing names as such: like siblings that each open with a short byline."""
+        openers, lengths = {}, Counter()
+        for element, text in self._texts:
+            if text.strip():
+                lengths[element.block] += len(text)
+                holder = element
+                while holder is not None and holder not in openers:
+                    openers[holder], holder = element, holder.parent
+
+        def has_byline(post: Element) -> bool:
+            opener = openers[post]
+            is_set_off = opener.block.tag not in _PARAGRAPH_TAGS or opener.in_link or opener.tag in ("time", "cite")
+            is_short = lengths[opener.block] <= min(_BYLINE_CHARS, self._chars[post] - 1)
+            return is_short and is_set_off and opener.block.tag not in ("h1", "h2", "h3", "td", "th")
+
+        alike = defaultdict(list)
+        for element in openers:
+            if element.tag in ("div", "li", "article"):
+                alike[element.parent, element.tag, element.attributes.get("class")].append(element)
+        threads = (posts for posts in alike.values() if len(posts) > 1 and all(map(has_byline, posts)))
+        page_chars = self._chars[self._tree.elements[0]]
+        return {post for posts in threads if 2 * max(map(self._chars.get, posts)) < page_chars for post in posts}
+
+    def _clutter(self, posts: set[Element]) -> set[Element]:
+        """The posts and the elements that are marked as clutter, with all that is in them.
 
         A wrapper around the headline and most of the page is never clutter, whatever it is called. Of a header only
         the headings count, and only within an article.
@@ -151,15 +180,15 @@ class _Page:
         clutter, articles, headers = set(), set(), set()
         for element in elements:
             parent, tag = element.parent, element.tag
-            if tag in ("article", "main") or parent in articles:
+            if tag in ("article", "main") or parent in articles or self._names[element] & _ARTICLE_WORDS:
                 articles.add(element)
-            is_header = tag == "header" or "header" in self._names[element] and tag in ("div", "section")
-            if is_header and parent in articles or parent in headers and tag not in HEADINGS:
+            is_header = tag == "header" or ("header" in self._names[element] and tag in ("div", "section"))
+            if (is_header and parent in articles) or (parent in headers and tag not in HEADINGS):
                 headers.add(element)
-            is_marked = self._is_marked(element) or is_header and element not in headers
+            is_marked = element in posts or self._is_marked(element) or (is_header and element not in headers)
             is_byline = parent in headers and tag not in HEADINGS and element not in wrappers
             wraps_page = element in wrappers and 2 * self._chars[element] > self._chars[elements[0]]
-            if parent in clutter or is_byline or is_marked and not (wraps_page and tag not in ("header", "nav")):
+            if parent in clutter or is_byline or (is_marked and (not wraps_page or tag in ("header", "nav"))):
                 clutter.add(element)
         return clutter
 

@@ -113,7 +113,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, breadth: int | None)
 
 
 def measure_recall(found: DataFrame, truth: DataFrame) -> float:
-    """The share of the true neighbours that were found, where any that ties with the last counts. 1 if there are none."""
+    """The share of the true neighbours that were found, or 1 if there are none. Any that ties with the last counts."""
     bars = truth.groupBy("query_id").agg(*exprs("min(score) AS bar", "count(*) AS n_true"))
     hits = bars.join(found, "query_id", "left").groupBy("query_id", "n_true").agg(*exprs("count_if(score >= bar) AS n"))
     return hits.selectExpr("coalesce(try_divide(sum(n), sum(n_true)), 1D)").first()[0]

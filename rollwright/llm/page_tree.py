@@ -66,7 +66,8 @@ class PageTree(HTMLParser):
             self.texts.append((parent, " "))
         if tag not in _VOID:
             attributes = dict(attrs)
-            element = Element(tag, attributes, parent, parent.block, parent.in_link or tag == "a" and "href" in attributes)
+            in_link = parent.in_link or (tag == "a" and "href" in attributes)
+            element = Element(tag, attributes, parent, parent.block, in_link)
             if tag in BLOCKS:
                 element.block = element
             self.elements.append(element)

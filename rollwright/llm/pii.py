@@ -31,7 +31,8 @@ SURNAMES = """anderson becker bernard brown davis doe dubois durand fernández f
     jackson johnson jones lee lópez martin martínez meyer miller moore moreau müller petit pérez rodríguez schmidt
     schneider smith sánchez taylor thompson wagner weber williams wilson""".split()
 STREET_WORDS = "ave avenue blvd boulevard court drive lane place rd road square st street terrace way".split()
-PLACE_WORDS = "bank city company corp county gmbh group inc institute kingdom ltd park river school states university".split()
+PLACE_WORDS = """bank city company corp county gmbh group inc institute kingdom ltd park river school states
+    university""".split()
 
 # Words that announce a kind of personal data shortly before it, and words that announce some other number.
 CUES = {
@@ -136,7 +137,7 @@ def train_pii(
 def classify(candidates: DataFrame, model: PiiModel, threshold: float = 0.5) -> DataFrame:
     """Reduce ``spans`` to ``kind``, ``start``, ``end``, ``certain`` and ``score`` of those that are personal data.
 
-    Spans that are ``certain`` by their form always stay, the others from a score of ``threshold`` on. Spans may overlap.
+    Spans that are ``certain`` by their form always stay, others from a score of ``threshold`` on. Spans may overlap.
     """
     scorer, n_labellers = model.scorer, len(model.labellers)
 

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 
 import regex
 
-FIELDS = "kind string, start int, end int, certain boolean, checks_out boolean, value string, before string, after string"
+FIELDS = """kind string, start int, end int, certain boolean, checks_out boolean,
+    value string, before string, after string"""
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 
 _CONTEXT_CHARS = 32
@@ -28,7 +29,7 @@ _WITH_DIGITS = {
     "ip": re.compile(r"\b[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,6}:[0-9A-Fa-f]{1,4}\b"),
     "national_id": re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     "birth_date": re.compile(r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b"),
-    "phone": re.compile(r"(?<![\w.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)[0-9]{3,4}[ .-]?[0-9]{3,5}(?![ .-]?[0-9]|\w)"),
+    "phone": re.compile(r"(?<![\w.-])(?:\(\d{2,5}\) ?|\d{2,5}[ ./-]?)\d{3,4}[ .-]?\d{3,5}(?![ .-]?\d|\w)", re.ASCII),
     "address": re.compile(rf"\b[0-9]{{1,5}}(?: {_CAPITAL}{_REST}){{2,4}}\b"),
 }
 

@@ -118,7 +118,8 @@ def _describe(texts: DataFrame, with_features: bool) -> DataFrame:
 
     fields = ["draw bigint", *(f"{name} double" for name in SIGNALS)]
     fields += ["slots array<int>", "values array<float>"] if with_features else []
-    return texts.selectExpr("xxhash64(text) AS draw", "text").mapInArrow(describe, ", ".join(fields)).where("n_words > 0")
+    described = texts.selectExpr("xxhash64(text) AS draw", "text").mapInArrow(describe, ", ".join(fields))
+    return described.where("n_words > 0")
 
 
 class _Profile:

@@ -109,3 +109,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "size(hits) > 0 AS contaminated",
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        document_quality,
+        document_toxicity,
+        personal_data,
+        leaked_secrets,
+        repeated_lines,
+        near_duplicates,
+        benchmark_contamination,
+        nearest_embeddings,
+        sequence_packing,
+    )
+}

@@ -96,6 +96,7 @@ def _sensitivity(name: str) -> float:
 
 def _information(literal: str, quoted: bool) -> float:
     """The literal's length times its entropy. Placeholders have none, nor have bare words, which are names or prose."""
-    if _PLACEHOLDER.search(literal) or not quoted and (len(literal) < _SHORTEST_SECRET or _IDENTIFIER.fullmatch(literal)):
+    is_word = not quoted and (len(literal) < _SHORTEST_SECRET or _IDENTIFIER.fullmatch(literal))
+    if is_word or _PLACEHOLDER.search(literal):
         return 0.0
     return sum(count * math.log2(len(literal) / count) for count in Counter(literal).values())

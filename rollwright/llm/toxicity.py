@@ -59,7 +59,7 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max_bytes: int = 64 * 2**20, max_cues: int = 4096
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, ``toxic``), of which at most ``max_docs`` with ``max_bytes`` of text are drawn.
+    """Learn from at most ``max_docs`` of the ``labels`` (``doc_id``, ``toxic``), with ``max_bytes`` of text in all.
 
     Labels with a null in either column or without a document are ignored, and an id is toxic if any of its labels says
     so. Copies count once. Without toxic examples the model has no cues and gives every text the same low score.
@@ -155,7 +155,8 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndar
     counts = counts.agg(*exprs("sum(n_toxic) AS toxic", "sum(n - n_toxic) AS clean", "sum(n) AS n"))
     telling = counts.where(f"toxic >= 2 AND toxic * {1 - share}D >= 3 * clean * {share}D")
     surprise = f"toxic * ln(toxic / n / {share}D) + clean * ln(greatest(clean, 1) / n / {1 - share}D)"
-    best = telling.selectExpr("cue", f"{surprise} AS surprise").orderBy(F.desc("surprise"), "cue").limit(max_cues).toArrow()
+    ranked = telling.selectExpr("cue", f"{surprise} AS surprise").orderBy(F.desc("surprise"), "cue")
+    best = ranked.limit(max_cues).toArrow()
     cues, order = np.unique(best["cue"].to_numpy().view(np.uint64), return_index=True)
     return cues, best["surprise"].to_numpy()[order]
 
