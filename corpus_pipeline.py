@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words in a row of an item in the table ``benchmark``, or all of a shorter one."""
+    """Drop the documents that repeat ten words in a row of an item of ``benchmark``, or all of a shorter item."""
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
