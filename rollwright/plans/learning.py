@@ -62,7 +62,7 @@ def mine_log_templates(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def forecast_rollout_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast from earlier adoption curves when each project's current release will run on most of its hosts."""
+    """Forecast whether and when each project's current release will run on most of its hosts before the next."""
     fleet = Fleet(spark, data_dir)
     adoption = reports.daily_adoption(views.version_history(fleet), fleet.version_reports)
     return adoption_forecast.forecast(feed.accepted(views.judged_responses(fleet)), adoption)
