@@ -7,7 +7,7 @@ multiplies the time.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
@@ -18,14 +18,12 @@ from rollwright.operators.transfers import ROUTE
 from rollwright.scale.joins import lookup
 from rollwright.sources.scratch import materialize
 
-N_FEATURES = 2**14
-FEATURES = ("site", "route", "log_size")
 # What is assumed where there is nothing to learn from: a megabyte per second.
 DEFAULT_MS_PER_BYTE = 0.001
 
 
 def examples(transfers: DataFrame, runs: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each completed download of an archive once, with its ``FEATURES`` and whether it is ``held_out``."""
+    """Each completed download of an archive once, with ``traits``, ``log_size`` and whether it is ``held_out``."""
     completed = transfers.where(
         f"endswith(url, '{ARCHIVE_SUFFIX}') AND http_status = 200 AND n_bytes > 0 AND duration_ms > 0"
     )
@@ -33,7 +31,9 @@ def examples(transfers: DataFrame, runs: DataFrame, hosts: DataFrame) -> DataFra
         "run_id", "url", "attempt_no", "duration_ms", "n_bytes", "held_out", f"{ROUTE} AS route"
     )
     sites = lookup(runs.selectExpr("run_id", "host_id").distinct(), hosts.selectExpr("host_id", "site"), "host_id")
-    return lookup(attempts.distinct(), sites.drop("host_id"), "run_id").selectExpr("*", "ln(n_bytes) AS log_size")
+    return lookup(attempts.distinct(), sites.drop("host_id"), "run_id").selectExpr(
+        "*", "array_compact(array('site=' || site, 'route=' || route)) AS traits", "ln(n_bytes) AS log_size"
+    )
 
 
 def train(past: DataFrame) -> PipelineModel:
@@ -41,7 +41,7 @@ def train(past: DataFrame) -> PipelineModel:
 
     Medians keep stalled downloads from dragging the fit, and its iterations never see the full table.
     """
-    cells = past.selectExpr("*", "floor(log_size) AS size_class").groupBy("site", "route", "size_class")
+    cells = past.selectExpr("*", "floor(log_size) AS size_class").groupBy("traits", "size_class")
     paces = cells.agg(
         *exprs(
             "approx_percentile(ln(duration_ms) - log_size, 0.5) AS label",
@@ -49,12 +49,13 @@ def train(past: DataFrame) -> PipelineModel:
             "double(count(*)) AS weight",
         )
     )
-    prior = past.sparkSession.sql(f"SELECT ln({DEFAULT_MS_PER_BYTE}) AS label, 1e-6 AS weight")
+    prior = past.sparkSession.sql(f"SELECT array('none'), 0, ln({DEFAULT_MS_PER_BYTE}), 0, 1e-6")
     stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=N_FEATURES),
+        CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=2**31 - 1, binary=True),
+        VectorAssembler(inputCols=["flags", "log_size"], outputCol="features"),
         LinearRegression(weightCol="weight", regParam=0.01, maxIter=15, solver="l-bfgs"),
     ]
-    return Pipeline(stages=stages).fit(materialize(paces.unionByName(prior, allowMissingColumns=True)))
+    return Pipeline(stages=stages).fit(materialize(paces.union(prior)))
 
 
 def score(model: PipelineModel, attempts: DataFrame) -> DataFrame:

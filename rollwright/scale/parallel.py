@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,8 @@ T = TypeVar("T")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run the actions at once, in the caller's job group, and return their results in order."""
+    """Run the actions at once, in the caller's job group and context, and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [action.result() for action in running]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,5 +55,15 @@ class Folder:
         self._files.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def create_for_block(self, prefix: str) -> Iterator[str]:
+        """Like :meth:`create_for_session`, but the subfolder is removed as soon as the block ends."""
+        folder = self._new_path(self.create_for_session(prefix))
+        try:
+            yield folder.toString()
+        finally:
+            self._files.delete(folder, True)
+            self._files.cancelDeleteOnExit(folder)
+
     def _entry(self, name: str):
         return self._new_path(self._path, name)

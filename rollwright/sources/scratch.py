@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,8 @@ from rollwright.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passing_dir: ContextVar[str | None] = ContextVar("passing_dir", default=None)
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder below the cluster's checkpoint folder that lasts as long as the application."""
@@ -23,11 +29,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     the planner the true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_dir(spark, 'step')}/rows"
+    path = f"{_passing_dir.get() or scratch_dir(spark, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Free what :func:`materialize` stores within the block at its end, and not only with the application."""
+    with Folder(spark, shared_dir(spark)).create_for_block("steps") as folder:
+        token = _passing_dir.set(folder)
+        try:
+            yield
+        finally:
+            _passing_dir.reset(token)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a session on one machine may go without."""
     context = spark.sparkContext

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollwright.functions.times import slot, week
 from rollwright.scale.joins import lookup
+from rollwright.sources.scratch import passing_steps
 from rollwright.sources.store import Draft, Snapshot, Store
 
 Apply = Callable[[DataFrame, Draft], None]
@@ -34,7 +35,7 @@ def maintain(
             # Stateful operators save their state only if their output is read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.update([batch_id]) as draft:
+        with passing_steps(store.spark), store.update([batch_id]) as draft:
             apply(batch, draft)
 
     return _start(stream, store, on_batch, every, output_mode)
@@ -53,7 +54,7 @@ def maintain_by_arrival(
         done = position[1] if position[:1] == [batch_id] else -1
         with cached(batch):
             for last_day in _stretch_ends(batch.where(f"{_ARRIVAL_DAY} > {done}"), n_batches) or [done]:
-                with store.update([batch_id, last_day]) as draft:
+                with passing_steps(store.spark), store.update([batch_id, last_day]) as draft:
                     apply(batch.where(f"{_ARRIVAL_DAY} BETWEEN {done + 1} AND {last_day}"), draft)
                 done = last_day
 

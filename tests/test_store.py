@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from rollwright.scale.parallel import side_by_side
 from rollwright.sources import scratch
 from rollwright.sources import store as store_module
 from rollwright.sources.store import Store
@@ -115,3 +118,12 @@ def test_scratch_space_is_the_shared_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_dir(session_with(master, {}))
+
+
+def test_passing_steps_are_freed_with_their_block_and_others_stay(spark):
+    lasting = scratch.materialize(spark.range(2))
+    with scratch.passing_steps(spark):
+        (passing,) = side_by_side(spark, lambda: scratch.materialize(lasting))
+        files = [Path(urlparse(file).path) for file in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and lasting.count() == 2
