@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollwright.scale.joins import lookup
@@ -27,6 +27,16 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def readable(text: Column) -> Column:
+    """The column as text that Python can decode: bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and the :func:`readable` ``text``."""
+    return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), readable(docs["text"]).alias("text"))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder, free the shuffle files that led to them, and read them back."""
     settings = rows.sparkSession.conf

@@ -36,6 +36,9 @@ _LOAD = "n + 256"
 _CELLS_PER_SHARD = 8
 _HUBS = 4
 _FEWEST_PARTS = 24
+# What to note about some holders of a prefix shingle, and by that whether another could be similar to any of them.
+_EXTREMES = ("min(n) AS smallest", "max(reach) AS widest")
+_WITHIN_REACH = "smallest <= reach AND n <= widest"
 
 
 @dataclass(frozen=True)
@@ -124,19 +127,26 @@ def _screen(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The prefix shingles of each node that another has too, and its ``oddness``: how rare its shingles are."""
+    """The prefix shingles of each node that another has too, and its ``oddness``: how rare its shingles are.
+
+    Sets can share only their rarest common shingle and those after it. ``reach`` is the size of the largest set for
+    which these would be enough, so texts that share a passage but differ too much elsewhere never meet.
+    """
     postings = nodes.selectExpr("node", "n", "explode(shingles) AS shingle")
     shared = lookup(postings, postings.groupBy("shingle").count().where("count > 1"), "shingle", how="inner")
-    by_rarity = exprs("sort_array(collect_list(struct(count, shingle))) AS held", "-sum(ln(count)) / n AS oddness")
-    held = shared.repartition("node").groupBy("node", "n").agg(*by_rarity)
-    n_left = f"int(greatest({similarity.prefix_length('n')} - (n - size(held)), 0))"
-    return held.selectExpr("node", "n", "oddness", f"explode(slice(held.shingle, 1, {n_left})) AS shingle")
+    by_rarity = exprs("sort_array(collect_list(struct(count, shingle))) AS held", "count(*) AS n_shared")
+    held = shared.repartition("node").groupBy("node", "n").agg(*by_rarity, *exprs("-sum(ln(count)) / n AS oddness"))
+    n_left = f"int(greatest({similarity.prefix_length('n')} - (n - n_shared), 0))"
+    prefix = f"posexplode(slice(held.shingle, 1, {n_left})) AS (place, shingle)"
+    reach = f"bigint(n_shared - place) * {100 + similarity.percent} DIV {similarity.percent} - n AS reach"
+    return held.selectExpr("*", prefix).selectExpr("node", "n", "oddness", "shingle", reach)
 
 
 def _search_own_shards(nodes: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each node that may have a link its ``shard``, and as its ``label`` a node that it is connected with."""
-    holders = prefixes.groupBy("shingle").agg(*exprs("min(struct(oddness, node)) AS typical", "count(*) AS n_holders"))
-    offers = lookup(prefixes, holders.where("n_holders > 1"), "shingle", how="inner")
+    holders = prefixes.groupBy("shingle")
+    holders = holders.agg(*exprs("min(struct(oddness, node)) AS typical", "count(*) AS n_holders", *_EXTREMES))
+    offers = lookup(prefixes, holders.where("n_holders > 1"), "shingle", how="inner").where(_WITHIN_REACH)
     members = store(offers.groupBy("node", "n", "oddness").agg(*exprs("min(typical).node AS family")))
     n_shards = parts_for(members.selectExpr(f"sum({_LOAD})").first()[0], similarity.shard_shingles, _FEWEST_PARTS)
 
@@ -190,8 +200,7 @@ def _route(prefixes: DataFrame, labels: DataFrame, similarity: Similarity) -> Da
     spans = held.groupBy("shingle").agg(*exprs("min(rank) AS first", "max(rank) AS last")).where("first != last")
     contested = store(lookup(held, spans, "shingle", how="inner"))
     listed, asking = contested.where("rank < last"), contested.where("rank > first").drop("shard")
-    directory = listed.groupBy("shingle", "shard").agg(*exprs("min(rank) AS best", "min(n) AS low", "max(n) AS high"))
-    fits = f"100 * high >= {similarity.percent} * n AND 100 * n >= {similarity.percent} * low"
-    routes = lookup(asking, directory, "shingle", how="inner").where(f"best < rank AND {fits}")
+    directory = listed.groupBy("shingle", "shard").agg(*exprs("min(rank) AS best", *_EXTREMES))
+    routes = lookup(asking, directory, "shingle", how="inner").where(f"best < rank AND {_WITHIN_REACH}")
     seat = ["shard", "node", "n", "label"]
     return routes.selectExpr(*seat, "true AS asks").union(listed.selectExpr(*seat, "false")).distinct()

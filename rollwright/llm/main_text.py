@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollwright.llm.frames import readable
 from rollwright.llm.page_tree import HEADINGS, Element, PageTree
 
 # The elements, roles and words in classes and ids that mark what surrounds an article, and those that mark it.
@@ -23,11 +25,12 @@ CLUTTER_TAGS = frozenset(
 CLUTTER_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments
-    consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe
-    toolbar widget""".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond responses".split())
+CLUTTER_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie
+    cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo related share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main", "text"}
@@ -56,7 +59,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py() or "") for html in pages], pa.string())
 
-    return pages.select("page_id", "url", F.arrow_udf(extract, "string")(pages["html"].cast("string")).alias("text"))
+    return pages.select("page_id", "url", F.arrow_udf(extract, "string")(readable(pages["html"])).alias("text"))
 
 
 def main_text(html: str) -> str:
@@ -107,12 +110,13 @@ class _Page:
         bar = _SIBLING_SHARE * scores[best]
         while best.parent is not None and self._chars[best.parent] == self._chars[best]:
             best = best.parent
+        is_one_paragraph = self._blocks[best] == 1 and best.tag == "div" and best.parent.parent is not None
 
         def belongs(sibling: Element) -> bool:
             if self._link_density(sibling) > _PROSE_LINK_DENSITY:
                 return False
             alike = sibling.tag == best.tag and sibling.attributes.get("class") == best.attributes.get("class")
-            continues = alike and (best.tag == "section" or "class" in best.attributes)
+            continues = alike and (best.tag == "section" or "class" in best.attributes or is_one_paragraph)
             is_prose = sibling.tag in _ARRANGING_TAGS and best.tag != "main"
             return continues or is_prose or scores.get(sibling, 0) >= max(bar, 10)
 
@@ -133,6 +137,7 @@ class _Page:
         self._shown = set(self._tree.elements) - clutter
         self._texts = [(element, text) for element, text in self._tree.texts if text != " " and element not in clutter]
         self._chars, self._link_chars, self._links = Counter(), Counter(), Counter()
+        self._blocks = Counter({element.block: 1 for element, text in self._texts if text.strip()})
         for element, text in self._texts:
             self._chars[element] += len(text.strip())
         for element in reversed(self._tree.elements):
@@ -142,6 +147,7 @@ class _Page:
                 self._chars[element.parent] += n_chars
                 self._link_chars[element.parent] += self._link_chars[element]
                 self._links[element.parent] += self._links[element]
+                self._blocks[element.parent] += self._blocks[element]
 
     def _posts(self) -> set[Element]:
         """Reader comments that nothing names as such: like siblings that each open with a short byline."""
@@ -168,30 +174,38 @@ class _Page:
         return {post for posts in threads if 2 * max(map(self._chars.get, posts)) < page_chars for post in posts}
 
     def _clutter(self, posts: set[Element]) -> set[Element]:
-        """The posts and the elements that are marked as clutter, with all that is in them.
-
-        A wrapper around the headline and most of the page is never clutter, whatever it is called. Of a header only
-        the headings count, and only within an article.
-        """
-        elements, wrappers = self._tree.elements, set()
-        for element in reversed(elements):
-            if element.tag in ("main", "h1") or element in wrappers:
-                wrappers.update((element, element.parent))
-        clutter, articles, headers = set(), set(), set()
+        """The posts and the marked elements, with all that is in them. An article's header keeps its headings."""
+        elements, wrappers = self._tree.elements, self._wrappers()
+        with_heading = _holders(element for element in elements if element.tag in HEADINGS)
+        clutter, in_article, in_header = set(), set(), set()
         for element in elements:
-            parent, tag = element.parent, element.tag
-            if tag in ("article", "main") or parent in articles or self._names[element] & _ARTICLE_WORDS:
-                articles.add(element)
-            is_header = tag == "header" or ("header" in self._names[element] and tag in ("div", "section"))
-            if (is_header and parent in articles) or (parent in headers and tag not in HEADINGS):
-                headers.add(element)
-            is_marked = element in posts or self._is_marked(element) or (is_header and element not in headers)
-            is_byline = parent in headers and tag not in HEADINGS and element not in wrappers
-            wraps_page = element in wrappers and 2 * self._chars[element] > self._chars[elements[0]]
-            if parent in clutter or is_byline or (is_marked and (not wraps_page or tag in ("header", "nav"))):
+            parent, tag, names = element.parent, element.tag, self._names[element]
+            if tag in ("article", "main") or names & _ARTICLE_WORDS or parent in in_article:
+                in_article.add(element)
+            is_header = tag == "header" or ("header" in names and tag in ("div", "section"))
+            if (is_header and parent in in_article) or (parent in in_header and tag not in HEADINGS):
+                in_header.add(element)
+                is_clutter = element not in with_heading
+            else:
+                is_clutter = is_header or element in posts or self._is_marked(element)
+            if parent in clutter or (is_clutter and element not in wrappers):
                 clutter.add(element)
         return clutter
 
+    def _wrappers(self) -> set[Element]:
+        """The elements that cannot be clutter, whatever they are called.
+
+        They hold the main element or the article with the headline, or else most of the page and with it the headline
+        or the first article.
+        """
+        elements = self._tree.elements
+        headed = _holders(element for element in elements if element.tag == "h1")
+        articles = [element for element in elements if element.tag == "article"]
+        certain = _holders([*headed.intersection(articles[:1]), *(other for other in elements if other.tag == "main")])
+        likely = headed | {other for other in _holders(articles[:1]) if self._names[other].isdisjoint(_COMMENT_WORDS)}
+        large = (other for other in likely if 2 * self._chars[other] > self._chars[elements[0]])
+        return certain | {other for other in large if other.tag not in ("header", "nav", "aside", "footer")}
+
     def _is_marked(self, element: Element) -> bool:
         attributes = element.attributes
         if element.tag in CLUTTER_TAGS or not attributes:
@@ -199,7 +213,7 @@ class _Page:
         style = (attributes.get("style") or "").replace(" ", "").lower()
         is_hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
         # Syntax highlighting has classes such as "comment", and headings take their ids from their words.
-        is_exempt = element.block.tag == "pre" or element.tag in HEADINGS and "class" not in attributes
+        is_exempt = element.block.tag == "pre" or (element.tag in HEADINGS and "class" not in attributes)
         is_named = not is_exempt and not CLUTTER_WORDS.isdisjoint(self._names[element])
         return is_hidden or is_named or attributes.get("role") in CLUTTER_ROLES
 
@@ -211,6 +225,16 @@ class _Page:
         return self._link_chars[element] / max(self._chars[element], 1)
 
 
+def _holders(elements: Iterable[Element]) -> set[Element]:
+    """These elements and all their ancestors."""
+    holders = set()
+    for element in elements:
+        while element is not None and element not in holders:
+            holders.add(element)
+            element = element.parent
+    return holders
+
+
 def _name_words(element: Element) -> set[str]:
     if not (names := " ".join(filter(None, map(element.attributes.get, ("class", "id"))))):
         return set()

@@ -1,8 +1,9 @@
 """Nearest neighbours by inner product, on one small-world graph per shard.
 
-Vectors are dealt by id into shards of bounded size, which spreads even a huge cluster evenly. The index is a table with
-one row per node and its neighbours as a flat array. Queries visit the shards in blocks of bounded size, and a top-k
-window merges what the shards found. The breadth of the search is set by measuring recall against brute force.
+Vectors are sorted into cells by direction, and each cell is dealt by hash into shards of bounded size, which spreads
+even a huge cluster evenly. The index is a table with one row per node and its neighbours as a flat array. Queries visit
+the shards of their nearest cells in blocks of bounded size, and a top-k window merges what the shards found. How many
+cells a query visits and how broadly it searches there are both set by measuring recall against brute force.
 """
 
 from __future__ import annotations
@@ -12,41 +13,57 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollwright.functions.sql import exprs
 from rollwright.llm.arrays import bounds_of, from_lists, ranges, starts_run, to_lists
-from rollwright.llm.frames import parts_for, store
+from rollwright.llm.cells import Cells
+from rollwright.llm.frames import join_checked, store
 from rollwright.llm.hnsw import NO_NODE, Graph
 
-_NODES = "shard int, dimension int, node int, vec_ids array<bigint>, vector array<double>, neighbours array<int>"
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-_FEWEST_SHARDS = 4
-_BLOCK_QUERIES = 4096
+_SHARD = ("dimension", "cell", "part")
+_NODES = """dimension int, cell int, part bigint,
+    node int, vec_ids array<bigint>, vector array<double>, neighbours array<int>"""
+_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("cell", pa.int32())])
+_FEWEST_CELLS = 4
+_SAMPLE_ROWS_PER_CELL = 16
+_BLOCK_QUERIES = 2048
 # The queries of a block are searched in steps that keep about this many nodes in their beams.
 _STEP_NODES = 2**14
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``nodes`` of ``n_shards`` graphs. Equal vectors of a shard are one node with several ids."""
+    """The stored ``nodes`` of ``n_shards`` graphs, and in ``parts`` the number of shards, ``n_parts``, of each cell.
+
+    Equal vectors of a shard are one node with several ids.
+    """
 
     nodes: DataFrame
+    parts: DataFrame
+    cells: Cells
+    n_cells: int
     n_shards: int
     degree: int
 
 
 def build_vector_index(
-    embeddings: DataFrame, shard_rows: int = 16_384, degree: int = 16, breadth: int = 64
+    embeddings: DataFrame, shard_rows: int = 16_384, degree: int = 16, breadth: int = 64, sample_rows: int = 8192
 ) -> VectorIndex:
-    """Index every row (``vec_id``, ``embedding``) that can take part.
+    """Index every row (``vec_id``, ``embedding``) that can take part. The cells are fitted to ``sample_rows`` of them.
 
     A row cannot if its id is null, or its vector is null, empty or zero or holds a null or a number that is not
     finite. Vectors of different lengths are in different graphs and never meet. No rows give an empty index.
     """
     vectors = _usable(embeddings)
-    n_shards = parts_for(embeddings.count(), shard_rows, _FEWEST_SHARDS)
+    n_cells = min(2 * embeddings.count() // shard_rows, sample_rows // _SAMPLE_ROWS_PER_CELL) + _FEWEST_CELLS
+    sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_rows).toArrow()
+    cells = Cells.fit(sample["vector"].combine_chunks(), n_cells)
+    placed = store(vectors.distinct().withColumn("cell", _nearest_cells(cells, 1)[0]))
+    parts = store(placed.groupBy("dimension", "cell").agg(*exprs(f"ceil(count(*) / {shard_rows}) AS n_parts")))
+    n_shards = parts.agg(F.sum("n_parts")).first()[0] or 1
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
@@ -57,7 +74,7 @@ def build_vector_index(
         graph.insert_all(breadth)
         return pa.table(
             {
-                **{name: shard[name][: len(order)] for name in ("shard", "dimension")},
+                **{name: shard[name][: len(order)] for name in _SHARD},
                 "node": np.arange(len(order), dtype=np.int32),
                 "vec_ids": to_lists(shard["vec_id"].to_numpy()[np.argsort(node_of, stable=True)], np.bincount(node_of)),
                 "vector": to_lists(distinct[order].ravel(), np.full(len(order), distinct.shape[1])),
@@ -65,51 +82,58 @@ def build_vector_index(
             }
         )
 
-    shards = vectors.distinct().selectExpr("*", f"int(pmod(xxhash64(vec_id, vector), {n_shards})) AS shard")
-    # A fixed number of partitions keeps Spark from merging shards that are small to read but slow to build.
-    shards = shards.repartition(4 * n_shards, "shard", "dimension").groupBy("shard", "dimension")
-    return VectorIndex(store(shards.applyInArrow(build, _NODES)), n_shards, degree)
+    shards = join_checked(placed, parts, "dimension", "cell", how="inner")
+    shards = shards.selectExpr("*", "pmod(xxhash64(vec_id, vector), n_parts) AS part")
+    # A fixed number of partitions keeps Spark from merging shards that are small to read but slow to work on.
+    nodes = shards.repartition(4 * n_shards, *_SHARD).groupBy(*_SHARD).applyInArrow(build, _NODES)
+    return VectorIndex(store(nodes), parts, cells, n_cells, n_shards, degree)
 
 
 def nearest_neighbours(
     index: VectorIndex, queries: DataFrame, k: int = 20, recall: float = 0.95, trial_queries: int = 200
 ) -> DataFrame:
-    """:func:`search` with a breadth that reaches ``recall`` on at most ``trial_queries`` queries drawn by hash.
+    """:func:`search` with the settings that :func:`tune` finds."""
+    return search(index, queries, k, *tune(index, queries, k, recall, trial_queries))
+
+
+def tune(
+    index: VectorIndex, queries: DataFrame, k: int = 20, recall: float = 0.95, trial_queries: int = 200
+) -> tuple[int | None, int]:
+    """A ``breadth`` and a number of ``probes`` that reach ``recall`` on at most ``trial_queries`` drawn by hash.
 
-    The breadth is doubled until it does. If even 64 times the first breadth falls short, the shards are scanned.
+    A quarter of the allowed loss may go to skipped cells. The breadth is then doubled until it suffices; if even 64
+    times the first falls short, the shards are scanned.
     """
-    trial = queries.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(trial_queries)
-    trial = store(trial)
-    truth = store(search(index, trial, k, breadth=None))
+    trial = _usable(queries).orderBy(F.xxhash64("vector", "vec_id")).limit(trial_queries)
+    trial = store(trial.select("*", F.col("vector").alias("embedding"), _nearest_cells(index.cells, index.n_cells)))
+    truth = store(_search_cells(index, trial, k, None, index.n_cells))
+    places = truth.join(trial.selectExpr("vec_id AS query_id", "cells"), "query_id")
+    probes = places.selectExpr(f"ceil(percentile(array_position(cells, cell), {1 - (1 - recall) / 4}))").first()[0] or 1
     for breadth in (max(3 * k, 32) * 2**doublings for doublings in range(7)):
-        if measure_recall(search(index, trial, k, breadth), truth) >= recall:
-            return search(index, queries, k, breadth)
-    return search(index, queries, k, breadth=None)
+        if measure_recall(_search_cells(index, trial, k, breadth, probes), truth) >= recall:
+            return breadth, probes
+    return None, probes
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, breadth: int | None) -> DataFrame:
+def search(index: VectorIndex, queries: DataFrame, k: int, breadth: int | None, probes: int) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
-    ``breadth`` is the number of nodes that a search keeps per shard; with None it scans them all and is exact. The
-    score is the inner product of the original vectors in double precision, and ties go to the smaller ``vec_id``.
-    Rows that share an id are one item: it is never its own neighbour, and it is listed once with its best score.
-    Queries that cannot take part, as in :func:`build_vector_index`, get no rows, and with fewer than ``k``
-    candidates a query gets them all.
+    A query visits its ``probes`` nearest cells, and all of them if those hold too few rows. ``breadth`` is the number
+    of nodes that it keeps per shard; with None it scans the shard. The score is the inner product of the original
+    vectors in double precision, and ties go to the smaller ``vec_id``. Rows that share an id are one item: it is never
+    its own neighbour, and it is listed once with its best score. Queries that cannot take part, as in
+    :func:`build_vector_index`, get no rows, and with fewer than ``k`` candidates a query gets them all.
     """
-    if k < 1:
-        raise ValueError("k is at least 1")
-    n_blocks = parts_for(queries.count(), _BLOCK_QUERIES)
-    asking = _usable(queries).distinct().selectExpr("*", f"int(pmod(xxhash64(vector, vec_id), {n_blocks})) AS block")
-    asking = asking.selectExpr("*", f"explode(sequence(0, {index.n_shards - 1})) AS shard")
-    nodes = index.nodes.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-    task = ["shard", "dimension", "block"]
-    nodes, asking = (rows.repartition(2 * index.n_shards * n_blocks, *task).groupBy(*task) for rows in (nodes, asking))
-    found = nodes.cogroup(asking).applyInArrow(
-        _searcher(index.degree, k, breadth), "query_id bigint, vec_id bigint, score double"
-    )
-    best = found.groupBy("query_id", "vec_id").agg(*exprs("max(score) AS score"))
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return best.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    asking = _usable(queries)
+    found = _search_cells(index, asking, k, breadth, probes)
+    if probes < index.n_cells:
+        found = store(found)
+        served = found.where(f"rank = {k}").select("query_id")
+        unserved = asking.join(served.toDF("vec_id"), "vec_id", "anti")
+        if not unserved.isEmpty():
+            found = found.join(served, "query_id", "semi")
+            found = found.unionByName(_search_cells(index, unserved, k, breadth, index.n_cells))
+    return found.drop("cell")
 
 
 def measure_recall(found: DataFrame, truth: DataFrame) -> float:
@@ -127,6 +151,37 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_cells(cells: Cells, count: int) -> Column:
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return cells.nearest(vectors, count)
+
+    # Marked so, the call is not repeated in the filters that Spark derives from its result.
+    return F.arrow_udf(nearest, "array<int>").asNondeterministic()("vector").alias("cells")
+
+
+def _search_cells(index: VectorIndex, queries: DataFrame, k: int, breadth: int | None, probes: int) -> DataFrame:
+    if k < 1:
+        raise ValueError("k is at least 1")
+    asking = queries.select("vec_id", "vector", "dimension").distinct()
+    routed = store(asking.select("*", _nearest_cells(index.cells, probes)))
+    visits = routed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+    loads = visits.groupBy("dimension", "cell").agg(*exprs(f"ceil(count(*) / {_BLOCK_QUERIES}) AS n_blocks"))
+    loads = store(loads.join(index.parts, ["dimension", "cell"]))
+    n_tasks = loads.selectExpr("sum(n_blocks * n_parts)").first()[0] or 1
+    visits, nodes = (join_checked(rows, loads, "dimension", "cell", how="inner") for rows in (visits, index.nodes))
+    visits = visits.selectExpr(
+        "*", "explode(sequence(0, n_parts - 1)) AS part", "pmod(xxhash64(vector, vec_id), n_blocks) AS block"
+    )
+    nodes = nodes.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+    task = [*_SHARD, "block"]
+    nodes, visits = (rows.drop("n_parts", "n_blocks").repartition(2 * n_tasks, *task) for rows in (nodes, visits))
+    found = nodes.groupBy(*task).cogroup(visits.groupBy(*task))
+    found = found.applyInArrow(_searcher(index.degree, k, breadth), from_arrow_schema(_FOUND))
+    best = found.groupBy("query_id", "vec_id").agg(*exprs("max(score) AS score", "max_by(cell, score) AS cell"))
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return best.selectExpr("query_id", rank, "vec_id", "score", "cell").where(f"rank <= {k}")
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return from_lists(rows["vector"])[0].reshape(len(rows), -1)
 
@@ -154,7 +209,8 @@ def _searcher(degree: int, k: int, breadth: int | None) -> Callable[[pa.Table, p
             n_taken = np.minimum(n_ids[node], k + 1)
             vec_ids, query = ids[ranges(bounds_of(n_ids)[node], n_taken)], np.repeat(query, n_taken)
             results.append(_top(k, some["vec_id"].to_numpy()[query], vec_ids, np.repeat(scores, n_taken)))
-        return pa.concat_tables(results)
+        found = pa.concat_tables(results)
+        return found.append_column("cell", pa.repeat(nodes["cell"][0], len(found)))
 
     return search_block
 
@@ -165,4 +221,4 @@ def _top(k: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray)
     order = order[(starts_run(query_ids[order]) | starts_run(vec_ids[order])) & (query_ids != vec_ids)[order]]
     order = order[np.lexsort((-scores[order], query_ids[order]))]
     order = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
-    return pa.table([query_ids[order], vec_ids[order], scores[order]], schema=_FOUND)
+    return pa.table([query_ids[order], vec_ids[order], scores[order]], _FOUND.names[:3])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollwright.functions.sql import literal, literals
 from rollwright.llm.arrays import from_lists, to_lists
-from rollwright.llm.frames import store
+from rollwright.llm.frames import store, texts_of
 from rollwright.llm.learning import LabelModel, LinearScorer, SparseRows, votes_of
 from rollwright.llm.pii_candidates import FIELDS, find_candidates
 from rollwright.llm.spans import scan
@@ -108,7 +108,7 @@ def find_pii(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def propose(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``text`` and the candidate ``spans``."""
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    texts = texts_of(docs)
     return texts.withColumn("spans", scan(find_candidates, FIELDS, texts["text"]))
 
 

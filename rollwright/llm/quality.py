@@ -26,7 +26,7 @@ from rollwright.llm.arrays import (
     text_slices,
     to_lists,
 )
-from rollwright.llm.frames import bounded_sample
+from rollwright.llm.frames import bounded_sample, texts_of
 from rollwright.llm.learning import LabelModel, LinearScorer, SparseRows, votes_of
 
 # For each heuristic, when it votes for a text and when against, in terms of the SIGNALS. Otherwise it abstains.
@@ -69,7 +69,7 @@ def train_quality(
 
     Texts without words take no part, and copies of a text count once. With no text at all, every score is 0.5.
     """
-    texts = docs.selectExpr("string(text) AS text")
+    texts = texts_of(docs).select("text")
     votes = votes_of(labellers)
     distinct = _describe(texts, with_features=False).selectExpr("draw", f"{votes} AS votes").distinct()
     label_model = LabelModel.from_votes(distinct, len(labellers), by_class=True)
@@ -98,8 +98,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
             scores[first : first + len(some)] = np.where(rows.sizes > 0, scorer.score(rows), 0)
         return pa.array(scores)
 
-    scores = F.arrow_udf(score, "double")(docs["text"].cast("string"))
-    scored = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), scores.alias("score"))
+    scored = texts_of(docs).select("doc_id", F.arrow_udf(score, "double")("text").alias("score"))
     return scored.withColumn("keep", scored["score"] >= threshold)
 
 

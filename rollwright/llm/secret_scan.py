@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from rollwright.llm.assignments import Value, assignments
+from rollwright.llm.frames import texts_of
 from rollwright.llm.spans import scan
 
 CERTAIN_KINDS = ("assign", "access", "hex")
@@ -60,7 +61,7 @@ def find_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     null id each get the spans of their text. No rows give no rows.
     """
     fields = "kind string, start int, end int, certain boolean, score double, target string"
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    texts = texts_of(docs)
     return texts.withColumn("spans", scan(lambda text: secrets_in(text, threshold), fields, texts["text"]))
 
 

@@ -22,7 +22,7 @@ def scan(find: Callable[[str], Iterable[tuple]], fields: str, text: Column) -> C
         return pa.array([list(find(text.as_py() or "")) for text in texts], arrow_type)
 
     # Marked so, the scan is neither repeated in filters that Spark derives nor moved.
-    return F.arrow_udf(scan_batch, records).asNondeterministic()(text.cast("string"))
+    return F.arrow_udf(scan_batch, records).asNondeterministic()(text)
 
 
 def redact(found: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollwright.functions.sql import exprs
 from rollwright.llm.arrays import Words, from_lists, mix, owners_of, starts_run, text_bytes, text_slices, to_lists
-from rollwright.llm.frames import bounded_sample, store
+from rollwright.llm.frames import bounded_sample, readable, store, texts_of
 from rollwright.llm.learning import descend, sigmoid
 from rollwright.llm.shingles import shingle_sets
 
@@ -66,7 +66,7 @@ def train_toxicity(
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) > 0 AS toxic").dropna()
     drawn = known.groupBy("doc_id").agg(*exprs("max(toxic) AS toxic")).orderBy(F.xxhash64("doc_id")).limit(max_docs)
-    labelled = store(_texts(docs).join(F.broadcast(drawn), "doc_id").select("text", "toxic"))
+    labelled = store(texts_of(docs).join(F.broadcast(drawn), "doc_id").select("text", "toxic"))
     sample = store(_one_per_family(bounded_sample(labelled, max_docs, max_bytes)))
     cues, surprise = _telling_cues(sample, max_cues)
 
@@ -89,12 +89,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the whole text, however long, and on nothing else, so repeated rows and rows with a null id
     are scored like any other. A null or empty text gets the lowest score, that of the leak. No rows give no rows.
     """
-    return _texts(docs).select("doc_id", _score(model, F.col("text")).alias("score"))
+    return texts_of(docs).select("doc_id", _score(model, F.col("text")).alias("score"))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, with all columns, whose score is below the threshold. One exactly at it goes."""
-    return docs.where(_score(model, docs["text"].cast("string")) < threshold)
+    return docs.where(_score(model, readable(docs["text"])) < threshold)
 
 
 def offending_sentences(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -114,14 +114,10 @@ def offending_sentences(docs: DataFrame, model: ToxicityModel, threshold: float
             yield pa.record_batch(columns, ["doc_id", "start", "end", "sentence", "score"]).filter(scores >= threshold)
 
     pattern = f"[^{_SENTENCE_ENDS}]+[{_SENTENCE_ENDS}]*|[{_SENTENCE_ENDS}]+"
-    split = _texts(docs).select("doc_id", F.regexp_extract_all("text", F.lit(pattern), 0).alias("sentences"))
+    split = texts_of(docs).select("doc_id", F.regexp_extract_all("text", F.lit(pattern), 0).alias("sentences"))
     return split.mapInArrow(locate, "doc_id bigint, start bigint, end bigint, sentence string, score double")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
-
-
 def _score(model: ToxicityModel, text: Column) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(texts))

@@ -68,19 +68,22 @@ def test_families_chains_and_odd_rows_on_tiny_shards(spark):
     assert_same_rows(similarity_components(documents(spark, rows), Similarity(shard_shingles=3000)), expected)
 
 
-def test_a_large_family_is_spread_over_shards_and_never_paired_up(spark, monkeypatch):
+def test_neither_a_large_family_nor_a_shared_passage_is_paired_up(spark, monkeypatch):
     rng, route, seen = random.Random(2), jaccard_join._route, {}
 
     def watched_route(prefixes, labels, similarity):
         seen["largest_shard"] = max(count for _, count in rows_of(labels.groupBy("shard").count()))
+        seen["in_shards"] = labels.count()
         seen["searches"] = (seats := route(prefixes, labels, similarity)).where("asks").count()
         return seats
 
     monkeypatch.setattr(jaccard_join, "_route", watched_route)
-    original = prose(rng, 200)
-    docs = documents(spark, [(n, mutated(rng, original, 3)) for n in range(6000)])
-    assert_same_rows(similarity_components(docs).groupBy("component_id").count(), [(0, 6000)])
-    assert seen["largest_shard"] < 1000 and seen["searches"] < 6000
+    original, passage = prose(rng, 200), prose(rng, 100)
+    family = [(n, mutated(rng, original, 3)) for n in range(6000)]
+    near_misses = [(n, f"{passage} {prose(rng, 22)}") for n in range(6000, 9000)]
+    sizes = similarity_components(documents(spark, family + near_misses)).groupBy("component_id").count()
+    assert_same_rows(sizes, [(0, 6000), *((doc_id, 1) for doc_id, _ in near_misses)])
+    assert seen["largest_shard"] < 1000 and seen["searches"] < seen["in_shards"] <= 6000
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

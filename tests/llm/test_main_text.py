@@ -28,6 +28,9 @@ LINKS = "".join(f'<a href="/{n}">Another story, with a long title, number {n}</a
         f'<div id="story"><p>{ONE}<div class="adSlot">Buy</div><p>{TWO}</div><div class="all_comments">{CHATTER}</div>',
         f'<div class="part"><p>{ONE}</div><div role="dialog">{CHATTER}</div><div class="part"><p>{TWO}</p></div>',
         f"<div><div><p>{ONE}</p><p>{TWO}</p></div><div>{POSTS}</div></div>",
+        f"<div><div>{LINKS}</div><div><div>{ONE} {TWO[:-7]}</div><div>{TWO[-7:]}</div></div></div>",
+        f'<div class="sidebar-left"><article><p>{ONE}<p>{TWO}</article></div><p>Imprint',
+        f'<article class="comments-open"><h1>{ONE}</h1><p>{TWO}</article><div id="comments"><article>{CHATTER}',
         f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}</table>",
         f'<form><div class="layout sidebar"><nav>{CHATTER}</nav><main><p>{ONE}<p>{TWO}</main></div></form>',
         f"<article><section><p>{ONE}</section><ul><li>{LINKS}</ul><ul><li>{TWO}</ul><form>Sign up</form></article>",

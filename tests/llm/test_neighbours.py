@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from rollwright.llm.hnsw import NO_NODE, Graph
-from rollwright.llm.neighbours import build_vector_index, nearest_neighbours
+from rollwright.llm.neighbours import build_vector_index, measure_recall, nearest_neighbours, search, tune
 from tests.llm.support import table
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -44,6 +44,17 @@ def test_recall_with_unequal_norms_and_a_third_of_the_rows_equal(spark):
     assert [score for *_, score in found] == pytest.approx([products[row[0], row[2]] for row in found], rel=1e-12)
 
 
+def test_queries_on_clustered_vectors_skip_most_cells(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(40, 32))[rng.integers(40, size=4000)] + 0.2 * rng.normal(size=(4000, 32))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index, queries = build_vector_index(rows, shard_rows=500), rows.where("vec_id % 20 = 0")
+    breadth, probes = tune(index, queries, trial_queries=50)
+    assert 5 * probes <= index.n_cells
+    exact = search(index, queries, 20, None, index.n_cells)
+    assert measure_recall(search(index, queries, 20, breadth, probes), exact) >= 0.95
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark):
     rows = [(0, [1, 0]), (1, [2, 0]), (1, [2, 0]), (2, [2, 0]), (3, [-1, 0]), (3, [0, 1])]
     rows += [(4, [1, 1, 1]), (None, [9, 0])]

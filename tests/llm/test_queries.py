@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from rollwright.llm import queries
+from rollwright.scale.parallel import side_by_side
 from tests.support.tables import assert_same_rows, columns_and_rows, read_rows, rows_of
 
 
@@ -24,6 +25,19 @@ def test_no_rows_give_no_rows(on_empty_tables, name):
     assert on_empty_tables[name].result() == []
 
 
+@pytest.mark.parametrize("text", ["NULL", "X'61FF62'"])
+def test_a_table_of_only_null_texts_or_broken_utf8(spark, tmp_path, text):
+    # The second text is corrupted on purpose.
+    rows = spark.range(3).selectExpr("id AS doc_id", f"string({text}) AS text")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    rows.selectExpr("doc_id AS page_id", "'u' AS url", "text AS html").write.parquet(f"{tmp_path}/pages.parquet")
+    rows.selectExpr("doc_id", "1 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    rows.selectExpr("doc_id AS item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    jobs = [job for job in queries.JOBS.values() if job is not queries.nearest_embeddings]
+    results = side_by_side(spark, *(lambda job=job: job(spark, tmp_path).drop("text").collect() for job in jobs))
+    assert {len(result) for result in results} == {3}
+
+
 @pytest.mark.parametrize("job", ["benchmark_contamination", "near_duplicates", "repeated_lines"])
 def test_job_agrees_with_its_statement(spark, sample, job):
     with duckdb.connect() as database:
