@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright.llm.decontamination import without_contaminated
-from rollwright.llm.frames import store
 from rollwright.llm.jaccard_join import without_near_duplicates
 from rollwright.llm.line_dedup import without_repeated_lines
 from rollwright.llm.queries import packing_plan, read_table, toxicity_model
 from rollwright.llm.toxicity import without_toxic
+from rollwright.sources.scratch import passing_steps, scratch_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_dir(spark, name)}/documents.parquet"
+        with passing_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
