@@ -21,23 +21,22 @@ NEW_DAYS = 7
 
 _COLOUR_CODE = r"\x1b\[[0-9;]*+[A-Za-z]|\x1b\(B"
 _VARIABLE_WORD = r"(?<![^ ])[^ 0-9/]*+[0-9/][^ ]*+"
+_SHAPE = f"regexp_replace(text, r'{_VARIABLE_WORD}', '{SLOT}')"
 _REPEATED_PHRASE = r"((?: [^ ]++){1,4}?)\1++(?![^ ])"
 
 
 def shape_lines(run_lines: DataFrame) -> DataFrame:
-    """The lines that say something, as plain ``text`` with single spaces and as a ``shape`` of as many words."""
+    """The lines that say something, as plain ``text`` with single spaces and with the ``shape_id`` of its shape."""
     scrubbed = rf"regexp_replace(regexp_replace(line, r'{_COLOUR_CODE}', ''), r'\s++', ' ')"
     plain = rf"trim(if(contains(line, '  ') OR line RLIKE r'[\x00-\x1f]', {scrubbed}, line))"
     texts = compute_once(run_lines, text=plain).where("text != ''")
-    shaped = compute_once(texts, shape=f"regexp_replace(text, r'{_VARIABLE_WORD}', '{SLOT}')")
-    return shaped.selectExpr("run_id", "line_no", "logged_at", "text", "shape")
+    return texts.selectExpr("run_id", "line_no", "logged_at", "text", f"xxhash64({_SHAPE}) AS shape_id")
 
 
 def learn(shaped: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """For each distinct ``shape``: its ``template``, the ``template_id`` and the ``slots`` of its variable words."""
-    shapes = materialize(shaped.selectExpr("shape").distinct()).selectExpr(
-        "shape", "sha2(shape, 256) AS shape_id", "split(shape, ' ') AS words"
-    )
+    examples = shaped.groupBy("shape_id").agg(*exprs("any_value(text) AS text"))
+    shapes = materialize(examples.selectExpr("shape_id", f"{_SHAPE} AS shape", "split(shape, ' ') AS words"))
     whole = "aggregate(transform(words, (word, i) -> xxhash64(i, word)), 0L, (so_far, part) -> so_far ^ part)"
     words = (
         compute_once(shapes, whole=whole)
@@ -53,10 +52,11 @@ def learn(shaped: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     learned = lookup(words, varying, "context", "position", how="semi").where(f"word != '{SLOT}'")
     per_shape = learned.groupBy("shape_id").agg(*exprs("collect_list(position) AS learned"))
     masked = shapes.join(per_shape, "shape_id", "left").selectExpr(
-        "shape", f"transform(words, (word, i) -> if(array_contains(learned, i), '{SLOT}', word)) AS words"
+        "shape_id", "shape", f"transform(words, (word, i) -> if(array_contains(learned, i), '{SLOT}', word)) AS words"
     )
     one_slot = rf"regexp_replace(array_join(words, ' '), r'(\Q{SLOT}\E)(?: \1)++', '$1')"
     return masked.selectExpr(
+        "shape_id",
         "shape",
         f"regexp_replace({one_slot}, r'{_REPEATED_PHRASE}', '$1 {REPEATS}') AS template",
         "xxhash64(template) AS template_id",
@@ -67,7 +67,7 @@ def learn(shaped: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
 def match_runs(shaped: DataFrame, learned: DataFrame) -> DataFrame:
     """One row per run and template that it printed, with the ``variables`` of the first such line."""
     firsts = (
-        lookup(shaped, learned, "shape", how="inner")
+        lookup(shaped, learned, "shape_id", how="inner")
         .groupBy("run_id", "template_id")
         .agg(*exprs("min_by(struct(line_no, text, slots), line_no) AS line", "min(logged_at) AS logged_at"))
     )

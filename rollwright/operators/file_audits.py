@@ -12,7 +12,7 @@ from rollwright.functions.urls import DEFAULT_BASE_URL, archive_url
 from rollwright.functions.versions import tagged
 from rollwright.operators import layout
 from rollwright.operators.archives import with_members, with_shipped
-from rollwright.operators.downloads import with_verification
+from rollwright.operators.downloads import expected_digests, with_fingerprint
 from rollwright.operators.layout import managed_paths, path_of
 from rollwright.operators.removal import ACTIVE_CONFIG_FOLDER
 from rollwright.scale.chains import walk_to_end
@@ -94,9 +94,13 @@ def leftovers(hosts: DataFrame, observed_files: DataFrame) -> DataFrame:
 
 
 def trusted_files(artifacts: DataFrame, digest_texts: DataFrame) -> DataFrame:
-    """The ``url``, ``name`` and ``sha256`` of every file in a download that passes verification."""
-    verified = with_verification(with_members(artifacts.where("url IS NOT NULL"), hashed=True), digest_texts)
-    files = verified.where("result = 'ok'").selectExpr("url", "inline(members)")
+    """The ``url``, ``name`` and ``sha256`` of every file in a download that passes verification.
+
+    Archives whose hash no digest file expects are sifted out where they are read, before they are opened.
+    """
+    expected = expected_digests(digest_texts).selectExpr("artifact_id", "expected AS sha256")
+    likely = prefilter(with_fingerprint(artifacts.where("url IS NOT NULL")), expected, *expected.columns)
+    files = with_members(likely, hashed=True).join(expected, expected.columns).selectExpr("url", "inline(members)")
     return files.selectExpr("url", "name", "sha256")
 
 
