@@ -46,10 +46,13 @@ class InvertedLists:
         """
         groups = groups.copy()
         for query in queries.tolist():
-            self._connect_one(groups, query)
+            for row, _ in self.search(query, groups):
+                low, high = sorted((groups[row], groups[query]))
+                groups[groups == high] = low
         return groups
 
-    def _connect_one(self, groups: np.ndarray, query: int) -> None:
+    def search(self, query: int, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The similar sets before the query and outside its group, with their overlap. Groups may merge meanwhile."""
         size, sizes, percent = int(self._sizes[query]), self._sizes[:query], self._percent
         fitting = self._listed[:query] & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size))
         wanted = np.flatnonzero(fitting & (groups[:query] != groups[query]))
@@ -65,10 +68,9 @@ class InvertedLists:
         in_long = sum(weight for _, _, weight in long)
         for row, in_short in self._merge_skip(short, threshold - in_long, next_wanted):
             required = -(-percent * (size + int(sizes[row])) // (100 + percent))
-            if self._probe(long, row, may_miss=in_short + in_long - required):
-                low, high = sorted((groups[row], groups[query]))
-                groups[groups == high] = low
-                wanted = wanted[groups[wanted] != low]
+            if (spare := self._probe(long, row, in_short + in_long - required)) >= 0:
+                yield row, required + spare
+                wanted = wanted[groups[wanted] != groups[query]]
 
     def _divide(self, query: int, threshold: int) -> tuple[list[WeightedList], list[WeightedList]]:
         """The query's short lists and its long ones, which together weigh less than the threshold."""
@@ -109,12 +111,12 @@ class InvertedLists:
                 yield row, seen
                 target = next_wanted(row + 1)
 
-    def _probe(self, lists: list[WeightedList], row: int, may_miss: int) -> bool:
-        """Whether the lists that lack the set, by binary search, weigh ``may_miss`` at most."""
+    def _probe(self, lists: list[WeightedList], row: int, spare: int) -> int:
+        """Take the weight of each list that lacks the set, by binary search, from ``spare`` until that is negative."""
         for start, end, weight in lists:
-            if may_miss < 0:
+            if spare < 0:
                 break
             place = bisect_left(self._postings, row, start, end)
             if place == end or self._postings[place] != row:
-                may_miss -= weight
-        return may_miss >= 0
+                spare -= weight
+        return spare

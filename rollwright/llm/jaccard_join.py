@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rollwright.functions.sql import exprs
@@ -95,24 +95,55 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     return untouched.select("_row.*")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The links behind :func:`similarity_components`, and the copies that they stand for.
+
+    Documents with equal sets are represented by their smallest id. The links are one row (``a``, ``b``, ``jaccard``)
+    per pair of similar representatives, and the copies one (``doc_id``, ``representative_id``) per other document. A
+    family of g different near copies has up to g * g / 2 links, so ask for components where the groups are enough.
+    """
+    _, sets, nodes = _distinct_sets(keyed(docs), similarity)
+    prefixes = store(_prefixes(nodes, similarity))
+    labels = store(_seat(prefixes, similarity).where("is_home").selectExpr("node", "shard", "node AS label"))
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("asks")
+        asks, numbers = block["asks"].to_numpy(), block["node"].to_numpy()
+        shingles, sizes = from_lists(block["shingles"])
+        lists = InvertedLists(shingles, sizes, ~asks, similarity.percent)
+        found = [(query, *match) for query in np.flatnonzero(asks) for match in lists.search(query, numbers)]
+        query, row, overlap = np.array(found, np.int64).reshape(-1, 3).T
+        ids, jaccard = block["representative_id"], overlap / (sizes[query] + sizes[row] - overlap)
+        pairs = pa.table({"a": ids.take(row), "b": ids.take(query), "jaccard": jaccard})
+        return pairs.filter(numbers[row] < numbers[query])
+
+    links = _blocks(nodes, prefixes, labels, similarity).applyInArrow(search, "a bigint, b bigint, jaccard double")
+    copies = lookup(sets.select("doc_id", "high", "low"), nodes, "high", "low", how="inner")
+    return links, copies.select("doc_id", "representative_id").where("NOT doc_id <=> representative_id")
+
+
 def _join(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Per id, its set size ``n`` and whether it ``is_open`` to links; and per row of an open id, its ``component``."""
+    sizes, sets, nodes = _distinct_sets(rows, similarity)
+    prefixes = store(_prefixes(nodes, similarity))
+    labels = store(_search_own_shards(nodes, _seat(prefixes, similarity), similarity))
+    groups = connected_components(_search_other_shards(_blocks(nodes, prefixes, labels, similarity), similarity))
+    grouped = lookup(labels, groups.withColumnRenamed("node", "label"), "label").select("node", "label", "component")
+    grouped = nodes.select("high", "low", "node").join(grouped, "node", "left")
+    members = lookup(sets.drop("shingles"), grouped, "high", "low")
+    return sizes, store(members.selectExpr("doc_id", *KEY, "n", "coalesce(component, label, node, row) AS component"))
+
+
+def _distinct_sets(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The screened ids, the set of each row with an open id, and one ``node`` per distinct set (``high``, ``low``)."""
     sizes = _screen(rows, similarity)
     open_ids = sizes.where("is_open").selectExpr("coalesce(doc_id, 0) AS _id", "doc_id IS NULL AS nameless")
     rows = rows.selectExpr("doc_id", *KEY, "text", "doc_id IS NULL AS nameless")
     sets = shingle_sets(join_checked(rows, open_ids, "_id", "nameless", how="left_semi"), similarity.width)
     digest = ["xxhash64(0, shingles) AS high", "xxhash64(1, shingles) AS low"]
     sets = store(sets.selectExpr("*", "bigint(size(shingles)) AS n", *digest, "monotonically_increasing_id() AS row"))
-    nodes = sets.where("n > 0").groupBy("high", "low", "n")
-    nodes = store(nodes.agg(*exprs("min(row) AS node", "any_value(shingles) AS shingles")))
-
-    prefixes = store(_prefixes(nodes, similarity))
-    labels = store(_search_own_shards(nodes, prefixes, similarity))
-    groups = connected_components(_search_other_shards(nodes, prefixes, labels, similarity))
-    grouped = lookup(labels, groups.withColumnRenamed("node", "label"), "label").select("node", "label", "component")
-    grouped = nodes.select("high", "low", "node").join(grouped, "node", "left")
-    members = lookup(sets.drop("shingles"), grouped, "high", "low")
-    return sizes, store(members.selectExpr("doc_id", *KEY, "n", "coalesce(component, label, node, row) AS component"))
+    first = exprs("min(row) AS node", "min(doc_id) AS representative_id", "any_value(shingles) AS shingles")
+    return sizes, sets, store(sets.where("n > 0").groupBy("high", "low", "n").agg(*first))
 
 
 def _screen(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,8 +173,8 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return held.selectExpr("*", prefix).selectExpr("node", "n", "oddness", "shingle", reach)
 
 
-def _search_own_shards(nodes: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each node that may have a link its ``shard``, and as its ``label`` a node that it is connected with."""
+def _seat(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shard`` that ``is_home`` to each node that may have a link, and the further shards of the copied ones."""
     holders = prefixes.groupBy("shingle")
     holders = holders.agg(*exprs("min(struct(oddness, node)) AS typical", "count(*) AS n_holders", *_EXTREMES))
     offers = lookup(prefixes, holders.where("n_holders > 1"), "shingle", how="inner").where(_WITHIN_REACH)
@@ -159,7 +190,11 @@ def _search_own_shards(nodes: DataFrame, prefixes: DataFrame, similarity: Simila
     hubs = spread.where(f"cell < {_HUBS}").groupBy("family", "cell").agg(*exprs("min(struct(oddness, node)) AS hub"))
     guests = lookup(spread.select("family", "shard").distinct(), hubs, "family", how="inner")
     seats = homes.selectExpr("shard", "oddness", "node", "true AS is_home")
-    seats = seats.union(guests.selectExpr("shard", "hub.*", "false"))
+    return seats.union(guests.selectExpr("shard", "hub.*", "false"))
+
+
+def _search_own_shards(nodes: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each seated ``node`` with its home ``shard``, and as its ``label`` a node that it is connected with there."""
 
     def search(shard: pa.Table) -> pa.Table:
         # The copied members come first, so that a family gets the same label in all of its shards.
@@ -173,13 +208,19 @@ def _search_own_shards(nodes: DataFrame, prefixes: DataFrame, similarity: Simila
     return seated.groupBy("shard").applyInArrow(search, "node bigint, shard bigint, label bigint")
 
 
-def _search_other_shards(nodes: DataFrame, prefixes: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (``a``, ``b``) between labels that connect all groups of which two members are similar."""
-    seats = store(_route(prefixes, labels, similarity))
+def _blocks(nodes: DataFrame, prefixes: DataFrame, labels: DataFrame, similarity: Similarity) -> GroupedData:
+    """Groups of a shard's listed nodes with a bounded block of those that search it."""
+    seats = store(_route(prefixes, labels))
     n_blocks = f"ceil(sum({_LOAD}) / {similarity.shard_shingles}) AS n_blocks"
     seats = lookup(seats, seats.where("asks").groupBy("shard").agg(*exprs(n_blocks)), "shard", how="inner")
     blocks = "explode(if(asks, array(pmod(xxhash64(node), n_blocks)), sequence(0, n_blocks - 1))) AS block"
     seats = seats.selectExpr("shard", blocks, "node", "label", "asks")
+    seated = join_checked(nodes.select("node", "representative_id", "shingles"), store(seats), "node", how="inner")
+    return seated.groupBy("shard", "block")
+
+
+def _search_other_shards(blocks: GroupedData, similarity: Similarity) -> DataFrame:
+    """Links (``a``, ``b``) between labels that connect all groups of which two members are similar."""
 
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("asks")
@@ -189,11 +230,10 @@ def _search_other_shards(nodes: DataFrame, prefixes: DataFrame, labels: DataFram
         merged = lists.connect(groups, np.flatnonzero(asks))
         return pa.table({"a": names[groups], "b": names[merged]}).filter(groups != merged)
 
-    seated = join_checked(nodes.select("node", "shingles"), store(seats), "node", how="inner")
-    return seated.groupBy("shard", "block").applyInArrow(search, "a bigint, b bigint")
+    return blocks.applyInArrow(search, "a bigint, b bigint")
 
 
-def _route(prefixes: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
+def _route(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
     """The nodes that each shard has to list, and those that have to search it (``asks``)."""
     ranks = labels.groupBy("label").agg(*exprs("struct(-count(*) AS smallness, label) AS rank"))
     held = prefixes.join(lookup(labels, ranks, "label", how="inner"), "node")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ def prose(rng: random.Random, n_words: int) -> str:
 
 def odd_rows(text: str) -> list[tuple]:
     """Null and empty texts, null ids, a repeated row, an id with two texts, and one text of over two megabytes."""
-    rng = random.Random(0)
     return [
         (-1, None),
         (-2, ""),
@@ -29,11 +29,16 @@ def odd_rows(text: str) -> list[tuple]:
         (-4, text),
         (-4, text),
         (-5, text),
-        (-5, prose(rng, 30)),
-        (-6, f"{prose(rng, 400_000)}\n{text}"),
+        (-5, _filler(30)),
+        (-6, f"{_filler(400_000)}\n{text}"),
     ]
 
 
+@cache
+def _filler(n_words: int) -> str:
+    return prose(random.Random(n_words), n_words)
+
+
 def table(spark, rows, **types):
     """The rows in three partitions, with extra columns that clash with the operators' own."""
     schema = pa.schema(types.items())

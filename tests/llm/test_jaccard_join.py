@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from rollwright.llm import jaccard_join
 from rollwright.llm.components import connected_components
 from rollwright.llm.divide_skip import InvertedLists
-from rollwright.llm.jaccard_join import Similarity, similarity_components
+from rollwright.llm.jaccard_join import Similarity, similar_pairs, similarity_components
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -68,13 +68,25 @@ def test_families_chains_and_odd_rows_on_tiny_shards(spark):
     assert_same_rows(similarity_components(documents(spark, rows), Similarity(shard_shingles=3000)), expected)
 
 
+def test_pairs_are_all_links_between_different_sets(spark):
+    rng = random.Random(3)
+    texts = [mutated(rng, text, rng.randrange(4)) for text in (prose(rng, 60), prose(rng, 90)) for _ in range(40)]
+    firsts = {frozenset(shingles(text)): n for n, text in reversed(list(enumerate(texts)))}
+    pairs = [(*sorted((firsts[a], firsts[b])), len(a & b) / len(a | b)) for a, b in combinations(firsts, 2)]
+    links, copies = similar_pairs(documents(spark, [*enumerate(texts), (99, None)]), Similarity(shard_shingles=3000))
+    similar = [pair for pair in pairs if pair[2] >= 0.75]
+    assert_same_rows(links.selectExpr("least(a, b)", "greatest(a, b)", "jaccard"), similar)
+    represented = [(n, firsts[frozenset(shingles(text))]) for n, text in enumerate(texts)]
+    assert_same_rows(copies, [(n, first) for n, first in represented if n != first])
+
+
 def test_neither_a_large_family_nor_a_shared_passage_is_paired_up(spark, monkeypatch):
     rng, route, seen = random.Random(2), jaccard_join._route, {}
 
-    def watched_route(prefixes, labels, similarity):
+    def watched_route(prefixes, labels):
         seen["largest_shard"] = max(count for _, count in rows_of(labels.groupBy("shard").count()))
         seen["in_shards"] = labels.count()
-        seen["searches"] = (seats := route(prefixes, labels, similarity)).where("asks").count()
+        seen["searches"] = (seats := route(prefixes, labels)).where("asks").count()
         return seats
 
     monkeypatch.setattr(jaccard_join, "_route", watched_route)
