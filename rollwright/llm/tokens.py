@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import codecs
+import re
+from array import array
 from collections.abc import Iterator
 from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from rollwright.llm.arrays import bounds_of, is_space, owners_of, ranges, text_bytes, text_slices
+from rollwright.llm.frames import texts_of
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 512
-# The first bytes of the UTF-8 sequences among which there is white space.
-_MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+_REMEMBERED_WORDS = 600_000
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$"
+# All white space beyond ASCII starts with one of these four bytes in UTF-8.
+_NEVER_SPACE = np.array([code > 0x20 and code not in (0xC2, 0xE1, 0xE2, 0xE3) for code in range(256)])
+# A byte-level vocabulary spells a printable byte as itself, and the others in order from U+0100 on.
+_UNPRINTABLE = [code for code in range(256) if not chr(code).isprintable() or code == 0x20]
+_BYTE_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code) for code in range(256))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -26,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids`` as unsigned
     little-endian 32-bit numbers. All pieces of a document but the first are full. The tokenizer file is read where
-    the job is submitted and sent to the executors.
+    the job is submitted and sent to the executors. It is used as it is, so a text may spell out a special token.
 
     A null or empty text is the end token alone, and a text of any length is encoded whole. Every row is a document of
     its own, also if it is repeated or its id is null. No rows give no rows.
@@ -43,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                 ended = np.insert(ids, bounds_of(sizes)[1:], end_id)
                 yield _pieces(batch["doc_id"][first : first + len(texts)], ended, sizes + 1, capacity)
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(cut, PIECES)
+    return texts_of(docs).mapInArrow(cut, PIECES)
 
 
 class Encoder:
@@ -63,7 +71,7 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+            and not any(token.lstrip or token.rstrip or re.search(r"[\s,.]", token.content) for token in added)
         )
         self._forget()
 
@@ -75,37 +83,51 @@ class Encoder:
         cuts = self._cuts(data, bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        numbers = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
+        numbers = self._look_up(words.dictionary)[words.indices.to_numpy()]
         sizes = self._sizes[numbers]
         ids = self._ids[ranges(bounds_of(self._sizes)[numbers], sizes)]
         return ids, np.diff(bounds_of(sizes)[np.searchsorted(cuts, bounds)])
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, where white space follows visible ASCII, and before a blank that leads a word."""
+        """Cut between texts, and at the places where the tokenizer would split whatever else the text holds.
+
+        Those are where white space follows visible ASCII, before a blank that leads a word, after a line feed that
+        stands alone, and between an ASCII letter and a comma or full stop.
+        """
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            is_cut[1:-1] = is_space(data[1:]) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-            blanks = np.flatnonzero((data[:-1] == 0x20) & (data[1:] > 0x20) & ~is_cut[:-2])
-            is_cut[blanks[~np.isin(data[blanks + 1], _MAYBE_SPACE)]] = True
+            visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26
+            after_letters = letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+            before_word = (data[:-1] == ord(" ")) & _NEVER_SPACE[data[1:]]
+            is_cut[1:-1] = visible[:-1] & is_space(data[1:]) | after_letters
+            is_cut[:-2] |= before_word
+            is_cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
+    def _look_up(self, words: pa.LargeStringArray) -> np.ndarray:
         """The number under which each of these distinct words is remembered, after encoding the new ones."""
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        is_new = numbers < 0
-        new_words = words[is_new].tolist()
-        numbers[is_new] = len(self._sizes) + np.arange(len(new_words))
-        self._numbers.update(zip(new_words, numbers[is_new].tolist()))
-        ids, sizes = [self._ids], [self._sizes]
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            some = new_words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        spelled = words.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, spelled, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._by_word
+        for some, encode in ((new[is_plain], self._encode_plain), (new[~is_plain], self._encode_any)):
+            ids = encode(spelled[some].tolist()) if len(some) else []
+            numbers[some] = len(self._sizes) + np.arange(len(some))
+            self._numbers.update(zip(spelled[some], numbers[some].tolist()))
+            self._sizes = np.append(self._sizes, np.fromiter(map(len, ids), np.int64))
+            self._ids = np.append(self._ids, np.frombuffer(b"".join(ids), np.uint32))
         return numbers
 
+    def _encode_plain(self, words: list[str]) -> list[array]:
+        """Words that need no splitting go straight to the merges, which takes half the time."""
+        in_alphabet = codecs.charmap_decode("0".join(words).encode(), "strict", _BYTE_ALPHABET)[0].split("0")
+        merged = map(self._tokenizer.model.tokenize, in_alphabet)
+        return [array("I", [token.id for token in tokens]) for tokens in merged]
+
+    def _encode_any(self, words: list[str]) -> list[array]:
+        return [array("I", self._tokenizer.encode(word, add_special_tokens=False).ids) for word in words]
+
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
         self._ids, self._sizes = np.empty(0, "<u4"), np.empty(0, np.int64)
