@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from rollwright.models.fitting import fit_and_save
 from rollwright.models.holdout import with_holdout
 from rollwright.operators.runs import FAILED, with_action
 from rollwright.scale.joins import lookup
-from rollwright.sources.scratch import materialize
 
 # Categorical features as SQL over a run and its host. Those that combine columns say that a feed, an archive
 # or a network matters only to the calls that use it.
@@ -43,7 +43,7 @@ def examples(runs: DataFrame, gated_hosts: DataFrame) -> DataFrame:
     )
 
 
-def train(past: DataFrame) -> PipelineModel:
+def train(past: DataFrame, path: str) -> PipelineModel:
     """Fit a logistic regression with a weight of its own for every trait, however many projects there are.
 
     Equal examples are counted first, so its iterations never see the full table.
@@ -55,7 +55,7 @@ def train(past: DataFrame) -> PipelineModel:
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1, binary=True),
         LogisticRegression(weightCol="count", regParam=0.0003, standardization=False, maxIter=15),
     ]
-    return Pipeline(stages=stages).fit(materialize(counted.union(prior)))
+    return fit_and_save(stages, counted.union(prior), path)
 
 
 def score(model: PipelineModel, runs: DataFrame) -> DataFrame:

@@ -6,17 +6,17 @@ multiplies the time.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from rollwright.functions.sql import exprs
 from rollwright.functions.urls import ARCHIVE_SUFFIX
+from rollwright.models.fitting import fit_and_save
 from rollwright.models.holdout import with_holdout
 from rollwright.operators.transfers import ROUTE
 from rollwright.scale.joins import lookup
-from rollwright.sources.scratch import materialize
 
 # What is assumed where there is nothing to learn from: a megabyte per second.
 DEFAULT_MS_PER_BYTE = 0.001
@@ -36,7 +36,7 @@ def examples(transfers: DataFrame, runs: DataFrame, hosts: DataFrame) -> DataFra
     )
 
 
-def train(past: DataFrame) -> PipelineModel:
+def train(past: DataFrame, path: str) -> PipelineModel:
     """Fit a ridge regression to the median pace per site, route and class of size.
 
     Medians keep stalled downloads from dragging the fit, and its iterations never see the full table.
@@ -55,7 +55,7 @@ def train(past: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=["flags", "log_size"], outputCol="features"),
         LinearRegression(weightCol="weight", regParam=0.01, maxIter=15, solver="l-bfgs"),
     ]
-    return Pipeline(stages=stages).fit(materialize(paces.union(prior)))
+    return fit_and_save(stages, paces.union(prior), path)
 
 
 def score(model: PipelineModel, attempts: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from rollwright.models import adoption_forecast, host_profiles, log_templates, run_failure, transfer_time
@@ -10,7 +9,7 @@ from rollwright.operators import feed, reports
 from rollwright.plans import views
 from rollwright.sources.fleet import Fleet
 from rollwright.sources.scratch import materialize
-from rollwright.sources.store import Draft, Store
+from rollwright.sources.store import Store
 
 
 def predict_run_failure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -21,7 +20,7 @@ def predict_run_failure(spark: SparkSession, data_dir: str, out_dir: str | None
     fleet = Fleet(spark, data_dir)
     examples = materialize(run_failure.examples(fleet.installer_runs, views.gated(fleet, fleet.hosts)))
     with Store(spark, out_dir, "predict_run_failure").rewrite() as draft:
-        model = _saved(run_failure.train(examples.where("NOT held_out")), draft)
+        model = run_failure.train(examples.where("NOT held_out"), draft.reserve("model"))
         scores = draft.replace("scores", run_failure.score(model, examples.where("held_out")))
         draft.replace("quality", run_failure.quality(scores))
         return scores
@@ -36,7 +35,7 @@ def predict_transfer_time(spark: SparkSession, data_dir: str, out_dir: str | Non
     examples = materialize(transfer_time.examples(fleet.transfers, fleet.installer_runs, fleet.hosts))
     past = examples.where("NOT held_out")
     with Store(spark, out_dir, "predict_transfer_time").rewrite() as draft:
-        model = _saved(transfer_time.train(past), draft)
+        model = transfer_time.train(past, draft.reserve("model"))
         scores = draft.replace("scores", transfer_time.score(model, examples.where("held_out")))
         draft.replace("quality", transfer_time.quality(scores, past))
         return scores
@@ -66,10 +65,3 @@ def forecast_rollout_completion(spark: SparkSession, data_dir: str) -> DataFrame
     fleet = Fleet(spark, data_dir)
     adoption = reports.daily_adoption(views.version_history(fleet), fleet.version_reports)
     return adoption_forecast.forecast(feed.accepted(views.judged_responses(fleet)), adoption)
-
-
-def _saved(model: PipelineModel, draft: Draft) -> PipelineModel:
-    """Save the model and load it again, so that what scores is what was published."""
-    path = draft.reserve("model")
-    model.save(path)
-    return PipelineModel.load(path)

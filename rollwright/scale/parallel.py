@@ -15,7 +15,8 @@ T = TypeVar("T")
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions at once, in the caller's job group and context, and return their results in order."""
-    inherit = inheritable_thread_target(spark)
+    # Each thread needs a wrapper of its own. With a shared one, Spark books their jobs under each other's queries.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]

@@ -51,9 +51,9 @@ def test_run_failure_ignores_how_the_scored_runs_ended(spark, odd, tmp_path):
     assert after == pytest.approx(before)
 
 
-def test_run_failure_gives_every_project_a_weight_of_its_own(spark):
+def test_run_failure_gives_every_project_a_weight_of_its_own(spark, tmp_path):
     past = spark.range(20_000).selectExpr("id AS run_id", "int(id % 2) AS label", "array('feed=' || id) AS traits")
-    model = run_failure.train(past)
+    model = run_failure.train(past, f"{tmp_path}/model")
     assert model.stages[-1].numFeatures > 20_000
     assert run_failure.score(model, past).where("round(risk) != label").isEmpty()
 
