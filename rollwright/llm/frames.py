@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollwright.scale.joins import lookup
@@ -14,6 +14,7 @@ KEY = ("_id", "_version")
 BROADCAST_BYTES = 32 * 2**20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -33,10 +34,20 @@ def readable(text: Column) -> Column:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and the :func:`readable` ``text``."""
+    """Just ``doc_id`` and the :func:`readable` ``text``, for handing to Python."""
+    prefer_small_batches(docs.sparkSession)
     return docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), readable(docs["text"]).alias("text"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size. No result depends on it.
+
+    Each task holds several copies of a batch outside the JVM's heap, which at Spark's default is hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder, free the shuffle files that led to them, and read them back."""
     settings = rows.sparkSession.conf

@@ -21,10 +21,12 @@ from rollwright.llm.arrays import (
     text_slices,
     to_lists,
 )
+from rollwright.llm.frames import prefer_small_batches
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """Replace the column ``text`` by ``shingles``."""
+    prefer_small_batches(docs.sparkSession)
     others = docs.drop("text").schema
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
