@@ -16,15 +16,14 @@ from rollwright.functions.sql import exprs
 from rollwright.llm.frames import KEY, join_checked, keyed, store
 from rollwright.scale.joins import lookup
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # No word holds a space. Each row's words end with one of these, and its position is the number of words before it.
 _END, _END_WITHOUT_ID = " end", " end without id"
 
 
 def words(text: Column | str) -> Column:
     """The runs of digits, letters and characters beyond ASCII, with A-Z in lower case. Null has no words."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.transform(_as_written(text), _lowered)
 
 
 def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
@@ -34,8 +33,8 @@ def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFra
     ``vocabulary`` (column ``word``) only the lists of those words are kept, which is all that their phrases need.
     """
     end = F.when(F.isnull("doc_id"), _END_WITHOUT_ID).otherwise(_END)
-    postings = keyed(docs).select(*KEY, F.posexplode_outer(F.array_append(words("text"), end)))
-    postings = postings.selectExpr("xxhash64(col) AS term", *KEY, "pos AS position")
+    postings = keyed(docs).select(*KEY, F.posexplode_outer(F.array_append(_as_written("text"), end)))
+    postings = postings.select(F.xxhash64(_lowered(postings["col"])).alias("term"), *KEY, F.expr("pos AS position"))
     if vocabulary is not None:
         ends = docs.sparkSession.sql(f"VALUES ('{_END}'), ('{_END_WITHOUT_ID}')")
         terms = vocabulary.select("word").union(ends).selectExpr("xxhash64(word) AS term").distinct()
@@ -82,6 +81,16 @@ def search_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
     return matches.where("complete").select("phrase_id", *KEY, "start", "end", "distance")
 
 
+def _as_written(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+
+
+def _lowered(word: Column) -> Column:
+    """``lower`` is much faster than ``translate``, but would also change letters beyond ASCII."""
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
+
+
 def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """For each phrase whose words all occur: its ``terms``, the two rarest and the ``gap`` from one to the other."""
     terms = phrases.selectExpr("phrase_id", "posexplode(transform(words, word -> xxhash64(word))) AS (offset, term)")
