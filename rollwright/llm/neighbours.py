@@ -24,8 +24,7 @@ from rollwright.llm.frames import join_checked, store
 from rollwright.llm.hnsw import NO_NODE, Graph
 
 _SHARD = ("dimension", "cell", "part")
-_NODES = """dimension int, cell int, part bigint,
-    node int, vec_ids array<bigint>, vector array<double>, neighbours array<int>"""
+_NODES = "dimension int, cell int, part bigint, node int, vec_ids array<bigint>, vector {}, neighbours array<int>"
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()), ("cell", pa.int32())])
 _FEWEST_CELLS = 4
 _SAMPLE_ROWS_PER_CELL = 16
@@ -85,7 +84,8 @@ def build_vector_index(
     shards = join_checked(placed, parts, "dimension", "cell", how="inner")
     shards = shards.selectExpr("*", "pmod(xxhash64(vec_id, vector), n_parts) AS part")
     # A fixed number of partitions keeps Spark from merging shards that are small to read but slow to work on.
-    nodes = shards.repartition(4 * n_shards, *_SHARD).groupBy(*_SHARD).applyInArrow(build, _NODES)
+    shards = shards.repartition(4 * n_shards, *_SHARD).groupBy(*_SHARD)
+    nodes = shards.applyInArrow(build, _NODES.format(dict(vectors.dtypes)["vector"]))
     return VectorIndex(store(nodes), parts, cells, n_cells, n_shards, degree)
 
 
@@ -144,7 +144,9 @@ def measure_recall(found: DataFrame, truth: DataFrame) -> float:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS vector")
+    """Single precision is kept, at half the size, until the scores are computed."""
+    number = "float" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"cast(embedding AS array<{number}>) AS vector")
     finite = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
     return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)").selectExpr(
         "*", "size(vector) AS dimension"
@@ -191,14 +193,14 @@ def _searcher(degree: int, k: int, breadth: int | None) -> Callable[[pa.Table, p
         if not len(nodes) or not len(queries):
             return _FOUND.empty_table()
         nodes = nodes.sort_by("node")
-        vectors, (ids, n_ids) = _matrix(nodes), from_lists(nodes["vec_ids"])
+        vectors, (ids, n_ids) = _matrix(nodes).astype(float), from_lists(nodes["vec_ids"])
         graph = Graph(vectors, degree)
         graph.restore(from_lists(nodes["neighbours"])[0])
         n_kept = min(max(breadth or 0, 2 * k + 2), len(nodes))
         step, results = max(1, _STEP_NODES // n_kept), []
         for first in range(0, len(queries), step):
             some = queries.slice(first, step)
-            asked = _matrix(some)
+            asked = _matrix(some).astype(float)
             if breadth:
                 near = graph.search(asked, n_kept)
             else:
