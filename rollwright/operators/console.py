@@ -81,6 +81,13 @@ def versions_reached(run_lines: DataFrame) -> DataFrame:
     return run_lines.where(starts_with("line", NOW_AT)).groupBy("run_id").agg(*exprs(last_said))
 
 
+def version_effects(runs: DataFrame, run_lines: DataFrame) -> DataFrame:
+    """The runs that announced a new ``version``, however they ended, and with a null one those that uninstalled."""
+    telling = run_lines.where(f"{starts_with('line', NOW_AT)} OR line = '{UNINSTALLED}'")
+    records = run_records(runs, telling).where("version IS NOT NULL OR outcome = 'removed'")
+    return records.selectExpr("run_id", "version")
+
+
 def funnel(runs: DataFrame, run_lines: DataFrame) -> DataFrame:
     """Per project and week, how many runs chose a target, then fetched, then unpacked, then installed.
 

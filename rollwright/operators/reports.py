@@ -70,6 +70,18 @@ def periods(observed: DataFrame, weight: str = "1L") -> DataFrame:
     )
 
 
+def changes(observed: DataFrame) -> DataFrame:
+    """Each step from one of the :func:`periods` to the next, with the last report before it as ``unchanged_at``."""
+    ended = series(observed, INSTALLATION, "reported_at", "report_id", "version", {}).where("next_at IS NOT NULL")
+    return ended.selectExpr(
+        *INSTALLATION,
+        "last_at AS unchanged_at",
+        "next_at AS changed_at",
+        "state AS previous_version",
+        "next_state AS version",
+    )
+
+
 def daily_adoption(history: DataFrame, version_reports: DataFrame) -> DataFrame:
     """How many hosts ran each version at the end of each day, up to the day of the last report.
 

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollwright.functions.sql import exprs
+from rollwright.functions.sql import exprs, literal
 from rollwright.functions.text import or_default
 from rollwright.functions.versions import NOTHING_NEWER, installed_parts, release_parts
-from rollwright.operators.archives import with_layout, with_shipped
+from rollwright.operators import layout
+from rollwright.operators.archives import REQUIRED, SHIPPED, with_layout, with_shipped
 from rollwright.operators.platform import manager_detail, missing_requirements
 from rollwright.scale.running import in_order
 
 SITE = or_default("site", "unknown")
-# What the service manager prints in front of a unit that has failed.
-FAILED_UNIT_MARK = "●"
 
 
 def plan(
@@ -169,17 +168,35 @@ def prerequisites(planned: DataFrame) -> DataFrame:
     )
 
 
-def hazards(installing: DataFrame, restarts: DataFrame) -> DataFrame:
-    """What will go wrong on hosts that the plan lets install, given the ``restarts`` of their services.
+def preflight(installing: DataFrame, stop_checks: DataFrame, observed_files: DataFrame) -> DataFrame:
+    """The ``verdict`` on each of the :func:`installs`, which have to keep their hosts' three folder settings.
 
-    The installer names all instances to the service manager in one word, cut from the start of their lines. The stop
-    fails, and the install with it, if a line starts with the mark of a failed unit or if there are several. It also
-    copies the archive's files without checking that they are there, which leaves the host half updated.
+    A stop that fails ends the install before anything is copied. After it the installer copies the archive's files
+    without checking that they are there: a missing one leaves the old file in place, or none. Where it has to create
+    the config folder, it restarts a running service on an empty config.
     """
-    stops = restarts.where("action = 'restart'").groupBy("host_id")
-    stops = stops.agg(*exprs(f"bool_or(stop_unit = '{FAILED_UNIT_MARK}') AS has_failed", "count(*) > 1 AS has_several"))
-    failing = stops.where("has_failed OR has_several").selectExpr(
-        "host_id", "'stop_fails' AS hazard", "if(has_failed, 'failed_instance', 'several_instances') AS detail"
+    members = {path_id: rule for path_id, rule in layout.RULES.items() if rule.member in REQUIRED}
+    lacks = {
+        path_id: f"shipped.{rule.member} IS NULL AND NOT {layout.is_present(literal(rule.unless))}"
+        for path_id, rule in members.items()
+    }
+    names = ", ".join(f"if({lacks[path_id]}, {SHIPPED[rule.member]}, NULL)" for path_id, rule in members.items())
+    leaves_gap = " OR ".join(f"{lacks[path_id]} AND NOT {layout.is_present(path_id)}" for path_id in members)
+    has_config = layout.is_present(f"if({layout.USES_FRAGMENTS}, {layout.FRAGMENT_DIR}, {layout.CONFIG_DIR})")
+    needed = [*members, layout.DATA_MARKER, layout.CONFIG_DIR, layout.FRAGMENT_DIR]
+    stops = stop_checks.selectExpr("host_id", "finding AS stop_finding", "aborts")
+    hosts = layout.with_presence(installing, observed_files, needed).join(stops, "host_id", "left")
+    return hosts.selectExpr(
+        "host_id",
+        "artifact_id",
+        f"array_compact(array({names})) AS missing_members",
+        "stop_finding",
+        f"""CASE
+            WHEN aborts THEN 'stop_fails'
+            WHEN {leaves_gap} THEN 'broken'
+            WHEN size(missing_members) > 0 THEN 'partial'
+            WHEN stop_finding = 'other_unit' THEN 'wrong_service'
+            WHEN stop_finding = 'ok' AND NOT {has_config} THEN 'blank_config'
+            ELSE 'ready'
+        END AS verdict""",
     )
-    lacking = "explode(array_distinct(missing_members))"
-    return failing.union(with_layout(installing).selectExpr("host_id", "'missing_member'", lacking))

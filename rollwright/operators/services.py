@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from rollwright.functions.paths import parent
 from rollwright.functions.sql import exprs, one_row_each, record
 from rollwright.functions.text import field, has_word, is_set, starts_with
 from rollwright.functions.versions import start_form
 from rollwright.operators import layout
 from rollwright.operators.layout import USES_FRAGMENTS, path_of
-from rollwright.scale.joins import lookup
+from rollwright.scale.joins import lookup, prefilter
 from rollwright.sources.scratch import materialize
 
 # SQL over a host of with_units: whether the installer finds its service running and so stops it first.
 IS_RUNNING = f"(known AND {is_set('pids')})"
 
 _INSTANCE_LINE = r"^[ \t●]*+([^ \t]+@[^ \t]+\.service)(?![^ \t])"
+_INSTANCE_NAME = "substring(unit, length(project) + 2, length(unit) - length(project || '@.service'))"
+_LISTED_UNIT = r"^[ \t]*+(?:●[ \t]++)?+([^ \t]++)"
+_CONFIG_OPTION = r"(?s) -(config|confdir) (.*)"
 _EXEC_START = r"(?dm)^[ \t\r]*+ExecStart=(.*+)"
 
 
@@ -48,6 +52,71 @@ def restarts(hosts: DataFrame, unit_lines: DataFrame) -> DataFrame:
     return units.selectExpr("*", "if(stop_unit IS NULL, 'start_by_hand', 'restart') AS action")
 
 
+def stop_checks(hosts: DataFrame, unit_lines: DataFrame) -> DataFrame:
+    """Per host whose service the installer would stop: the ``stop_argument``, its ``finding`` and if that ``aborts``.
+
+    The installer hands all of :func:`with_units` to the service manager as one name. Several units make no valid name,
+    nor does the mark in front of a failed unit, and a look-alike of the project stops somebody else's service. The
+    units are gathered only for a caller that reads ``stop_argument``.
+    """
+    with_process = hosts.where(is_set("pids")).selectExpr("host_id", "project")
+    found = _mentions(with_process, unit_lines).groupBy("host_id")
+    found = found.agg(
+        *exprs(
+            "bool_or(instance IS NULL) AS known",
+            "min(instance) AS first_unit",
+            "max(instance) AS last_unit",
+            "sort_array(collect_set(instance)) AS units",
+        )
+    )
+    return with_process.join(found.where("known"), "host_id").selectExpr(
+        "host_id",
+        r"if(first_unit IS NULL, project || '.service', array_join(units, '\n')) AS stop_argument",
+        """CASE
+            WHEN first_unit != last_unit THEN 'several_units'
+            WHEN NOT contains(first_unit, '.') THEN 'not_a_unit'
+            WHEN NOT startswith(first_unit, project || '@') THEN 'other_unit'
+            ELSE 'ok'
+        END AS finding""",
+        "finding IN ('several_units', 'not_a_unit') AS aborts",
+    )
+
+
+def instance_configs(hosts: DataFrame, unit_lines: DataFrame, observed_files: DataFrame) -> DataFrame:
+    """Per loaded ``instance``: the ``config_path`` that its template's real start command names, and a ``finding``.
+
+    ``-config`` needs a file or link at that path, and ``-confdir`` one directly in that folder that ends in ``.json``.
+    """
+    option, rest = (f"regexp_extract(only_command, r'{_CONFIG_OPTION}', {group})" for group in (1, 2))
+    templates = effective_start_commands(hosts, observed_files).where("unit = 'template'")
+    templates = templates.selectExpr(
+        "host_id",
+        "n_commands",
+        f"{option} AS option",
+        f"if(option != '', trim(TRAILING '/' FROM substring_index({rest}, ' -', 1)), NULL) AS pattern",
+    )
+    wanted = lookup(_instances(hosts, unit_lines), templates, "host_id")
+    wanted = materialize(wanted.selectExpr("* EXCEPT (pattern)", "replace(pattern, '%i', instance) AS config_path"))
+    uses = [
+        record(option="'config'", config_path="path"),
+        record(option="'confdir'", config_path=f"if(path LIKE '%/%.json', {parent('path')}, NULL)"),
+    ]
+    key = ["host_id", "option", "config_path"]
+    configs = observed_files.where("kind != 'dir'").selectExpr("host_id", one_row_each(uses), "true AS is_there")
+    configs = prefilter(configs.where("config_path IS NOT NULL"), wanted, *key).distinct()
+    return lookup(wanted, configs, *key).selectExpr(
+        "host_id",
+        "instance",
+        "config_path",
+        """CASE
+            WHEN n_commands IS NULL THEN 'no_template'
+            WHEN n_commands != 1 THEN 'bad_command'
+            WHEN config_path IS NULL THEN 'unknown'
+            ELSE if(is_there, 'ok', 'missing')
+        END AS finding""",
+    )
+
+
 def unconfigured_instances(hosts: DataFrame, unit_lines: DataFrame, observed_files: DataFrame) -> DataFrame:
     """The loaded instances whose own config, ``<name>.json`` in the config folder, is not there to restart them with.
 
@@ -58,9 +127,8 @@ def unconfigured_instances(hosts: DataFrame, unit_lines: DataFrame, observed_fil
     loaded = unit_lines.where("listing = 'running' AND contains(line, '@')")
     units = loaded.selectExpr("host_id", f"regexp_extract(line, r'{_INSTANCE_LINE}') AS unit").distinct()
     own = lookup(units, folders, "host_id", how="inner").where("startswith(unit, project || '@')")
-    name = "substring(unit, length(project) + 2, length(unit) - length(project || '@.service'))"
     configs = observed_files.where("kind != 'dir' AND endswith(path, '.json')")
-    return own.selectExpr("host_id", f"dir || '/' || {name} || '.json' AS path", "unit").join(
+    return own.selectExpr("host_id", f"dir || '/' || {_INSTANCE_NAME} || '.json' AS path", "unit").join(
         configs, ["host_id", "path"], "anti"
     )
 
@@ -163,6 +231,15 @@ def _start_directives(observed_files: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _instances(hosts: DataFrame, unit_lines: DataFrame) -> DataFrame:
+    """The name of each loaded ``instance`` of the host's project, failed ones included."""
+    loaded = unit_lines.where("listing = 'running' AND contains(line, '@')")
+    units = loaded.selectExpr("host_id", f"regexp_extract(line, r'{_LISTED_UNIT}') AS unit").distinct()
+    own = lookup(units, hosts.selectExpr("host_id", "project"), "host_id", how="inner")
+    own = own.where("startswith(unit, project || '@') AND endswith(unit, '.service')")
+    return own.selectExpr("host_id", f"{_INSTANCE_NAME} AS instance").where("instance != ''")
+
+
 def _mentions(hosts: DataFrame, unit_lines: DataFrame) -> DataFrame:
     """One row per line on the host's project: with the first field as ``instance``, or null for a unit file."""
     candidates = unit_lines.where("listing = 'files' OR (listing = 'running' AND contains(line, '@'))")

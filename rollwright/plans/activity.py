@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollwright.operators import console, runs, transfers
+from rollwright.operators import attribution, console, ledger, reports, runs, transfers
 from rollwright.plans import views
 from rollwright.scale.parallel import side_by_side
 from rollwright.sources.fleet import Fleet
@@ -37,6 +37,21 @@ def run_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return stored.drop("day")
 
 
+def installed_file_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay what the runs installed and removed on each host, and hold it against the file scan. Keeps ``ledger``."""
+    fleet = Fleet(spark, data_dir)
+    checked = ledger.check_against_scan(ledger.replay(ledger.file_events(fleet.run_lines)), fleet.observed_files)
+    with Store(spark, out_dir, "installed_file_ledger").rewrite() as draft:
+        return draft.replace("ledger", checked)
+
+
+def version_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each reported change of version to the run that made it, to find changes made outside the installer."""
+    fleet = Fleet(spark, data_dir)
+    effects = console.version_effects(fleet.installer_runs, fleet.run_lines)
+    return attribution.attribute_changes(reports.changes(views.observations(fleet)), fleet.installer_runs, effects)
+
+
 def install_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per project and week how many updates get through each stage, from the target to the new version."""
     fleet = Fleet(spark, data_dir)

@@ -52,6 +52,12 @@ def start_command_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.start_command_drift(services.effective_start_commands(fleet.hosts, fleet.observed_files))
 
 
+def instance_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check for each service instance that the config named by its template's real start command is there."""
+    fleet = Fleet(spark, data_dir)
+    return services.instance_configs(fleet.hosts, fleet.unit_lines, fleet.observed_files)
+
+
 def unconfigured_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find service instances that would not come up again after a restart, because their own config is missing."""
     fleet = Fleet(spark, data_dir)

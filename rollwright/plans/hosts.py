@@ -61,6 +61,12 @@ def select_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.with_units(fleet.hosts, fleet.unit_lines).selectExpr("host_id", "units", "known", "used_default")
 
 
+def service_stop_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find running hosts on which an install or removal could not stop the service, or would stop another one."""
+    fleet = Fleet(spark, data_dir)
+    return services.stop_checks(fleet.hosts, fleet.unit_lines)
+
+
 def proxy_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each host's download proxies to their exit, to find chains that break, loop or are not running."""
     return proxies.chains(Fleet(spark, data_dir).hosts)

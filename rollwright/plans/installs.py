@@ -50,14 +50,21 @@ def site_download_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_restart_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the units that each planned install restarts, or that have to be started by hand afterwards."""
     fleet = Fleet(spark, data_dir)
-    return services.restarts(_installing(fleet), fleet.unit_lines)
+    installing = rollout.installs(_plan(fleet, "pids")).selectExpr("host_id", "project", "pids")
+    return services.restarts(materialize(installing), fleet.unit_lines)
 
 
-def rollout_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warn of planned installs that cannot stop their service, or whose archive lacks a file that they copy."""
+def rollout_preflight(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tell of each planned install whether it would abort, leave files missing or restart on an empty config.
+
+    Keeps ``verdicts``.
+    """
     fleet = Fleet(spark, data_dir)
-    installing = _installing(fleet)
-    return rollout.hazards(installing, services.restarts(installing, fleet.unit_lines))
+    plan = _plan(fleet, "pids", "dat_path", "json_path", "jsons_path")
+    installing = materialize(rollout.installs(plan).drop("download"))
+    verdicts = rollout.preflight(installing, services.stop_checks(installing, fleet.unit_lines), fleet.observed_files)
+    with Store(spark, out_dir, "rollout_preflight").rewrite() as draft:
+        return draft.replace("verdicts", verdicts)
 
 
 def canary_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +80,3 @@ def rollout_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _plan(fleet: Fleet, *keep: str) -> DataFrame:
     return views.planned(fleet, views.gated(fleet, fleet.hosts), *keep)
-
-
-def _installing(fleet: Fleet) -> DataFrame:
-    return materialize(rollout.installs(_plan(fleet, "pids")).selectExpr("host_id", "project", "pids", "shipped"))

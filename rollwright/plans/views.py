@@ -23,9 +23,14 @@ def verified_artifacts(fleet: Fleet) -> DataFrame:
     return downloads.with_verification(fleet.artifacts, fleet.digest_texts)
 
 
+def observations(fleet: Fleet) -> DataFrame:
+    """The one version report that counts per host, project and moment."""
+    return reports.observations(reports.readable(reports.parse_reports(fleet.version_reports)))
+
+
 def version_history(fleet: Fleet) -> DataFrame:
     """The periods in which each host ran each version, from all reports at once."""
-    return reports.periods(reports.observations(reports.readable(reports.parse_reports(fleet.version_reports))))
+    return reports.periods(observations(fleet))
 
 
 def gated(fleet: Fleet, hosts: DataFrame, *more_facts: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 from tests.brute_force.base import first, grouped, indexed, job, lower_median
 from tests.brute_force.feeds import accepted
 from tests.brute_force.hosts import machine_of, manager_of, refusal_of
+from tests.brute_force.versions import host_version_history, parse_version_reports
 
 STOPPED, STARTED, UNINSTALLED = "info: service stopped", "info: service started", "info: uninstalled"
 SWITCHES = {"-c": "check", "--check": "check", "-f": "force", "--force": "force", "-h": "help", "--help": "help"}
@@ -214,3 +215,42 @@ def proxy_reliability(t):
         rate, prior = Fraction(sum(today), len(today)), Fraction(sum(week), len(week) or 1)
         spike = bool(week) and sum(today) >= 5 and rate > 2 * prior
         yield proxy, day, len(today), sum(today), float(rate), float(prior) if week else None, spike
+
+
+@job("host_id path n_installs run_id installed_at removed_at finding")
+def installed_file_ledger(t):
+    for host_id, lines in indexed(t, "run_lines", "host_id").items():
+        installs, removed_at = defaultdict(list), {}
+        for row in sorted(lines, key=lambda row: (row.logged_at, row.run_id, row.line_no)):
+            verb, slash, rest = (row.line or "").partition("/")
+            path = (slash + rest).rstrip("/")
+            if verb + slash == "installed: /":
+                installs[path].append(row)
+                removed_at.pop(path, None)
+            elif verb + slash == "removed: /":
+                for held in installs:
+                    if held == path or held.startswith(f"{path}/"):
+                        removed_at.setdefault(held, row.logged_at)
+        seen = {row.path for row in indexed(t, "observed_files", "host_id").get(host_id, [])}
+        for path, rows in installs.items():
+            findings = ("removed", "reappeared") if path in removed_at else ("vanished", "present")
+            finding = findings[path in seen] if seen else "unscanned"
+            yield host_id, path, len(rows), rows[-1].run_id, rows[-1].logged_at, removed_at.get(path), finding
+
+
+@job("host_id project changed_at previous_version version n_runs cause run_id")
+def version_change_attribution(t):
+    def installation(row):
+        return row.host_id, row.project
+
+    effects = {r.run_id: r.version for r in run_outcomes(t) if r.version is not None or r.outcome == "removed"}
+    reports = grouped((row for row in parse_version_reports(t) if row.state != "unreadable"), installation)
+    runs = grouped(sorted(t.installer_runs, key=lambda run: (run.started_at, run.run_id)), installation)
+    for key, periods in grouped(host_version_history(t), installation).items():
+        for old, new in pairwise(periods):
+            since = max(row.reported_at for row in reports[key] if row.reported_at < new.valid_from)
+            begun = [run for run in runs[key] if run.started_at <= new.valid_from]
+            ids = [run.run_id for run in begun if (run.ended_at or run.started_at) >= since]
+            makers = [run_id for run_id in ids if run_id in effects and effects[run_id] == new.version]
+            cause = first(("installer", makers), ("unconfirmed", ids), otherwise="outside")
+            yield *key, new.valid_from, old.version, new.version, len(ids), cause, [None, *makers][-1]

@@ -258,3 +258,31 @@ def unconfigured_instances(t):
             path = f"{paths_of(host)[7]}/{name}.json"
             if name and unit == f"{host.project}@{name}.service" and path not in present:
                 yield host.host_id, path, unit
+
+
+def _instances(t, host):
+    for row in of_host(t, "unit_lines", host):
+        words = [*fields(row.line or ""), "", ""]
+        unit = words[words[0] == "●"]
+        name = unit.removeprefix(f"{host.project}@").removesuffix(".service")
+        if row.listing == "running" and name and unit == f"{host.project}@{name}.service":
+            yield name
+
+
+@job("host_id instance config_path finding")
+def instance_config_check(t):
+    templates = {row.host_id: row.commands for row in effective_start_commands(t) if row.unit == "template"}
+    for host in t.hosts:
+        commands = templates.get(host.host_id)
+        paths = {row.path for row in of_host(t, "observed_files", host) if row.kind != "dir"}
+        for name in set(_instances(t, host)):
+            if commands is None or len(commands) != 1:
+                yield host.host_id, name, None, "no_template" if commands is None else "bad_command"
+            elif options := [option for option in (" -config ", " -confdir ") if option in commands[0]]:
+                option = min(options, key=commands[0].index)
+                config = commands[0].partition(option)[2].partition(" -")[0].rstrip("/").replace("%i", name)
+                fragments = any(_directly_in(path, config) and path.endswith(".json") for path in paths)
+                is_there = config in paths if option == " -config " else fragments
+                yield host.host_id, name, config, "ok" if is_there else "missing"
+            else:
+                yield host.host_id, name, None, "unknown"

@@ -94,6 +94,20 @@ def select_units(t):
         yield host.host_id, sorted(units) or [f"{host.project}.service"], known, not units
 
 
+@job("host_id stop_argument finding aborts")
+def service_stop_check(t):
+    for host, found in zip(t.hosts, select_units(t)):
+        if found.known and host.pids:
+            finding = first(
+                ("ok", found.used_default),
+                ("several_units", len(found.units) > 1),
+                ("not_a_unit", "." not in found.units[0]),
+                ("other_unit", not found.units[0].startswith(f"{host.project}@")),
+                otherwise="ok",
+            )
+            yield host.host_id, "\n".join(found.units), finding, finding in ("several_units", "not_a_unit")
+
+
 @job("table_name verdict n_rows n_hosts")
 def host_snapshot_load(t):
     known = {host.host_id for host in t.hosts}

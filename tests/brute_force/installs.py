@@ -8,7 +8,14 @@ from tests.brute_force.artifacts import download_of, files_of, layout_of, result
 from tests.brute_force.base import first, grouped, indexed, installed_parts, job, keyed, most_frequent, parts
 from tests.brute_force.feeds import feed_version
 from tests.brute_force.files import config_folder, paths_of, present_ids, reconcile_files, within
-from tests.brute_force.hosts import commands, manager_of, missing_requirements, refusal_of, select_units
+from tests.brute_force.hosts import (
+    commands,
+    manager_of,
+    missing_requirements,
+    refusal_of,
+    select_units,
+    service_stop_check,
+)
 from tests.brute_force.versions import target_of, update_check
 from tests.support.tables import sha256
 
@@ -108,15 +115,24 @@ def rollout_prerequisites(t):
                 yield host.host_id, command, package, f"{manager_of(t, host).install_command} {package}"
 
 
-@job("host_id hazard detail")
+@job("host_id artifact_id missing_members stop_finding verdict")
 def rollout_preflight(t):
+    blank = {row.host_id for row in reconcile_files(t) if row.path_id in (7, 9) and row.action == "write"}
     for host, archive in installs(t):
-        found = keyed(select_units, t)[host.host_id]
-        detail = first(("failed_instance", "●" in found.units), ("several_instances", len(found.units) > 1))
-        if found.known and host.pids and detail:
-            yield host.host_id, "stop_fails", detail
-        for member in set(layout_of(t, archive, host.project)[0]):
-            yield host.host_id, "missing_member", member
+        present, stop = present_ids(t, host), keyed(service_stop_check, t).get(host.host_id)
+        unit, finding = f"systemd/system/{host.project}", stop and stop.finding
+        data_files = {} if 6 in present else {4: "geoip.dat", 5: "geosite.dat"}
+        copied = {1: host.project, **data_files, 23: f"{unit}.service", 24: f"{unit}@.service"}
+        missing = {path_id: name for path_id, name in copied.items() if name not in files_of(t, archive)}
+        verdict = first(
+            ("stop_fails", stop and stop.aborts),
+            ("broken", missing.keys() - present),
+            ("partial", missing),
+            ("wrong_service", finding == "other_unit"),
+            ("blank_config", finding == "ok" and host.host_id in blank),
+            otherwise="ready",
+        )
+        yield host.host_id, archive, list(missing.values()), finding, verdict
 
 
 @job("host_id path mode sha256 change")

@@ -261,13 +261,65 @@ def test_the_preflight_and_the_instances_without_a_config(spark, tmp_path):
         observed_files=numbered([{}] * 6, path="/usr/local/etc/agent/a.json", kind="file"),
         **released("agent", "geoip.dat", "systemd/system/agent.service", "systemd/system/agent@.service"),
     )
-    stops = [(2, "stop_fails", "several_instances"), (3, "stop_fails", "failed_instance")]
-    lacking = [(host_id, "missing_member", "geosite.dat") for host_id in range(5)]
-    assert_same_rows(installs.rollout_preflight(spark, data_dir), stops + lacking)
+    verdicts = [("ok", "broken"), ("ok", "broken"), ("several_units", "stop_fails"), ("not_a_unit", "stop_fails")]
+    verdicts += [(None, "broken")]
+    expected = [(host_id, ["geosite.dat"], *verdict) for host_id, verdict in enumerate(verdicts)]
+    assert_same_rows(installs.rollout_preflight(spark, data_dir).drop("artifact_id"), expected)
     unconfigured = files.unconfigured_instances(spark, data_dir).select("host_id", "unit")
     assert_same_rows(unconfigured, [(2, "agent@b.service"), (3, "agent@c.service")])
 
 
+def test_what_the_preflight_makes_of_an_archive_without_a_data_file(spark, tmp_path):
+    marker, config = "/usr/local/share/agent/.undat", "/usr/local/etc/agent"
+    cases = {
+        "broken": [config],
+        "partial": ["/usr/local/share/agent/geosite.dat"],
+        "wrong_service": [marker],
+        "blank_config": [marker],
+        "ready": [marker, config],
+    }
+    look_alike = {"host_id": 2, "listing": "running", "line": "my-agent@a.service loaded"}
+    data_dir = write_fleet(
+        tmp_path / "in",
+        hosts=numbered([{"pids": "7"}] * 5, **SUPPORTED),
+        host_commands=numbered([{}] * 5, command="apt"),
+        unit_lines=[look_alike, *numbered([{}] * 5, listing="files", line="agent.service enabled")],
+        observed_files=[dict(host_id=n, path=p, kind="file") for n, some in enumerate(cases.values()) for p in some],
+        **released("agent", "geoip.dat", "systemd/system/agent.service", "systemd/system/agent@.service"),
+    )
+    for _ in ("first run", "rerun"):
+        verdicts = installs.rollout_preflight(spark, data_dir, str(tmp_path / "out"))
+        assert_same_rows(verdicts.select("host_id", "verdict"), list(enumerate(cases)))
+
+
+def test_an_instance_needs_the_config_that_its_start_command_names(spark, tmp_path):
+    cases = [
+        ("run -config /etc/%i/%i.json -confdir /none", "/etc/a/a.json", "ok"),
+        ("-confdir /etc/%i// -v", "/etc/a", "ok"),
+        ("-confdir /etc", "/etc", "missing"),
+        ("-config /etc/%i", "/etc/a", "missing"),
+        ("-config=/etc/a/a.json", None, "unknown"),
+        ("-config /etc/a/a.json\nExecStart=other", None, "bad_command"),
+        (None, None, "no_template"),
+    ]
+    everywhere = [{}] * len(cases)
+    templates = [{"content": f"ExecStart=agent {options}"} for options, *_ in cases[:-1]]
+    data_dir = write_fleet(
+        tmp_path,
+        hosts=numbered(everywhere, **SUPPORTED),
+        unit_lines=[
+            row
+            for line in (" ●\tagent@a.service failed", "●agent@b.service", "agent@.service", "● ● agent@c.service")
+            for row in numbered(everywhere, listing="running", line=line)
+        ],
+        observed_files=numbered(templates, path="/etc/systemd/system/agent@.service", kind="file")
+        + numbered(everywhere, path="/etc/a/a.json", kind="link")
+        + numbered(everywhere, path="/etc/a", kind="dir"),
+    )
+    expected = [(host_id, "a", *case[1:]) for host_id, case in enumerate(cases)]
+    assert_same_rows(files.instance_config_check(spark, data_dir), expected)
+
+
 def test_a_run_that_announces_its_new_version_has_cleaned_up(spark, tmp_path):
     unpacked, ended = "info: unpacked into /tmp/a", "info: now at v2"
     printed = [[unpacked], [unpacked, "removed: /tmp/a"], [unpacked, ended], [ended, unpacked]]
