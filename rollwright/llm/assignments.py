@@ -1,7 +1,8 @@
 """Reading source code and configuration as assignments of literals to names, with constants propagated.
 
 One lexer serves the usual syntaxes: ``name = value``, ``name: value``, ``:=`` and ``=>``, quoted and subscripted names,
-type annotations, ``#define`` and ``ENV`` lines, XML elements and passwords in addresses.
+type annotations, ``#define`` and ``ENV`` lines, long command-line options, setter calls, XML elements, pairs of name
+and value fields, and passwords in addresses. Triple-quoted strings and YAML blocks may span lines.
 """
 
 from __future__ import annotations
@@ -10,17 +11,28 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-_STRING = r"""[rbuf@]?(?P<quote>\"\"\"|'''|["'`])(?P<string>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)"""
+_QUOTE = r"""(?P<quote>(?P<triple>\"\"\"|''')|["'`])"""
+_STRING = rf"[rbuf@]?{_QUOTE}(?P<string>(?:\\.|(?!(?P=quote))(?(triple)(?s:.)|[^\\\n]))*+)(?P=quote)"
 _TYPE = r"(?::[ \t]*&?(?:'static )?[A-Za-z][\w.]*+(?:\[\w+\])?\??[ \t]+(?==[ \t])|[ \t]+string\b|\[\])"
 _TARGET = re.compile(
     rf"""
       ://[^\s:/@]*+:(?P<in_address>[^\s/@]++)@
     | <(?P<element>[A-Za-z_][\w.-]*+)>(?P<content>[^<\n]++)</
     | (?:\#define|\bENV)[ \t]+(?P<declared>\w++)[ \t]+
+    | --(?<!\S--)(?P<option>[A-Za-z][\w-]*+)[ \t]++(?!-)
+    | \b(?:
+          set(?P<property>[A-Z_]\w*+)\((?!\s*+["'][\w.-]++["']\s*+,)
+        | (?:define|put|putenv|set\w*+)\(\s*+["'](?P<argument>[\w.-]++)["']\s*+,
+        | (?:name|key)["']?[ \t]*+[:=][ \t]*+["']?(?P<field>[\w.-]++)["']?,?\s++["']?value["']?[ \t]*+[:=]
+      )
     | (?<![\w.])(?<!\w-)(?P<name>[A-Za-z_](?:[\w.]|-(?=\w))*+)["']?\]?{_TYPE}?[ \t]*+(?::=|=>|=(?!=)|:(?![:]|//))
     """,
     re.VERBOSE,
 )
+# A block's own text ends where one within it opens, so no line is read for two blocks.
+_BLOCK_MARK = r"[ \t]*+[|>][+-]?[ \t\r]*+\n"
+_BLOCK_LINE = rf"(?!.*:{_BLOCK_MARK}).*+"
+_BLOCK = re.compile(rf"(?<=:){_BLOCK_MARK}(?P<indent> ++)(?P<lines>{_BLOCK_LINE}(?:\n(?P=indent){_BLOCK_LINE})*+)")
 _OPERAND = re.compile(rf"""[ \t(]*+(?:{_STRING}|(?P<bare>(?:\$\{{\w+\}}|[^\s"'`,;&<>(){{}}\[\]])++)(?![(\[]))""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||\.\.?(?=[\s"'$])|or\b)\s*+|[ \t]*+(?=["'])""")
 _FALLBACK = re.compile(r"""[ \t]*+[\w.]++\(\s*+["']\w++["']\s*+,""")
@@ -37,7 +49,7 @@ class Value:
 
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Each assignment in the text, in order. A name stands for the value that it was last given."""
-    if not any(mark in text for mark in ("=", ":", "</", "#define", "ENV")):
+    if not any(mark in text for mark in ("=", ":", "</", "#define", "ENV", "--", "(")):
         return
     constants: dict[str, Value] = {}
     read_up_to = 0
@@ -47,7 +59,7 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         elif target["element"]:
             name, value = target["element"], Value([(*target.span("content"), True)])
         elif target.end() >= read_up_to:
-            name = target["declared"] or target["name"]
+            name = target[target.lastgroup]
             value, read_up_to = _expression(text, target.end(), constants)
             constants[name] = value
         else:
@@ -58,9 +70,13 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
 def _expression(text: str, position: int, constants: dict[str, Value]) -> tuple[Value, int]:
     """The operands that are joined from here on, and the end of the last bare one.
 
-    A string may hold further assignments, as a connection string does, but a bare word does not. A call has no known
-    value, except for the default in one such as ``getenv("NAME", "default")``.
+    A string or block may hold further assignments, as a connection string does, but a bare word does not. A call has
+    no known value, except for the default in one such as ``getenv("NAME", "default")``.
     """
+    block = _BLOCK.match(text, position)
+    # A block lies deeper than the line that opens it.
+    if block and not text.startswith(block["indent"], text.rfind("\n", 0, position) + 1):
+        return Value([(*block.span("lines"), True)]), position
     value, read_up_to = Value(), position
     if fallback := _FALLBACK.match(text, position):
         position = fallback.end()

@@ -49,6 +49,18 @@ def test_certain_spans_equal_those_of_plain_patterns():
         ('url = "postgres://app:s0me!thing@db.example/app"', ["s0me!thing"]),
         ('conn = "Server=db;Pwd=fak3!Word7;"', ["fak3!Word7"]),
         ('pw = os.getenv("PW", "d3fault!Pw")', ["d3fault!Pw"]),
+        ('PEM = """first!Line1\nsecond!Line2"""\nprivate_key = PEM', ["first!Line1\nsecond!Line2"]),
+        ("tls:\n  private_key: |\n    first!Line1\n    second!Line2\n  port: 443", ["first!Line1\n    second!Line2"]),
+        ("app.yaml: |\n  port: 443\n  private_key: >-\n    n3sted!made-up\n", ["n3sted!made-up"]),
+        ("script: |\n  export PWD_HINT=none\n  pwd=in!a-Bl0ck\n", ["in!a-Bl0ck"]),
+        ('- name: DB_PASS\n  value: "p0d!made-up"\n- name: HOST\n  value: "db-17.example"', ["p0d!made-up"]),
+        ('<add key="SmtpPassword" value="m@il-Pa55x"/>', ["m@il-Pa55x"]),
+        ('{"name": "auth", "value": "j5on!made-up"}', ["j5on!made-up"]),
+        ("define('DB_PASSWORD', 'bl0g!made-up');", ["bl0g!made-up"]),
+        ('a = "s3t!made-up"; db.setUser("admin-user7"); db.setPassword(a)', ["s3t!made-up"]),
+        ('props.setProperty("db.password", "pr0p!made-up")', ["pr0p!made-up"]),
+        ("client --user admin-user7 --password cl1!made-up --token --verbose", ["cl1!made-up"]),
+        ("Use --password to log in, or call setPassword(newValue).", []),
         ('password_file = "/etc/app/pw.txt"\nbypass = "xK9!mQ2#vL"\npublic_key = "xK9!mQ2#vLr7"', []),
         ('pwd = "<your value>"\npw = "changeme"\npass = read()\nauth = other_name\nif pwd == "xK9!mQ2#": x', []),
         ("The key: practice. Her pass: wonderful!", []),
@@ -58,7 +70,11 @@ def test_literals_that_reach_a_sensitive_name(source, literals):
     assert [source[start:end] for kind, start, end, *_ in sorted(secrets_in(source)) if kind == "literal"] == literals
 
 
-@pytest.mark.parametrize("unit", ["a", "a=", 'a="', "a-", "a:", "<a>", "://a:", "pwd=pwd+pwd\n", 'a="b" ', "a= ", "\\"])
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "a=", 'a="', "a-", "a:", "<a>", "://a:", "pwd=pwd+pwd\n", 'a="b" ', "a= ", "\\"]
+    + ['a="""\n', " a: |\n", "--a", " --a", "setA(", "set", "name: a "],
+)
 def test_no_text_takes_quadratic_time(unit):
     started = time.process_time()
     list(secrets_in(f'x="{unit * 40_000}'))
