@@ -20,20 +20,26 @@ from rollwright.llm.page_tree import HEADINGS, Element, PageTree
 
 # The elements, roles and words in classes and ids that mark what surrounds an article, and those that mark it.
 CLUTTER_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
 )
 CLUTTER_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond responses".split())
-CLUTTER_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie
-    cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+CLUTTER_WORDS = (_COMMENT_WORDS | _ADVERT_WORDS).union(
+    """aside banner breadcrumb breadcrumbs consent cookie cookies copyright foot footer gdpr masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup related share sharing side sidebar signup social
+    subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "main", "text"}
+# The headings that open a box of clutter, and the labels that stand above adverts.
+CLUTTER_TITLES = re.compile(
+    r"(\d+ |reader )?comments( \(\d+\))?|\d+ (comment|replies|responses)|leave a (comment|reply)|share this"
+    r"|related (articles|posts|stories)|you (may|might) also like|advertisement|sponsored( content| links)?",
+    re.IGNORECASE,
+)
 
 _PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt", "blockquote", "figcaption", "caption", "address"}
 # These only arrange an article's paragraphs, so points pass through them.
@@ -41,10 +47,12 @@ _ARRANGING_TAGS = _PARAGRAPH_TAGS | {"ul", "ol", "dl", "table", "tbody", "thead"
 # A class such as "has-sidebar" or "tag-cookies" describes the content and does not name a part of the page.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Endings that are often glued to a name, as in "cookiebanner".
+_GLUED_ENDING = re.compile(r"(?<=...)(?:area|banner|block|box|container|notice|section|wrap|wrapper)$")
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _HINT_POINTS = 25
 _SIBLING_SHARE = 0.2
-_BYLINE_CHARS = 60
+_BYLINE_CHARS, _TEASER_CHARS = 60, 300
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.8
 
 
@@ -76,7 +84,8 @@ class _Page:
         self._tree = tree
         self._names = {element: _name_words(element) for element in tree.elements}
         self._measure(set())
-        self._measure(self._clutter(self._posts()))
+        self._openers = self._find_openers()
+        self._measure(self._clutter(self._posts() | self._titled_boxes() | self._nested_articles()))
 
     def score_containers(self) -> dict[Element, float]:
         """The score of every element that holds a paragraph."""
@@ -149,15 +158,40 @@ class _Page:
                 self._links[element.parent] += self._links[element]
                 self._blocks[element.parent] += self._blocks[element]
 
+    def _find_openers(self) -> dict[Element, Element]:
+        """For each element with text, the innermost element around its first words."""
+        openers = {}
+        for element, text in self._texts:
+            holder = element if text.strip() else None
+            while holder is not None and holder not in openers:
+                openers[holder], holder = element, holder.parent
+        return openers
+
+    def _titled_boxes(self) -> set[Element]:
+        """The boxes that open with one of ``CLUTTER_TITLES`` as their heading, or hold nothing but such a label."""
+        titles = {
+            element.block
+            for element, text in self._texts
+            if len(text.strip()) == self._chars[element.block] and CLUTTER_TITLES.fullmatch(text.strip())
+        }
+        headings = (title for title in titles if title.tag in HEADINGS and title.tag != "h1")
+        boxes = titles | {heading.parent for heading in headings if self._openers[heading.parent].block is heading}
+        return {box for box in boxes if box.tag in ("div", "section")}
+
+    def _nested_articles(self) -> set[Element]:
+        """The articles within one that has paragraphs of its own. By the HTML standard they are comments on it."""
+        nearest = {None: None}
+        for element in self._tree.elements:
+            nearest[element] = element if element.tag == "article" else nearest[element.parent]
+        with_prose = {nearest[element] for element in self._openers if element.tag == "p"} - {None}
+        return {other for other in self._openers if other.tag == "article" and nearest[other.parent] in with_prose}
+
     def _posts(self) -> set[Element]:
         """Reader comments that nothing names as such: like siblings that each open with a short byline."""
-        openers, lengths = {}, Counter()
+        openers, lengths = self._openers, Counter()
         for element, text in self._texts:
             if text.strip():
                 lengths[element.block] += len(text)
-                holder = element
-                while holder is not None and holder not in openers:
-                    openers[holder], holder = element, holder.parent
 
         def has_byline(post: Element) -> bool:
             opener = openers[post]
@@ -173,8 +207,8 @@ class _Page:
         page_chars = self._chars[self._tree.elements[0]]
         return {post for posts in threads if 2 * max(map(self._chars.get, posts)) < page_chars for post in posts}
 
-    def _clutter(self, posts: set[Element]) -> set[Element]:
-        """The posts and the marked elements, with all that is in them. An article's header keeps its headings."""
+    def _clutter(self, unmarked: set[Element]) -> set[Element]:
+        """These elements and the marked ones, with all that is in them. An article's header keeps its headings."""
         elements, wrappers = self._tree.elements, self._wrappers()
         with_heading = _holders(element for element in elements if element.tag in HEADINGS)
         clutter, in_article, in_header = set(), set(), set()
@@ -187,7 +221,7 @@ class _Page:
                 in_header.add(element)
                 is_clutter = element not in with_heading
             else:
-                is_clutter = is_header or element in posts or self._is_marked(element)
+                is_clutter = is_header or element in unmarked or self._is_marked(element)
             if parent in clutter or (is_clutter and element not in wrappers):
                 clutter.add(element)
         return clutter
@@ -196,14 +230,18 @@ class _Page:
         """The elements that cannot be clutter, whatever they are called.
 
         They hold the main element or the article with the headline, or else most of the page and with it the headline
-        or the first article.
+        or the first article. On a page with neither, a form or layout box around the content counts instead.
         """
         elements = self._tree.elements
         headed = _holders(element for element in elements if element.tag == "h1")
         articles = [element for element in elements if element.tag == "article"]
         certain = _holders([*headed.intersection(articles[:1]), *(other for other in elements if other.tag == "main")])
         likely = headed | {other for other in _holders(articles[:1]) if self._names[other].isdisjoint(_COMMENT_WORDS)}
-        large = (other for other in likely if 2 * self._chars[other] > self._chars[elements[0]])
+        if not likely and not certain:
+            around = _holders(other.parent for other in elements if self._hints(other) and not self._is_marked(other))
+            likely = {other for other in around if other.tag == "form" or self._hints(other)}
+            likely = {other for other in likely if self._names[other].isdisjoint(_COMMENT_WORDS)}
+        large = (other for other in likely if 2 * self._prose_chars(other) > self._prose_chars(elements[0]))
         return certain | {other for other in large if other.tag not in ("header", "nav", "aside", "footer")}
 
     def _is_marked(self, element: Element) -> bool:
@@ -214,12 +252,24 @@ class _Page:
         is_hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
         # Syntax highlighting has classes such as "comment", and headings take their ids from their words.
         is_exempt = element.block.tag == "pre" or (element.tag in HEADINGS and "class" not in attributes)
-        is_named = not is_exempt and not CLUTTER_WORDS.isdisjoint(self._names[element])
-        return is_hidden or is_named or attributes.get("role") in CLUTTER_ROLES
+        is_in_sentence = element.in_link and element.block.tag == "p" and self._prose_chars(element.block) > 0
+        is_named = not is_exempt and bool(self._names[element] & (_ADVERT_WORDS if is_in_sentence else CLUTTER_WORDS))
+        is_set_aside = attributes.get("role") in CLUTTER_ROLES or attributes.get("aria-hidden") == "true"
+        return is_hidden or is_named or is_set_aside or any(name.startswith("data-ad-") for name in attributes)
 
     def _hints(self, element: Element) -> int:
         is_main = element.tag == "main" or element.attributes.get("role") == "main"
-        return 2 if element.tag == "article" else int(is_main or not CONTENT_WORDS.isdisjoint(self._names[element]))
+        if element.tag == "article":
+            return 0 if self._is_teaser(element) else 2
+        return int(is_main or not CONTENT_WORDS.isdisjoint(self._names[element]))
+
+    def _is_teaser(self, article: Element) -> bool:
+        """Whether the article is short and opens with a lesser heading that links elsewhere."""
+        opener = self._openers.get(article, article)
+        return opener.in_link and opener.block.tag in HEADINGS - {"h1"} and self._chars[article] <= _TEASER_CHARS
+
+    def _prose_chars(self, element: Element) -> int:
+        return self._chars[element] - self._link_chars[element]
 
     def _link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(self._chars[element], 1)
@@ -236,6 +286,11 @@ def _holders(elements: Iterable[Element]) -> set[Element]:
 
 
 def _name_words(element: Element) -> set[str]:
-    if not (names := " ".join(filter(None, map(element.attributes.get, ("class", "id"))))):
+    names = [element.attributes.get(attribute) for attribute in ("class", "id", "itemprop")]
+    # A longer label is a title, and may hold any word.
+    if (label := element.attributes.get("aria-label")) and label.count(" ") < 2:
+        names.append(label)
+    if not any(names):
         return set()
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
+    words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", " ".join(filter(None, names))))
+    return {_GLUED_ENDING.sub("", word.lower()) for word in words}

@@ -15,6 +15,7 @@ from tests.support.tables import assert_same_rows
 
 ONE = "Rivers, lakes and ponds, large or small, freeze from the top, which lets fish live through the winter."
 TWO = "Salt water, on the other hand, has to get colder first, and waves, tides and currents keep it moving."
+BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 CHATTER = "<p>Well, I think, and always did, that this, too, is wrong, or at least, as they say, not right.</p>" * 9
 POSTS = "".join(f'<div class="x7"><a href="/u">Reader {n}</a> on Monday{CHATTER}</div>' for n in range(3))
 LINKS = "".join(f'<a href="/{n}">Another story, with a long title, number {n}</a> ' for n in range(12))
@@ -37,12 +38,30 @@ LINKS = "".join(f'<a href="/{n}">Another story, with a long title, number {n}</a
         f'<title>T</title><script>a="<p>b</p>"</script><p>{ONE}<!-- <p>c --><p>{TWO}',
         f'<p>{ONE}<p hidden>a<p style="display: none">b<p>{TWO}',
         f'<div class="post has-comments"><div><p>{ONE}</p></div><p>{TWO}</p></div>',
+        f'<div><article><h2><a href="/x">Other</a></h2><p>Short teaser.</article></div><div class="c1">{BODY}</div>',
+        f'<article><p>{ONE}<div aria-hidden="true">Icon</div><div aria-label="Advertisement">Buy</div><p>{TWO}',
+        f'<article><p>{ONE}<div>Advertisement</div><div data-ad-slot="1">Buy</div><p>{TWO}<label>Mail <input></label>',
+        f'<article>{BODY}<div itemprop="comment">{CHATTER}</div></article>',
+        f'<div><div itemprop="articleBody">{BODY}</div></div><div><div>{CHATTER[:200]}</div></div>',
+        f"<main><div>{BODY}</div><section><h3>3 Comments</h3>{CHATTER}</section></main>",
+        f"<article>{BODY}<section><article>{CHATTER}</article></section></article>",
+        f"<article><article>{BODY}</article></article>",
+        f"<article>{BODY}<div><h3>Related articles</h3><ul><li>{LINKS}</ul></div></article>",
+        f'<div id="commentsection">{CHATTER}</div><div class="cookiebanner">{CHATTER}</div><div>{BODY}</div>',
+        f'<p>{ONE[:8]}<a class="related" href="x">{ONE[8:13]}</a>{ONE[13:]}<a class="ad" href="y">Buy</a><p>{TWO}',
+        f'<div class="content-sidebar-wrap"><div class="content">{BODY}</div><div class="sidebar">{LINKS}</div></div>',
+        f'<form><div>{LINKS}</div><div id="content">{BODY}</div></form>',
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == f"{ONE} {TWO}"
 
 
+def test_an_article_keeps_its_own_words_about_comments_and_adverts():
+    page = f"<div><h1>Comments</h1><p>Advertisement</p><section><h2>Comments in code</h2>{BODY}</section></div>"
+    assert main_text(f"<article>{page}</article>") == f"Comments Advertisement Comments in code {ONE} {TWO}"
+
+
 def test_blocks_are_joined_and_nothing_of_the_article_is_lost():
     page = """<article><header><h1>Caf&eacute; &amp;amp; <i>b</i>ar</h1><p>By Someone</p></header><p><b>Hi.<br>A
         <a href="x">link</a>&#x21;<p>1 &lt; 2<pre><span class="comment"># kept</span></pre></article>"""
