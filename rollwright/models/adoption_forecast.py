@@ -133,7 +133,9 @@ def _curves(current: DataFrame, adoption: DataFrame) -> DataFrame:
     )
     fleets = adoption.groupBy("project", "day").agg(*exprs("sum(n_hosts) AS n_project"))
     days = current.selectExpr("*", "least(current_on, as_of) AS day")
-    filled = lookup(days.join(shares, ["project", "release_version", "day"], "left"), fleets, "project", "day")
+    # Stored curves are hundreds of times smaller than in memory, so their size must not decide on a broadcast.
+    with_shares = days.join(shares.hint("merge"), ["project", "release_version", "day"], "left")
+    filled = lookup(with_shares, fleets.hint("merge"), "project", "day")
     return filled.fillna(0, ["share", "share_before", "n_project"]).selectExpr(
         "*",
         "if(released_on > watched_since AND current_on = day, n_project, 0) AS n_watched",

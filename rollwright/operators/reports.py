@@ -110,7 +110,8 @@ def daily_adoption(history: DataFrame, version_reports: DataFrame) -> DataFrame:
         )
     )
     totals = daily.groupBy("project", "day_no").agg(*exprs("sum(n_hosts) AS n_project"))
-    return lookup(daily, totals, "project", "day_no").selectExpr(
+    # Days repeat each other and take next to no room in a file, so Spark would broadcast millions of them as small.
+    return lookup(daily, totals.hint("merge"), "project", "day_no").selectExpr(
         "date_from_unix_date(day_no) AS day", "project", "version", "n_hosts", "n_hosts / n_project AS share"
     )
 

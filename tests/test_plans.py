@@ -56,6 +56,14 @@ def test_nothing_in_the_plan_outgrows_a_task(operators_of, name):
             assert not re.search(r"\b(content|raw)#", exchange)
 
 
+@pytest.mark.parametrize("job", ["daily_version_adoption", "forecast_rollout_completion"])
+def test_daily_curves_are_not_held_in_memory_however_small_their_files(operators_of, odd, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10MB"})
+    operators = operators_of(job, odd)
+    assert not of_kind(operators, "BroadcastExchange", "ShuffledHashJoin")
+    assert of_kind(operators, "SortMergeJoin")
+
+
 def test_the_rollout_reads_each_large_input_once(operators_of):
     operators = operators_of("rollout_plan")
     for table in ("hosts", "fact_lines", "host_commands", "responses", "digest_texts"):
